@@ -8,8 +8,6 @@ lines are read as text and split with these expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.parsing import null_if_token
-
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -21,11 +19,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_value(fields: Column, index: int) -> Column:
-    """The text of one field without its quotes. Null if it is a null token or the line is too short."""
+def field_text(fields: Column, index: int) -> Column:
+    """The text of one field without its quotes, or null if the line is too short to have it."""
     field = F.get(fields, index)
     inside_quotes = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), null_if_token(inside_quotes)).otherwise(null_if_token(field))
+    return F.when(field.startswith('"'), inside_quotes).otherwise(field)
 
 
 def reject_reason(fields: Column, width: int) -> Column:

@@ -32,10 +32,11 @@ NULL_TOKENS = (
     "null",
 )
 
-# Possessive quantifiers keep matching linear when a field holds kilobytes of junk.
-_DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-_WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
+_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+# Given only these characters, the casts accept nothing but plain notation. Looking for any other
+# character costs a third of matching the whole grammar.
+_FOREIGN_TO_NUMBERS = r"[^0-9.eE+\- ]"
+_FOREIGN_TO_WHOLE_NUMBERS = r"[^0-9+\- ]"
 
 
 def quoted_name(name: str) -> str:
@@ -61,12 +62,12 @@ def is_finite(number: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite double written in decimal or exponent notation. Outer spaces are allowed."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    return F.when(~text.rlike(_FOREIGN_TO_NUMBERS) & is_finite(number), number)
 
 
 def parse_whole_number(text: Column) -> Column:
     """The 64-bit integer written without point or exponent. Outer spaces are allowed."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    return F.when(~text.rlike(_FOREIGN_TO_WHOLE_NUMBERS), text.try_cast("bigint"))
 
 
 def spells(text: Column, *words: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, WET_DAY_MM, within
+from gaugehouse.session import cut_lineage
 
 Features = Mapping[str, Column]
 
@@ -36,24 +37,25 @@ class LinearModel:
 
     @classmethod
     def least_squares(cls, rows: DataFrame, features: Features, target: Column) -> Self:
-        """Fit `target` itself, from the normal equations."""
-        return cls._fit(GeneralizedLinearRegression(regParam=_RIDGE), rows, features, target)
+        """Fit `target` itself, from the normal equations, which take one pass."""
+        return cls._fit(GeneralizedLinearRegression(), rows, features, target, F.lit(1))
 
     @classmethod
-    def logistic(cls, rows: DataFrame, features: Features, target: Column) -> Self:
-        """Fit the log-odds that `target` is 1."""
-        return cls._fit(LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial"), rows, features, target)
+    def logistic(cls, rows: DataFrame, features: Features, target: Column, count: Column) -> Self:
+        """Fit the log-odds that `target` is 1. This takes many passes, so each row stands for `count` alike."""
+        return cls._fit(LogisticRegression(tol=1e-5, family="binomial"), cut_lineage(rows), features, target, count)
 
     @classmethod
-    def _fit(cls, estimator: Estimator, rows: DataFrame, features: Features, target: Column) -> Self:
+    def _fit(cls, estimator: Estimator, rows: DataFrame, features: Features, target: Column, count: Column) -> Self:
         """Rows without a target are skipped. With no rows at all, the model scores 0 everywhere."""
         training = rows.where(target.isNotNull()).select(
-            *(value.alias(name) for name, value in features.items()), target.cast("double").alias("label")
+            *(value.alias(name) for name, value in features.items()), target.alias("label"), count.alias("count")
         )
-        target_mean = training.agg(F.avg("label")).first()[0]
+        target_mean = training.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
         if target_mean is None:
             return cls(0.0, {}, None)
-        fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+        fitted = estimator.setParams(regParam=_RIDGE, weightCol="count").fit(assembled)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), target_mean)
 
     def score(self, features: Features) -> Column:

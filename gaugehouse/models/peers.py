@@ -34,23 +34,13 @@ def weather_peers(series: DataFrame, count: int = 5) -> DataFrame:
     `series` has one `mean_temp` per `location_key` and `obs_date`.
     """
     stretches = cut_lineage(_stretches(series))
-    records = stretches.groupBy("location_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("stretch", F.struct("known", "warmer")))).alias("record")
-    )
     shared, agreeing = F.col("shared"), F.col("agreeing")
-    compared = (
-        _adjacent_pairs(stretches)
-        .join(records, "location_key")
-        .join(records.toDF("peer_key", "peer_record"), "peer_key")
-        .withColumn("tallies", F.map_values(F.map_zip_with("record", "peer_record", _tally)))
-        .withColumns({name: F.aggregate(f"tallies.{name}", F.lit(0), lambda total, days: total + days) for name in ("shared", "agreeing")})
-        .select(
-            "location_key",
-            "peer_key",
-            # For normally distributed changes, the share of equal signs fixes the correlation.
-            F.sin((agreeing / shared - 0.5) * math.pi).alias("correlation"),
-            ((2 * agreeing - shared) / F.sqrt(shared)).alias("evidence"),
-        )
+    compared = _tallied(cut_lineage(_adjacent_pairs(stretches)), stretches).select(
+        "location_key",
+        "peer_key",
+        # For normally distributed changes, the share of equal signs fixes the correlation.
+        F.sin((agreeing / shared - 0.5) * math.pi).alias("correlation"),
+        ((2 * agreeing - shared) / F.sqrt(shared)).alias("evidence"),
     )
     both_ways = F.array(
         F.struct("location_key", "peer_key"),
@@ -58,8 +48,7 @@ def weather_peers(series: DataFrame, count: int = 5) -> DataFrame:
     )
     rank = F.row_number().over(Window.partitionBy("location_key").orderBy(F.desc("evidence"), "peer_key"))
     return (
-        cut_lineage(compared)
-        .where((F.col("correlation") >= _MIN_CORRELATION) & (F.col("evidence") >= _MIN_EVIDENCE))
+        compared.where((F.col("correlation") >= _MIN_CORRELATION) & (F.col("evidence") >= _MIN_EVIDENCE))
         .select(F.inline(both_ways), "correlation", "evidence")
         .withColumn("rank", rank)
         .where(F.col("rank") <= count)
@@ -100,7 +89,15 @@ def _adjacent_pairs(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _tally(_stretch: Column, own: Column, peer: Column) -> Column:
-    shared = F.coalesce(own.known.bitwiseAND(peer.known), F.lit(0))
-    same_sign = F.coalesce(F.bitwise_not(own.warmer.bitwiseXOR(peer.warmer)), F.lit(0))
-    return F.struct(F.bit_count(shared).alias("shared"), F.bit_count(shared.bitwiseAND(same_sign)).alias("agreeing"))
+def _tallied(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Per pair: the `shared` days on which both changes are known, and the `agreeing` ones among them."""
+    own = stretches.select("location_key", "stretch", "known", "warmer")
+    peer = own.toDF("peer_key", "stretch", "peer_known", "peer_warmer")
+    shared = F.col("known").bitwiseAND(F.col("peer_known"))
+    agreeing = shared.bitwiseAND(F.bitwise_not(F.col("warmer").bitwiseXOR(F.col("peer_warmer"))))
+    return (
+        own.join(pairs, "location_key")
+        .join(peer, ["peer_key", "stretch"])
+        .groupBy("location_key", "peer_key")
+        .agg(F.sum(F.bit_count(shared)).alias("shared"), F.sum(F.bit_count(agreeing)).alias("agreeing"))
+    )

@@ -33,20 +33,24 @@ class Predictor(Protocol):
 
 @dataclass(frozen=True)
 class RainClassifier:
-    """Logistic regression of a fact's rain-tomorrow label on its own readings and the season.
+    """Logistic regression of a fact's rain-tomorrow label on its own humidity and rainfall.
 
-    Takes observations with a `label` (`star.with_rain_label`). The baseline always predicts the
-    share of rainy labels in training.
+    Takes observations with a `label` (`star.with_rain_label`). Readings are put in bands, so one pass
+    reduces any number of facts to a few thousand counts, and the solver iterates over those. The
+    baseline always predicts the share of rainy labels in training.
     """
 
     test_from: date
     name: ClassVar[str] = "rain_tomorrow"
 
     def train(self, rows: DataFrame) -> LinearModel:
-        return LinearModel.logistic(rows.where(F.col("obs_date") < self.test_from), self._features(), F.col("label"))
+        bands = self._bands()
+        counts = rows.where(F.col("obs_date") < self.test_from).withColumns(bands).groupBy("label", *bands).count()
+        features = with_missing_flags({name: F.col(name) for name in bands})
+        return LinearModel.logistic(counts, features, F.col("label"), F.col("count"))
 
     def predict(self, model: LinearModel, rows: DataFrame) -> DataFrame:
-        probability = 1 / (1 + F.exp(-model.score(self._features())))
+        probability = 1 / (1 + F.exp(-model.score(with_missing_flags(self._bands()))))
         later = rows.where(F.col("obs_date") >= self.test_from)
         return later.select("location_key", "obs_date", "label", probability.alias("probability"))
 
@@ -55,9 +59,10 @@ class RainClassifier:
         return evaluation(predictions, "brier_score", (label - F.col("probability")) ** 2, (label - model.target_mean) ** 2)
 
     @staticmethod
-    def _features() -> Features:
-        afternoon = within(F.col("humidity3pm"), HUMIDITY_RANGE)
-        return with_missing_flags({**report_readings(), "afternoon_humidity": afternoon}) | season()
+    def _bands() -> dict[str, Column]:
+        readings = {**report_readings(), "afternoon_humidity": within(F.col("humidity3pm"), HUMIDITY_RANGE)}
+        widths = {"afternoon_humidity": 2.0, "morning_humidity": 5.0, "log_rainfall": 0.5}
+        return {name: F.rint(readings[name] / width) for name, width in widths.items()} | {"is_wet": readings["is_wet"]}
 
 
 @dataclass(frozen=True)

@@ -22,20 +22,25 @@ class ZoneModel:
     scales: list[float]
     centres: list[list[float]]
 
-    def standardised(self) -> list[Column]:
-        return [(F.col(trait) - mean) * scale for trait, mean, scale in zip(_TRAITS, self.means, self.scales)]
+    def point(self) -> Column:
+        """A row of `climates` as an array of standardised traits."""
+        return F.array(*((F.col(trait) - mean) * scale for trait, mean, scale in zip(_TRAITS, self.means, self.scales)))
 
-    def distance_to(self, zone: Column) -> Column:
-        return F.element_at(self._distances(), zone)
+    def distances(self) -> Column:
+        """The distance of a row of `climates` from each centre."""
+        point = self.point()
 
-    def nearest_zone(self) -> Column:
-        """The zone for a row of `climates`, which need not have been among those fitted."""
-        return F.array_position(self._distances(), F.array_min(self._distances())).cast("int")
+        def distance(centre: Column) -> Column:
+            squares = F.zip_with(point, centre, lambda value, middle: (value - middle) ** 2)
+            return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square, F.sqrt)
 
-    def _distances(self) -> Column:
-        point = self.standardised()
-        squares = (sum((value - middle) ** 2 for value, middle in zip(point, centre)) for centre in self.centres)
-        return F.array(*map(F.sqrt, squares)).cast("array<double>")
+        return F.transform(F.lit(self.centres), distance)
+
+    def assign(self, located: DataFrame) -> DataFrame:
+        """Add the nearest `zone` and the `distance` to it. The locations need not be among those fitted."""
+        distance = F.array_min("distances")
+        nearest = {"zone": F.array_position("distances", distance).cast("int"), "distance": distance}
+        return located.withColumn("distances", self.distances()).withColumns(nearest).drop("distances")
 
 
 def climates(facts: DataFrame) -> DataFrame:
@@ -54,29 +59,31 @@ def fit_zones(located: DataFrame, zones: int = 6, unsettled_share: float = 0.01)
     model = _scaling(located)
     if not model.means:
         return model, located.withColumns({"zone": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
-    points = located.select(array_to_vector(F.array(*model.standardised())).alias("features"))
+    point = model.point()
+    points = located.select(array_to_vector(point).alias("features"))
     clustering = KMeans(k=zones, maxIter=_MAX_ITERATIONS, tol=0.005, seed=0).fit(points)
     model = replace(model, centres=[centre.tolist() for centre in clustering.clusterCenters()])
+    centre = F.array(*(F.avg(point[index]) for index in range(len(_TRAITS)))).alias("centre")
 
     # MLlib promises none of the above, so its centres are checked and, where they fall short, improved.
     for _ in range(_MAX_ITERATIONS):
-        assigned = located.withColumn("zone", model.nearest_zone())
-        centre = F.array(*map(F.avg, model.standardised())).alias("centre")
+        assigned = model.assign(located)
         groups = assigned.groupBy("zone").agg(F.min("location_key").alias("first_key"), centre).collect()
         groups.sort(key=lambda group: group.first_key)
         model = replace(model, centres=[group.centre for group in groups])
         number = F.array_position(F.lit([group.zone for group in groups]), F.col("zone")).cast("int")
-        assigned = assigned.withColumn("zone", number).withColumn("distance", model.distance_to(F.col("zone")))
+        assigned = assigned.withColumns({"zone": number, "distances": model.distances()})
+        assigned = assigned.withColumn("distance", F.element_at("distances", F.col("zone")))
 
         unsettled, farthest, farthest_point = assigned.agg(
-            F.avg((model.distance_to(model.nearest_zone()) < F.col("distance")).cast("int")),
+            F.avg((F.array_min("distances") < F.col("distance")).cast("int")),
             F.max("distance"),
-            F.max_by(F.array(*model.standardised()), "distance"),
+            F.max_by(point, "distance"),
         ).first()
         if len(groups) < zones and farthest > _CONSTANT_SPREAD:
             model = replace(model, centres=[*model.centres, farthest_point])
         elif unsettled <= unsettled_share:
-            return model, assigned
+            return model, assigned.drop("distances")
     raise RuntimeError(f"The zones did not settle in {_MAX_ITERATIONS} iterations.")
 
 

@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.csv_fields import field_value, reject_reason, split_fields
+from gaugehouse.functions.csv_fields import field_text, reject_reason, split_fields
+from gaugehouse.functions.parsing import null_if_token, quoted_name
 from gaugehouse.operators.ordered import running
 from gaugehouse.schemas import REPORT_FIELDS
 
@@ -49,12 +50,13 @@ def parse_lines(lines: DataFrame, header: Header = STANDARD_HEADER) -> DataFrame
         lines.where((F.trim(line) != "") & (line != header.line))
         .select("file_name", line, split_fields(line).alias("fields"))
         .select(
-            *(field_value(fields, index).alias(name) for index, name in enumerate(header.columns)),
+            *(field_text(fields, index).alias(name) for index, name in enumerate(header.columns)),
             "file_name",
             reason.alias("reject_reason"),
             F.array_size(fields).alias("field_count"),
             F.when(reason.isNotNull(), line).alias("rejected_line"),
         )
+        .withColumns({name: null_if_token(F.col(quoted_name(name))) for name in header.columns})
     )
 
 

@@ -39,6 +39,6 @@ def timeline() -> WindowSpec:
 
 
 def with_spell(days: DataFrame, *alike: str) -> DataFrame:
-    """Add `spell`, a number that the consecutive days of a location share if they agree in `alike`."""
-    position = F.row_number().over(Window.partitionBy("location_key", *alike).orderBy("obs_date"))
+    """Add `spell`. Days of a location that agree in it, and in the columns `alike`, are consecutive."""
+    position = F.row_number().over(Window.partitionBy("location_key").orderBy(*alike, "obs_date"))
     return days.withColumn("spell", F.unix_date("obs_date") - position)

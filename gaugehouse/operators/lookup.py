@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 BROADCAST_LIMIT_SETTING = "spark.gaugehouse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
+_COMPRESSION_ALLOWANCE = 32
 _HOT_KEY_SHARE = 0.001
 _WORD_BYTES = 8
 _SALT = "_salt"
@@ -16,13 +17,13 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add to every row the other columns of its match in `table`, or nulls if it has none.
 
-    `table` has at most one row per key, and columns of plain values or arrays of numbers. It is
-    measured first, so pass one that is cheap to read twice. Within the size limit it is broadcast and
-    `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread over many tasks,
-    each with its own copy of the match.
+    `table` has at most one row per key, and columns of plain values or arrays of numbers. Unless it is
+    plainly tiny it is measured first, so pass one that is cheap to read twice. Within the size limit
+    it is broadcast and `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread
+    over many tasks, each with its own copy of the match.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _size_in_bytes(table) <= limit:
+    if _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit or _measured_bytes(table) <= limit:
         return _left_join(rows, F.broadcast(table), on, nulls_match)
 
     # Sized so that one share of the hottest key is no larger than the largest key left unsalted.
@@ -35,7 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bo
     return _left_join(salted_rows, salted_table, [*on, _SALT], nulls_match).drop(_SALT)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts. It comes from file sizes and costs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _measured_bytes(table: DataFrame) -> int:
     row_bytes = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):

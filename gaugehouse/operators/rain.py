@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 WINDOW_DAYS = 3
 HEAVY_RAIN_MM = 50.0
 
+# Sums are compared at this precision, so one that is exactly on the threshold counts in any order of addition.
+_DECIMALS = 6
 _DAY = ("location_key", "date_key", "obs_date")
 
 
@@ -15,9 +17,9 @@ def daily_rain(observed: DataFrame) -> DataFrame:
     return measured.groupBy(*_DAY).agg(F.sum("rainfall").alias("total_rainfall"), F.count("*").alias("readings"))
 
 
-def add_daily_rain(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The `daily_rain` of two sets of facts together."""
-    return _added_up(stored.unionByName(arrived), *_DAY)
+def add_daily_rain(parts: DataFrame) -> DataFrame:
+    """Reduce the `daily_rain` of several sets of facts to that of all."""
+    return _added_up(parts, *_DAY)
 
 
 def with_windows(days: DataFrame) -> DataFrame:
@@ -28,10 +30,17 @@ def with_windows(days: DataFrame) -> DataFrame:
 
 
 def heavy_rain(daily: DataFrame, threshold_mm: float = HEAVY_RAIN_MM) -> DataFrame:
-    """The windows in which a location's rainfall reaches the threshold. One window starts on every day."""
-    windows = _added_up(with_windows(daily), "location_key", "window_start", "window_end")
-    # Six decimals let a sum that is exactly on the threshold count, whatever the order of addition.
-    return windows.where(F.round("total_rainfall", 6) >= threshold_mm)
+    """The windows in which a location's rainfall reaches a positive threshold. One starts on every day.
+
+    Such a window has a day with at least its even share of the threshold. Those days are rare, so
+    only the windows around them are added up.
+    """
+    window = ("location_key", "window_start", "window_end")
+    wet_enough = daily.where(F.col("total_rainfall") >= threshold_mm / WINDOW_DAYS - 10**-_DECIMALS)
+    candidates = with_windows(wet_enough).select(*window).distinct()
+    their_days = candidates.withColumn("obs_date", F.explode(F.sequence("window_start", "window_end")))
+    windows = _added_up(their_days.join(daily, ["location_key", "obs_date"]), *window)
+    return windows.where(F.round("total_rainfall", _DECIMALS) >= threshold_mm)
 
 
 def _added_up(rows: DataFrame, *keys: str) -> DataFrame:

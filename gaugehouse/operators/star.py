@@ -52,6 +52,13 @@ def scored_facts(facts: DataFrame, conditions: DataFrame, dates: DataFrame) -> D
     return facts.join(scored, "condition_key").join(dates.select("date_key", "obs_date"), "date_key")
 
 
+def on_latest_day(scored: DataFrame) -> DataFrame:
+    """The rows of each location's latest day, so that current figures need no summary of all history."""
+    located = scored.where(F.col("location_key").isNotNull())
+    latest_days = cut_lineage(located.groupBy("location_key").agg(F.max("date_key").alias("latest_day")))
+    return lookup(located, latest_days, ["location_key"]).where(F.col("date_key") == F.col("latest_day")).drop("latest_day")
+
+
 def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The facts of days in the calendar, each once, with their `obs_date`."""
     return facts.join(_calendar(dates), "date_key")

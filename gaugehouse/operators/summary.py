@@ -24,10 +24,9 @@ def summary_totals(scored: DataFrame, *also_by: Column) -> DataFrame:
     return grouped.withColumns(summary_measures())
 
 
-def merge_summary_totals(stored: DataFrame, arrived: DataFrame, *others: Column) -> DataFrame:
-    """The `summary_totals` of two sets of facts together. `others` are aggregates for any further columns."""
-    grouped = stored.unionByName(arrived).groupBy(*SUMMARY_KEY).agg(*combined_totals(), *others)
-    return grouped.withColumns(summary_measures())
+def merge_summary_totals(parts: DataFrame, *others: Column) -> DataFrame:
+    """Reduce the `summary_totals` of several sets of facts to those of all. `others` aggregate further columns."""
+    return parts.groupBy(*SUMMARY_KEY).agg(*combined_totals(), *others).withColumns(summary_measures())
 
 
 def daily_summary(scored: DataFrame) -> DataFrame:

@@ -47,9 +47,7 @@ def cluster_climates(warehouse: Warehouse, facts: DataFrame, zones: int = 6) ->
 
 def assign_zones(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """The nearest saved zone for each location in `facts`, such as those that opened after clustering."""
-    model = ZoneModel(**_load(warehouse, CLIMATE_ZONES))
-    zoned = climates(facts).withColumn("zone", model.nearest_zone())
-    return zoned.withColumn("distance", model.distance_to(F.col("zone")))
+    return ZoneModel(**_load(warehouse, CLIMATE_ZONES)).assign(climates(facts))
 
 
 def _versions(warehouse: Warehouse, name: str) -> Pointer:

@@ -52,19 +52,20 @@ class Dataset:
         """The daily series of every location."""
         return location_days(self.observations())
 
-    def csv_folder(self) -> str:
+    def csv_folder(self, in_order: bool = False) -> str:
         """A new folder that holds all archived CSV lines as files."""
         folder = scratch_path(self.spark, "csv")
-        pack_deliveries(self.table(CSV_LINES), folder)
+        pack_deliveries(self.table(CSV_LINES), folder, in_order)
         return folder
 
     def warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:
         """A new warehouse that starts with these tables. They are attached where they lie, and never changed."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"), names)
-        for table in tables:
-            layer = {RAW: warehouse.staging, RUNS: warehouse.log}.get(table, warehouse.star)
+        homes = {table: {RAW: warehouse.staging, RUNS: warehouse.log}.get(table, warehouse.star) for table in tables}
+        for layer in set(homes.values()):
             with layer.draft() as draft:
-                draft.attach(table, self._path(table), StructType.fromDDL(SCHEMAS[table]))
+                for table in (table for table, home in homes.items() if home is layer):
+                    draft.attach(table, self._path(table), StructType.fromDDL(SCHEMAS[table]))
         return warehouse
 
     def summarised_warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:

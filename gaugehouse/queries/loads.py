@@ -23,7 +23,7 @@ def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the CSV files without a declared schema, and show the type found for each column and why."""
     data = Dataset(spark, data_dir)
-    return extract_with_inferred_types(data.warehouse(), data.csv_folder())
+    return extract_with_inferred_types(data.warehouse(), data.csv_folder(in_order=True))
 
 
 def staging_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:

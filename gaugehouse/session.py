@@ -19,6 +19,11 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let repeated loads and restarted streams reuse code that is already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -28,11 +33,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+    """A session on this machine that spreads even a few megabytes over all its cores."""
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),

@@ -55,9 +55,10 @@ def restore_deliveries(archive: DataFrame, path: str) -> None:
     )
 
 
-def pack_deliveries(archive: DataFrame, path: str) -> None:
-    """Write archived lines back out as a few large files, one delivery after another.
+def pack_deliveries(archive: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write archived lines back out as a few large files.
 
-    File names are lost, but a reload of many small deliveries spends no time opening files.
+    File names are lost, but a reload of many small deliveries spends no time opening files. Only
+    `in_order` costs a shuffle; it makes the first file begin with the first delivery's header.
     """
-    archive.sort("file_name", "line_id").select("line").write.text(path)
+    (archive.sort("file_name", "line_id") if in_order else archive).select("line").write.text(path)

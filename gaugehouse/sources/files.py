@@ -11,7 +11,7 @@ class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_of(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(location).toString()

@@ -135,21 +135,22 @@ class Draft(Release):
         self.drop(table)
         return self.append(table, rows, layout)
 
-    def rewrite(self, table: str, part: Slice, rows: DataFrame) -> int:
+    def rewrite(self, table: str, part: Slice, rows: DataFrame, gathered: bool = False) -> int:
         """Put `rows` in the place of what `read(table, part)` returns, and return their number."""
         entry = self._entry(table)
         entry["folders"] = [folder for folder in entry["folders"] if not part.covers(folder)]
-        return self.append(table, rows, part.layout)
+        return self.append(table, rows, part.layout, gathered)
 
-    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> int:
-        """Add `rows` to the table, creating it if need be, and return their number."""
-        spread, partition_by = rows, []
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None, gathered: bool = False) -> int:
+        """Add `rows` to the table, creating it if need be, and return their number.
+
+        Pass `gathered` if each task already holds rows of only a few folders, to save the shuffle.
+        """
+        placed = rows
         if layout:
-            # Rebalancing gathers a small folder into one file and splits a crowded one over many tasks.
-            spread = rows.withColumn(layout.name, layout.column).hint("rebalance", layout.name)
-            partition_by = [layout.name]
+            placed = (rows if gathered else layout.gather(rows)).withColumn(layout.name, layout.column)
         counted = Observation()
-        folder = self._write(table, spread.observe(counted, F.count("*").alias("rows")), partition_by)
+        folder = self._write(table, placed.observe(counted, F.count("*").alias("rows")), layout and layout.name)
         count = counted.get["rows"]
         folders = self.layer.folder.matching(f"{folder}/*=*") if layout else [folder]
         self._add(table, rows.schema, folders if count else [])
@@ -162,16 +163,16 @@ class Draft(Release):
         """
         counted = Observation()
         counts = [F.count_if(F.col(route) == table).alias(table) for table in columns]
-        folder = self._write("-".join(columns), rows.observe(counted, *counts), [route])
+        folder = self._write("-".join(columns), rows.observe(counted, *counts), route)
         received = counted.get
         for table, names in columns.items():
             schema = StructType([rows.schema[name] for name in names])
             self._add(table, schema, [f"{folder}/{route}={table}"] if received[table] else [])
         return received
 
-    def _write(self, label: str, rows: DataFrame, partition_by: list[str]) -> str:
+    def _write(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
         folder = f"data/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.layer.path}/{folder}", partitionBy=partition_by or None)
+        rows.write.parquet(f"{self.layer.path}/{folder}", partitionBy=partition_by)
         return folder
 
     def _add(self, table: str, schema: StructType, folders: list[str]) -> None:

@@ -18,10 +18,21 @@ class Layout:
     def column(self) -> Column:
         return F.expr(self.expression).cast("int")
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows so that a small folder is written by one task and a crowded one by many."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.withColumn(self.name, self.column).hint("rebalance", self.name).drop(self.name)
+        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(self.column, "_origin").drop("_origin")
+
     def touched_by(self, rows: DataFrame) -> "Slice":
         """The folders that these rows belong in."""
         return Slice(self, frozenset(value for (value,) in rows.select(self.column).distinct().collect()))
 
+    def value_of(self, folder: str) -> int | None:
+        """The value that all rows of a folder have, or None if it was not written in this layout."""
+        name, _, value = folder.rpartition("/")[2].partition("=")
+        return int(value) if name == self.name else None
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -40,8 +51,8 @@ class Slice:
 
     def covers(self, folder: str) -> bool:
         """Whether the folder may hold rows of this slice, as any folder of another layout may."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return name != self.layout.name or int(value) in self.values
+        value = self.layout.value_of(folder)
+        return value is None or value in self.values
 
 
 _MONTHS = [year * 100 + month for year in range(1800, 2200) for month in range(1, 13)]

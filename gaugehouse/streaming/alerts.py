@@ -7,10 +7,10 @@ from gaugehouse.functions.dates import date_key
 from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain, with_windows
 from gaugehouse.operators.star import observations
 from gaugehouse.plans.merge import merge_into
-from gaugehouse.sources.layer import Draft
+from gaugehouse.session import cut_lineage
 from gaugehouse.sources.layouts import BY_MONTH, with_following_months
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import StreamingLoad
+from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 DAILY_RAIN = "rain_daily"
 ALERTS = "heavy_rain_alerts"
@@ -25,18 +25,17 @@ def alert_load(
     Both tables are published together.
     """
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = daily_rain(observations(batch, dates))
+    def apply(batch: Batch) -> int:
+        draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates)))
         merge_into(draft, DAILY_RAIN, arrived, BY_MONTH, add_daily_rain)
 
         # Alerts are filed under the month of their first day, and may reach into the next month.
-        affected = BY_MONTH.touched_by(_keyed_by_start(with_windows(arrived.select("obs_date").distinct())))
+        affected = BY_MONTH.touched_by(_keyed_by_start(with_windows(arrived)))
         alerts = _keyed_by_start(heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm))
         draft.declare(ALERTS, alerts.schema)
-        if affected:
-            draft.rewrite(ALERTS, affected, alerts.where(affected.holds_row))
+        return draft.rewrite(ALERTS, affected, alerts.where(affected.holds_row)) if affected else 0
 
-    return StreamingLoad("heavy_rain", facts, warehouse.presentation, apply)
+    return StreamingLoad("rain_alerts", facts, warehouse.presentation, warehouse.runs, apply)
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:

@@ -11,20 +11,20 @@ from gaugehouse.plans.facts import keyed_facts
 from gaugehouse.plans.staging import QUARANTINED_LINES, stage_lines
 from gaugehouse.schemas import EXTRACT, FACTS, RAW, TRANSFORM
 from gaugehouse.session import cut_lineage
-from gaugehouse.sources.layer import Draft, Release
+from gaugehouse.sources.layer import Release
 from gaugehouse.sources.layouts import BY_MONTH
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import StreamingLoad
+from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 
 def staging_load(warehouse: Warehouse, lines: DataFrame, header: Header = STANDARD_HEADER) -> StreamingLoad:
     """Append arriving CSV lines to the staging table with their `file_name`, and malformed ones to quarantine."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        with warehouse.runs.stage(EXTRACT) as run:
-            run.records_loaded, _ = stage_lines(draft, batch, header, keep=["file_name"])
+    def apply(batch: Batch) -> int:
+        staged, _ = stage_lines(batch.draft, batch.rows, header, keep=["file_name"])
+        return staged
 
-    return StreamingLoad("staging", lines, warehouse.staging, apply)
+    return StreamingLoad(EXTRACT, lines, warehouse.staging, warehouse.runs, apply)
 
 
 def delivery_totals(staging: Release) -> DataFrame:
@@ -44,17 +44,17 @@ def delivery_totals(staging: Release) -> DataFrame:
 def star_load(warehouse: Warehouse, staged: DataFrame) -> StreamingLoad:
     """Append one fact per `report_id` of the arriving reports, growing the dimensions on the way."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        with warehouse.runs.stage(TRANSFORM) as run:
-            reports = cut_lineage(_not_yet_loaded(conform(batch.distinct()), draft))
-            run.records_loaded = draft.append(FACTS, keyed_facts(draft, reports, run), BY_MONTH)
+    def apply(batch: Batch) -> int:
+        reports = cut_lineage(conform(_not_yet_loaded(batch.rows, batch.draft)))
+        return batch.draft.append(FACTS, keyed_facts(batch.draft, reports, batch.run), BY_MONTH)
 
-    return StreamingLoad("star", staged, warehouse.star, apply)
+    return StreamingLoad(TRANSFORM, staged, warehouse.star, warehouse.runs, apply)
 
 
-def _not_yet_loaded(reports: DataFrame, star: Release) -> DataFrame:
+def _not_yet_loaded(staged: DataFrame, star: Release) -> DataFrame:
+    """Each report once, unless an earlier batch brought it. Copies collapse within each task, before the join."""
     if FACTS not in star:
-        return reports
+        return staged.distinct()
     # A copy has the date of its original, so only the ids of the batch's months need to be read.
-    months = BY_MONTH.touched_by(reports.select(date_key(F.col("obs_date")).alias("date_key")))
-    return reports.join(star.read(FACTS, months), "report_id", "left_anti")
+    months = BY_MONTH.touched_by(conform(staged).select(date_key(F.col("obs_date")).alias("date_key")))
+    return staged.distinct().join(star.read(FACTS, months), "report_id", "left_anti")

@@ -12,10 +12,9 @@ from gaugehouse.operators.star import scored_facts
 from gaugehouse.operators.summary import merge_summary_totals, summary_totals
 from gaugehouse.plans.merge import merge_into
 from gaugehouse.schemas import SUMMARY_COLUMNS
-from gaugehouse.sources.layer import Draft
 from gaugehouse.sources.layouts import BY_MONTH, by_hash
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import StreamingLoad
+from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 LIVE_SUMMARY = "weather_summary_live"
 CURRENT_WEATHER = "current_weather"
@@ -27,11 +26,11 @@ BUCKETS = 16
 def summary_load(warehouse: Warehouse, facts: DataFrame, conditions: DataFrame, dates: DataFrame) -> StreamingLoad:
     """Keep the daily summary of all facts streamed so far. Only months with new facts are rewritten."""
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        changes = summary_totals(scored_facts(batch, conditions, dates))
-        merge_into(draft, LIVE_SUMMARY, changes, BY_MONTH, merge_summary_totals)
+    def apply(batch: Batch) -> int:
+        changes = summary_totals(scored_facts(batch.rows, conditions, dates))
+        return merge_into(batch.draft, LIVE_SUMMARY, changes, BY_MONTH, merge_summary_totals)
 
-    return StreamingLoad("summary", facts, warehouse.presentation, apply)
+    return StreamingLoad("live_summary", facts, warehouse.presentation, warehouse.runs, apply)
 
 
 def read_live_summary(warehouse: Warehouse) -> DataFrame:
@@ -42,25 +41,20 @@ def read_live_summary(warehouse: Warehouse) -> DataFrame:
 def current_weather_load(warehouse: Warehouse, staged: DataFrame, buckets: int = BUCKETS) -> StreamingLoad:
     """Keep each place's latest report in `current_weather`."""
 
-    def newer_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return current_weather(stored.unionByName(arrived))
+    def apply(batch: Batch) -> int:
+        changes = current_weather(conform(batch.rows))
+        return merge_into(batch.draft, CURRENT_WEATHER, changes, by_hash("location", buckets), current_weather)
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_into(draft, CURRENT_WEATHER, current_weather(conform(batch)), by_hash("location", buckets), newer_of)
-
-    return StreamingLoad("current_weather", staged, warehouse.presentation, apply)
+    return StreamingLoad("current_weather", staged, warehouse.presentation, warehouse.runs, apply)
 
 
 def run_state_load(warehouse: Warehouse, events: DataFrame, buckets: int = BUCKETS) -> StreamingLoad:
     """Keep the state of every run. An outcome that arrives before its start waits in the table for it."""
 
-    def folded(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return combine_folds(stored.unionByName(arrived))
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        merge_into(draft, LIVE_RUNS, fold_events(batch), by_hash("id", buckets), folded)
+    def apply(batch: Batch) -> int:
+        return merge_into(batch.draft, LIVE_RUNS, fold_events(batch.rows), by_hash("id", buckets), combine_folds)
 
-    return StreamingLoad("run_state", events, warehouse.log, apply)
+    return StreamingLoad("live_runs", events, warehouse.log, warehouse.runs, apply)
 
 
 def read_live_runs(warehouse: Warehouse) -> DataFrame:

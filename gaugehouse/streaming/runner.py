@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from gaugehouse.session import small_table
 from gaugehouse.sources.csv_files import LINE_SCHEMA, with_file_name
 from gaugehouse.sources.layer import Draft, Layer
+from gaugehouse.sources.run_log import Run, RunLog
+
+_BEFORE_FIRST_BATCH = -1
 
 
 def _watch(spark: SparkSession, schema: StructType | str, max_batch_bytes: int | None) -> DataStreamReader:
@@ -34,42 +37,58 @@ def watch_parquet(
     return _watch(spark, schema, max_batch_bytes).parquet(str(folder))
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The rows of one micro-batch, the draft that takes its changes, and the run that it is logged as."""
+
+    rows: DataFrame
+    draft: Draft
+    run: Run
+
+
 @dataclass(frozen=True)
 class StreamingLoad:
-    """A stream whose batches `apply` turns into changes to a layer.
+    """A stream whose batches `apply` turns into changes to a layer, returning the number of rows written.
 
     Spark may deliver a batch again after a crash. Each batch's number is published together with its
-    changes, so a repeat is recognised and skipped.
+    changes, so a repeat is recognised and skipped. Every batch is logged as a run of `process_name`,
+    which also names the stream's saved progress within the layer.
     """
 
-    name: str
+    process_name: str
     source: DataFrame
     layer: Layer
-    apply: Callable[[Draft, DataFrame], None]
+    runs: RunLog
+    apply: Callable[[Batch], int]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Run a batch `every` interval, or until what is there has been loaded."""
-        writer = self.source.writeStream.option("checkpointLocation", f"{self.layer.path}/_streams/{self.name}")
+        writer = self.source.writeStream.option("checkpointLocation", f"{self.layer.path}/_{self._mark}")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(self.publish_batch).start()
 
     def catch_up(self) -> None:
         """Load what has arrived since the last run, then stop. The tables exist afterwards even if nothing has."""
         self.start().awaitTermination()
-        with self.layer.draft() as draft:
-            if self._mark not in draft.marks:
-                self.apply(draft, small_table(self.layer.spark, [], self.source.schema.toDDL()))
+        draft = self.layer.draft()
+        if self._mark not in draft.marks:
+            self._publish(draft, small_table(self.layer.spark, [], self.source.schema.toDDL()), _BEFORE_FIRST_BATCH)
 
-    def publish_batch(self, batch: DataFrame, number: int) -> None:
+    def publish_batch(self, rows: DataFrame, number: int) -> None:
         """Apply one batch, unless it has been applied already."""
-        with self.layer.draft() as draft:
-            applied = draft.marks.get(self._mark, -1)
-            if number < applied:
-                raise RuntimeError(f"The stream {self.name} lost its progress: batch {applied} is already loaded.")
-            if number > applied:
-                self.apply(draft, batch)
-                draft.marks[self._mark] = number
+        draft = self.layer.draft()
+        applied = draft.marks.get(self._mark, _BEFORE_FIRST_BATCH)
+        if number < applied:
+            raise RuntimeError(f"The {self.process_name} stream lost its progress: batch {applied} is already loaded.")
+        if number > applied:
+            self._publish(draft, rows, number)
+
+    def _publish(self, draft: Draft, rows: DataFrame, number: int) -> None:
+        with self.runs.stage(self.process_name) as run, draft:
+            run.records_loaded = self.apply(Batch(rows, draft, run))
+            run.message = f"Streamed batch {number}."
+            draft.marks[self._mark] = number
 
     @property
     def _mark(self) -> str:
-        return f"stream_{self.name}"
+        return f"stream_{self.process_name}"
