@@ -22,8 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bo
     it is broadcast and `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread
     over many tasks, each with its own copy of the match.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit or _measured_bytes(table) <= limit:
+    if fits_broadcast(table):
         return _left_join(rows, F.broadcast(table), on, nulls_match)
 
     # Sized so that one share of the hottest key is no larger than the largest key left unsalted.
@@ -36,6 +35,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bo
     return _left_join(salted_rows, salted_table, [*on, _SALT], nulls_match).drop(_SALT)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within the size that `BROADCAST_LIMIT_SETTING` allows to be sent to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit or _measured_bytes(table) <= limit
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size by which Spark itself decides on broadcasts. It comes from file sizes and costs no job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
