@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.operators import reports
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.operators.star import flat_facts
-from gaugehouse.plans import exports, facts, staging, summary
+from gaugehouse.plans import exports, facts, repairs, staging, summary
+from gaugehouse.plans.migration import import_star
 from gaugehouse.plans.refresh import refresh
 from gaugehouse.plans.run_log import merge_run_log
 from gaugehouse.queries.catalog import all_queries
@@ -36,6 +37,8 @@ _COLUMN_MAP = ("--column-map", {"type": json.loads, "help": 'staged names to fie
 _SHOW = ("--show", {"type": int, "default": 20, "help": "rows to print (default: 20)"})
 _OUTPUT = ("--output", {"help": "write the whole result to this new Parquet folder instead of printing"})
 _DESTINATION = ("destination", {"help": "folder that holds the exports"})
+_URL = ("url", {"help": "JDBC URL of the database"})
+_PROPERTIES = ("--properties", {"type": Path, "help": "JSON file of connection properties, such as user and password"})
 
 _commands: dict[str, tuple[Handler, Sequence[Argument]]] = {}
 
@@ -96,7 +99,19 @@ def _upsert(warehouse: Warehouse, column_map: dict[str, str] | None) -> None:
 @_command("rollback", _WAREHOUSE)
 def _rollback(warehouse: Warehouse) -> None:
     """Delete the facts of loads that the run log shows as failed."""
-    facts.roll_back_failed_loads(warehouse, merge_run_log(warehouse))
+    repairs.roll_back_failed_loads(warehouse, merge_run_log(warehouse))
+
+
+@_command("remove-copies", _WAREHOUSE)
+def _remove_copies(warehouse: Warehouse) -> None:
+    """Delete the facts that repeat an earlier one."""
+    repairs.remove_copies(warehouse)
+
+
+@_command("adopt-keys", _WAREHOUSE)
+def _adopt_keys(warehouse: Warehouse) -> None:
+    """Add dimension rows for the keys that facts point to in vain."""
+    repairs.adopt_orphan_keys(warehouse)
 
 
 @_command("aggregate-changed", _WAREHOUSE)
@@ -169,23 +184,22 @@ def _export_flat(warehouse: Warehouse, destination: str) -> None:
     print(exports.export_by_year(flat_facts(summary.read_scored(star), star.read(LOCATIONS)), destination))
 
 
-@_command(
-    "export-db",
-    _WAREHOUSE,
-    ("url", {"help": "JDBC URL of the database"}),
-    ("--properties", {"type": Path, "help": "JSON file of connection properties, such as user and password"}),
-    ("--table", {"default": SUMMARY}),
-)
+@_command("export-db", _WAREHOUSE, _URL, _PROPERTIES, ("--table", {"default": SUMMARY}))
 def _export_db(warehouse: Warehouse, url: str, properties: Path | None, table: str) -> None:
     """Replace a table of a relational database with the summary."""
-    database = Database(url, json.loads(properties.read_text()) if properties else {})
-    database.replace(table, summary.read_summary(warehouse))
+    _database(url, properties).replace(table, summary.read_summary(warehouse))
+
+
+@_command("import-db", _WAREHOUSE, _URL, _PROPERTIES)
+def _import_db(warehouse: Warehouse, url: str, properties: Path | None) -> None:
+    """Replace facts and dimensions with those of a relational database."""
+    print(f"{import_star(warehouse, _database(url, properties))} facts")
 
 
 @_command("compact", _WAREHOUSE)
 def _compact(warehouse: Warehouse) -> None:
     """Gather the small files that appends have left in the star."""
-    facts.compact_star(warehouse)
+    repairs.compact_star(warehouse)
 
 
 @_command("unused", _WAREHOUSE)
@@ -206,15 +220,19 @@ def _queries() -> None:
 @_command(
     "query",
     ("name", {"choices": all_queries(), "metavar": "name"}),
-    ("data_dir", {"help": "folder with one <table>.parquet per table"}),
+    ("data_dir", {"help": "a warehouse, or a folder with one <table>.parquet per table"}),
     _SHOW,
     _OUTPUT,
 )
 def _query(name: str, data_dir: str, show: int, output: str | None) -> None:
-    """Run a ready-made query over a folder of Parquet tables."""
+    """Run a ready-made query over a warehouse or a folder of Parquet tables."""
     _deliver(all_queries()[name](_session(), data_dir), show, output)
 
 
+def _database(url: str, properties: Path | None) -> Database:
+    return Database(url, json.loads(properties.read_text()) if properties else {})
+
+
 def _deliver(rows: DataFrame, show: int, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)

@@ -5,12 +5,21 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.parsing import parse_date
+from gaugehouse.functions.ranks import whole_quotient
+
 
 def date_key(day: Column) -> Column:
     """The day coded as the number yyyyMMdd, which sorts as dates do."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def day_of_key(key: Column) -> Column:
+    """The day that a `date_key` spells, or null if there is no such day."""
+    year, month, day = whole_quotient(key, 10000), whole_quotient(key, 100) % 100, key % 100
+    return parse_date(F.format_string("%04d-%02d-%02d", year, month, day))
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A timestamp without a zone. `F.lit` would read it in the zone of the submitting machine."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

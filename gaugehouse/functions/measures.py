@@ -13,9 +13,13 @@ from gaugehouse.functions.ranks import whole_quotient
 UNKNOWN_LABEL = "Unknown"
 WET_DAY_MM = 1.0
 
-# What a working instrument can report: degrees Celsius and percent relative humidity.
+# What a working instrument can report: degrees Celsius, percent relative humidity and millimetres a day.
 TEMPERATURE_RANGE = (-90.0, 60.0)
 HUMIDITY_RANGE = (0.0, 100.0)
+RAINFALL_RANGE = (0.0, 2000.0)
+
+# The sixteen points of the compass, clockwise from north.
+COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
 
 _PROBABILITY_SCALE = 10**5
 
@@ -85,11 +89,11 @@ def summary_measures() -> dict[str, Column]:
         "min_temp": F.col("min_temp"),
         "avg_humidity": F.try_divide("humidity_sum", "humidity_count"),
         "total_rainfall": F.col("total_rainfall"),
-        "rain_probability": _rain_probability(F.col("rain_score_sum"), F.col("joined_rows")),
+        "rain_probability": rain_probability(F.col("rain_score_sum"), F.col("joined_rows")),
     }
 
 
-def _rain_probability(score_sum: Column, rows: Column) -> Column:
+def rain_probability(score_sum: Column, rows: Column) -> Column:
     """The mean score to five decimals, half up. Scores are halves, so integers decide ties exactly."""
     halves = (score_sum * 2).cast("bigint")
     return whole_quotient(halves * _PROBABILITY_SCALE + rows, rows * 2) / _PROBABILITY_SCALE

@@ -15,10 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.measures import TEMPERATURE_RANGE
 from gaugehouse.models.linear import YEAR_DAYS
 from gaugehouse.models.peers import weather_peers
-from gaugehouse.operators.daily import days_with, location_days
+from gaugehouse.operators.daily import possible_means
 from gaugehouse.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,11 +39,10 @@ def adjust_for_breaks(observed: DataFrame, rules: BreakRules = BreakRules()) ->
     periods between shifts from 1, `shift` is the step on the first day of a new one, and
     `adjusted_temp` is `mean_temp + adjustment`. `peers` is the number of locations compared with.
     """
-    possible = F.col("min_temp").between(*TEMPERATURE_RANGE) & F.col("max_temp").between(*TEMPERATURE_RANGE)
-    series = days_with(location_days(observed.where(possible)), "mean_temp")
     # A record has one entry per calendar day, however many reports the location sent.
     records = cut_lineage(
-        series.groupBy("location_key")
+        possible_means(observed)
+        .groupBy("location_key")
         .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "mean_temp"))).alias("entries"))
         .select("location_key", "entries.day", "entries.mean_temp")
     )
@@ -132,7 +130,8 @@ def _steps(days: np.ndarray, values: np.ndarray, starts: list[int], min_days: in
     """
     known, index = np.isfinite(values), np.arange(len(days))
     angle = 2 * np.pi * days / YEAR_DAYS
-    terms = np.column_stack([np.sin(angle), np.cos(angle), *(index >= start for start in (0, *starts))]) * known[:, None]
+    levels = (index >= start for start in (0, *starts))
+    terms = np.column_stack([np.sin(angle), np.cos(angle), *levels]) * known[:, None]
     inverse = np.linalg.pinv(terms.T @ terms, hermitian=True)
     residuals = np.nan_to_num(values) - terms @ (inverse @ (terms.T @ np.nan_to_num(values)))
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, WET_DAY_MM, within
+from gaugehouse.functions.measures import HUMIDITY_RANGE, RAINFALL_RANGE, TEMPERATURE_RANGE, WET_DAY_MM, within
 from gaugehouse.session import cut_lineage
 
 Features = Mapping[str, Column]
@@ -23,8 +23,6 @@ EPOCH = date(2022, 1, 1)
 
 # Just enough of a penalty to keep the fit defined when two features coincide.
 _RIDGE = 1e-4
-# More than the wettest day ever measured.
-_RAINFALL_RANGE = (0.0, 2000.0)
 
 
 @dataclass(frozen=True)
@@ -86,7 +84,7 @@ def with_missing_flags(readings: Features) -> dict[str, Column]:
 def report_readings() -> dict[str, Column]:
     """What a single fact says about its day, apart from afternoon humidity. Impossible values count as missing."""
     high, low = (within(F.col(name), TEMPERATURE_RANGE) for name in ("max_temp", "min_temp"))
-    rainfall = within(F.col("rainfall"), _RAINFALL_RANGE)
+    rainfall = within(F.col("rainfall"), RAINFALL_RANGE)
     return {
         "morning_humidity": within(F.col("humidity9am"), HUMIDITY_RANGE),
         "high": high,

@@ -33,7 +33,9 @@ def network_index(observed: DataFrame) -> DataFrame:
 def _monthly_equations(cells: DataFrame, months: list) -> DataFrame:
     """Per month, the terms of `locations * index - coupling · all indexes = departure`."""
     weight = 1 / F.array_size("cells")
-    coverage = F.transform(F.lit(months), lambda month: F.array_contains("cells.month_start", month).cast("int") * weight)
+    coverage = F.transform(
+        F.lit(months), lambda month: F.when(F.array_contains("cells.month_start", month), weight).otherwise(0.0)
+    )
     return (
         cells.groupBy("location_key")
         .agg(F.collect_list(F.struct("month_start", "value")).alias("cells"), F.avg("value").alias("own_mean"))

@@ -1,103 +1,113 @@
 """Finding locations that have the same weather, when nothing says where they are.
 
 Neighbouring places warm and cool on the same days, whatever their climate and whatever offset
-their sensors have. So locations are compared by their day-to-day changes, in two steps:
+their sensors have. So a record is reduced to one bit per day: warmer or cooler than the day before.
 
-1. For each stretch of 32 days, a location is signed with the days of its sharpest changes. Sorting
-   by that signature puts likely peers next to each other.
-2. Locations that come to lie side by side are compared over their whole records, on one bit per
-   day: warmer or cooler than the day before.
-
-The work grows with the number of locations, not with its square. The search can miss a peer, more
-often in a very large network, but it does not invent one.
+The bits of each 32-day stretch serve as a locality-sensitive hash. They split the network into
+buckets of equal size, and the members of a bucket are all compared with one another over their whole
+records, in one matrix product. A network that fits into a bucket is searched exhaustively. In a larger
+one a peer is missed only if no stretch brings the two together, and the work still grows linearly.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.ranks import whole_quotient
 from gaugehouse.operators.daily import timeline
-from gaugehouse.session import cut_lineage
+from gaugehouse.operators.ordered import number_rows
+from gaugehouse.session import cut_lineage, ship_with_tasks, shuffle_partitions
+
+ship_with_tasks(__name__)
+
+BUCKET_SIZE = 512
 
 _STRETCH_DAYS = 32
-_SIGNATURE_DAYS = 6
-_ADJACENT = (1, 2)
-_MIN_CORRELATION = 0.5
+_MIN_CORRELATION = 0.4
 # Standard errors by which two records must agree more often than chance.
 _MIN_EVIDENCE = 6.0
+_FOUND = "location_key bigint, peer_key bigint, correlation double, shared_days int, evidence double"
 
 
-def weather_peers(series: DataFrame, count: int = 5) -> DataFrame:
-    """Each location's `count` best-attested peers, as `peer_key` with the `correlation` of their changes.
+def weather_peers(series: DataFrame, count: int = 5, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Each location's `count` best-attested peers: `position`, `peer_key`, `correlation` and `shared_days`.
 
-    `series` has one `mean_temp` per `location_key` and `obs_date`.
+    `series` has one `mean_temp` per `location_key` and `obs_date`. A location has fewer peers, or
+    none, if no more records agree with its own clearly beyond chance.
     """
     stretches = cut_lineage(_stretches(series))
-    shared, agreeing = F.col("shared"), F.col("agreeing")
-    compared = _tallied(cut_lineage(_adjacent_pairs(stretches)), stretches).select(
-        "location_key",
-        "peer_key",
-        # For normally distributed changes, the share of equal signs fixes the correlation.
-        F.sin((agreeing / shared - 0.5) * math.pi).alias("correlation"),
-        ((2 * agreeing - shared) / F.sqrt(shared)).alias("evidence"),
-    )
-    both_ways = F.array(
-        F.struct("location_key", "peer_key"),
-        F.struct(F.col("peer_key").alias("location_key"), F.col("location_key").alias("peer_key")),
+    records = (
+        stretches.groupBy("location_key")
+        .agg(F.collect_list(F.struct("stretch", "known", "warmer")).alias("record"))
+        .select("location_key", F.col("record.stretch").alias("stretches"), "record.known", "record.warmer")
     )
-    rank = F.row_number().over(Window.partitionBy("location_key").orderBy(F.desc("evidence"), "peer_key"))
+    members = number_rows(stretches, ["stretch", "warmer", "location_key"], "place", start=0)
+    firsts = members.groupBy("stretch").agg(F.min("place").alias("first_place"))
+    bucket = whole_quotient(F.col("place") - F.col("first_place"), bucket_size).alias("bucket")
+    position = F.row_number().over(Window.partitionBy("location_key").orderBy(F.desc("evidence"), "peer_key"))
+
+    def search(bucket_members: pd.DataFrame) -> pd.DataFrame:
+        return _best_peers(bucket_members, count)
+
     return (
-        compared.where((F.col("correlation") >= _MIN_CORRELATION) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .select(F.inline(both_ways), "correlation", "evidence")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .select("location_key", "peer_key", "correlation")
+        members.join(firsts, "stretch")
+        .select("location_key", "stretch", bucket)
+        .join(records, "location_key")
+        .repartition(shuffle_partitions(series.sparkSession), "stretch", "bucket")
+        .groupBy("stretch", "bucket")
+        .applyInPandas(search, _FOUND)
+        .distinct()
+        .select("location_key", position.alias("position"), "peer_key", "correlation", "shared_days")
+        .where(F.col("position") <= count)
     )
 
 
 def _stretches(series: DataFrame) -> DataFrame:
-    """Per location and stretch: the `signature`, and bit masks of the days `known` and the `warmer` ones."""
+    """Per location and stretch: bit masks of the days whose change is `known`, and of the `warmer` ones."""
     day, change = F.unix_date("obs_date"), F.col("change")
     place = F.pmod(day, F.lit(_STRETCH_DAYS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    sharpest = F.struct((-F.abs(change)).alias("calm"), ((place + 1) * F.signum(change)).cast("tinyint").alias("mark"))
+    day_before = F.when(F.lag(day).over(timeline()) == day - 1, F.lag("mean_temp").over(timeline()))
     return (
-        series.withColumn("change", F.col("mean_temp") - F.max("mean_temp").over(timeline().rangeBetween(-1, -1)))
+        series.withColumn("change", F.col("mean_temp") - day_before)
         .where(change != 0)
         .groupBy("location_key", (day - place).alias("stretch"))
-        .agg(
-            F.slice(F.sort_array(F.collect_list(sharpest))["mark"], 1, _SIGNATURE_DAYS).alias("signature"),
-            F.bit_or(bit).alias("known"),
-            F.bit_or(F.when(change > 0, bit).otherwise(0)).alias("warmer"),
-        )
+        .agg(F.bit_or(bit).alias("known"), F.bit_or(F.when(change > 0, bit).otherwise(0)).alias("warmer"))
     )
 
 
-def _adjacent_pairs(stretches: DataFrame) -> DataFrame:
-    """Distinct pairs that lie side by side in signature order and had their sharpest change on the same day."""
-    order = ("stretch", "signature", F.xxhash64("location_key", "stretch"))
-    # Sorted blocks of equal size, so that even a crowd of identical records is spread over many tasks.
-    blocks = stretches.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
-    alike = Window.partitionBy("block", "stretch", F.get("signature", 0)).orderBy(*order)
-    return (
-        blocks.withColumn("following", F.array(*(F.lead("location_key", step).over(alike) for step in _ADJACENT)))
-        .select("location_key", F.explode("following").alias("other"))
-        .where(F.col("other").isNotNull())
-        .select(F.least("location_key", "other").alias("location_key"), F.greatest("location_key", "other").alias("peer_key"))
-        .distinct()
+def _best_peers(members: pd.DataFrame, count: int) -> pd.DataFrame:
+    members = members.sort_values("location_key")
+    keys, signs = members["location_key"].to_numpy(), _signs(members)
+    known = np.abs(signs)
+    surplus, shared = (signs @ signs.T).astype(float), np.maximum(known @ known.T, 1).astype(float)
+    np.fill_diagonal(surplus, 0)
+    evidence = surplus / np.sqrt(shared)
+
+    # For normally distributed changes, the surplus of equal signs over opposite ones fixes the correlation.
+    correlation = np.sin(surplus / shared * np.pi / 2)
+    evidence[(correlation < _MIN_CORRELATION) | (evidence < _MIN_EVIDENCE)] = 0
+    best = np.argsort(-evidence, axis=1, kind="stable")[:, :count]
+    own, rank = np.nonzero(np.take_along_axis(evidence, best, axis=1))
+    peer = best[own, rank]
+    return pd.DataFrame(
+        {
+            "location_key": keys[own],
+            "peer_key": keys[peer],
+            "correlation": correlation[own, peer],
+            "shared_days": shared[own, peer].astype(np.int32),
+            "evidence": evidence[own, peer],
+        }
     )
 
 
-def _tallied(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Per pair: the `shared` days on which both changes are known, and the `agreeing` ones among them."""
-    own = stretches.select("location_key", "stretch", "known", "warmer")
-    peer = own.toDF("peer_key", "stretch", "peer_known", "peer_warmer")
-    shared = F.col("known").bitwiseAND(F.col("peer_known"))
-    agreeing = shared.bitwiseAND(F.bitwise_not(F.col("warmer").bitwiseXOR(F.col("peer_warmer"))))
-    return (
-        own.join(pairs, "location_key")
-        .join(peer, ["peer_key", "stretch"])
-        .groupBy("location_key", "peer_key")
-        .agg(F.sum(F.bit_count(shared)).alias("shared"), F.sum(F.bit_count(agreeing)).alias("agreeing"))
-    )
+def _signs(members: pd.DataFrame) -> np.ndarray:
+    """One row per member and one column per day: 1 if it was warmer, -1 if cooler and 0 if unknown."""
+    row = np.repeat(np.arange(len(members)), members["stretches"].map(len))
+    stretches, column = np.unique(np.concatenate(members["stretches"].to_numpy()), return_inverse=True)
+    masks = (np.concatenate(members[name].to_numpy()) for name in ("known", "warmer"))
+    known, warmer = (mask[:, None] >> np.arange(_STRETCH_DAYS) & 1 for mask in masks)
+    signs = np.zeros((len(members), len(stretches), _STRETCH_DAYS), dtype=np.float32)
+    signs[row, column] = 2 * warmer - known
+    return signs.reshape(len(members), -1)

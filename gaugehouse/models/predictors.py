@@ -56,7 +56,8 @@ class RainClassifier:
 
     def evaluate(self, model: LinearModel, predictions: DataFrame) -> DataFrame:
         label = F.col("label")
-        return evaluation(predictions, "brier_score", (label - F.col("probability")) ** 2, (label - model.target_mean) ** 2)
+        errors = (label - F.col("probability")) ** 2, (label - model.target_mean) ** 2
+        return evaluation(predictions, "brier_score", *errors)
 
     @staticmethod
     def _bands() -> dict[str, Column]:
@@ -134,6 +135,7 @@ def day_pairs(observed: DataFrame) -> DataFrame:
     """
     high, low = (within(F.col(name), TEMPERATURE_RANGE) for name in ("max_temp", "min_temp"))
     days = location_days(observed, F.max(high).alias("sound_high"), F.min(low).alias("sound_low"))
+    nearest_possible = _clamp(F.col("previous_high"), TEMPERATURE_RANGE)
 
     def previous(name: str) -> Column:
         return F.lag(name).over(timeline())
@@ -151,7 +153,7 @@ def day_pairs(observed: DataFrame) -> DataFrame:
             *(F.avg("sound_high").over(timeline().rangeBetween(-span, -1)).alias(f"high_{span}d") for span in (3, 30)),
         )
         .where(F.col("days_apart") == 1)
-        .withColumn("start", F.coalesce("start", "high_3d", "high_30d", _clamp(F.col("previous_high"), TEMPERATURE_RANGE)))
+        .withColumn("start", F.coalesce("start", "high_3d", "high_30d", nearest_possible))
         .drop("days_apart")
     )
 

@@ -8,7 +8,7 @@ third of all reports.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.measures import mid_temp
+from gaugehouse.functions.measures import TEMPERATURE_RANGE, mid_temp
 
 
 def location_days(observed: DataFrame, *others: Column) -> DataFrame:
@@ -33,6 +33,12 @@ def days_with(days: DataFrame, figure: str) -> DataFrame:
     return days.select("location_key", "obs_date", figure).where(F.col(figure).isNotNull())
 
 
+def possible_means(observed: DataFrame) -> DataFrame:
+    """The series of `mean_temp`, taken only from facts whose minimum and maximum are physically possible."""
+    possible = F.col("min_temp").between(*TEMPERATURE_RANGE) & F.col("max_temp").between(*TEMPERATURE_RANGE)
+    return days_with(location_days(observed.where(possible)), "mean_temp")
+
+
 def timeline() -> WindowSpec:
     """A location's days, oldest first. Range frames over it count calendar days."""
     return Window.partitionBy("location_key").orderBy(F.unix_date("obs_date"))

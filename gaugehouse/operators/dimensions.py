@@ -51,6 +51,10 @@ class Dimension:
         """The greatest key that these dimension rows or facts use; 0 if they use none."""
         return rows.agg(F.max(self.key)).first()[0] or 0
 
+    def orphan_keys(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
+        """The distinct keys that the facts use and `stored` lacks."""
+        return facts.groupBy(self.key).count().dropna().join(stored, self.key, "left_anti").select(self.key)
+
     def with_key(self, reports: DataFrame, stored: DataFrame) -> DataFrame:
         """Add each report's key. A member that is stored under several keys gives its smallest."""
         keys = stored.groupBy(*self.attributes).agg(F.min(self.key).alias(self.key))
@@ -73,6 +77,13 @@ LOCATION = Dimension(LOCATIONS, "location_key", ("location",), nulls_match=False
 CONDITION = Dimension(CONDITIONS, "condition_key", ("wind_gust_dir", "rain_tomorrow"), nulls_match=True)
 
 
+def location_aliases(locations: DataFrame) -> DataFrame:
+    """Each `location_key` whose name is also stored under a smaller key, with the smallest as `place_key`."""
+    smallest = locations.groupBy("location").agg(F.min("location_key").alias("place_key"))
+    aliases = lookup(locations, smallest, ["location"]).where(F.col("place_key") < F.col("location_key"))
+    return cut_lineage(aliases.select("location_key", "place_key"))
+
+
 def new_dates(reports: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rows of the date dimension for the reported days that `stored` lacks."""
     days = reports.select("obs_date").distinct().dropna()

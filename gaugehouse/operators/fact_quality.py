@@ -19,7 +19,11 @@ def key_audit(facts: DataFrame, locations: DataFrame, conditions: DataFrame, dat
     per_location = (
         _with_matches(_with_matches(facts, dates, "date"), conditions, "condition")
         .groupBy("location_key", _state("date"), _state("condition"))
-        .agg(F.count("*").alias("fact_rows"), F.sum(_copies()).alias("joined_rows"), F.sum("rainfall").alias("rainfall"))
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.sum(_copies()).alias("joined_rows"),
+            F.sum("rainfall").alias("rainfall"),
+        )
     )
     return (
         _with_matches(per_location, locations, "location")

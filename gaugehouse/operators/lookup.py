@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from gaugehouse.session import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.gaugehouse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 _COMPRESSION_ALLOWANCE = 32
@@ -26,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bo
         return _left_join(rows, F.broadcast(table), on, nulls_match)
 
     # Sized so that one share of the hottest key is no larger than the largest key left unsalted.
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(1 / _HOT_KEY_SHARE))
+    salts = min(shuffle_partitions(rows.sparkSession), int(1 / _HOT_KEY_SHARE))
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     is_hot = _is_hot_key(rows, on)
     # The input partition spreads even exact copies, and unlike a random number it is the same on a retry.

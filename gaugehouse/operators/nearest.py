@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.lookup import lookup
-from gaugehouse.session import cut_lineage, ship_with_tasks
+from gaugehouse.session import cut_lineage, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -70,12 +70,13 @@ def _nearest_per_vector(points: DataFrame, count: int) -> DataFrame:
         residents, vectors = residents.sort_values("key"), np.stack(visitors["vector"])
         resident, distance = _closest(vectors, np.stack(residents["vector"]), count)
         visitor, rank = np.nonzero(distance <= visitors["radius"].to_numpy()[:, None])
-        neighbour = residents["key"].to_numpy()[resident[visitor, rank]]
-        return pd.DataFrame({"vector": list(vectors[visitor]), "neighbour": neighbour, "distance": distance[visitor, rank]})
+        neighbour, distance = residents["key"].to_numpy()[resident[visitor, rank]], distance[visitor, rank]
+        return pd.DataFrame({"vector": list(vectors[visitor]), "neighbour": neighbour, "distance": distance})
 
-    placed = cut_lineage(eligible.withColumn("home", home_cell("vector")))
+    tasks = shuffle_partitions(points.sparkSession)
+    placed = cut_lineage(eligible.withColumn("home", home_cell("vector"))).repartition(tasks, "home")
     visits = placed.groupBy("home").applyInPandas(plan_visits, "cell bigint, vector array<double>, radius double")
-    finds = visits.groupBy("cell").cogroup(placed.groupBy("home"))
+    finds = visits.repartition(tasks, "cell").groupBy("cell").cogroup(placed.groupBy("home"))
     rank = F.row_number().over(Window.partitionBy("vector").orderBy("distance", "neighbour"))
     return (
         finds.applyInPandas(search_cell, "vector array<double>, neighbour bigint, distance double")

@@ -6,13 +6,15 @@ task. Questions about earlier and later runs are answered with `ordered.running`
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import seconds_between
 from gaugehouse.functions.ranks import nearest_rank
+from gaugehouse.operators.lookup import lookup
 from gaugehouse.operators.ordered import running
 from gaugehouse.schemas import AGGREGATE, EXTRACT, FAILED, RUNNING, SUCCESS, TRANSFORM
+from gaugehouse.session import cut_lineage
 
 
 def _has_status(status: str) -> Column:
@@ -150,3 +152,30 @@ def load_counts(runs: DataFrame, facts: DataFrame) -> DataFrame:
     )
     carried = facts.groupBy("load_id").agg(F.count("*").alias("fact_rows"))
     return loads.join(carried, "load_id", "full").fillna(0, ["fact_rows"]).withColumn("verdict", verdict)
+
+
+def unusual_volumes(runs: DataFrame, factor: float = 3.0, days: int = 28, min_runs: int = 5) -> DataFrame:
+    """Successes that loaded more than `factor` times fewer or more rows than their stage usually does.
+
+    A truncated delivery loads without an error and then replaces whole tables, so only its count gives
+    it away. `usual_records` is the mean of the stage's successes, at least `min_runs`, in the `days` before.
+    """
+    loads = runs.where(_has_status(SUCCESS) & F.col("records_loaded").isNotNull()).withColumn(
+        "day", F.unix_date(F.col("start_time").cast("date"))
+    )
+    loaded, usual = F.col("records_loaded").cast("double"), F.col("usual_records")
+    # One row per stage and day, so this window is bounded by the calendar.
+    earlier = Window.partitionBy("process_name").orderBy("day").rangeBetween(-days, -1)
+    baselines = cut_lineage(
+        loads.groupBy("process_name", "day")
+        .agg(F.count("*").alias("runs"), F.sum(loaded).alias("records"))
+        .withColumns({name: F.sum(name).over(earlier) for name in ("runs", "records")})
+        .where(F.col("runs") >= min_runs)
+        .select("process_name", "day", (F.col("records") / F.col("runs")).alias("usual_records"))
+    )
+    verdict = F.when(loaded * factor < usual, "too_few").when(loaded > usual * factor, "too_many")
+    return (
+        lookup(loads, baselines, ["process_name", "day"])
+        .select("id", "process_name", "start_time", "records_loaded", usual, verdict.alias("verdict"))
+        .where(F.col("verdict").isNotNull())
+    )

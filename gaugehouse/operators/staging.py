@@ -7,13 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.measures import HUMIDITY_RANGE, TEMPERATURE_RANGE, UNKNOWN_LABEL
+from gaugehouse.functions.measures import COMPASS_POINTS, HUMIDITY_RANGE, TEMPERATURE_RANGE, UNKNOWN_LABEL
 from gaugehouse.functions.parsing import parse_date, parse_number, quoted_name, spells
 from gaugehouse.schemas import MEASURES, REPORT_FIELDS
 
-# The sixteen points of the compass, clockwise from north.
-COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
-
 _READINGS = (*MEASURES, "wind_gust_dir", "rain_tomorrow")
 _PROVENANCE = {"report_id": "bigint", "received_at": "timestamp_ntz"}
 
@@ -53,7 +50,7 @@ def _staged_columns(staged: DataFrame, column_map: Mapping[str, str]) -> dict[st
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
-    """The last report received for each place and day, and the number of `versions` it supersedes or is.
+    """The last report received for each place and day, and the number of different reports as `versions`.
 
     Reports without a place or a day are ignored.
     """

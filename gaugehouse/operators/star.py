@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import date_key, timestamp_literal
 from gaugehouse.functions.measures import mid_humidity, mid_temp, rain_label, rain_score
-from gaugehouse.operators.dimensions import CONDITION, LOCATION
+from gaugehouse.operators.dimensions import CONDITION, LOCATION, location_aliases
 from gaugehouse.operators.lookup import lookup
 from gaugehouse.schemas import MEASURES
 from gaugehouse.session import cut_lineage
@@ -56,7 +56,8 @@ def on_latest_day(scored: DataFrame) -> DataFrame:
     """The rows of each location's latest day, so that current figures need no summary of all history."""
     located = scored.where(F.col("location_key").isNotNull())
     latest_days = cut_lineage(located.groupBy("location_key").agg(F.max("date_key").alias("latest_day")))
-    return lookup(located, latest_days, ["location_key"]).where(F.col("date_key") == F.col("latest_day")).drop("latest_day")
+    marked = lookup(located, latest_days, ["location_key"])
+    return marked.where(F.col("date_key") == F.col("latest_day")).drop("latest_day")
 
 
 def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -94,22 +95,19 @@ def flat_facts(scored: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def with_place_key(facts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `place_key`, which all keys of one place share (`dimensions.location_aliases`)."""
+    return lookup(facts, aliases, ["location_key"]).withColumn("place_key", F.coalesce("place_key", "location_key"))
+
+
 def mark_superseded(facts: DataFrame, changes: DataFrame, locations: DataFrame) -> DataFrame:
     """Add `superseded_by`: the location key of the change for the fact's place and day, or null.
 
     Changes carry the smallest key of their place's name, while stored facts may use any key of that
     name. So facts are first translated to the smallest key.
     """
-    named = locations.where(F.col("location").isNotNull())
-    aliases = (
-        LOCATION.with_key(named.withColumnRenamed("location_key", "alias"), named)
-        .where(F.col("alias") != F.col("location_key"))
-        .select(F.col("alias").alias("location_key"), F.col("location_key").alias("place_key"))
-    )
     changed = changes.select(
         F.col("location_key").alias("place_key"), "date_key", F.col("location_key").alias("superseded_by")
     )
-    by_place = lookup(facts, cut_lineage(aliases), ["location_key"]).withColumn(
-        "place_key", F.coalesce("place_key", "location_key")
-    )
+    by_place = with_place_key(facts, location_aliases(locations))
     return lookup(by_place, changed, ["place_key", "date_key"]).drop("place_key")

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import timestamp_literal
-from gaugehouse.functions.measures import combined_totals, summary_measures, totals
+from gaugehouse.functions.measures import combined_totals, mid_temp, rain_probability, summary_measures, totals
 from gaugehouse.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 
 _ROLLUP_LEVELS = ["month", "year", "location", "total"]
-_RESTATED_MEASURES = ("avg_temp", "total_rainfall", "rain_probability")
 
 
-def summary_totals(scored: DataFrame, *also_by: Column) -> DataFrame:
+def summary_totals(scored: DataFrame) -> DataFrame:
     """The summary's rows with the totals behind their means, so that later facts can be merged in."""
     direction = F.col("wind_gust_dir").alias("dominant_wind_dir")
-    grouped = scored.groupBy("location_key", "date_key", direction, *also_by).agg(*totals())
+    grouped = scored.groupBy("location_key", "date_key", direction).agg(*totals())
     return grouped.withColumns(summary_measures())
 
 
@@ -82,29 +81,30 @@ def wind_rose(scored: DataFrame) -> DataFrame:
 def restatements(scored: DataFrame, cut_off: datetime) -> DataFrame:
     """Summary rows of days before `cut_off` that facts received since then have added or restated.
 
-    Both versions come from one scan, with the totals of each group kept apart by time of arrival.
+    Both versions come from one scan and one shuffle.
     """
-    moment = timestamp_literal(cut_off)
-    past = scored.where(F.col("date_key") < int(cut_off.strftime("%Y%m%d")))
-    is_late = F.col("is_late")
+    is_late = F.col("received_at") >= timestamp_literal(cut_off)
+    versions = {"old": _restated_measures(~is_late), "new": _restated_measures(F.lit(True))}
     return (
-        summary_totals(past, (F.col("received_at") >= moment).alias("is_late"))
-        .groupBy(*SUMMARY_KEY)
+        scored.where(F.col("date_key") < int(cut_off.strftime("%Y%m%d")))
+        .groupBy("location_key", "date_key", F.col("wind_gust_dir").alias("dominant_wind_dir"))
         .agg(
-            *combined_totals(),
-            F.max(F.when(is_late, F.col("joined_rows"))).alias("late_rows"),
-            *(F.max(F.when(~is_late, F.col(name))).alias(f"old_{name}") for name in _RESTATED_MEASURES),
-        )
-        .where(F.col("late_rows").isNotNull())
-        .withColumns({f"new_{name}": summary_measures()[name] for name in _RESTATED_MEASURES})
-        .select(
-            *SUMMARY_KEY,
-            F.when(F.col("late_rows") == F.col("joined_rows"), "added").otherwise("restated").alias("change_kind"),
-            "late_rows",
-            *(f"{version}_{name}" for name in _RESTATED_MEASURES for version in ("old", "new")),
+            F.when(F.count_if(~is_late) == 0, "added").otherwise("restated").alias("change_kind"),
+            F.count_if(is_late).alias("late_rows"),
+            *(measures[name].alias(f"{age}_{name}") for name in versions["new"] for age, measures in versions.items()),
         )
+        .where(F.col("late_rows") > 0)
     )
 
 
+def _restated_measures(counts: Column) -> dict[str, Column]:
+    """Aggregates for three of the summary's measures, over just the rows of a group that count."""
+    return {
+        "avg_temp": F.avg(F.when(counts, mid_temp())),
+        "total_rainfall": F.sum(F.when(counts, F.col("rainfall"))),
+        "rain_probability": rain_probability(F.sum(F.when(counts, F.col("rain_score"))), F.count_if(counts)),
+    }
+
+
 def _measures() -> list[Column]:
     return [measure.alias(name) for name, measure in summary_measures().items()]

@@ -41,15 +41,16 @@ def extract(warehouse: Warehouse, source: str, header: Header | None = STANDARD_
     return run.records_loaded
 
 
-def extract_with_inferred_types(warehouse: Warehouse, source: str) -> DataFrame:
+def extract_with_inferred_types(warehouse: Warehouse, source: str, header_line: str | None = None) -> DataFrame:
     """Like `extract`, but with names from the header line and types from the values. Returns `column_types`.
 
-    The text is parsed once; inference and conversion then read its columnar copy.
+    The header line is by default the delivery's first. The text is parsed once; inference and
+    conversion then read its columnar copy.
     """
     with warehouse.runs.stage(EXTRACT) as run, warehouse.staging.draft() as draft:
         lines = read_lines(warehouse.spark, source)
         draft.drop(RAW, QUARANTINED_LINES)
-        _, rejected = stage_lines(draft, lines, _own_header(lines))
+        _, rejected = stage_lines(draft, lines, Header.parse(header_line) if header_line else _own_header(lines))
         text = draft.read(RAW)
         draft.replace(COLUMN_TYPES, infer_types(text))
         types = dict(draft.read(COLUMN_TYPES).select("column_name", "inferred_type").collect())

@@ -83,7 +83,7 @@ def refresh_incrementally(warehouse: Warehouse, received_before: datetime | None
             draft.drop(SUMMARY)
 
         changes = summary_totals(arrived).withColumn("last_batch", F.lit(batch))
-        run.records_loaded = merge_into(draft, SUMMARY, changes, BY_MONTH, _merge_batches)
+        run.records_loaded = merge_into(draft, SUMMARY, BY_MONTH.touched_by(arrived), changes, _merge_batches)
         run.message = f"Merged the facts received before {received_before}."
         draft.marks[_BASIS] = {"batch": batch, "received_before": received_before.isoformat()}
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators import correlations, normals, spells, summary, trends
+from gaugehouse.operators import correlations, indices, normals, spells, summary, trends
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.schemas import FACTS, LOCATIONS
 
@@ -76,3 +76,8 @@ def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a location broke its own heat record."""
     return spells.record_highs(Dataset(spark, data_dir).days())
+
+
+def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's frost, summer and wet days, rainfall maxima and degree days, year by year."""
+    return indices.yearly_indices(Dataset(spark, data_dir).days())

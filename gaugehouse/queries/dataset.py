@@ -1,4 +1,6 @@
-"""A folder with one `<table>.parquet` per table, and the inputs that queries derive from it."""
+"""The tables that a query reads, and the inputs that queries derive from them."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,25 +10,38 @@ from gaugehouse.operators.daily import location_days
 from gaugehouse.operators.staging import conform
 from gaugehouse.operators.summary import daily_summary
 from gaugehouse.plans.summary import aggregate
-from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUNS, SCHEMAS, SUMMARY
+from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUNS, SCHEMAS, STAR, SUMMARY
 from gaugehouse.session import scratch_path
 from gaugehouse.sources.csv_files import pack_deliveries
+from gaugehouse.sources.files import Folder
+from gaugehouse.sources.pointer import RELEASES
 from gaugehouse.sources.warehouse import LayerNames, Warehouse
 
 
 class Dataset:
-    """Tables are opened only when asked for, so the folder need hold just those that a query reads."""
+    """A folder with one `<table>.parquet` per table, or the root of a warehouse.
+
+    Tables are opened only when asked for, so it need hold just those that a query reads.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._data_dir = data_dir
 
-    def _path(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
+    @cached_property
+    def _published(self) -> dict[str, list[str]]:
+        """The folders of every table that a warehouse at this place has published."""
+        if not Folder(self.spark, self._data_dir).matching(f"*/{RELEASES}"):
+            return {}
+        releases = [layer.current() for layer in Warehouse(self.spark, self._data_dir).layers.values()]
+        return {table: release.folders(table) for release in releases for table in release.tables}
+
+    def _paths(self, table: str) -> list[str]:
+        return self._published.get(table, [f"{self._data_dir}/{table}.parquet"])
 
     def table(self, name: str) -> DataFrame:
         """One table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
 
     def reports(self) -> DataFrame:
         """The staged reports, typed."""
@@ -52,20 +67,21 @@ class Dataset:
         """The daily series of every location."""
         return location_days(self.observations())
 
-    def csv_folder(self, in_order: bool = False) -> str:
+    def csv_folder(self) -> str:
         """A new folder that holds all archived CSV lines as files."""
         folder = scratch_path(self.spark, "csv")
-        pack_deliveries(self.table(CSV_LINES), folder, in_order)
+        pack_deliveries(self.table(CSV_LINES), folder)
         return folder
 
     def warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:
         """A new warehouse that starts with these tables. They are attached where they lie, and never changed."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"), names)
-        homes = {table: {RAW: warehouse.staging, RUNS: warehouse.log}.get(table, warehouse.star) for table in tables}
-        for layer in set(homes.values()):
-            with layer.draft() as draft:
-                for table in (table for table, home in homes.items() if home is layer):
-                    draft.attach(table, self._path(table), StructType.fromDDL(SCHEMAS[table]))
+        homes = {warehouse.staging: [RAW], warehouse.star: STAR, warehouse.log: [RUNS]}
+        for layer, residents in homes.items():
+            if wanted := [table for table in residents if table in tables]:
+                with layer.draft() as draft:
+                    for table in wanted:
+                        draft.attach(table, self._paths(table), StructType.fromDDL(SCHEMAS[table]))
         return warehouse
 
     def summarised_warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:

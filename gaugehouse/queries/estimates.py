@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.models.breaks import adjust_for_breaks
 from gaugehouse.models.network_index import network_index
+from gaugehouse.models.peers import weather_peers
 from gaugehouse.models.predictors import HighForecaster, HumidityImputer, RainClassifier, day_pairs
 from gaugehouse.models.seasonal import seasonal_fits
 from gaugehouse.models.similarity import similar_locations
 from gaugehouse.operators import sketches
+from gaugehouse.operators.daily import possible_means
 from gaugehouse.operators.star import dated_facts
 from gaugehouse.plans.exports import publish_location_sketches
 from gaugehouse.plans.modelling import cluster_climates, train_and_score
@@ -58,6 +60,11 @@ def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_fits(Dataset(spark, data_dir).days())
 
 
+def weather_peer_locations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """For each location, the others that warm and cool on the same days, and so are likely its neighbours."""
+    return weather_peers(possible_means(Dataset(spark, data_dir).observations()), count)
+
+
 def temperature_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperatures with lasting sensor shifts, found against locations with the same weather, removed."""
     return adjust_for_breaks(Dataset(spark, data_dir).observations())

@@ -9,7 +9,8 @@ from gaugehouse.plans.refresh import refresh
 from gaugehouse.plans.staging import extract, extract_with_inferred_types
 from gaugehouse.plans.summary import read_summary
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.schemas import LOCATIONS, RAW
+from gaugehouse.schemas import CSV_LINES, LOCATIONS, RAW
+from gaugehouse.sources.csv_files import usual_first_line
 
 
 def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the CSV files without a declared schema, and show the type found for each column and why."""
     data = Dataset(spark, data_dir)
-    return extract_with_inferred_types(data.warehouse(), data.csv_folder(in_order=True))
+    return extract_with_inferred_types(data.warehouse(), data.csv_folder(), usual_first_line(data.table(CSV_LINES)))
 
 
 def staging_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:

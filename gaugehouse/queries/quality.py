@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import fact_quality, normals, profiling, spells
+from gaugehouse.operators.cleaning import cleaned_facts
 from gaugehouse.operators.staging import rule_violations
+from gaugehouse.operators.summary import daily_summary
 from gaugehouse.plans.staging import report_rejected_lines, validate
 from gaugehouse.plans.summary import read_summary
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, RAW
+from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, RAW, STAR
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,7 @@ def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts counted by the health of their keys, showing what the summary drops or multiplies."""
-    data = Dataset(spark, data_dir)
-    return fact_quality.key_audit(data.table(FACTS), data.table(LOCATIONS), data.table(CONDITIONS), data.table(DATES))
+    return fact_quality.key_audit(*map(Dataset(spark, data_dir).table, STAR))
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,8 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily highs that lie far from what is usual for the place and month."""
     return normals.temperature_outliers(Dataset(spark, data_dir).days())
+
+
+def cleaned_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary without copies, impossible readings and variant spellings of places and directions."""
+    return daily_summary(cleaned_facts(*map(Dataset(spark, data_dir).table, STAR)))

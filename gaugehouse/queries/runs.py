@@ -46,3 +46,8 @@ def load_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count that each load reported, against the facts that carry its id."""
     data = Dataset(spark, data_dir)
     return run_health.load_counts(data.table(RUNS), data.table(FACTS))
+
+
+def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that succeeded with far fewer or far more rows than usual, as after a truncated or doubled delivery."""
+    return run_health.unusual_volumes(Dataset(spark, data_dir).table(RUNS))

@@ -10,6 +10,8 @@ SUMMARY = "weather_summary_daily"
 RUNS = "etl_log"
 RUN_EVENTS = "etl_log_events"
 
+STAR = (FACTS, LOCATIONS, CONDITIONS, DATES)
+
 MEASURES = ("min_temp", "max_temp", "humidity9am", "humidity3pm", "rainfall")
 REPORT_FIELDS = ("obs_date", "location", *MEASURES, "wind_gust_dir", "rain_tomorrow")
 
@@ -62,3 +64,6 @@ SCHEMAS = {
         "records_loaded bigint, message string"
     ),
 }
+
+# Facts that the warehouse has written also say which staged report they came from.
+STORED_FACTS_SCHEMA = f"{SCHEMAS[FACTS]}, report_id bigint"

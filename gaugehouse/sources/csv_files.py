@@ -4,6 +4,7 @@ A delivery is either a plain file or, when it is too large for one writer, a fol
 `file_name=<URL-encoded name>`. Every record is one line, so Spark can split a file of any size.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,22 +44,33 @@ def first_line(lines: DataFrame) -> str | None:
     return None
 
 
-def restore_deliveries(archive: DataFrame, path: str) -> None:
-    """Write archived lines (`line_id`, `file_name`, `line`) back out, one folder of parts per file."""
+def restore_deliveries(archive: DataFrame, path: str, under: Sequence[str] = ()) -> None:
+    """Write archived lines (`line_id`, `file_name`, `line`) back out, one folder of parts per file.
+
+    `under` names further columns whose values become parent folders.
+    """
+    tasks = archive.sparkSession.sparkContext.defaultParallelism
     (
-        archive.repartitionByRange(archive.sparkSession.sparkContext.defaultParallelism, "file_name", "line_id")
+        archive.repartitionByRange(tasks, "file_name", "line_id")
         .withColumn("file_name", F.url_encode("file_name"))
-        .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+        .sortWithinPartitions(*under, "file_name", "line_id")
+        .select(*under, "file_name", "line")
+        .write.partitionBy(*under, "file_name")
         .text(path)
     )
 
 
-def pack_deliveries(archive: DataFrame, path: str, in_order: bool = False) -> None:
-    """Write archived lines back out as a few large files.
+def pack_deliveries(archive: DataFrame, path: str) -> None:
+    """Write archived lines back out as a few large files, in no particular order.
 
-    File names are lost, but a reload of many small deliveries spends no time opening files. Only
-    `in_order` costs a shuffle; it makes the first file begin with the first delivery's header.
+    File names are lost, but this takes no shuffle and a reload spends no time opening small files.
     """
-    (archive.sort("file_name", "line_id") if in_order else archive).select("line").write.text(path)
+    archive.select("line").write.text(path)
+
+
+def usual_first_line(archive: DataFrame) -> str | None:
+    """The line that most archived files start with, so that one file without a header does no harm."""
+    first_ids = archive.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    starts = archive.join(first_ids, "line_id", "left_semi").groupBy("line").count()
+    found = starts.orderBy(F.desc("count"), F.desc("line")).first()
+    return found.line if found else None

@@ -1,11 +1,15 @@
 """Small bookkeeping files, on whichever file system Spark itself reads the path from."""
 
 import json
+import threading
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. A local disk does not, so threads take turns.
+_naming = threading.Lock()
+
 
 class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
@@ -35,6 +39,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return self._relative(matches[len(matches) - 1]) if matches else None
 
+    def move(self, name: str, destination: Self) -> None:
+        """Move one file or subfolder into another folder of the same file system."""
+        if not self._files.rename(self._child(name), destination._child(name)):
+            raise OSError(f"Could not move {self.path}/{name} to {destination.path}.")
+
     def read_json(self, name: str) -> Any:
         """The content of one JSON file."""
         stream = self._files.open(self._child(name))
@@ -51,5 +60,6 @@ class Folder:
             stream.write(f"{json.dumps(content)}\n".encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(hidden, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _naming:
+            if self._files.exists(target) or not self._files.rename(hidden, target):
+                raise (FileExistsError if self._files.exists(target) else OSError)(f"{self.path}/{name}")

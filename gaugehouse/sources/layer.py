@@ -8,6 +8,7 @@ Both changes become visible when the block ends, or neither does if it raises. P
 never changed or removed, so a DataFrame that was read earlier stays valid.
 """
 
+import contextlib
 import copy
 import uuid
 from collections.abc import Mapping, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import Layout, Slice
-from gaugehouse.sources.pointer import Pointer
+from gaugehouse.sources.pointer import ConcurrentPublishError, Pointer
 
 
 class MissingTableError(LookupError):
@@ -110,7 +111,17 @@ class Draft(Release):
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is None and (self.tables, self.marks) != self._published:
-            self.layer.pointer.switch(self.number, {"tables": self.tables, "marks": self.marks})
+            self._publish()
+
+    def _publish(self) -> None:
+        """Switch to the draft, keeping whatever other jobs have meanwhile done to other tables."""
+        tables_before, marks_before = self._published
+        while True:
+            latest = self.layer.current()
+            tables = _with_changes(latest.tables, tables_before, self.tables)
+            marks = _with_changes(latest.marks, marks_before, self.marks)
+            with contextlib.suppress(ConcurrentPublishError):
+                return self.layer.pointer.switch(latest.number, {"tables": tables, "marks": marks})
 
     def discard(self) -> None:
         """Take back every change made so far."""
@@ -125,10 +136,10 @@ class Draft(Release):
         """Create the table without rows or, if it exists, narrow it to this schema without touching its files."""
         self.tables.setdefault(table, {"folders": []})["schema"] = schema.toNullable().jsonValue()
 
-    def attach(self, table: str, path: str, schema: StructType) -> None:
+    def attach(self, table: str, paths: Sequence[str], schema: StructType) -> None:
         """Make Parquet data that is kept elsewhere a table of this layer, without copying it."""
         self.drop(table)
-        self._add(table, schema, [Folder(self.layer.spark, path).path])
+        self._add(table, schema, [Folder(self.layer.spark, path).path for path in paths])
 
     def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make `rows` the whole table and return their number."""
@@ -183,5 +194,13 @@ class Draft(Release):
         self.tables[table]["folders"] += folders
 
 
+def _with_changes(latest: dict[str, Any], before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
+    changed = {name for name in before | after if before.get(name) != after.get(name)}
+    if contested := sorted(name for name in changed if latest.get(name) != before.get(name)):
+        raise ConcurrentPublishError(f"Another job has meanwhile changed {', '.join(contested)}.")
+    untouched = {name: value for name, value in latest.items() if name not in changed}
+    return untouched | {name: value for name, value in after.items() if name in changed}
+
+
 def _columns(schema: StructType) -> set[str]:
     return {field.simpleString() for field in schema}

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows go to the folder `<name>=<value of expression>`. The expression has few possible values."""
+    """Rows go to the folder `<name>=<value of expression>`. The expression has few possible values.
+
+    `order` names columns, if there are any, by which sorted rows stay together with those of their folder.
+    """
 
     name: str
     expression: str
+    order: tuple[str, ...] = ()
 
     @property
     def column(self) -> Column:
@@ -22,7 +26,8 @@ class Layout:
         """Shuffle the rows so that a small folder is written by one task and a crowded one by many."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.withColumn(self.name, self.column).hint("rebalance", self.name).drop(self.name)
-        return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(self.column, "_origin").drop("_origin")
+        spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(self.column, "_origin")
+        return spread.drop("_origin")
 
     def touched_by(self, rows: DataFrame) -> "Slice":
         """The folders that these rows belong in."""
@@ -63,7 +68,9 @@ BY_MONTH = Layout(
     "month",
     f"CASE WHEN date_key DIV 100 BETWEEN {_MONTHS[0]} AND {_MONTHS[-1]} AND date_key DIV 100 % 100 BETWEEN 1 AND 12 "
     f"THEN date_key DIV 100 ELSE {_NO_MONTH} END",
+    order=("date_key", "location_key"),
 )
+ALL_MONTHS = Slice(BY_MONTH, frozenset({_NO_MONTH, *_MONTHS}))
 
 
 def months_between(first_date_key: int, last_date_key: int) -> Slice:
@@ -74,7 +81,16 @@ def months_between(first_date_key: int, last_date_key: int) -> Slice:
 
 def with_following_months(months: Slice) -> Slice:
     """The given monthly folders and those that hold the days just after them."""
-    following = (after for month, after in pairwise([_NO_MONTH, *_MONTHS, _NO_MONTH]) if month in months.values)
+    return _with_next(months, _MONTHS)
+
+
+def with_preceding_months(months: Slice) -> Slice:
+    """The given monthly folders and those that hold the days just before them."""
+    return _with_next(months, _MONTHS[::-1])
+
+
+def _with_next(months: Slice, sequence: list[int]) -> Slice:
+    following = (after for month, after in pairwise([_NO_MONTH, *sequence, _NO_MONTH]) if month in months.values)
     return Slice(BY_MONTH, months.values.union(following))
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from gaugehouse.sources.files import Folder
 
+RELEASES = "_releases"
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published first. Nothing was changed, and the job can be run again."""
@@ -22,7 +24,7 @@ class Pointer:
     """The numbered files under `<path>/_releases`. The highest number is current."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, f"{path}/_releases")
+        self._folder = Folder(spark, f"{path}/{RELEASES}")
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current number and content; 0 and nothing before the first switch."""

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import date_key
-from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain, with_windows
+from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain
 from gaugehouse.operators.star import observations
 from gaugehouse.plans.merge import merge_into
-from gaugehouse.session import cut_lineage
-from gaugehouse.sources.layouts import BY_MONTH, with_following_months
+from gaugehouse.sources.layouts import BY_MONTH, with_following_months, with_preceding_months
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import Batch, StreamingLoad
 
@@ -26,12 +25,14 @@ def alert_load(
     """
 
     def apply(batch: Batch) -> int:
-        draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates)))
-        merge_into(draft, DAILY_RAIN, arrived, BY_MONTH, add_daily_rain)
+        draft, arrived = batch.draft, observations(batch.rows, dates)
+        months = BY_MONTH.touched_by(arrived)
+        merge_into(draft, DAILY_RAIN, months, daily_rain(arrived), add_daily_rain)
 
         # Alerts are filed under the month of their first day, and may reach into the next month.
-        affected = BY_MONTH.touched_by(_keyed_by_start(with_windows(arrived)))
-        alerts = _keyed_by_start(heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm))
+        affected = with_preceding_months(months)
+        windows = heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm)
+        alerts = windows.withColumn("date_key", date_key(F.col("window_start")))
         draft.declare(ALERTS, alerts.schema)
         return draft.rewrite(ALERTS, affected, alerts.where(affected.holds_row)) if affected else 0
 
@@ -41,7 +42,3 @@ def alert_load(
 def read_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts in force after the last batch."""
     return warehouse.presentation.read(ALERTS).drop("date_key")
-
-
-def _keyed_by_start(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("date_key", date_key(F.col("window_start")))

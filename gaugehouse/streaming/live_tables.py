@@ -27,8 +27,9 @@ def summary_load(warehouse: Warehouse, facts: DataFrame, conditions: DataFrame,
     """Keep the daily summary of all facts streamed so far. Only months with new facts are rewritten."""
 
     def apply(batch: Batch) -> int:
-        changes = summary_totals(scored_facts(batch.rows, conditions, dates))
-        return merge_into(batch.draft, LIVE_SUMMARY, changes, BY_MONTH, merge_summary_totals)
+        arrived = scored_facts(batch.rows, conditions, dates)
+        months = BY_MONTH.touched_by(arrived)
+        return merge_into(batch.draft, LIVE_SUMMARY, months, summary_totals(arrived), merge_summary_totals)
 
     return StreamingLoad("live_summary", facts, warehouse.presentation, warehouse.runs, apply)
 
@@ -42,8 +43,9 @@ def current_weather_load(warehouse: Warehouse, staged: DataFrame, buckets: int =
     """Keep each place's latest report in `current_weather`."""
 
     def apply(batch: Batch) -> int:
-        changes = current_weather(conform(batch.rows))
-        return merge_into(batch.draft, CURRENT_WEATHER, changes, by_hash("location", buckets), current_weather)
+        arrived = conform(batch.rows)
+        touched = by_hash("location", buckets).touched_by(arrived)
+        return merge_into(batch.draft, CURRENT_WEATHER, touched, current_weather(arrived), current_weather)
 
     return StreamingLoad("current_weather", staged, warehouse.presentation, warehouse.runs, apply)
 
@@ -52,7 +54,8 @@ def run_state_load(warehouse: Warehouse, events: DataFrame, buckets: int = BUCKE
     """Keep the state of every run. An outcome that arrives before its start waits in the table for it."""
 
     def apply(batch: Batch) -> int:
-        return merge_into(batch.draft, LIVE_RUNS, fold_events(batch.rows), by_hash("id", buckets), combine_folds)
+        touched = by_hash("id", buckets).touched_by(batch.rows)
+        return merge_into(batch.draft, LIVE_RUNS, touched, fold_events(batch.rows), combine_folds)
 
     return StreamingLoad("live_runs", events, warehouse.log, warehouse.runs, apply)
 

@@ -1,11 +1,15 @@
-"""Replay of stored rows through a streaming load, to rebuild its tables or to try it on real data."""
+"""Replay of stored rows through a streaming load, to rebuild its tables or to try it on real data.
 
-from collections.abc import Callable, Sequence
+All rows are written out once, dealt into waves. The waves are then moved into a watched folder one
+by one. The stream stops after each and resumes from its saved progress.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.session import scratch_path
+from gaugehouse.session import overridden, scratch_path
 from gaugehouse.sources.csv_files import restore_deliveries
 from gaugehouse.sources.files import Folder
 from gaugehouse.streaming.runner import StreamingLoad, watch_lines, watch_parquet
@@ -17,33 +21,40 @@ MakeLoad = Callable[[DataFrame], StreamingLoad]
 
 def replay_rows(rows: DataFrame, make_load: MakeLoad, waves: int = WAVES) -> None:
     """Feed all `rows` to a load as Parquet files, in waves that ignore their order in time."""
-    inbox = _new_inbox(rows)
-    load = make_load(watch_parquet(rows.sparkSession, inbox, rows.schema))
-    _replay(rows, rows.columns, waves, inbox, lambda wave, path: wave.write.parquet(path), load)
+    spark = rows.sparkSession
+    outbox, inbox = _new_boxes(spark)
+    _with_wave(rows, waves, *rows.columns).write.parquet(outbox.path, partitionBy="wave")
+    _send_waves(spark, outbox, inbox, make_load(watch_parquet(spark, inbox.path, rows.schema)))
 
 
 def replay_deliveries(archive: DataFrame, make_load: MakeLoad, waves: int = WAVES) -> None:
     """Feed archived CSV lines to a load as the files they came from, some files in each wave."""
-    inbox = _new_inbox(archive)
-    _replay(archive, ["file_name"], waves, inbox, restore_deliveries, make_load(watch_lines(archive.sparkSession, inbox)))
+    spark = archive.sparkSession
+    outbox, inbox = _new_boxes(spark)
+    restore_deliveries(_with_wave(archive, waves, "file_name"), outbox.path, under=["wave"])
+    _send_waves(spark, outbox, inbox, make_load(watch_lines(spark, inbox.path)))
 
 
-def _new_inbox(rows: DataFrame) -> str:
-    inbox = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "inbox"))
+def _new_boxes(spark: SparkSession) -> tuple[Folder, Folder]:
+    outbox, inbox = Folder(spark, scratch_path(spark, "outbox")), Folder(spark, scratch_path(spark, "inbox"))
     inbox.make()
-    return inbox.path
-
-
-def _replay(
-    rows: DataFrame,
-    split_by: Sequence[str],
-    waves: int,
-    inbox: str,
-    deliver: Callable[[DataFrame, str], None],
-    load: StreamingLoad,
-) -> None:
-    """Every row belongs to exactly one wave. The stream stops after each and resumes from its checkpoint."""
-    wave_of_row = F.pmod(F.xxhash64(*split_by), F.lit(waves))
-    for wave in range(waves):
-        deliver(rows.where(wave_of_row == wave), f"{inbox}/wave-{wave}")
-        load.catch_up()
+    return outbox, inbox
+
+
+def _with_wave(rows: DataFrame, waves: int, *keep_together: str) -> DataFrame:
+    return rows.withColumn("wave", F.pmod(F.xxhash64(*keep_together), F.lit(waves)))
+
+
+def _send_waves(spark: SparkSession, outbox: Folder, inbox: Folder, load: StreamingLoad) -> None:
+    quick_restarts = {
+        # Otherwise each restart compiles all its code again, and each listing starts one task per file.
+        "spark.sql.artifact.isolation.enabled": False,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    waves = outbox.matching("wave=*")
+    with overridden(spark, quick_restarts):
+        for wave in waves:
+            outbox.move(wave, inbox)
+            load.catch_up()
+        if not waves:
+            load.catch_up()
