@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.operators import reports
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.operators.star import flat_facts
-from gaugehouse.plans import exports, facts, repairs, staging, summary
+from gaugehouse.plans import exports, facts, partial_refresh, repairs, staging, summary
 from gaugehouse.plans.migration import import_star
 from gaugehouse.plans.refresh import refresh
 from gaugehouse.plans.run_log import merge_run_log
@@ -24,8 +24,7 @@ from gaugehouse.session import build_session, local_session
 from gaugehouse.sources.jdbc import Database
 from gaugehouse.sources.layouts import BY_MONTH
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.ingest import staging_load
-from gaugehouse.streaming.runner import watch_lines
+from gaugehouse.streaming.catalog import LOADS
 
 Argument = tuple[str, dict[str, Any]]
 Handler = Callable[..., None]
@@ -117,25 +116,31 @@ def _adopt_keys(warehouse: Warehouse) -> None:
 @_command("aggregate-changed", _WAREHOUSE)
 def _aggregate_changed(warehouse: Warehouse) -> None:
     """Recompute the summary for the months whose facts have changed."""
-    summary.refresh_changed_months(warehouse)
+    partial_refresh.refresh_changed_months(warehouse)
 
 
 @_command("aggregate-new", _WAREHOUSE, ("--received-before", {"type": datetime.fromisoformat}))
 def _aggregate_new(warehouse: Warehouse, received_before: datetime | None) -> None:
     """Merge newly appended facts into the summary."""
-    summary.refresh_incrementally(warehouse, received_before)
+    partial_refresh.refresh_incrementally(warehouse, received_before)
 
 
 @_command("backfill", _WAREHOUSE, *((name, {"type": int, "help": "yyyyMMdd, included"}) for name in ("first", "last")))
 def _backfill(warehouse: Warehouse, first: int, last: int) -> None:
     """Recompute the summary for a range of dates."""
-    summary.backfill(warehouse, first, last)
+    partial_refresh.backfill(warehouse, first, last)
 
 
-@_command("stream", _WAREHOUSE, _SOURCE, ("--every", {"help": 'keep running, with a batch every "1 minute" or so'}))
-def _stream(warehouse: Warehouse, source: str, every: str | None) -> None:
-    """Append the CSV files that are new in a folder to the staging table."""
-    staging_load(warehouse, watch_lines(warehouse.spark, source)).start(every).awaitTermination()
+@_command(
+    "stream",
+    _WAREHOUSE,
+    ("folder", {"help": "where files arrive: CSV for staging, Parquet for the others"}),
+    ("--into", {"choices": LOADS, "default": "staging"}),
+    ("--every", {"help": 'keep running, with a batch every "1 minute" or so'}),
+)
+def _stream(warehouse: Warehouse, folder: str, into: str, every: str | None) -> None:
+    """Load the files that are new in a folder, each exactly once."""
+    LOADS[into](warehouse, folder).start(every).awaitTermination()
 
 
 @_command("recent", _WAREHOUSE, ("--count", {"type": int, "default": 10}))

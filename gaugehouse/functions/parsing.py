@@ -46,7 +46,8 @@ def quoted_name(name: str) -> str:
 
 def null_if_token(text: Column) -> Column:
     """Null where the text is exactly one of `NULL_TOKENS`, otherwise the text untouched."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    tokens = F.split(F.lit(",".join(NULL_TOKENS)), ",")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def parse_date(text: Column) -> Column:
@@ -56,13 +57,13 @@ def parse_date(text: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN and both infinities."""
-    return F.abs(number) < math.inf
+    return (number > -math.inf) & (number < math.inf)
 
 
 def parse_number(text: Column) -> Column:
     """The finite double written in decimal or exponent notation. Outer spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(~text.rlike(_FOREIGN_TO_NUMBERS) & is_finite(number), number)
+    number = F.when(~text.rlike(_FOREIGN_TO_NUMBERS), text).try_cast("double")
+    return F.when(is_finite(number), number)
 
 
 def parse_whole_number(text: Column) -> Column:

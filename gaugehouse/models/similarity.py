@@ -11,7 +11,9 @@ def temperature_profiles(observed: DataFrame) -> DataFrame:
     """`profile`: a location's mean temperature in each month of the year, for those that have all twelve."""
     readings = observed.select("location_key", F.month("obs_date").alias("month"), mid_temp().alias("temp"))
     months = readings.groupBy("location_key").pivot("month", list(range(1, 13))).avg("temp").dropna()
-    return months.select("location_key", F.array(*months.columns[1:]).alias("profile"))
+    # Rounding away the noise of summation gives equal records equal profiles, which are searched only once.
+    profile = F.array(*(F.round(month, 10) for month in months.columns[1:]))
+    return months.select("location_key", profile.alias("profile"))
 
 
 def similar_locations(observed: DataFrame, count: int = 5) -> DataFrame:

@@ -36,7 +36,7 @@ def days_with(days: DataFrame, figure: str) -> DataFrame:
 def possible_means(observed: DataFrame) -> DataFrame:
     """The series of `mean_temp`, taken only from facts whose minimum and maximum are physically possible."""
     possible = F.col("min_temp").between(*TEMPERATURE_RANGE) & F.col("max_temp").between(*TEMPERATURE_RANGE)
-    return days_with(location_days(observed.where(possible)), "mean_temp")
+    return observed.where(possible).groupBy("location_key", "obs_date").agg(F.avg(mid_temp()).alias("mean_temp"))
 
 
 def timeline() -> WindowSpec:

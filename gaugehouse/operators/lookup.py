@@ -10,7 +10,6 @@ from gaugehouse.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.gaugehouse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
-_COMPRESSION_ALLOWANCE = 32
 _HOT_KEY_SHARE = 0.001
 _WORD_BYTES = 8
 _SALT = "_salt"
@@ -19,10 +18,10 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add to every row the other columns of its match in `table`, or nulls if it has none.
 
-    `table` has at most one row per key, and columns of plain values or arrays of numbers. Unless it is
-    plainly tiny it is measured first, so pass one that is cheap to read twice. Within the size limit
-    it is broadcast and `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread
-    over many tasks, each with its own copy of the match.
+    `table` has at most one row per key, and columns of plain values or arrays of numbers. It is
+    measured first, so pass one that is cheap to read twice. Within the size limit it is broadcast and
+    `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread over many tasks,
+    each with its own copy of the match.
     """
     if fits_broadcast(table):
         return _left_join(rows, F.broadcast(table), on, nulls_match)
@@ -40,12 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bo
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the size that `BROADCAST_LIMIT_SETTING` allows to be sent to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return _estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit or _measured_bytes(table) <= limit
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    """The size by which Spark itself decides on broadcasts. It comes from file sizes and costs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return _measured_bytes(table) <= limit
 
 
 def _measured_bytes(table: DataFrame) -> int:

@@ -69,6 +69,20 @@ def with_location_names(summary: DataFrame, locations: DataFrame) -> DataFrame:
     return summary.join(locations, "location_key", "left").select("location", *SUMMARY_COLUMNS)
 
 
+def totals_by_place(summary: DataFrame, locations: DataFrame) -> DataFrame:
+    """Rows, span of dates and rainfall per place name: control totals that do not depend on how keys were numbered."""
+    return (
+        with_location_names(summary, locations)
+        .groupBy("location")
+        .agg(
+            F.count("*").alias("summary_rows"),
+            F.min("date_key").alias("first_date_key"),
+            F.max("date_key").alias("last_date_key"),
+            F.sum("total_rainfall").alias("total_rainfall"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class LocationReport:
     """The data behind one location's page: the picker, the headline labels, the chart and the detail table."""

@@ -1,22 +1,17 @@
-"""Jobs that publish the daily summary: whole, for new facts, for changed months or for a range of dates."""
-
-from datetime import datetime, timedelta
+"""The job that publishes the whole daily summary."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gaugehouse.functions.dates import timestamp_literal
 from gaugehouse.operators.star import scored_facts
-from gaugehouse.operators.summary import daily_summary, merge_summary_totals, summary_totals
-from gaugehouse.plans.merge import merge_into
+from gaugehouse.operators.summary import daily_summary
 from gaugehouse.schemas import AGGREGATE, CONDITIONS, DATES, FACTS, SCHEMAS, SUMMARY, SUMMARY_COLUMNS
 from gaugehouse.session import small_table
 from gaugehouse.sources.layer import Release
-from gaugehouse.sources.layouts import BY_MONTH, Layout, Slice, months_between
+from gaugehouse.sources.layouts import Layout, Slice
 from gaugehouse.sources.warehouse import Warehouse
 
-# Says what the summary was made from, for whichever of the two partial refreshes wrote it last.
-_BASIS = "summary_basis"
+# The mark in which a partial refresh notes what the summary was made from.
+SUMMARY_BASIS = "summary_basis"
 
 
 def read_scored(star: Release, part: Slice | None = None) -> DataFrame:
@@ -48,96 +43,8 @@ def publish_summary(warehouse: Warehouse, summary: DataFrame, layout: Layout | N
     shuffle and pays off if ranges will be backfilled.
     """
     with warehouse.presentation.draft() as draft:
-        draft.marks.pop(_BASIS, None)
+        draft.marks.pop(SUMMARY_BASIS, None)
         rows = draft.replace(SUMMARY, summary, layout)
         if not rows:
             draft.discard()
     return rows
-
-
-def refresh_incrementally(warehouse: Warehouse, received_before: datetime | None = None) -> None:
-    """Merge the facts received since the last call into the summary, by default up to the newest.
-
-    Only new facts are read: the summary keeps the totals behind its means, and `last_batch`, the last
-    call that touched each row, counted from 0. Progress is published with the table, so a repeated
-    or restarted call applies nothing twice. The first call, and the first after any other job
-    wrote the summary, starts from the oldest fact. This suits facts that are only ever appended, in
-    order of arrival; after corrections or deletions use `refresh_changed_months`.
-    """
-    star = warehouse.star.current()
-    if received_before is None:
-        newest = star.read(FACTS).agg(F.max("received_at")).first()[0] or datetime.min
-        received_before = newest + timedelta(microseconds=1)
-
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
-        arrived = read_scored(star).where(F.col("received_at") < timestamp_literal(received_before))
-        progress = draft.marks.get(_BASIS, {})
-        if "batch" in progress:
-            batch, applied = progress["batch"] + 1, datetime.fromisoformat(progress["received_before"])
-            if received_before <= applied:
-                run.message = f"Facts received before {applied} had already been merged."
-                return
-            arrived = arrived.where(F.col("received_at") >= timestamp_literal(applied))
-        else:
-            batch = 0
-            draft.drop(SUMMARY)
-
-        changes = summary_totals(arrived).withColumn("last_batch", F.lit(batch))
-        run.records_loaded = merge_into(draft, SUMMARY, BY_MONTH.touched_by(arrived), changes, _merge_batches)
-        run.message = f"Merged the facts received before {received_before}."
-        draft.marks[_BASIS] = {"batch": batch, "received_before": received_before.isoformat()}
-
-
-def _merge_batches(parts: DataFrame) -> DataFrame:
-    return merge_summary_totals(parts, F.max("last_batch").alias("last_batch"))
-
-
-def refresh_changed_months(warehouse: Warehouse) -> None:
-    """Recompute the months whose facts were added, replaced or deleted since the last call.
-
-    Published files never change, so the months are found by comparing lists of folders, without
-    reading a fact. The first call, and the first after any other job wrote the summary, takes all.
-    """
-    star = warehouse.star.current()
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
-        folders = {table: star.folders(table) for table in (FACTS, CONDITIONS, DATES)}
-        months = _changed_months(star, draft.marks.get(_BASIS, {}).get("folders"), folders)
-        summary = daily_summary(read_scored(star, months))
-        if months is None:
-            run.records_loaded, run.message = draft.replace(SUMMARY, summary, BY_MONTH), "Recomputed all months."
-        elif months:
-            run.records_loaded = draft.rewrite(SUMMARY, months, summary)
-            run.message = f"Recomputed the months {sorted(months.values)}."
-        draft.marks[_BASIS] = {"folders": folders}
-
-
-def _changed_months(star: Release, then: dict[str, list[str]] | None, now: dict[str, list[str]]) -> Slice | None:
-    """None stands for all months: there is no basis, a dimension was rewritten, or facts are not kept by month."""
-    if then is None or any(set(then[table]) - set(now[table]) for table in (CONDITIONS, DATES)):
-        return None
-    if any(BY_MONTH.value_of(folder) is None for folder in then[FACTS] + now[FACTS]):
-        return None
-    months = frozenset(map(BY_MONTH.value_of, set(then[FACTS]) ^ set(now[FACTS])))
-    # A new day lets old facts of that day join. A new condition cannot, since it gets an unused key.
-    if new_days := set(now[DATES]) - set(then[DATES]):
-        months |= BY_MONTH.touched_by(star.layer.spark.read.schema(star.schema(DATES)).parquet(*new_days)).values
-    return Slice(BY_MONTH, months)
-
-
-def backfill(warehouse: Warehouse, first_date_key: int, last_date_key: int) -> None:
-    """Recompute the summary for a range of dates, both ends included, and leave all other rows as they are.
-
-    Only the facts of those months are read, and only their folders are rewritten.
-    """
-    if first_date_key > last_date_key:
-        raise ValueError(f"The range {first_date_key} to {last_date_key} is empty.")
-    months = months_between(first_date_key, last_date_key)
-    in_range = F.col("date_key").between(first_date_key, last_date_key)
-
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
-        recomputed = daily_summary(read_scored(warehouse.star.current(), months).where(in_range))
-        draft.marks.pop(_BASIS, None)
-        draft.declare(SUMMARY, recomputed.schema)
-        untouched = draft.read(SUMMARY, months).where(~in_range)
-        run.records_loaded = draft.rewrite(SUMMARY, months, untouched.unionByName(recomputed))
-        run.message = f"Backfilled {first_date_key} to {last_date_key}."

@@ -1,16 +1,22 @@
 """The three load stages and the full refresh. Each query returns what it wrote, read back."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugehouse.operators.reports import with_location_names
+from gaugehouse.operators.reports import totals_by_place, with_location_names
+from gaugehouse.operators.run_state import run_state
 from gaugehouse.operators.staging import latest_reports
 from gaugehouse.plans.facts import read_spelled_out, transform
 from gaugehouse.plans.refresh import refresh
 from gaugehouse.plans.staging import extract, extract_with_inferred_types
 from gaugehouse.plans.summary import read_summary
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.schemas import CSV_LINES, LOCATIONS, RAW
+from gaugehouse.schemas import CSV_LINES, FACTS, LOCATIONS, RAW, RUNNING
+from gaugehouse.session import scratch_path
 from gaugehouse.sources.csv_files import usual_first_line
+from gaugehouse.sources.warehouse import Warehouse
 
 
 def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +61,25 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     refresh(warehouse, data.csv_folder())
     return with_location_names(read_summary(warehouse), warehouse.star.read(LOCATIONS))
+
+
+def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a crash: stop a refresh between dimensions and facts, restart it, and total the summary per place."""
+    source, root = Dataset(spark, data_dir).csv_folder(), scratch_path(spark, "warehouse")
+    with suppress(_Stopped):
+        refresh(Warehouse(spark, root, before_write=_stop_at_facts), source)
+
+    reopened = Warehouse(spark, root)
+    refresh(reopened, source)
+    open_runs = run_state(reopened.runs.events()).agg(F.count_if(F.col("status") == RUNNING)).scalar()
+    totals = totals_by_place(read_summary(reopened), reopened.star.read(LOCATIONS))
+    return totals.withColumn("open_runs", open_runs)
+
+
+class _Stopped(BaseException):
+    """Stands in for the end of the process. Like an interrupt, it passes every error handler."""
+
+
+def _stop_at_facts(table: str) -> None:
+    if table == FACTS:
+        raise _Stopped

@@ -10,8 +10,9 @@ never changed or removed, so a DataFrame that was read earlier stays valid.
 
 import contextlib
 import copy
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,16 +23,29 @@ from gaugehouse.sources.files import Folder
 from gaugehouse.sources.layouts import Layout, Slice
 from gaugehouse.sources.pointer import ConcurrentPublishError, Pointer
 
+_logger = logging.getLogger(__name__)
+
+Progress = Callable[[str], None]
+
+
+def log_progress(table: str) -> None:
+    """Note in the application log that a table is being written."""
+    _logger.info("Writing %s", table)
+
 
 class MissingTableError(LookupError):
     """The layer has no table of that name yet."""
 
 
 class Layer:
-    """The tables under one folder. The folder is created by the first write."""
+    """The tables under one folder, which the first write creates.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    `before_write` is told the name of each table that is about to be written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, before_write: Progress = log_progress) -> None:
         self.spark = spark
+        self.before_write = before_write
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.pointer = Pointer(spark, self.path)
@@ -96,7 +110,11 @@ class Release:
 
     def read(self, table: str, part: Slice | None = None) -> DataFrame:
         """The table's rows, or all rows of the folders that `part` covers."""
-        return self.layer.spark.read.schema(self.schema(table)).parquet(*self.folders(table, part))
+        return self.read_folders(table, self.folders(table, part))
+
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
+        return self.layer.spark.read.schema(self.schema(table)).parquet(*folders)
 
 
 class Draft(Release):
@@ -182,6 +200,7 @@ class Draft(Release):
         return received
 
     def _write(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
+        self.layer.before_write(label)
         folder = f"data/{label}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.layer.path}/{folder}", partitionBy=partition_by)
         return folder

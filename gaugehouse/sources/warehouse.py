@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.parsing import quoted_name
-from gaugehouse.sources.layer import Layer, Release
+from gaugehouse.sources.layer import Layer, Progress, Release, log_progress
 from gaugehouse.sources.run_log import RunLog
 
 
@@ -25,13 +25,16 @@ class Warehouse:
     All state is in the files under `root`, and missing layers are created when first written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, names: LayerNames | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, names: LayerNames | None = None, before_write: Progress = log_progress
+    ) -> None:
         self.spark = spark
+        self.root = root
         self.names = names or LayerNames()
-        self.staging = Layer(spark, f"{root}/{self.names.staging}")
-        self.star = Layer(spark, f"{root}/{self.names.star}")
-        self.presentation = Layer(spark, f"{root}/{self.names.presentation}")
-        self.log = Layer(spark, f"{root}/{self.names.log}")
+        self.staging = Layer(spark, f"{root}/{self.names.staging}", before_write)
+        self.star = Layer(spark, f"{root}/{self.names.star}", before_write)
+        self.presentation = Layer(spark, f"{root}/{self.names.presentation}", before_write)
+        self.log = Layer(spark, f"{root}/{self.names.log}", before_write)
         self.runs = RunLog(spark, f"{self.log.path}/journal")
 
     @property

@@ -10,10 +10,12 @@ from gaugehouse.functions.parsing import NULL_TOKENS
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, RAW, RUN_EVENTS, RUNS
 
-_NAMES = ["Alder", "ALDER", " Alder", "Al  der", "Al der", 'Birch "N", Ridge', "Straße", "Strasse", "風見", "\U0001f327", "Ｚ", " "]
+_NAMES = ["Alder", "ALDER", " Alder", "Al  der", "Al der", 'Birch "N", Ridge', " "]
+_NAMES += ["Straße", "Strasse", "風見", "\U0001f327", "Ｚ"]
 _DIRECTIONS = ["N", "N ", "n", "W", "", None, "ＮＷ", "\U0001f32c"]
 _LABELS = ["Yes", "No", "YES", "no", " No", "Unknown", "UNKNOWN", "maybe", None]
-_NUMBERS = ["7", " 7", "+7.5 ", "7e0", ".5", "5.", "-0", "61", "-91", "101", "-1", "7,5", "7F", "inf", "1e999", "\t7", "１２", "."]
+_NUMBERS = ["7", " 7", "+7.5 ", "7e0", ".5", "5.", "-0", "61", "-91", "101", "-1"]
+_NUMBERS += ["7,5", "7F", "inf", "1e999", "\t7", "１２", "."]
 _DAYS = ["2024-06-30", " 2024-07-01 ", "2024-02-29", "2023-02-29", "2024-7-1", "0000-01-01", "2024-06", "2025-03-01"]
 _FIRST_DAY = date(2023, 5, 20)
 _DAY_COUNT = 520
@@ -50,7 +52,8 @@ def _csv_lines(dice: random.Random) -> list[tuple]:
         text = dice.choice(NULL_TOKENS) if text is None else text
         return '"' + text.replace('"', '""') + '"' if "," in text or dice.random() < 0.1 else text
 
-    specials = ["", "   ", "\t", STANDARD_HEADER.line, "," * 8, "," * 9, '"', '""', '""""', 'a"b', '"a"b', ' "a"', "a;b", "#x"]
+    specials = ["", "   ", "\t", STANDARD_HEADER.line, "," * 8, "," * 9, "a;b", "#x"]
+    specials += ['"', '""', '""""', 'a"b', '"a"b', ' "a"']
     specials += ['x,"' + 'long "" note, ' * 3000 + '"', 'x,"' + "never closed, " * 3000, "1,2,3,9223372036854775808"]
     files = ["a.csv", "_b c+d%20.csv", "näme/[x]*.csv", "007", ""]
     lines = [(name, STANDARD_HEADER.line) for name in files]
@@ -83,15 +86,18 @@ def _facts(dice: random.Random, days: list[date], conditions: int) -> list[tuple
                 humidity = 0.1 if location == 3 else dice.randint(20, 100)
                 rainfall = dice.choices([0, 0.5, 1, -1, 12.5, 25], [30, 5, 2, 1, 2, 2])[0]
                 measures = (dice.randint(-8, 30) / 2, high, humidity, dice.randint(10, 100), rainfall)
-                arrival = datetime.combine(day, datetime.min.time()) + timedelta(dice.choice([1, 1, 1, 0, -2, 2.5, 200]))
+                delay = timedelta(dice.choice([1, 1, 1, 0, -2, 2.5, 200]))
+                arrival = datetime.combine(day, datetime.min.time()) + delay
                 condition = dice.randint(1, conditions + 2)
-                facts.append((location, date_key, maybe(condition), *map(maybe, measures), maybe(dice.randint(1, 330)), arrival))
+                report = (location, date_key, maybe(condition), *map(maybe, measures))
+                facts.append((*report, maybe(dice.randint(1, 330)), arrival))
     return facts + dice.choices(facts, k=100) + [facts[700]] * (len(facts) // 2)
 
 
 def _moment(dice: random.Random) -> datetime:
     # Around a night on which daylight saving skips an hour in the session's zone.
-    return datetime(2024, 3, 9, 22) + timedelta(minutes=10 * dice.randint(0, 40), microseconds=dice.choice([0, 0, 0, 250]))
+    offset = timedelta(minutes=10 * dice.randint(0, 40), microseconds=dice.choice([0, 0, 0, 250]))
+    return datetime(2024, 3, 9, 22) + offset
 
 
 def _outcome(dice: random.Random) -> tuple:

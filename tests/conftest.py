@@ -1,11 +1,19 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugehouse.session import local_session
+from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING
+from gaugehouse.plans.facts import import_facts
+from gaugehouse.queries.dataset import Dataset
+from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS
+from gaugehouse.session import local_session, overridden
 from gaugehouse.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.small_star import TABLES
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         4,
         {
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving exposes any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -28,37 +39,38 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def small_star(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    return Dataset(spark, write_dataset(tmp_path_factory.mktemp("small-star"), TABLES))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    """A warehouse with nothing in it."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
-def settings(spark: SparkSession):
-    """Sets Spark options for the length of one test."""
-    before = {}
-
-    def apply(options: dict[str, object]) -> None:
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+def loaded_warehouse(small_star: Dataset) -> Warehouse:
+    """A warehouse that holds the small star, with its facts stored by month."""
+    loaded = small_star.warehouse(LOCATIONS, CONDITIONS, DATES)
+    import_facts(loaded, small_star.table(FACTS))
+    return loaded
 
 
 @pytest.fixture
-def as_if_large(settings) -> None:
+def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes small data take the paths of large data: nothing is broadcast and shuffles keep many partitions."""
-    settings(
-        {
-            "spark.gaugehouse.broadcastLimitBytes": -1,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": 5,
-        }
-    )
+    settings = {
+        BROADCAST_LIMIT_SETTING: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 5,
+    }
+    with overridden(spark, settings):
+        yield

@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -10,8 +12,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.run_state import run_state
 from gaugehouse.schemas import SCHEMAS
 from gaugehouse.session import small_table
+from gaugehouse.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -50,6 +54,19 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.when(F.spark_partition_id() >= 0, F.raise_error("made to fail")).isNull())
 
 
+def logged_runs(warehouse: Warehouse) -> list[tuple]:
+    """Stage, status and row count of every run in a warehouse's journal, oldest first."""
+    runs = run_state(warehouse.runs.events()).orderBy("start_time")
+    return [tuple(run) for run in runs.select("process_name", "status", "records_loaded").collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def records(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples, in an order that does not depend on rounding noise."""
     if isinstance(rows, DataFrame):
@@ -58,7 +75,8 @@ def records(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
         rows = zip(*(column.to_pylist() for column in rows.columns))
 
     def order(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
+        rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
+        return [(0, 0) if value is None else (1, value) for value in rounded]
 
     return sorted(map(tuple, rows), key=order)
 
