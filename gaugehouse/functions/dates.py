@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.parsing import parse_date
-from gaugehouse.functions.ranks import whole_quotient
+_FIRST_KEY, _LAST_KEY = 1_01_01, 9999_12_31
 
 
 def date_key(day: Column) -> Column:
@@ -16,8 +15,9 @@ def date_key(day: Column) -> Column:
 
 def day_of_key(key: Column) -> Column:
     """The day that a `date_key` spells, or null if there is no such day."""
-    year, month, day = whole_quotient(key, 10000), whole_quotient(key, 100) % 100, key % 100
-    return parse_date(F.format_string("%04d-%02d-%02d", year, month, day))
+    year, month, day = (part.cast("int") for part in (key / 10000, key / 100 % 100, key % 100))
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(key.between(_FIRST_KEY, _LAST_KEY), midnight.cast("date"))
 
 
 def timestamp_literal(moment: datetime) -> Column:

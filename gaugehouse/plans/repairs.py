@@ -1,4 +1,7 @@
-"""Jobs that mend what earlier loads left in the star. Each changes nothing when it is run a second time."""
+"""Jobs that mend what earlier loads left in the star.
+
+Each is logged with the number of rows that it wrote anew, and leaves the same rows if it is run again.
+"""
 
 from collections import Counter
 from functools import partial
@@ -19,17 +22,18 @@ _MISSING_ROWS = {LOCATIONS: placeholder_locations, CONDITIONS: placeholder_condi
 def roll_back_failed_loads(warehouse: Warehouse, runs: DataFrame) -> None:
     """Delete the facts whose load is `failed` in the run log `runs`. Months without any are not rewritten."""
     failed = runs.where(F.col("status") == FAILED).select(F.col("id").alias("load_id"), F.lit(True).alias("failed"))
-    with warehouse.star.draft() as draft:
+    with warehouse.runs.stage("rollback") as run, warehouse.star.draft() as draft:
         months = BY_MONTH.touched_by(lookup(draft.read(FACTS), failed, ["load_id"]).where("failed"))
         if months:
             kept = lookup(draft.read(FACTS, months), failed, ["load_id"]).where(F.col("failed").isNull())
-            draft.rewrite(FACTS, months, kept.drop("failed"), gathered=fits_broadcast(failed))
+            run.records_loaded = draft.rewrite(FACTS, months, kept.drop("failed"), gathered=fits_broadcast(failed))
+        run.message = f"Rewrote the months {sorted(months.values)}."
 
 
 def remove_copies(warehouse: Warehouse, months: Slice = ALL_MONTHS) -> None:
     """Delete the facts of these months that repeat an earlier one, and so count its rainfall twice."""
-    with warehouse.star.draft() as draft:
-        draft.rewrite(FACTS, months, without_copies(draft.read(FACTS, months)))
+    with warehouse.runs.stage("remove_copies") as run, warehouse.star.draft() as draft:
+        run.records_loaded = draft.rewrite(FACTS, months, without_copies(draft.read(FACTS, months)))
 
 
 def adopt_orphan_keys(warehouse: Warehouse) -> None:
@@ -37,22 +41,22 @@ def adopt_orphan_keys(warehouse: Warehouse) -> None:
 
     No fact is rewritten. Null keys, and date keys that spell no possible day, stay without a row.
     """
-    with warehouse.star.draft() as draft:
+    with warehouse.runs.stage("adopt_keys") as run, warehouse.star.draft() as draft:
         facts = draft.read(FACTS)
         writes = []
         for table, missing_rows in _MISSING_ROWS.items():
             stored = draft.read(table)
             writes.append(partial(draft.replace, table, stored.unionByName(missing_rows(facts, stored)).distinct()))
-        side_by_side(warehouse.spark, *writes)
+        run.records_loaded = sum(side_by_side(warehouse.spark, *writes))
 
 
 def compact_star(warehouse: Warehouse) -> None:
     """Gather the many small folders that streamed batches leave: one per month of facts, one per dimension."""
-    with warehouse.star.draft() as draft:
+    with warehouse.runs.stage("compact") as run, warehouse.star.draft() as draft:
         folders_per_month = Counter(map(BY_MONTH.value_of, draft.folders(FACTS)))
         scattered = Slice(BY_MONTH, frozenset(month for month, count in folders_per_month.items() if count > 1))
         if scattered:
-            draft.rewrite(FACTS, scattered, draft.read(FACTS, scattered))
+            run.records_loaded += draft.rewrite(FACTS, scattered, draft.read(FACTS, scattered))
         for table in (LOCATIONS, CONDITIONS, DATES):
             if len(draft.folders(table)) > 1:
-                draft.replace(table, draft.read(table).hint("rebalance"))
+                run.records_loaded += draft.replace(table, draft.read(table).hint("rebalance"))

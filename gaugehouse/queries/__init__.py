@@ -1,4 +1,5 @@
-"""Ready-made queries over a folder of Parquet tables. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""Ready-made queries over a warehouse or a folder of Parquet tables.
 
-The folder is only read. A query that writes does so in a new warehouse under `spark.checkpoint.dir`.
+Each takes `(spark, data_dir)` and returns a DataFrame. `data_dir` is only read: a query that writes
+does so in a new warehouse under `spark.checkpoint.dir`.
 """

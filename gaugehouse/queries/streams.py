@@ -57,4 +57,4 @@ def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_rows(data.table(FACTS), partial(alerts.alert_load, warehouse, dates=data.table(DATES)))
-    return alerts.read_alerts(warehouse)
+    return warehouse.presentation.read(alerts.ALERTS)

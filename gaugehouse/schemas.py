@@ -64,6 +64,3 @@ SCHEMAS = {
         "records_loaded bigint, message string"
     ),
 }
-
-# Facts that the warehouse has written also say which staged report they came from.
-STORED_FACTS_SCHEMA = f"{SCHEMAS[FACTS]}, report_id bigint"

@@ -1,7 +1,7 @@
 """Delivered CSV files, read line by line.
 
 A delivery is either a plain file or, when it is too large for one writer, a folder of parts named
-`file_name=<URL-encoded name>`. Every record is one line, so Spark can split a file of any size.
+`parts_of=0x<name in hex>`. Every record is one line, so Spark can split a file of any size.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "line string"
-_PARTS_FOLDER = "file_name="
-_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PARTS_OF = "parts_of"
+_HEX_MARK = "0x"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +28,10 @@ def with_file_name(lines: DataFrame) -> DataFrame:
 def _delivery_name() -> Column:
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    escaped = F.replace(F.substr(parent, F.lit(len(_PARTS_FOLDER) + 1)), F.lit(_EMPTY_PARTITION_VALUE))
-    # A folder of parts is escaped three times: as a name, as a partition value and as a URI.
-    of_parts = F.try_url_decode(F.try_url_decode(F.try_url_decode(escaped)))
+    of_parts = F.unhex(F.substring_index(parent, _HEX_MARK, -1)).cast("string")
+    # The path is a URI, in which a plus sign is not a space.
     of_file = F.try_url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(parent.startswith(_PARTS_FOLDER), of_parts).otherwise(of_file)
+    return F.when(parent.startswith(f"{_PARTS_OF}={_HEX_MARK}"), of_parts).otherwise(of_file)
 
 
 def first_line(lines: DataFrame) -> str | None:
@@ -52,10 +51,10 @@ def restore_deliveries(archive: DataFrame, path: str, under: Sequence[str] = ())
     tasks = archive.sparkSession.sparkContext.defaultParallelism
     (
         archive.repartitionByRange(tasks, "file_name", "line_id")
-        .withColumn("file_name", F.url_encode("file_name"))
-        .sortWithinPartitions(*under, "file_name", "line_id")
-        .select(*under, "file_name", "line")
-        .write.partitionBy(*under, "file_name")
+        .withColumn(_PARTS_OF, F.concat(F.lit(_HEX_MARK), F.hex("file_name")))
+        .sortWithinPartitions(*under, _PARTS_OF, "line_id")
+        .select(*under, _PARTS_OF, "line")
+        .write.partitionBy(*under, _PARTS_OF)
         .text(path)
     )
 

@@ -1,4 +1,4 @@
-"""The journal in which every job records its start and its outcome."""
+"""The journal in which loads and repairs record their start and their outcome."""
 
 import logging
 import secrets

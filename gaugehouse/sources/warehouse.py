@@ -60,9 +60,8 @@ class Warehouse:
     def sql(self, statement: str) -> DataFrame:
         """Answer a SELECT over `layer.table` names. Any other kind of statement is refused unrun."""
         self.register()
-        # DESCRIBE QUERY parses only if what follows it is a query.
-        self.spark.sql(f"DESCRIBE QUERY ({statement.strip().removesuffix(';')}\n)")
-        return self.spark.sql(statement)
+        # Only a query parses inside parentheses.
+        return self.spark.sql(f"({statement.strip().removesuffix(';')}\n)")
 
     def inventory_statement(self) -> str:
         """A SELECT that gives `layer`, `table_name` and `row_count` for every published table."""

@@ -1,6 +1,6 @@
 """Heavy-rain alerts that late facts can raise, revise or withdraw."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import date_key
@@ -29,16 +29,18 @@ def alert_load(
         months = BY_MONTH.touched_by(arrived)
         merge_into(draft, DAILY_RAIN, months, daily_rain(arrived), add_daily_rain)
 
-        # Alerts are filed under the month of their first day, and may reach into the next month.
+        # A window belongs to the month of its first day, and may reach into the next month.
         affected = with_preceding_months(months)
-        windows = heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm)
-        alerts = windows.withColumn("date_key", date_key(F.col("window_start")))
-        draft.declare(ALERTS, alerts.schema)
-        return draft.rewrite(ALERTS, affected, alerts.where(affected.holds_row)) if affected else 0
+        derived = heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm)
+        draft.declare(ALERTS, derived.schema)
+        if not affected:
+            return 0
+        untouched = _where_start(draft.read(ALERTS), ~affected.holds_row)
+        return draft.replace(ALERTS, untouched.unionByName(_where_start(derived, affected.holds_row)).hint("rebalance"))
 
     return StreamingLoad("rain_alerts", facts, warehouse.presentation, warehouse.runs, apply)
 
 
-def read_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts in force after the last batch."""
-    return warehouse.presentation.read(ALERTS).drop("date_key")
+def _where_start(windows: DataFrame, condition: Column) -> DataFrame:
+    """The windows whose first day, taken as `date_key`, meets the condition."""
+    return windows.withColumn("date_key", date_key(F.col("window_start"))).where(condition).drop("date_key")

@@ -57,4 +57,7 @@ def _not_yet_loaded(staged: DataFrame, star: Release) -> DataFrame:
         return staged.distinct()
     # A copy has the date of its original, so only the ids of the batch's months need to be read.
     months = BY_MONTH.touched_by(conform(staged).select(date_key(F.col("obs_date")).alias("date_key")))
-    return staged.distinct().join(star.read(FACTS, months), "report_id", "left_anti")
+    loaded = star.read(FACTS, months).select("report_id")
+    # An anti-join cannot broadcast its left side, so the ids are first narrowed by a join that can.
+    repeated = loaded.join(staged.select("report_id").distinct(), "report_id", "left_semi")
+    return staged.distinct().join(repeated, "report_id", "left_anti")

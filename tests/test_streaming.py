@@ -115,7 +115,7 @@ def test_late_facts_raise_revise_and_withdraw_an_alert_that_spans_two_years(spar
     def alerts_after(date_key, rainfall):
         inbox.receive((1, date_key, None, None, None, None, None, rainfall, None, LATE))
         load.catch_up()
-        return records(alerts.read_alerts(warehouse))
+        return records(warehouse.presentation.read(alerts.ALERTS))
 
     assert alerts_after(20231230, 30) == []
     assert alerts_after(20240101, 20) == [(1, first, last, 50, 2)]
