@@ -116,6 +116,34 @@ def stale_aggregates(runs: DataFrame) -> DataFrame:
     )
 
 
+def refreshes(runs: DataFrame) -> DataFrame:
+    """One row per extract, taken together with the transform and aggregate runs that start before the next.
+
+    The `outcome` is `failed` if any of them failed, `complete` if all three stages ran and all runs
+    succeeded, and otherwise `unfinished`. `seconds` spans them all, and is null while one has no end.
+    """
+    stage, is_extract = F.col("process_name"), F.col("process_name") == EXTRACT
+    scanned = running(
+        runs.where(stage.isin(EXTRACT, TRANSFORM, AGGREGATE)).drop("records_loaded", "message"),
+        [],
+        ["start_time", ~is_extract, "id"],
+        maxima={"extract": F.when(is_extract, F.struct("start_time", "id"))},
+    )
+    is_complete = F.bool_and(_has_status(SUCCESS)) & F.bool_or(stage == TRANSFORM) & F.bool_or(stage == AGGREGATE)
+    outcome = F.when(F.bool_or(_has_status(FAILED)), "failed").when(is_complete, "complete").otherwise("unfinished")
+    seconds = F.when(F.count("end_time") == F.count("*"), seconds_between(F.min("start_time"), F.max("end_time")))
+    return (
+        scanned.where(F.col("extract").isNotNull())
+        .groupBy(F.col("extract.id").alias("extract_id"))
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.count("*").alias("runs"),
+            outcome.alias("outcome"),
+            seconds.alias("seconds"),
+        )
+    )
+
+
 def overlaps(runs: DataFrame) -> DataFrame:
     """Runs that were active together with others of their stage, and with how many. Touching is no overlap.
 

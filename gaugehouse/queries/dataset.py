@@ -10,10 +10,11 @@ from gaugehouse.operators.daily import location_days
 from gaugehouse.operators.staging import conform
 from gaugehouse.operators.summary import daily_summary
 from gaugehouse.plans.summary import aggregate
-from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUNS, SCHEMAS, STAR, SUMMARY
+from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUN_EVENTS, RUNS, SCHEMAS, STAR, SUMMARY
 from gaugehouse.session import scratch_path
 from gaugehouse.sources.csv_files import pack_deliveries
 from gaugehouse.sources.files import Folder
+from gaugehouse.sources.layer import MissingTableError, Release
 from gaugehouse.sources.pointer import RELEASES
 from gaugehouse.sources.warehouse import LayerNames, Warehouse
 
@@ -29,19 +30,32 @@ class Dataset:
         self._data_dir = data_dir
 
     @cached_property
-    def _published(self) -> dict[str, list[str]]:
-        """The folders of every table that a warehouse at this place has published."""
-        if not Folder(self.spark, self._data_dir).matching(f"*/{RELEASES}"):
-            return {}
-        releases = [layer.current() for layer in Warehouse(self.spark, self._data_dir).layers.values()]
-        return {table: release.folders(table) for release in releases for table in release.tables}
+    def _source(self) -> Warehouse | None:
+        """The warehouse at this place, if there is one."""
+        is_warehouse = Folder(self.spark, self._data_dir).matching(f"*/{RELEASES}")
+        return Warehouse(self.spark, self._data_dir) if is_warehouse else None
 
-    def _paths(self, table: str) -> list[str]:
-        return self._published.get(table, [f"{self._data_dir}/{table}.parquet"])
+    @cached_property
+    def _releases(self) -> dict[str, Release]:
+        """For each table of that warehouse, the release that was current when the first was opened."""
+        releases = [layer.current() for layer in self._source.layers.values()]
+        return {table: release for release in releases for table in release.tables}
+
+    def _files(self, table: str) -> tuple[list[str], StructType]:
+        """The Parquet paths of a table, and the schema to read them with."""
+        if not self._source:
+            return [f"{self._data_dir}/{table}.parquet"], StructType.fromDDL(SCHEMAS[table])
+        if table not in self._releases:
+            raise MissingTableError(f"There is no table {table} in {self._data_dir}.")
+        return self._releases[table].folders(table), self._releases[table].schema(table)
 
     def table(self, name: str) -> DataFrame:
-        """One table, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+        """One table, with its declared columns."""
+        if self._source and name == RUN_EVENTS:
+            return self._source.runs.events()
+        paths, schema = self._files(name)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.to(StructType.fromDDL(SCHEMAS[name])) if self._source else rows
 
     def reports(self) -> DataFrame:
         """The staged reports, typed."""
@@ -81,7 +95,7 @@ class Dataset:
             if wanted := [table for table in residents if table in tables]:
                 with layer.draft() as draft:
                     for table in wanted:
-                        draft.attach(table, self._paths(table), StructType.fromDDL(SCHEMAS[table]))
+                        draft.attach(table, *self._files(table))
         return warehouse
 
     def summarised_warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:

@@ -27,6 +27,11 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_health.daily_health(Dataset(spark, data_dir).table(RUNS))
 
 
+def refresh_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged stages put back together into refreshes, with how each ended and how long it took in all."""
+    return run_health.refreshes(Dataset(spark, data_dir).table(RUNS))
+
+
 def failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed and abandoned runs, and how long it took until the same stage next succeeded."""
     return run_health.recoveries(Dataset(spark, data_dir).table(RUNS))

@@ -42,6 +42,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
             "spark.master": f"local[{cores}]",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.ui.showConsoleProgress": "false",

@@ -151,7 +151,7 @@ class Draft(Release):
             self.tables.pop(table, None)
 
     def declare(self, table: str, schema: StructType) -> None:
-        """Create the table without rows or, if it exists, narrow it to this schema without touching its files."""
+        """Create the table without rows or, if it exists, add and drop columns without touching its files."""
         self.tables.setdefault(table, {"folders": []})["schema"] = schema.toNullable().jsonValue()
 
     def attach(self, table: str, paths: Sequence[str], schema: StructType) -> None:

@@ -21,6 +21,9 @@ def staging_load(warehouse: Warehouse, lines: DataFrame, header: Header = STANDA
     """Append arriving CSV lines to the staging table with their `file_name`, and malformed ones to quarantine."""
 
     def apply(batch: Batch) -> int:
+        if RAW in batch.draft and "file_name" not in (schema := batch.draft.schema(RAW)).names:
+            # Rows from an earlier batch extract stay, with a null file name.
+            batch.draft.declare(RAW, schema.add("file_name", "string"))
         staged, _ = stage_lines(batch.draft, batch.rows, header, keep=["file_name"])
         return staged
 

@@ -6,6 +6,7 @@ The loads therefore keep their state in the warehouse tables and none in the str
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -16,8 +17,6 @@ from gaugehouse.sources.csv_files import LINE_SCHEMA, with_file_name
 from gaugehouse.sources.layer import Draft, Layer
 from gaugehouse.sources.run_log import Run, RunLog
 
-_BEFORE_FIRST_BATCH = -1
-
 
 def _watch(spark: SparkSession, schema: StructType | str, max_batch_bytes: int | None) -> DataStreamReader:
     # By default a file whose modification time is a week behind the newest would be ignored.
@@ -61,33 +60,40 @@ class StreamingLoad:
     runs: RunLog
     apply: Callable[[Batch], int]
 
+    @property
+    def progress_folder(self) -> str:
+        """Where Spark notes which files belong to which batch. It lies with the tables and must be kept."""
+        return f"{self.layer.path}/_{self._mark}"
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Run a batch `every` interval, or until what is there has been loaded."""
-        writer = self.source.writeStream.option("checkpointLocation", f"{self.layer.path}/_{self._mark}")
+        writer = self.source.writeStream.option("checkpointLocation", self.progress_folder)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(self.publish_batch).start()
 
     def catch_up(self) -> None:
         """Load what has arrived since the last run, then stop. The tables exist afterwards even if nothing has."""
         self.start().awaitTermination()
-        draft = self.layer.draft()
-        if self._mark not in draft.marks:
-            self._publish(draft, small_table(self.layer.spark, [], self.source.schema.toDDL()), _BEFORE_FIRST_BATCH)
+        if self._mark not in self.layer.current().marks:
+            no_rows = small_table(self.layer.spark, [], self.source.schema.toDDL())
+            self._publish(self.layer.draft(), no_rows, {})
 
     def publish_batch(self, rows: DataFrame, number: int) -> None:
         """Apply one batch, unless it has been applied already."""
+        # Spark keeps this id with the saved progress. Under a new one it would deliver every file again.
+        stream_id = self.layer.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         draft = self.layer.draft()
-        applied = draft.marks.get(self._mark, _BEFORE_FIRST_BATCH)
-        if number < applied:
-            raise RuntimeError(f"The {self.process_name} stream lost its progress: batch {applied} is already loaded.")
-        if number > applied:
-            self._publish(draft, rows, number)
+        applied = draft.marks.get(self._mark)
+        if applied and (stream_id != applied["stream_id"] or number < applied["batch"]):
+            raise RuntimeError(f"The {self.process_name} stream lost its progress after batch {applied['batch']}.")
+        if not applied or number > applied["batch"]:
+            self._publish(draft, rows, {"stream_id": stream_id, "batch": number})
 
-    def _publish(self, draft: Draft, rows: DataFrame, number: int) -> None:
+    def _publish(self, draft: Draft, rows: DataFrame, progress: dict[str, Any]) -> None:
         with self.runs.stage(self.process_name) as run, draft:
             run.records_loaded = self.apply(Batch(rows, draft, run))
-            run.message = f"Streamed batch {number}."
-            draft.marks[self._mark] = number
+            run.message = f"Streamed batch {progress['batch']}." if progress else "Nothing has arrived yet."
+            draft.marks[self._mark] = progress
 
     @property
     def _mark(self) -> str:

@@ -9,6 +9,7 @@ from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.queries.catalog import all_queries
 from gaugehouse.schemas import FACTS, RAW, RUN_EVENTS, SUMMARY
 from gaugehouse.sources.jdbc import embedded_database
+from gaugehouse.sources.layer import MissingTableError
 from tests.small_star import LATE, TABLES, staged_report
 from tests.support import records, table
 
@@ -72,9 +73,18 @@ def test_stages_alone_then_corrections_and_upkeep(run, delivery, tmp_path):
     assert "fact_weather" in run("unused", tmp_path)
 
 
-def test_streamed_files_can_be_transformed(run, delivery, tmp_path):
+def test_streamed_files_add_to_an_earlier_extract(run, delivery, tmp_path):
+    run("extract", tmp_path, delivery(BIRCH))
     run("stream", tmp_path, delivery(ALDER))
-    assert run("transform", tmp_path) == "1 facts\n"
+    assert run("transform", tmp_path) == "2 facts\n"
+
+
+def test_queries_read_the_staging_table_and_the_journal_of_a_warehouse(run, delivery, tmp_path):
+    run("extract-typed", tmp_path, delivery(ALDER))
+    assert "|80.0" in run("query", "staging_column_profile", tmp_path)
+    assert "success" in run("query", "run_log_state", tmp_path)
+    with pytest.raises(MissingTableError, match=FACTS):
+        run("query", "wind_rose", tmp_path)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from gaugehouse.queries.plain_sql import plain_sql
 from gaugehouse.queries.streams import stream_staging_to_star
 from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS, RAW, RUN_EVENTS, SCHEMAS
 from gaugehouse.streaming import alerts, ingest, live_tables
-from gaugehouse.streaming.runner import watch_lines, watch_parquet
+from gaugehouse.streaming.runner import StreamingLoad, watch_lines, watch_parquet
 from tests.small_star import LATE, ON_TIME, SUMMARY_ROWS, TABLES, staged_report
 from tests.support import assert_same_rows, assert_same_table, logged_runs, records, run_sql, table
 
@@ -67,6 +67,29 @@ def test_repeated_and_empty_batches_leave_the_table_alone(spark, warehouse, smal
         load.publish_batch(facts, 0)
 
 
+def test_a_stream_that_has_lost_its_saved_progress_refuses_to_go_on(spark, warehouse, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, RUN_EVENTS)
+    inbox.receive((1, "extract", "running", ON_TIME, None, None))
+    load = live_tables.run_state_load(warehouse, inbox.stream)
+    load.catch_up()
+    monkeypatch.setattr(StreamingLoad, "progress_folder", str(tmp_path / "empty"))
+    with pytest.raises(StreamingQueryException, match="lost its progress"):
+        load.catch_up()
+
+
+def test_two_streams_publish_to_one_layer_at_the_same_time(spark, warehouse, small_star, tmp_path):
+    inbox, dates = Inbox(spark, tmp_path, FACTS), small_star.table(DATES)
+    inbox.receive(*TABLES[FACTS])
+    queries = [
+        live_tables.summary_load(warehouse, inbox.stream, small_star.table(CONDITIONS), dates).start(),
+        alerts.alert_load(warehouse, inbox.stream, dates).start(),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    assert_same_rows(live_tables.read_live_summary(warehouse), SUMMARY_ROWS)
+    assert warehouse.presentation.read(alerts.ALERTS).count() == 3
+
+
 def test_the_star_keeps_its_keys_and_drops_late_copies(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, RAW)
     first, undated = staged_report(1, "2024-01-01", "Yew"), staged_report(2, None, None)
