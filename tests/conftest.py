@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from gaugehouse.plans.facts import import_facts
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS
@@ -13,7 +12,7 @@ from gaugehouse.session import local_session, overridden
 from gaugehouse.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.small_star import TABLES
-from tests.support import write_dataset
+from tests.support import AS_IF_LARGE, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -65,12 +64,6 @@ def loaded_warehouse(small_star: Dataset) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small data take the paths of large data: nothing is broadcast and shuffles keep many partitions."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: -1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 5,
-    }
-    with overridden(spark, settings):
+    """Applies `AS_IF_LARGE` for the length of one test."""
+    with overridden(spark, AS_IF_LARGE):
         yield

@@ -12,11 +12,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from gaugehouse.operators.run_state import run_state
 from gaugehouse.schemas import SCHEMAS
 from gaugehouse.session import small_table
 from gaugehouse.sources.warehouse import Warehouse
 
+# Makes small data take the paths of large data: nothing is broadcast and shuffles keep many partitions.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -89,9 +98,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    collected = actual.toArrow()
+    collected = actual.toArrow() if isinstance(actual, DataFrame) else actual
     columns, wanted = ([(field.name, field.type) for field in result.schema] for result in (collected, expected))
     assert columns == wanted, f"{columns} != {wanted}"
     assert_same_rows(collected, expected)
