@@ -8,7 +8,7 @@ calendar month, a system small enough to solve exactly, with no iteration.
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.measures import mid_temp
@@ -24,18 +24,23 @@ def network_index(observed: DataFrame) -> DataFrame:
         .groupBy("location_key", F.trunc("obs_date", "month").alias("month_start"))
         .agg(F.avg(mid_temp()).alias("value"))
     )
-    months = sorted(month for (month,) in cells.select("month_start").distinct().collect())
+    months = sorted(month for (month,) in cells.select(F.unix_date("month_start")).distinct().collect())
     equations = sorted(_monthly_equations(cells, months).collect(), key=lambda row: row.month_start) if months else []
     rows = [(row.month_start, row.locations, row.plain_mean, index) for row, index in zip(equations, _solve(equations))]
     return small_table(observed.sparkSession, rows, _SCHEMA)
 
 
-def _monthly_equations(cells: DataFrame, months: list) -> DataFrame:
-    """Per month, the terms of `locations * index - coupling · all indexes = departure`."""
+def _monthly_equations(cells: DataFrame, months: list[int]) -> DataFrame:
+    """Per month, the terms of `locations * index - coupling · all indexes = departure`.
+
+    `months` are the first days of all months, counted from 1970.
+    """
     weight = 1 / F.array_size("cells")
-    coverage = F.transform(
-        F.lit(months), lambda month: F.when(F.array_contains("cells.month_start", month), weight).otherwise(0.0)
-    )
+
+    def share(month: Column) -> Column:
+        return F.when(F.array_contains("cells.month_start", F.date_from_unix_date(month)), weight).otherwise(0.0)
+
+    coverage = F.transform(F.lit(months), share)
     return (
         cells.groupBy("location_key")
         .agg(F.collect_list(F.struct("month_start", "value")).alias("cells"), F.avg("value").alias("own_mean"))

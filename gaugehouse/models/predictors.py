@@ -1,6 +1,6 @@
 """Three predictive models: rain tomorrow, tomorrow's high and missing afternoon humidity.
 
-Each learns from the days before `test_from` and is judged on the days from then on, so no model is
+Each learns from the days before `test_from` and is scored on the days from then on, so no model is
 ever tested on something it has seen.
 """
 

@@ -60,9 +60,7 @@ def fit_zones(located: DataFrame, zones: int = 6, unsettled_share: float = 0.01)
     if not model.means:
         return model, located.withColumns({"zone": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
     point = model.point()
-    points = located.select(array_to_vector(point).alias("features"))
-    clustering = KMeans(k=zones, maxIter=_MAX_ITERATIONS, tol=0.005, seed=0).fit(points)
-    model = replace(model, centres=[centre.tolist() for centre in clustering.clusterCenters()])
+    model = replace(model, centres=_first_centres(located, model, zones))
     centre = F.array(*(F.avg(point[index]) for index in range(len(_TRAITS)))).alias("centre")
 
     # MLlib promises none of the above, so its centres are checked and, where they fall short, improved.
@@ -87,6 +85,15 @@ def fit_zones(located: DataFrame, zones: int = 6, unsettled_share: float = 0.01)
     raise RuntimeError(f"The zones did not settle in {_MAX_ITERATIONS} iterations.")
 
 
+def _first_centres(located: DataFrame, scaling: ZoneModel, zones: int) -> list[list[float]]:
+    if not any(scaling.scales):
+        # MLlib fails when all points coincide.
+        return [[0.0] * len(_TRAITS)]
+    points = located.select(array_to_vector(scaling.point()).alias("features"))
+    clustering = KMeans(k=zones, maxIter=_MAX_ITERATIONS, tol=0.005, seed=0).fit(points)
+    return [centre.tolist() for centre in clustering.clusterCenters()]
+
+
 def _scaling(located: DataFrame) -> ZoneModel:
     means, spreads = located.agg(F.array(*map(F.avg, _TRAITS)), F.array(*map(F.stddev_pop, _TRAITS))).first()
     if None in means:

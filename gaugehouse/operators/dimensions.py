@@ -48,8 +48,8 @@ class Dimension:
         return keyed.select(self.key, *self.attributes)
 
     def highest_key(self, rows: DataFrame) -> int:
-        """The greatest key that these dimension rows or facts use; 0 if they use none."""
-        return rows.agg(F.max(self.key)).first()[0] or 0
+        """The greatest key that these dimension rows or facts use, and at least 0."""
+        return rows.agg(F.greatest(F.max(self.key), F.lit(0))).first()[0]
 
     def orphan_keys(self, facts: DataFrame, stored: DataFrame) -> DataFrame:
         """The distinct keys that the facts use and `stored` lacks."""

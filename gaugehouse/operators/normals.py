@@ -45,7 +45,7 @@ def temperature_outliers(days: DataFrame, min_days: int = 20, max_score: float =
     """Daily highs more than `max_score` median absolute deviations from the median of their location and month.
 
     Medians are used because the outliers themselves would inflate a standard deviation. Months with
-    fewer than `min_days` highs, or with no spread, are not judged.
+    fewer than `min_days` highs, or with no spread, are skipped.
     """
     distances = F.transform("highs", lambda high: F.abs(high - F.col("median_high")))
     score = F.try_divide(F.abs(F.col("high") - F.col("median_high")), "typical_distance")

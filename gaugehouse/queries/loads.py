@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.operators.reports import totals_by_place, with_location_names
 from gaugehouse.operators.run_state import run_state
 from gaugehouse.operators.staging import latest_reports
@@ -15,7 +16,7 @@ from gaugehouse.plans.summary import read_summary
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.schemas import CSV_LINES, FACTS, LOCATIONS, RAW, RUNNING
 from gaugehouse.session import scratch_path
-from gaugehouse.sources.csv_files import usual_first_line
+from gaugehouse.sources.csv_files import usual_header
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,8 @@ def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the CSV files without a declared schema, and show the type found for each column and why."""
     data = Dataset(spark, data_dir)
-    return extract_with_inferred_types(data.warehouse(), data.csv_folder(), usual_first_line(data.table(CSV_LINES)))
+    header_line = usual_header(data.table(CSV_LINES)) or STANDARD_HEADER.line
+    return extract_with_inferred_types(data.warehouse(), data.csv_folder(), header_line)
 
 
 def staging_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "line string"
 _PARTS_OF = "parts_of"
 _HEX_MARK = "0x"
+_NUMERIC_FIELD = r"(\A|,)[0-9.-]+(,|\z)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +54,7 @@ def restore_deliveries(archive: DataFrame, path: str, under: Sequence[str] = ())
         archive.repartitionByRange(tasks, "file_name", "line_id")
         .withColumn(_PARTS_OF, F.concat(F.lit(_HEX_MARK), F.hex("file_name")))
         .sortWithinPartitions(*under, _PARTS_OF, "line_id")
-        .select(*under, _PARTS_OF, "line")
+        .select(*under, _PARTS_OF, _line_as_written())
         .write.partitionBy(*under, _PARTS_OF)
         .text(path)
     )
@@ -64,12 +65,19 @@ def pack_deliveries(archive: DataFrame, path: str) -> None:
 
     File names are lost, but this takes no shuffle and a reload spends no time opening small files.
     """
-    archive.select("line").write.text(path)
+    archive.select(_line_as_written()).write.text(path)
 
 
-def usual_first_line(archive: DataFrame) -> str | None:
-    """The line that most archived files start with, so that one file without a header does no harm."""
+def _line_as_written() -> Column:
+    # Readers drop a byte-order mark that opens a file. Any line may come first in a part, so a blank one shields it.
+    line = F.col("line")
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias("line")
+
+
+def usual_header(archive: DataFrame) -> str | None:
+    """The line of names that most archived files start with, so that a file without one does no harm."""
     first_ids = archive.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    starts = archive.join(first_ids, "line_id", "left_semi").groupBy("line").count()
+    without_numbers = archive.where(~F.col("line").rlike(_NUMERIC_FIELD))
+    starts = without_numbers.join(first_ids, "line_id", "left_semi").groupBy("line").count()
     found = starts.orderBy(F.desc("count"), F.desc("line")).first()
     return found.line if found else None

@@ -58,11 +58,12 @@ def test_the_network_index_is_the_least_squares_solution(spark, data_dir):
     assert_same_rows(estimates.network_temperature_index(spark, data_dir), expected)
 
 
-def test_groups_of_locations_without_a_shared_month_are_indexed_apart(spark):
+@pytest.mark.parametrize("year", [1, 2024])
+def test_groups_of_locations_without_a_shared_month_are_indexed_apart(spark, year):
     cells = [(1, 1, 0), (1, 2, 2), (2, 2, 12), (2, 3, 13), (3, 9, 30)]
     observed = small_table(
         spark,
-        [(key, date(2024, month, 1), temp, temp) for key, month, temp in cells],
+        [(key, date(year, month, 1), temp, temp) for key, month, temp in cells],
         "location_key bigint, obs_date date, min_temp double, max_temp double",
     )
     assert [month[-1] for month in records(network_index(observed))] == pytest.approx([5, 7, 8, 30])
@@ -103,6 +104,11 @@ def test_few_distinct_climates_give_few_zones_that_new_locations_join(spark, war
     assert records(assign_zones(warehouse, facts({8: 12, 9: 25})).select("location_key", "zone")) == [(8, 2), (9, 1)]
 
 
+def test_a_single_climate_is_one_zone(spark, warehouse):
+    facts = table(spark, FACTS, [(key, 1, 1, 0.1, 20, 50, 50, 0, 1, ON_TIME) for key in (1, 2, 2, 2)])
+    assert records(cluster_climates(warehouse, facts).select("zone", "distance")) == [(1, 0), (1, 0)]
+
+
 def test_the_rain_classifier_beats_the_share_of_rainy_days(spark, sample_dir):
     labels = Dataset(spark, sample_dir).labelled_observations().select("obs_date", "label").toPandas()
     training_share = labels[labels["obs_date"] < TEST_FROM]["label"].mean()

@@ -12,7 +12,7 @@ from gaugehouse.plans.run_log import merge_run_log
 from gaugehouse.plans.staging import CLEAN_REPORTS, QUARANTINED_LINES, extract, extract_with_inferred_types, validate
 from gaugehouse.plans.summary import publish_summary, read_summary
 from gaugehouse.schemas import CSV_LINES, RAW, RUNS, SUMMARY
-from gaugehouse.sources.csv_files import usual_first_line
+from gaugehouse.sources.csv_files import pack_deliveries, restore_deliveries, usual_header
 from gaugehouse.sources.run_log import RunLog
 from tests.small_star import SUMMARY_ROWS, staged_report
 from tests.support import assert_same_rows, failing, logged_runs, records, table
@@ -141,9 +141,17 @@ def test_unusable_column_names_get_their_position():
     assert Header.parse('a,A,,file_name,"b,c"').columns == ("a", "A_2", "_3", "file_name_4", "b,c")
 
 
-def test_one_archived_file_without_a_header_does_not_decide_the_names(spark):
-    lines = [(1, "a.csv", "1,2"), (2, "b.csv", "x,y"), (3, "b.csv", "1,2"), (5, "c.csv", "1,2"), (4, "c.csv", "x,y")]
-    assert usual_first_line(table(spark, CSV_LINES, lines)) == "x,y"
+def test_archived_files_without_a_header_do_not_decide_the_names(spark):
+    lines = [(1, "a.csv", "1,2"), (2, "b.csv", "1,2"), (5, "c.csv", "z,z"), (4, "c.csv", "x,y")]
+    assert usual_header(table(spark, CSV_LINES, lines)) == "x,y"
+    assert usual_header(table(spark, CSV_LINES, lines[:2])) is None
+
+
+@pytest.mark.parametrize("write", [pack_deliveries, restore_deliveries])
+def test_an_archived_line_keeps_its_byte_order_mark(spark, warehouse, tmp_path, write):
+    write(table(spark, CSV_LINES, [(1, "a.csv", "\ufeffx")]), str(tmp_path / "files"))
+    extract(warehouse, str(tmp_path / "files"))
+    assert records(warehouse.staging.read(RAW).select("obs_date")) == [("\ufeffx",)]
 
 
 def test_validation_puts_every_row_in_one_of_two_tables(spark, warehouse):
