@@ -8,76 +8,121 @@ from gaugehouse.schemas import FACTS, LOCATIONS
 
 
 def location_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location and day in a single row, with the wind direction that prevailed."""
+    """Give each location a single row a day, where the summary has one per wind direction.
+
+    `prevailing_wind_dir` is the direction that was reported most often.
+    """
     return summary.location_day_summary(Dataset(spark, data_dir).scored())
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary's measures by month, year, location and in total, for drill-down."""
+    """Feed a drill-down from the whole network to one location's month.
+
+    Returns the summary's measures at four levels: total, location, year and month.
+    """
     return summary.calendar_rollup(Dataset(spark, data_dir).scored())
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each wind direction occurs at each location, and how much rain goes with it."""
+    """Feed a wind-rose chart.
+
+    Returns one row per location and direction, with its share of the reports and its rain.
+    """
     return summary.wind_rose(Dataset(spark, data_dir).scored())
 
 
 def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's usual weather in each month of the year."""
+    """Say what to expect of a place in a given month.
+
+    Returns one row per location and month of the year, with daily means and percentiles of the high.
+    """
     return normals.monthly_normals(Dataset(spark, data_dir).days())
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's temperature as a departure from the location's normal for that month."""
+    """Make days comparable across places and seasons.
+
+    Returns one row per location and day, with how much warmer it was than is normal there in that month.
+    """
     return normals.temperature_anomalies(Dataset(spark, data_dir).days())
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's monthly temperature and accumulated rainfall against those of a year earlier."""
+    """Set each month beside the same month of the year before.
+
+    Returns one row per location and month, with mean temperature and rainfall since January for both.
+    """
     return normals.year_over_year(Dataset(spark, data_dir).days())
 
 
 def daily_hottest_locations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The hottest locations of every day, with their names."""
+    """Draw up a daily league table of heat.
+
+    Returns the `count` locations with the greatest high on each day, with their names.
+    """
     data = Dataset(spark, data_dir)
     return trends.hottest_locations(data.days(), data.table(LOCATIONS), count)
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How temperature, humidity and rainfall move together at each location."""
+    """Show which readings depend on each other at a place.
+
+    Returns Pearson's coefficient for each location and each of the ten pairs of measures.
+    """
     return correlations.measure_correlations(Dataset(spark, data_dir).table(FACTS))
 
 
 def rain_label_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rain-tomorrow labels of each location, checked against the rain it measured the next day."""
+    """Test whether the labels behind `rain_probability` can be trusted.
+
+    Returns one row per location, counting its labels by the rain that it measured a day later.
+    """
     return trends.verify_rain_labels(Dataset(spark, data_dir).labelled_observations())
 
 
 def rolling_weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every location's temperature and rainfall over the trailing week and month."""
+    """Take the day-to-day noise out of the charts.
+
+    Returns one row per location and day, with 7-day and 30-day mean temperature and 30-day rainfall.
+    """
     return trends.rolling_trend(Dataset(spark, data_dir).days())
 
 
 def gap_filled_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken daily temperature series for every location, with short gaps bridged."""
+    """Keep chart lines from breaking at every missed report.
+
+    Returns one row per location and calendar day. Gaps of up to a week are interpolated and longer ones stay null.
+    """
     return trends.fill_gaps(Dataset(spark, data_dir).days())
 
 
 def heatwave_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more days that are unusually hot for the location."""
+    """List each location's heatwaves, by its own standard of heat.
+
+    Returns one row per run of at least three days above the 90th percentile of its highs.
+    """
     return spells.heatwaves(Dataset(spark, data_dir).days())
 
 
 def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's longest run of dry days."""
+    """Measure how prone to drought each place is.
+
+    Returns one row per location, with its longest run of days below 1 mm and its count of such runs.
+    """
     return spells.longest_dry_spells(Dataset(spark, data_dir).days())
 
 
 def record_high_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a location broke its own heat record."""
+    """Trace the history of each location's heat record.
+
+    Returns one row per day that set a new one, with the record it beat.
+    """
     return spells.record_highs(Dataset(spark, data_dir).days())
 
 
 def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's frost, summer and wet days, rainfall maxima and degree days, year by year."""
+    """Describe each location's years by the standard indices of climate monitoring.
+
+    Returns one row per location and year, with frost, summer and wet days, rainfall maxima and degree days.
+    """
     return indices.yearly_indices(Dataset(spark, data_dir).days())

@@ -23,66 +23,102 @@ TEST_FROM = date(2024, 1, 1)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated monthly distribution of each measure across the whole network."""
+    """Sketch the spread of each measure over the network, without sorting the facts.
+
+    Returns five estimated percentiles per month and measure.
+    """
     data = Dataset(spark, data_dir)
     return sketches.monthly_quantiles(dated_facts(data.table(FACTS), data.table(DATES)))
 
 
 def approx_reporting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many locations reported per day, month and year, estimated from stored daily sketches."""
+    """Track the size of the network from one small stored sketch a day.
+
+    Returns the estimated number of active locations per day, month and year.
+    """
     data = Dataset(spark, data_dir)
     return sketches.reporting_locations(publish_location_sketches(data.warehouse(), data.observations()))
 
 
 def approx_heavy_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations that hold at least 1% of the facts, found without a count for every location."""
+    """Name the locations that skew joins and shuffles, using a fixed amount of memory.
+
+    Returns those with at least 1% of the facts.
+    """
     return sketches.heavy_locations(Dataset(spark, data_dir).table(FACTS))
 
 
 def approx_similar_locations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each location, the others with the most similar yearly temperature curve."""
+    """Suggest substitutes for a location that has gone silent.
+
+    Returns the `count` others whose twelve monthly mean temperatures lie nearest to its own.
+    """
     return similar_locations(Dataset(spark, data_dir).observations(), count)
 
 
 def climate_zone_clusters(spark: SparkSession, data_dir: str, zones: int = 6) -> DataFrame:
-    """Locations grouped into climate zones by their typical temperatures, humidity and rainfall."""
+    """Divide the network into zones of like climate, and save the model for locations that open later.
+
+    Returns one row per location, with its four traits, its zone and its distance from the zone's centre.
+    """
     data = Dataset(spark, data_dir)
     return cluster_climates(data.warehouse(), data.table(FACTS), zones)
 
 
 def network_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly network temperature that is not distorted when warm or cold locations open and close."""
+    """Follow the network's temperature over time although its members keep changing.
+
+    Returns one row per month, with the plain mean and an index that allows for each location's own level.
+    """
     return network_index(Dataset(spark, data_dir).observations())
 
 
 def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A yearly cycle and a linear trend fitted to each location's daily mean temperatures."""
+    """Separate each location's warming or cooling from its seasons.
+
+    Returns the coefficients and the error of the fit, for each location with a year's worth of days.
+    """
     return seasonal_fits(Dataset(spark, data_dir).days())
 
 
 def weather_peer_locations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each location, the others that warm and cool on the same days, and so are likely its neighbours."""
+    """Infer who is whose neighbour from the days on which they warm and cool together.
+
+    Returns up to `count` peers per location, best attested first.
+    """
     return weather_peers(possible_means(Dataset(spark, data_dir).observations()), count)
 
 
 def temperature_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily temperatures with lasting sensor shifts, found against locations with the same weather, removed."""
+    """Take the steps that sensor changes leave out of each location's temperature record.
+
+    Returns one row per location and day, with the reported and the adjusted mean and any `shift` that began on it.
+    """
     return adjust_for_breaks(Dataset(spark, data_dir).observations())
 
 
 def rain_tomorrow_classifier(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """The chance of rain tomorrow for every fact from `test_from` on, learned from the facts before."""
+    """Predict rain for the next day from a report's humidity and rainfall.
+
+    Learns from the days before `test_from`, and returns a probability for every fact from then on.
+    """
     data = Dataset(spark, data_dir)
     return train_and_score(data.warehouse(), RainClassifier(test_from), data.labelled_observations())
 
 
 def next_day_high_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Each location's daily high from `test_from` on, forecast one day ahead."""
+    """Predict tomorrow's high from a location's recent weeks.
+
+    Learns from the days before `test_from`, and returns forecast and outcome for each location and day from then on.
+    """
     data = Dataset(spark, data_dir)
     return train_and_score(data.warehouse(), HighForecaster(test_from), cut_lineage(day_pairs(data.observations())))
 
 
 def humidity_imputation(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
-    """Estimates of all missing afternoon humidities and, as a test, of the known ones from `test_from` on."""
+    """Fill in afternoon humidity, without which a report is left out of `avg_humidity`.
+
+    Returns an estimate for every missing value and, as a test, for the known ones from `test_from` on.
+    """
     data = Dataset(spark, data_dir)
     return train_and_score(data.warehouse(), HumidityImputer(test_from), data.observations())

@@ -21,7 +21,10 @@ from gaugehouse.sources.warehouse import Warehouse
 
 
 def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered CSV files into staging, with null tokens as nulls and malformed lines set aside."""
+    """Stage the archived CSV lines as text.
+
+    Returns the staging table, one row per accepted line. Null tokens are null, and malformed lines are in quarantine.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     extract(warehouse, data.csv_folder())
@@ -29,36 +32,54 @@ def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the CSV files without a declared schema, and show the type found for each column and why."""
+    """Stage the archived CSV lines with types worked out from their values.
+
+    Returns one row per column, with the chosen type and the counts of values that led to it.
+    """
     data = Dataset(spark, data_dir)
     header_line = usual_header(data.table(CSV_LINES)) or STANDARD_HEADER.line
     return extract_with_inferred_types(data.warehouse(), data.csv_folder(), header_line)
 
 
 def staging_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every staged row as the transform will read it: dates and numbers parsed, labels filled."""
+    """Preview how the transform will read each staged row.
+
+    Dates and numbers are parsed, unreadable ones are null, and a missing rain label is `Unknown`.
+    """
     return Dataset(spark, data_dir).reports()
 
 
 def staging_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the staged reports to the latest typed version for each place and day."""
+    """Pick the report that stands for each place and day once corrections are taken into account.
+
+    These are the changes that an upsert would apply. `versions` says how many reports competed.
+    """
     return latest_reports(Dataset(spark, data_dir).reports())
 
 
 def transform_staging_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the star from the staged reports, and return each fact with the values behind its keys."""
+    """Build facts and dimensions afresh from the staging table.
+
+    Returns one row per fact, with the place, day and condition that its keys stand for.
+    """
     warehouse = Dataset(spark, data_dir).warehouse(RAW)
     transform(warehouse)
     return read_spelled_out(warehouse.star.current())
 
 
 def aggregate_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and publish the daily summary per location, date and wind direction."""
+    """Publish the daily summary, the table that all reports read.
+
+    Returns it as published: one row per location, date and wind direction.
+    """
     return read_summary(Dataset(spark, data_dir).summarised_warehouse())
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV files through all three stages, and return the published summary with place names."""
+    """Take the archived CSV lines through extract, transform and aggregate.
+
+    Returns the published summary with place names, since a rebuild numbers the locations anew.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     refresh(warehouse, data.csv_folder())
@@ -66,7 +87,10 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a crash: stop a refresh between dimensions and facts, restart it, and total the summary per place."""
+    """Rehearse a crash: stop a refresh between its dimensions and its facts, then start it again.
+
+    Returns control totals per place, which equal those of an undisturbed refresh, and the runs left open in the log.
+    """
     source, root = Dataset(spark, data_dir).csv_folder(), scratch_path(spark, "warehouse")
     with suppress(_Stopped):
         refresh(Warehouse(spark, root, before_write=_stop_at_facts), source)

@@ -13,64 +13,100 @@ from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, R
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every malformed CSV line with its file, line number and reason, so that its sender can fix it."""
+    """Tell senders which of their lines could not be loaded.
+
+    Returns one row per such line, with its file, its line number and what is wrong with it.
+    """
     data = Dataset(spark, data_dir)
     return report_rejected_lines(data.warehouse(), data.table(CSV_LINES))
 
 
 def staging_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the staged reports into clean and quarantined ones, and list each rule that a report breaks."""
+    """Sort the staged reports into a clean table and a quarantine.
+
+    Returns one row per quarantined report and rule that it breaks.
+    """
     return rule_violations(validate(Dataset(spark, data_dir).warehouse(RAW)))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, unreadable values, lengths and ranges of each staged column."""
+    """Size up a delivery before it is transformed.
+
+    Returns one row per text column, with its nulls, distinct and unreadable values, longest text and range.
+    """
     return profiling.column_profile(Dataset(spark, data_dir).table(RAW))
 
 
 def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of one place that differ only in case or spacing."""
+    """Catch places that would be split in two by a stray capital or space.
+
+    Returns one row per rival spelling, with the one that is used most.
+    """
     data = Dataset(spark, data_dir)
     return profiling.name_variants(data.table(RAW), data.table(LOCATIONS))
 
 
 def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts counted by the health of their keys, showing what the summary drops or multiplies."""
+    """Measure how well the facts fit their dimensions.
+
+    Returns one row per combination of key states, with its facts and the rows that the summary's joins make of them.
+    """
     return fact_quality.key_audit(*map(Dataset(spark, data_dir).table, STAR))
 
 
 def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published summary held against the facts, explaining each location's difference in rainfall."""
+    """Account for the rainfall that the published summary has more or less of than the facts.
+
+    Returns one row per location, with what the joins dropped and what they doubled.
+    """
     data = Dataset(spark, data_dir)
     published = read_summary(data.summarised_warehouse())
     return fact_quality.reconcile_summary(published, data.table(FACTS), data.table(CONDITIONS), data.table(DATES))
 
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places and days that were loaded more than once, and whether the reports agree."""
+    """See whether several facts for one place and day are harmless copies or contradict each other.
+
+    Returns one row per such place and day, with its number of different `versions`.
+    """
     return fact_quality.conflicting_reports(Dataset(spark, data_dir).table(FACTS))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each location's reports arrive, which says how far back a refresh must look."""
+    """Learn how long a day's figures stay open to change.
+
+    Returns one row per location, with the median, 99th percentile and maximum of its delays in days.
+    """
     return fact_quality.late_arrivals(Dataset(spark, data_dir).observations())
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days for which a location has no report, including those that have not ended."""
+    """See when each location was out of service.
+
+    Returns one row per outage. An open one lasts up to the newest day of the whole network.
+    """
     return spells.reporting_gaps(Dataset(spark, data_dir).days())
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thermometers that report the same maximum for five days or more."""
+    """Spot jammed thermometers.
+
+    Returns one row per run of five or more days with exactly the same high.
+    """
     return spells.stuck_sensors(Dataset(spark, data_dir).days())
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily highs that lie far from what is usual for the place and month."""
+    """Spot highs that are too odd for their place and time of year to be believed.
+
+    Returns one row per such day, scored against the median and the median deviation.
+    """
     return normals.temperature_outliers(Dataset(spark, data_dir).days())
 
 
 def cleaned_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary without copies, impossible readings and variant spellings of places and directions."""
+    """Summarise the facts without copies, impossible readings and variant spellings.
+
+    Returns the columns of the daily summary, under the smallest key of each place.
+    """
     return daily_summary(cleaned_facts(*map(Dataset(spark, data_dir).table, STAR)))

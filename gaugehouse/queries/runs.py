@@ -10,12 +10,18 @@ from gaugehouse.schemas import FACTS, RUN_EVENTS, RUNS
 
 
 def run_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of each run, folded from its start and outcome events."""
+    """Work out where each run stands from its start and outcome events alone.
+
+    Returns one row per run whose start is known.
+    """
     return run_state(Dataset(spark, data_dir).table(RUN_EVENTS))
 
 
 def run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the pending events to a stored copy of the run log, and return the merged log."""
+    """Bring a stored copy of the run log up to date with the events that have come in since.
+
+    Returns the merged log, one row per run.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     warehouse.log.replace(RUNS, data.table(RUNS))
@@ -23,36 +29,57 @@ def run_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stage's daily run counts, failure rate, loaded rows and durations."""
+    """Chart how reliable and how quick each stage is.
+
+    Returns one row per stage and day, with its outcomes, loaded rows, and mean and 95th-percentile time.
+    """
     return run_health.daily_health(Dataset(spark, data_dir).table(RUNS))
 
 
 def refresh_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged stages put back together into refreshes, with how each ended and how long it took in all."""
+    """Put the logged stages back together into refreshes.
+
+    Returns one row per extract, with how its refresh ended and how long it took in all.
+    """
     return run_health.refreshes(Dataset(spark, data_dir).table(RUNS))
 
 
 def failed_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed and abandoned runs, and how long it took until the same stage next succeeded."""
+    """Measure how long each stage stayed broken.
+
+    Returns one row per failed or abandoned run, with the next success and the wait for it.
+    """
     return run_health.recoveries(Dataset(spark, data_dir).table(RUNS))
 
 
 def stale_aggregate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summaries that were logged as successful although the extract before them was not."""
+    """Expose summaries that look fresh in the log but were made from an old delivery.
+
+    Returns one row per such aggregate run, with the age of the last good extract.
+    """
     return run_health.stale_aggregates(Dataset(spark, data_dir).table(RUNS))
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of one stage that were active at the same time, and so raced to replace the same table."""
+    """Expose a schedule that starts a stage before its previous run has ended.
+
+    Returns one row per run that had company, with the number of others.
+    """
     return run_health.overlaps(Dataset(spark, data_dir).table(RUNS))
 
 
 def load_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row count that each load reported, against the facts that carry its id."""
+    """Hold the run log against the fact table.
+
+    Returns one row per load, with the count it claimed, the facts it left and a `verdict`.
+    """
     data = Dataset(spark, data_dir)
     return run_health.load_counts(data.table(RUNS), data.table(FACTS))
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that succeeded with far fewer or far more rows than usual, as after a truncated or doubled delivery."""
+    """Catch truncated and doubled deliveries, which load without an error.
+
+    Returns one row per success with far fewer or far more rows than its stage usually has.
+    """
     return run_health.unusual_volumes(Dataset(spark, data_dir).table(RUNS))

@@ -12,7 +12,10 @@ from gaugehouse.streaming.replay import replay_deliveries, replay_rows
 
 
 def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV files into staging as they land, each exactly once, and return the totals per file."""
+    """Run the extract as a stream over arriving CSV files.
+
+    Returns one row per file, with what it added to staging and to quarantine.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_deliveries(data.table(CSV_LINES), partial(ingest.staging_load, warehouse))
@@ -20,7 +23,10 @@ def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_staging_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load arriving reports into an empty star without their copies, and return the facts spelled out."""
+    """Run the transform as a stream over arriving reports, loading each report once.
+
+    Returns one row per fact, with the place, day and condition that its keys stand for.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_rows(data.table(RAW), partial(ingest.star_load, warehouse))
@@ -28,7 +34,10 @@ def stream_staging_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily summary up to date while facts stream in, and return its final state."""
+    """Run the aggregate as a stream over arriving facts.
+
+    Returns the summary after the last batch, which equals that of the batch job.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     load = partial(live_tables.summary_load, warehouse, conditions=data.table(CONDITIONS), dates=data.table(DATES))
@@ -37,7 +46,10 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain each place's current weather from arriving reports, and return its final state."""
+    """Keep a table of the weather right now from arriving reports.
+
+    Returns one row per place: the report of its newest day, however late older days come in.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_rows(data.table(RAW), partial(live_tables.current_weather_load, warehouse))
@@ -45,7 +57,10 @@ def stream_latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the log events as they arrive, and return each run's final status and duration."""
+    """Keep a status board of the loads from arriving log events.
+
+    Returns one row per started run, with its status and duration.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_rows(data.table(RUN_EVENTS), partial(live_tables.run_state_load, warehouse))
@@ -53,7 +68,10 @@ def stream_run_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on 50 mm of rain in three days while facts stream in, and return the alerts left in force."""
+    """Warn of flooding rain from arriving facts.
+
+    Returns the alerts left in force: one row per location and three-day window with at least 50 mm.
+    """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     replay_rows(data.table(FACTS), partial(alerts.alert_load, warehouse, dates=data.table(DATES)))

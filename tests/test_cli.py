@@ -1,6 +1,7 @@
 """The commands, run in the order in which an operator would use them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -103,7 +104,8 @@ def test_each_stream_fills_a_table_that_sql_can_read(spark, run, loaded_warehous
     assert not loaded_warehouse.sql(f"SELECT * FROM {result}").isEmpty()
 
 
-def test_every_query_is_listed_with_its_purpose(run):
+def test_every_query_is_listed_and_documented_with_its_purpose(run):
     listed = dict(line.split(": ", 1) for line in run("queries").splitlines())
     assert list(listed) == list(all_queries())
-    assert all(purpose.endswith(".") for purpose in listed.values())
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, purpose in listed.items() if f"| `{name}` | {purpose} |" not in manual] == []
