@@ -1,10 +1,12 @@
 """Values as people and other systems read them: labels with units, and JSON records."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from gaugehouse.functions.parsing import is_finite, quoted_name
+from gaugehouse.functions.parsing import quoted_name
 
 
 def _label(value: Column, pattern: str, unit: str) -> Column:
@@ -36,6 +38,6 @@ def json_record(schema: StructType) -> Column:
     for field in schema:
         value = F.col(quoted_name(field.name))
         if field.dataType == DoubleType():
-            value = F.when(is_finite(value), value)
+            value = F.when(F.abs(value) < math.inf, value)
         members.append(value.alias(field.name))
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})

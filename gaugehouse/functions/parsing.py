@@ -34,7 +34,7 @@ NULL_TOKENS = (
 
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 # Given only these characters, the casts accept nothing but plain notation. Looking for any other
-# character costs a third of matching the whole grammar.
+# character is quicker than matching the whole grammar.
 _FOREIGN_TO_NUMBERS = r"[^0-9.eE+\- ]"
 _FOREIGN_TO_WHOLE_NUMBERS = r"[^0-9+\- ]"
 
@@ -55,15 +55,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and both infinities."""
-    return (number > -math.inf) & (number < math.inf)
-
-
 def parse_number(text: Column) -> Column:
     """The finite double written in decimal or exponent notation. Outer spaces are allowed."""
-    number = F.when(~text.rlike(_FOREIGN_TO_NUMBERS), text).try_cast("double")
-    return F.when(is_finite(number), number)
+    number = F.when(~text.rlike(_FOREIGN_TO_NUMBERS), text.try_cast("double"))
+    # Unlike a condition on the number, nullif casts the text only once.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_whole_number(text: Column) -> Column:

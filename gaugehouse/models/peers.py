@@ -78,28 +78,24 @@ def _stretches(series: DataFrame) -> DataFrame:
 
 
 def _best_peers(members: pd.DataFrame, count: int) -> pd.DataFrame:
-    members = members.sort_values("location_key")
     keys, signs = members["location_key"].to_numpy(), _signs(members)
     known = np.abs(signs)
-    surplus, shared = (signs @ signs.T).astype(float), np.maximum(known @ known.T, 1).astype(float)
-    np.fill_diagonal(surplus, 0)
-    evidence = surplus / np.sqrt(shared)
-
-    # For normally distributed changes, the surplus of equal signs over opposite ones fixes the correlation.
-    correlation = np.sin(surplus / shared * np.pi / 2)
-    evidence[(correlation < _MIN_CORRELATION) | (evidence < _MIN_EVIDENCE)] = 0
-    best = np.argsort(-evidence, axis=1, kind="stable")[:, :count]
-    own, rank = np.nonzero(np.take_along_axis(evidence, best, axis=1))
-    peer = best[own, rank]
-    return pd.DataFrame(
+    surpluses, overlaps = signs @ signs.T, np.maximum(known @ known.T, 1)
+    np.fill_diagonal(surpluses, 0)
+    own, peer = np.nonzero(surpluses >= _MIN_EVIDENCE * np.sqrt(overlaps))
+    surplus, shared = surpluses[own, peer].astype(np.int32), overlaps[own, peer].astype(np.int32)
+    found = pd.DataFrame(
         {
             "location_key": keys[own],
             "peer_key": keys[peer],
-            "correlation": correlation[own, peer],
-            "shared_days": shared[own, peer].astype(np.int32),
-            "evidence": evidence[own, peer],
+            # For normally distributed changes, the surplus of equal signs over opposite ones fixes the correlation.
+            "correlation": np.sin(surplus / shared * np.pi / 2),
+            "shared_days": shared,
+            "evidence": surplus / np.sqrt(shared),
         }
     )
+    close = found[found["correlation"] >= _MIN_CORRELATION]
+    return close.sort_values(["evidence", "peer_key"], ascending=[False, True]).groupby("location_key").head(count)
 
 
 def _signs(members: pd.DataFrame) -> np.ndarray:

@@ -17,6 +17,8 @@ FRAGILE_ROWS = [
     (2**63 - 1, 20240101, 0.1 + 0.2, None, None, None, None, "", 0.5),
     (None, 20240102, None, 1e-7, None, None, None, "n ", 0.0),
     (-5, None, None, None, -1e21, None, None, '風"\\\n', 1.0),
+    (2, 20240501, -0.5, None, None, None, 1e300, " ", 0.25),
+    (3, 20240801, None, None, None, 1 / 3, None, "null", 0.75),
     (1, 20241231, None, None, None, None, None, None, 0.33333),
 ]
 
