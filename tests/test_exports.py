@@ -48,6 +48,18 @@ def test_a_database_table_is_replaced_and_read_back_in_parallel(spark):
     assert records(database.query(spark, f'SELECT MAX("date_key") AS latest FROM {SUMMARY}')) == [(20241231,)]
 
 
+def test_a_load_in_which_a_task_ran_twice_is_repeated(spark, monkeypatch):
+    load, repeated_rows = Database._load, iter([2, 0])
+
+    def load_with_repeats(self, name, rows):
+        load(self, name, rows.union(rows.limit(next(repeated_rows))))
+
+    monkeypatch.setattr(Database, "_load", load_with_repeats)
+    database = embedded_database(spark)
+    database.replace(SUMMARY, table(spark, SUMMARY, SUMMARY_ROWS))
+    assert_same_rows(database.read(spark, SUMMARY), SUMMARY_ROWS)
+
+
 def test_printing_a_database_does_not_show_its_password():
     # The address and the password are made up for this test.
     assert "not-a-secret" not in repr(Database("jdbc:mysql://db.invalid/weather", {"password": "not-a-secret"}))
