@@ -1,0 +1,13 @@
+"""The models that the ready-made queries and the pipeline learn from a folder's labelled documents."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from gaugehouse.llm.corpus import read_table
+from gaugehouse.llm.toxicity import ClassifierChain, train_chain
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """A chain over the two categories that the labels offer: first `junk` (quality 0), then `toxic`."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("junk"), "toxic")
+    return train_chain(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
