@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from gaugehouse.session import shuffle_partitions
 
@@ -18,7 +18,7 @@ _SALT = "_salt"
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """Add to every row the other columns of its match in `table`, or nulls if it has none.
 
-    `table` has at most one row per key, and columns of plain values or arrays of numbers. It is
+    `table` has at most one row per key, and columns of plain values, arrays of numbers or structs. It is
     measured first, so pass one that is cheap to read twice. Within the size limit it is broadcast and
     `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread over many tasks,
     each with its own copy of the match.
@@ -43,13 +43,17 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(_WORD_BYTES))
+    if isinstance(kind, StringType):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(kind, ArrayType):
+        return _WORD_BYTES * (1 + F.zeroifnull(F.array_size(value)).cast("bigint"))
+    return F.lit(_WORD_BYTES)
 
 
 def _is_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
