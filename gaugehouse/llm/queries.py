@@ -7,11 +7,17 @@ quality, toxic) for some of the documents, and `embeddings.parquet` (vec_id, emb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.llm import toxicity
+from gaugehouse.llm import recipe, toxicity
 from gaugehouse.llm.corpus import read_table
+from gaugehouse.llm.language import train_languages, with_language
 from gaugehouse.llm.near_duplicates import near_duplicate_groups
+from gaugehouse.llm.neighbours import build_index, nearest_neighbours
+from gaugehouse.llm.packing import cut_pieces, pack
+from gaugehouse.llm.pii import pseudonymised
 from gaugehouse.llm.simhash import as_hex
-from gaugehouse.llm.training import toxicity_chain
+from gaugehouse.llm.token_files import read_token_files, write_token_files
+from gaugehouse.llm.tokenization import Vocabulary
+from gaugehouse.session import scratch_path
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +26,50 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, its posterior by domain, its sampling rate and the copies drawn at that rate."""
+    model = recipe.domain_model(spark, data_dir)
+    posterior = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posterior").alias("posterior")
+    mixture = recipe.balanced_mixture(read_table(spark, data_dir, "documents"), model)
+    return mixture.select("doc_id", "n_tokens", posterior, "rate", "copies")
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, and give each one's place, length and checksum as read back from them."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), path, Vocabulary.load(spark))
+    return _with_checksum(read_token_files(spark, path))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms, and the number and kinds of the values that they replace."""
+    result = pseudonymised(F.col("text"), recipe.pseudonym_secret(spark))
+    rows = read_table(spark, data_dir, "documents").select("doc_id", F.inline(F.array(result)))
+    return rows.select("doc_id", "text", F.size("kinds").alias("n_replaced"), "kinds")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document, with its checksum and its place in a sequence of at most 4096 tokens."""
+    return pack(_with_checksum(cut_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(spark))))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and confidence, and whether it is of the quarter held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train_languages(documents.where(~F.col("held_out")))
+    return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict `toxic`, and its probabilities of being toxic and of being junk."""
-    probabilities = toxicity.category_probabilities(toxicity_chain(spark, data_dir))
+    probabilities = toxicity.category_probabilities(recipe.toxicity_chain(spark, data_dir))
     scored = read_table(spark, data_dir, "documents").select("doc_id", probabilities.alias("of"))
     return scored.select(
         "doc_id",
@@ -30,3 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("of.toxic").alias("toxic_probability"),
         F.col("of.junk").alias("junk_probability"),
     )
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
