@@ -57,11 +57,11 @@ def _symbols(
     Other characters stay as they are, and so do the beginning and the end that the two `kept` patterns
     match. `finish` mends the check digits of a pseudonym.
     """
-    parts, symbol = f"^({kept[0]})(.*?)({kept[1]})$", F.lit(f"[{''.join(alphabets)}]")
+    parts, symbol = f"^({kept[0]})(.*?)({kept[1]})$", f"[{''.join(alphabets)}]"
     folded = F.lower if ignore_case else lambda text: text
 
     def symbols(text: Column) -> Column:
-        return F.regexp_extract_all(folded(F.regexp_extract(text, parts, 2)), symbol, 0)
+        return F.regexp_extract_all(folded(F.regexp_extract(text, parts, 2)), F.lit(symbol), 0)
 
     def alphabet_of(character: Column) -> Column:
         return F.get(F.filter(F.lit(list(alphabets)), lambda alphabet: F.contains(alphabet, character)), 0)
@@ -70,7 +70,7 @@ def _symbols(
         head, body, tail = (F.regexp_extract(text, parts, group) for group in (1, 2, 3))
 
         def respell(character: Column, place: Column) -> Column:
-            digit = F.get(digits, F.regexp_count(folded(F.left(body, place)), symbol))
+            digit = F.get(digits, F.regexp_count(folded(F.left(body, place)), F.lit(symbol)))
             new = F.substring(alphabet_of(folded(character)), digit + 1, F.lit(1))
             return F.coalesce(F.when(character == folded(character), new).otherwise(F.upper(new)), character)
 
