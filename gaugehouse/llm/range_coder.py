@@ -11,7 +11,7 @@ After each id, the weights move towards the predictions that foresaw it. Model a
 every block, so any block can be decoded alone, and NumPy can take the same step in many blocks at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -19,173 +19,210 @@ import numpy as np
 from gaugehouse.llm.batches import offsets_of
 
 BLOCK_TOKENS = 4096
-_RECOUNTS = frozenset((0, 32, 128, 384, 1024, 2048, 3072))
+_RECOUNTS = (0, 32, 128, 384, 1024, 2048, 3072)
 _COUNT_BITS = 12
 MAX_VOCABULARY = 2 ** (31 - _COUNT_BITS) - BLOCK_TOKENS
 
-_CONTEXT_BITS = 10
+# The sizes of the hash tables of orders 1 and 2, and how many ids they remember beyond a recount.
+_CONTEXT_BITS = (9, 11)
+_REMEMBERED = 256
 _GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
 _LEARNING_RATE = np.float32(1 / 32)
 _LEAST_WEIGHT = np.float32(1 / 1024)
+_KEPT, _LEARNED, _GRANTED = 1 - _LEARNING_RATE, _LEARNING_RATE * (1 - 4 * _LEAST_WEIGHT), _LEARNING_RATE * _LEAST_WEIGHT
 
 _PROBABILITY_BITS = 24
 _WORD_BITS = 32
 _SMALLEST_RANGE = 1 << 30
 _FULL_RANGE = _SMALLEST_RANGE << _WORD_BITS
-# Rows whose length is a power of two would all compete for the same cache lines.
-_ROW = BLOCK_TOKENS + 48
+
+
+class _Counts:
+    """The distinct ids in each row of a history, in ascending order, with their counts and places.
+
+    The probability line has a slot for each id of the history, in sorted order, followed by one for each id of
+    the vocabulary. An id's *place* packs its first slot and its count into one number.
+    """
+
+    def __init__(self, history: np.ndarray) -> None:
+        blocks, self.counted = history.shape
+        history, is_first = np.sort(history, axis=1), np.ones(history.shape, bool)
+        np.not_equal(history[:, 1:], history[:, :-1], out=is_first[:, 1:])
+        firsts = np.flatnonzero(is_first)
+        self.ids, self.counts = history.take(firsts).astype(np.int64), np.diff(firsts, append=history.size)
+        self.borders = np.searchsorted(firsts, np.arange(blocks + 1) * self.counted)
+        slots = firsts - np.repeat(np.arange(blocks) * self.counted, np.diff(self.borders))
+        self.places = (slots << _COUNT_BITS | self.counts).astype(np.int32)
+
+    def places_of(self, ids: np.ndarray, vocabulary_size: int) -> np.ndarray:
+        """The place of each id on the line of its row."""
+        place_of = np.arange(self.counted, self.counted + vocabulary_size, dtype=np.int32) << _COUNT_BITS
+        places, if_unseen = np.empty(ids.shape, np.int32), place_of.take(self.ids)
+        for own_ids, own_places, (first, stop) in zip(ids, places, pairwise(self.borders.tolist())):
+            seen = self.ids[first:stop]
+            place_of[seen] = self.places[first:stop]
+            place_of.take(own_ids, out=own_places, mode="clip")
+            place_of[seen] = if_unseen[first:stop]
+        return places
+
+    def occupants(self) -> np.ndarray:
+        """For the slots of all histories in turn, and one spare: the id in the high half and its place in the low."""
+        return np.repeat(np.append(self.ids << 32 | self.places, 0), np.append(self.counts, 1))
 
 
 class _Mixture:
-    """The models of several blocks, one per row of `ids`, all at the same position.
+    """The models of several blocks that are all at the same position.
 
-    The probability line has a slot for each counted id, in sorted order, followed by one for each id of
-    the vocabulary. An id's *place* packs its first slot and its count into one number. The ids that orders
-    1 and 2 predict are widened by the weights of these orders.
+    On the line, the ids that orders 1 and 2 guess are widened by the weights of these orders.
     """
 
-    def __init__(self, ids: np.ndarray, vocabulary_size: int) -> None:
-        blocks = len(ids)
-        self.ids = ids
-        self.vocabulary_size = vocabulary_size
-        self.places = np.zeros(ids.shape, np.int32)
-        self.rows = np.arange(blocks, dtype=np.int32) * _ROW
-        self.followers = np.tile(np.repeat(self.rows + BLOCK_TOKENS, 1 << _CONTEXT_BITS), 2)
-        self.first_cells = np.arange(2 * blocks).reshape(2, blocks) << _CONTEXT_BITS
+    def __init__(self, blocks: int, vocabulary_size: int) -> None:
+        if vocabulary_size > MAX_VOCABULARY:
+            raise ValueError(f"The coder takes vocabularies of at most {MAX_VOCABULARY} ids.")
+        self.vocabulary_size, self.last_id = vocabulary_size, np.full(blocks, vocabulary_size - 1, np.int32)
+        bits = np.repeat(_CONTEXT_BITS, blocks).astype(np.uint32)
+        borders = offsets_of(1 << bits).astype(np.uint32)
+        self.followers = np.zeros(borders[-1], np.min_scalar_type(vocabulary_size + BLOCK_TOKENS))
+        self.first_cells, self.unused_bits = borders[:-1].reshape(2, blocks), (32 - bits).reshape(2, blocks)
         self.contexts = np.zeros((2, blocks), np.uint32)
         self.weights = np.full((4, blocks), 0.25, np.float32)
         self.shares = np.empty((4, blocks), np.int32)
 
-    def recount(self, counted: int, known: int) -> None:
-        """Base order 0 on the first `counted` ids of each block, and place its first `known` ids."""
-        self.counted = counted
-        room = 0.999 * (2**_PROBABILITY_BITS - self.vocabulary_size - BLOCK_TOKENS)
-        self.full_widths = (room / np.array([[self.vocabulary_size], [max(counted, 1)], [1], [1]])).astype(np.float32)
-
-        history = np.sort(self.ids[:, :counted], axis=1)
-        is_first = np.ones(history.shape, bool)
-        np.not_equal(history[:, 1:], history[:, :-1], out=is_first[:, 1:])
-        firsts = np.flatnonzero(is_first)
-        self.seen_ids, self.counts = history.take(firsts).astype(np.int64), np.diff(firsts, append=history.size)
-        self.seen_places = ((firsts % max(counted, 1)) << _COUNT_BITS | self.counts).astype(np.int32)
-
-        place_of = np.arange(counted, counted + self.vocabulary_size, dtype=np.int32) << _COUNT_BITS
-        unseen_places = place_of.take(self.seen_ids)
-        borders = np.searchsorted(firsts, np.arange(len(history) + 1) * counted).tolist()
-        for ids, places, (first, stop) in zip(self.ids[:, :known], self.places[:, :known], pairwise(borders)):
-            seen = self.seen_ids[first:stop]
-            place_of[seen] = self.seen_places[first:stop]
-            place_of.take(ids, out=places, mode="clip")
-            place_of[seen] = unseen_places[first:stop]
+    def recount(self, history: np.ndarray) -> _Counts:
+        """Base order 0 on these ids. That moves all slots, so orders 1 and 2 learn again from the last few."""
+        blocks, counted = history.shape
+        self.followers.fill(0)
+        self.counted = np.full(blocks, counted, np.int32)
+        room = 0.999 * (2**_PROBABILITY_BITS - self.vocabulary_size)
+        slots = np.array([self.vocabulary_size, max(counted, 1), 1, 1])
+        self.full_widths = np.repeat(room / slots, blocks).astype(np.float32).reshape(self.weights.shape)
+
+        counts, recent = _Counts(history), history[:, -_REMEMBERED:].astype(np.uint32)
+        followers = (counts.places_of(recent[:, 2:], self.vocabulary_size) >> _COUNT_BITS).astype(self.followers.dtype)
+        last = recent[:, :-1] * _GOLDEN_RATIO_HASH
+        for order, contexts in enumerate((last[:, 1:], (last[:, :-1] ^ recent[:, 1:-1]) * _GOLDEN_RATIO_HASH)):
+            cells = self.first_cells[order, :, None] + (contexts >> (32 - _CONTEXT_BITS[order]))
+            self.followers.put(cells, followers)
+        return counts
 
     def predict(self) -> None:
-        """Lay out the line for the next id: the width of a slot or guess of each order, and the two guesses."""
-        self.widths = (self.weights * self.full_widths).astype(np.int32) + 1
-        self.cells = self.first_cells + (self.contexts >> (32 - _CONTEXT_BITS))
-        self.guesses = self.places.take(self.followers.take(self.cells)) >> _COUNT_BITS
-
-    def learn(self, position: int, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take in each block's id at this position, and return the start and the size of its stretch of the line."""
+        """Lay out the line for the next id: the width of a slot or guess of each order, and the two guessed slots."""
+        self.widths = (self.weights * self.full_widths).astype(np.int32)
+        self.widths[0] += 1
+        self.cells = (self.first_cells + (self.contexts >> self.unused_bits)).astype(np.intp)
+        self.guesses = self.followers.take(self.cells, mode="clip").astype(np.int32)
+
+    def learn(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the next id of each block, and return the start and the size of its stretch of the line."""
         slots, shares = places >> _COUNT_BITS, self.shares
         guessed_before = self.widths[2:] * (self.guesses < slots)
         start = self._unguessed_start(slots) + guessed_before[0] + guessed_before[1]
         shares[0] = slots >= self.counted
-        shares[1] = places & (2**_COUNT_BITS - 1)
+        np.bitwise_and(places, 2**_COUNT_BITS - 1, out=shares[1])
         shares[2:] = self.guesses == slots
         shares *= self.widths
         size = shares[0] + shares[1] + shares[2] + shares[3]
 
-        self.weights *= 1 - _LEARNING_RATE
-        self.weights += shares.astype(np.float32) * (_LEARNING_RATE * (1 - 4 * _LEAST_WEIGHT) / size.astype(np.float32))
-        self.weights += _LEARNING_RATE * _LEAST_WEIGHT
-        self.followers[self.cells[0]] = self.followers[self.cells[1]] = self.rows + position
-        self.contexts[1] = self.contexts[0] ^ ids
+        self.weights *= _KEPT
+        self.weights += shares.astype(np.float32) * (_LEARNED / size.astype(np.float32))
+        self.weights += _GRANTED
+        self.followers[self.cells[0]] = self.followers[self.cells[1]] = slots.astype(self.followers.dtype)
+        np.bitwise_xor(self.contexts[0], ids, out=self.contexts[1])
         self.contexts[0] = ids
         self.contexts *= _GOLDEN_RATIO_HASH
         return start, size
 
     def slots_at(self, points: np.ndarray) -> np.ndarray:
         """A slot of the id whose stretch holds each block's point of the line."""
-        starts = self._unguessed_start(self.guesses)
-        second_leads = self.guesses[1] < self.guesses[0]
-        starts[0] += self.widths[3] * second_leads
-        starts[1] += self.widths[2] * ~second_leads
-        within_guesses = np.minimum(np.maximum(points, starts) - starts, self.widths[2:])
-        points = points - within_guesses[0] - within_guesses[1]
-        among_counted = np.minimum(points, self.widths[1] * self.counted)
-        return among_counted // self.widths[1] + (points - among_counted) // self.widths[0]
+        unseen, seen, *guessed = self.widths
+        first, second = map(self._unguessed_start, self.guesses)
+        # Taking each guess out of the line moves the points within it to the start of the guessed id.
+        second += guessed[0] * (first <= second)
+        for start, width in ((second, guessed[1]), (first, guessed[0])):
+            points = np.maximum(points - width, np.minimum(points, start))
+        among_seen = np.minimum(points, seen * self.counted)
+        # A point lies beyond the last slot only after the end of a code, or in a damaged one.
+        return _quotient(among_seen, seen) + np.minimum(_quotient(points - among_seen, unseen), self.last_id)
 
     def _unguessed_start(self, slots: np.ndarray) -> np.ndarray:
-        return slots * self.widths[0] + np.minimum(slots, self.counted) * (self.widths[1] - self.widths[0])
+        seen = np.minimum(slots, self.counted)
+        return seen * self.widths[1] + (slots - seen) * self.widths[0]
 
 
 def encode_blocks(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[bytes]:
     """The code of each block of 1 to `BLOCK_TOKENS` ids. It does not depend on the other blocks."""
-    lengths = np.array([len(block) for block in blocks])
-    model = _Mixture(_id_rows(len(blocks), vocabulary_size), vocabulary_size)
-    for row, block in zip(model.ids, blocks):
+    lengths, model = np.array([len(block) for block in blocks]), _Mixture(len(blocks), vocabulary_size)
+    ids = np.zeros((len(blocks), lengths.max()), model.followers.dtype)
+    for row, block in zip(ids, blocks):
         row[: len(block)] = block
 
-    # The code is one long number in base 2^32. Its digits overflow at first and are carried at the end.
-    digits = np.zeros((len(blocks), 3 + lengths.max() * _PROBABILITY_BITS // (_WORD_BITS - 1)), np.int64)
-    first_digit = np.arange(len(blocks)) * digits.shape[1]
-    digit, low, span = first_digit + 1, np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
+    # A code is one long number in base 2^32, with a column of its own. Digits overflow at first and are carried later.
+    digits = np.zeros((3 + lengths.max() * _PROBABILITY_BITS // (_WORD_BITS - 1), len(blocks)), np.int64)
+    all_digits, digit = digits.ravel(), np.arange(len(blocks), 2 * len(blocks))
+    low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
     last_digit, last_low, endings = digit.copy(), low.copy(), set(lengths.tolist())
-    for position in range(max(endings)):
-        if position in _RECOUNTS:
-            model.recount(position, known=min((at for at in _RECOUNTS if at > position), default=BLOCK_TOKENS))
-        model.predict()
-        start, size = model.learn(position, model.ids[:, position].astype(np.uint32), model.places[:, position].copy())
-        span >>= _PROBABILITY_BITS
-        low += span * start
-        span *= size
-        if position + 1 in endings:
-            ended = lengths == position + 1
-            last_digit[ended], last_low[ended] = digit[ended], low[ended]
-        (narrow,) = (span < _SMALLEST_RANGE).nonzero()
-        digits.put(digit[narrow], low[narrow])
-        digit[narrow] += 1
-        low[narrow] = 0
-        span[narrow] <<= _WORD_BITS
-    digits.put(last_digit, last_low)
-    return [_carried(row[: last + 1]) for row, last in zip(digits, last_digit - first_digit)]
+    for first, stop in _stretches(lengths.max()):
+        places = model.recount(ids[:, :first]).places_of(ids[:, first:stop], vocabulary_size)
+        for coded, column in enumerate(zip(_columns(ids[:, first:stop]), _columns(places)), start=first + 1):
+            model.predict()
+            start, size = model.learn(*column)
+            span >>= _PROBABILITY_BITS
+            low += span * start
+            span *= size
+            if coded in endings:
+                ended = lengths == coded
+                last_digit[ended], last_low[ended] = digit[ended], low[ended]
+            (narrow,) = (span < _SMALLEST_RANGE).nonzero()
+            full = digit[narrow]
+            all_digits[full], digit[narrow], low[narrow] = low[narrow], full + len(blocks), 0
+            span[narrow] <<= _WORD_BITS
+    all_digits[last_digit] = last_low
+    return _carried(digits, last_digit // len(blocks) + 1)
 
 
 def decode_blocks(codes: Sequence[bytes], lengths: Sequence[int], vocabulary_size: int) -> list[np.ndarray]:
     """The ids of each block. A damaged code gives wrong ids, which it takes a checksum to notice."""
-    model = _Mixture(_id_rows(len(codes), vocabulary_size), vocabulary_size)
+    model = _Mixture(len(codes), vocabulary_size)
     words = [np.frombuffer(code + bytes(8), ">u4", len(code) // 4 + 2) for code in codes]
     word = offsets_of(np.array([len(some) for some in words]))[:-1] + 2
     words = np.concatenate(words, dtype=np.uint32)
-    value = words[word - 2].astype(np.int64) << _WORD_BITS | words[word - 1]
-    span = np.full(len(codes), _FULL_RANGE)
-    for position in range(max(lengths)):
-        if position in _RECOUNTS:
-            model.recount(position, known=position)
-            occupants = np.repeat(np.r_[model.seen_ids << 32 | model.seen_places, 0], np.r_[model.counts, 1])
-            first_slots = np.arange(len(codes)) * position
-        model.predict()
-        span >>= _PROBABILITY_BITS
-        slots = model.slots_at((value // span).astype(np.int32) & (2**_PROBABILITY_BITS - 1))
-        is_seen = slots < model.counted
-        slots = np.minimum(slots, model.counted + vocabulary_size - 1)
-        seen = occupants.take((first_slots + slots) * is_seen)
-        ids = model.ids[:, position] = _choose(is_seen, seen >> 32, slots - model.counted)
-        places = model.places[:, position] = _choose(is_seen, seen, slots << _COUNT_BITS)
-        start, size = model.learn(position, ids.view(np.uint32), places)
-        value -= span * start
-        span *= size
-        (narrow,) = (span < _SMALLEST_RANGE).nonzero()
-        value[narrow] = value[narrow] << _WORD_BITS | words.take(word[narrow], mode="clip")
-        word[narrow] += 1
-        span[narrow] <<= _WORD_BITS
-    return [row[:length] for row, length in zip(model.ids, lengths)]
-
-
-def _id_rows(blocks: int, vocabulary_size: int) -> np.ndarray:
-    if vocabulary_size > MAX_VOCABULARY:
-        raise ValueError(f"The coder takes vocabularies of at most {MAX_VOCABULARY} ids.")
-    return np.zeros((blocks, _ROW), np.min_scalar_type(vocabulary_size - 1))
+    value, span = words[word - 2].astype(np.int64) << _WORD_BITS | words[word - 1], np.full(len(codes), _FULL_RANGE)
+    ids = np.empty((len(codes), max(lengths)), model.followers.dtype)
+    for first, stop in _stretches(max(lengths)):
+        occupants, first_slots = model.recount(ids[:, :first]).occupants(), np.arange(len(codes), dtype=np.int32) * first
+        columns = np.empty((stop - first, len(codes)), ids.dtype)
+        for column in columns:
+            model.predict()
+            span >>= _PROBABILITY_BITS
+            slots = model.slots_at((value // span).astype(np.int32) & (2**_PROBABILITY_BITS - 1))
+            is_seen = (slots < first).astype(np.int32)
+            seen = occupants.take((first_slots + slots) * is_seen, mode="clip")
+            column[:] = _choose(is_seen, seen >> 32, slots - first)
+            start, size = model.learn(column, _choose(is_seen, seen, slots << _COUNT_BITS))
+            value -= span * start
+            span *= size
+            (narrow,) = (span < _SMALLEST_RANGE).nonzero()
+            due = word[narrow]
+            value[narrow], word[narrow] = value[narrow] << _WORD_BITS | words.take(due, mode="clip"), due + 1
+            span[narrow] <<= _WORD_BITS
+        ids[:, first:stop] = columns.T
+    return [row[:length] for row, length in zip(ids, lengths)]
+
+
+def _stretches(length: int) -> Iterator[tuple[int, int]]:
+    """The positions from each recount to the next."""
+    return pairwise([*(position for position in _RECOUNTS if position < length), length])
+
+
+def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns as contiguous arrays, copied a few at a time so that they stay in the cache."""
+    for first in range(0, matrix.shape[1], 32):
+        yield from matrix[:, first : first + 32].copy().T.copy()
+
+
+def _quotient(dividends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Whole division by way of floats, which is faster, and exact below 2^24."""
+    return (dividends.astype(np.float32) / divisors.astype(np.float32)).astype(np.int32)
 
 
 def _choose(condition: np.ndarray, if_true: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
@@ -193,8 +230,10 @@ def _choose(condition: np.ndarray, if_true: np.ndarray, otherwise: np.ndarray) -
     return otherwise + (if_true.astype(np.int32) - otherwise) * condition
 
 
-def _carried(digits: np.ndarray) -> bytes:
-    while (carries := digits[1:] >> _WORD_BITS).any():
-        digits[1:] &= 2**_WORD_BITS - 1
-        digits[:-1] += carries
-    return digits.astype(">u4").tobytes()
+def _carried(digits: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """The first so many digits of each column as bytes, after carrying each overflow into the digit before."""
+    words, carry = np.empty((lengths.max(), len(lengths)), ">u4"), 0
+    for place in reversed(range(len(words))):
+        words[place] = total = digits[place] * (place < lengths) + carry
+        carry = total >> _WORD_BITS
+    return [column[:length].tobytes() for column, length in zip(_columns(words), lengths)]
