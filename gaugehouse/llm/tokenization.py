@@ -1,5 +1,6 @@
 """Token ids for batches of whole texts, from a vocabulary file of the `tokenizers` library."""
 
+import codecs
 import json
 import os
 import re
@@ -40,6 +41,7 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_WORD_END = "</w>"
 # With those settings, these letters followed by these marks are just two pieces, the first in lower case.
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_MARKS = '!"#$%&()*,.:;?'
@@ -49,19 +51,25 @@ Encode = Callable[[pa.Array], pa.ListArray]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file as it travels to the executors, and the id that ends each document."""
+    """A tokenizer file as it travels to the executors, and the id that ends each document.
+
+    If its texts can be encoded word by word, `ends_word` says of each id whether it is the last of a word.
+    """
 
     definition: Broadcast
     size: int
     end_id: int
-    is_wordwise: bool
+    ends_word: np.ndarray | None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, end_id: int = END_ID) -> Self:
         """Read a local file, by default `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(definition), size, end_id, _is_wordwise(json.loads(definition)))
+        ids = Tokenizer.from_str(definition).get_vocab()
+        size, ends_word = max(end_id, *ids.values()) + 1, None
+        if _is_wordwise(json.loads(definition)):
+            ends_word = np.isin(np.arange(size), [ids[token] for token in ids if token.endswith(_WORD_END)])
+        return cls(spark.sparkContext.broadcast(definition), size, end_id, ends_word)
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         """Within a task, turn rows of `doc_id` and `text` into runs of ids and their token ids, end id included."""
@@ -70,7 +78,7 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _wordwise_encoder(tokenizer) if self.is_wordwise else partial(_encode_each, tokenizer)
+        encode = partial(_encode_each, tokenizer) if self.ends_word is None else _wordwise(tokenizer, self.ends_word)
         for batch in batches:
             for some in text_slices(batch["text"], _BATCH_BYTES):
                 yield batch["doc_id"][some], self._ended(encode(batch["text"][some]))
@@ -89,30 +97,29 @@ def as_binary(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
 
 def _is_wordwise(definition: dict[str, Any]) -> bool:
     model = definition["model"]
-    suffix = model.get("end_of_word_suffix")
     return (
         definition["normalizer"] == {"type": "Sequence", "normalizers": _WORDWISE_NORMALIZERS}
         and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORDWISE_PRE_TOKENIZERS}
-        and suffix == "</w>"
+        and model.get("end_of_word_suffix") == _WORD_END
         and not model.get("dropout")
-        and all(byte + suffix in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and all(byte + _WORD_END in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
     )
 
 
-def _wordwise_encoder(tokenizer: Tokenizer) -> Encode:
+def _wordwise(tokenizer: Tokenizer, ends_word: np.ndarray) -> Encode:
     """Gives the ids of `tokenizer` several times as fast, by asking it only once about each distinct word."""
     merger = Tokenizer(tokenizer.model)
-    merger.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-    )
-    last_ids = [number for token, number in merger.get_vocab().items() if token.endswith("</w>")]
+    merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(_PLAIN_LETTERS)
+    byte_symbols = "".join(map(chr, range(256))).translate(dict(zip(_PLAIN_LETTERS.encode(), spelled)))
 
     def encode_pieces(pieces: pa.Array) -> pa.ListArray:
-        """Pieces go to the library many at a time. The ids that end a word tell them apart again."""
-        runs = pa.ListArray.from_arrays([*range(0, len(pieces), 64), len(pieces)], pieces)
-        ids = _encode_each(merger, pc.binary_join(runs, " ")).values.to_numpy()
-        ends = np.r_[0, np.flatnonzero(np.isin(ids, last_ids)) + 1]
+        """Plain pieces go straight to the library's merges, many at a time, and are told apart by their last ids."""
+        runs = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(pieces), 64), len(pieces)], pieces), " ")
+        symbols = [codecs.charmap_decode(run, "strict", byte_symbols)[0] for run in runs.cast(pa.binary()).to_pylist()]
+        ids = _encode_each(merger, pa.array(symbols, pa.string())).values.to_numpy()
+        ends = np.r_[0, np.flatnonzero(ends_word[ids]) + 1]
         return _id_lists(ends[offsets_of(pc.binary_length(pieces).to_numpy() > 0)], ids)
 
     def encode_words(words: pa.Array) -> pa.ListArray:
