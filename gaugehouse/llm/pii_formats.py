@@ -197,8 +197,8 @@ FORMATS = (
     _symbols(
         "phone",
         r"\+[1-9]\d{7,14}|\+[1-9]\d{0,2}[ .-]?\(\d{1,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
-        r"|\+[1-9]\d{0,2}[ .-]\d{1,5}(?:[ .-]\d{2,8}){1,4}"
-        r"|" + _NUMBER_START + r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}" + _NUMBER_END,
+        rf"|\+[1-9]\d{{0,2}}(?=[ -]|\.\d+\.)(?:[ .-]?\d){{6,12}}{_NUMBER_END}"
+        rf"|{_NUMBER_START}(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}{_NUMBER_END}",
         (string.digits,),
         kept=(r"\+\d{1,3}(?=\D)|\+[17]|\+\d\d|", ""),
         is_valid=lambda text: F.length(_digits_only(text)).between(8, 15),
