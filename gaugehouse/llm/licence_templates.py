@@ -15,7 +15,7 @@ _NAMES = {
     "BSL-1.0": ["Boost Software License, Version 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
     "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 Public Domain Dedication"],
     "Unlicense": ["Unlicense"],
 }
 
@@ -73,6 +73,7 @@ _SENTENCES = {
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
     names, templates = dict(_NAMES), list(_SENTENCES.items())
+    templates.append(("BSD-3-Clause", _SENTENCES["BSD-2-Clause"]))
     for short, (name, versions) in _GNU.items():
         for version in versions:
             licence = f"{short}-{float(version)}"

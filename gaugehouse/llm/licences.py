@@ -22,7 +22,7 @@ from gaugehouse.session import cut_lineage
 
 UNRECOGNISED = "NOASSERTION"
 MIN_SIMILARITY = 0.6
-CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc-by")
+CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "public domain", "cc by", "cc-by", "cc0")
 _LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SENTENCE_END = re.compile(r"\.(?<!\bv\.)\s|\n[ \t\r#*/;%-]*\n")
@@ -53,24 +53,31 @@ class TemplateIndex:
         }
 
     def best_match(self, text: str, min_similarity: float) -> tuple[str, float] | None:
-        """The licence that a text states and the cosine of its match, if any reaches `min_similarity`.
+        """The licence that a text states and the cosine of its best match, if any reaches `min_similarity`.
 
-        A longer template outweighs a shorter one that matches about as well, so a grant of rights prevails over the
-        "All rights reserved" before it. Of equal matches, the earliest counts.
+        Each sentence speaks for the templates nearest to it, and the licence with the most matched wording wins. So
+        a grant of rights prevails over the "All rights reserved" before it. Of licences that tie, the least wins.
         """
-        best, most = None, 0.0
+        cosines: dict[int, float] = defaultdict(float)
         for passage in _passages(text.lower()):
-            weights, products = self.vector(passage), defaultdict(float)
-            length = hypot(*weights.values())
-            for term, weight in weights.items():
-                for number, other in self._postings.get(term, ()):
-                    products[number] += weight * other
-            for number, product in sorted(products.items()):
-                licence, template_length = self._templates[number]
-                cosine = round(product / length / template_length, 12)
-                if cosine >= min_similarity and cosine**3 * template_length > most:
-                    best, most = (licence, cosine), cosine**3 * template_length
-        return best
+            found = self._cosines(passage)
+            needed = max([min_similarity, *found.values()])
+            cosines |= {number: max(cosine, cosines[number]) for number, cosine in found.items() if cosine >= needed}
+        wording, similarity = defaultdict(float), defaultdict(float)
+        for number, cosine in sorted(cosines.items()):
+            licence, length = self._templates[number]
+            wording[licence] += cosine**2 * length
+            similarity[licence] = max(similarity[licence], cosine)
+        return max(similarity.items(), key=lambda match: wording[match[0]], default=None)
+
+    def _cosines(self, passage: str) -> dict[int, float]:
+        """The cosine to each template that shares a term with the passage."""
+        weights, products = self.vector(passage), defaultdict(float)
+        for term, weight in weights.items():
+            for number, other in self._postings.get(term, ()):
+                products[number] += weight * other
+        length = hypot(*weights.values())
+        return {number: round(product / length / self._templates[number][1], 12) for number, product in products.items()}
 
 
 def stated_licence(
