@@ -15,27 +15,41 @@ _WORD_BYTES = 8
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    nulls_match: bool = False,
+    *,
+    hot_by: Sequence[str] = (),
+    fits: bool | None = None,
+) -> DataFrame:
     """Add to every row the other columns of its match in `table`, or nulls if it has none.
 
     `table` has at most one row per key, and columns of plain values, arrays of numbers or structs. It is
-    measured first, so pass one that is cheap to read twice. Within the size limit it is broadcast and
-    `rows` are not shuffled at all. Beyond it, the rows of each hot key are spread over many tasks,
-    each with its own copy of the match.
+    measured first, so pass one that is cheap to read twice, or the answer of `fits_broadcast` as `fits`.
+    Within the size limit it is broadcast and `rows` are not shuffled at all. Beyond it, the rows of each hot
+    key are spread over many tasks, each with its own copy of the match. With `hot_by`, some of the key's
+    columns, all keys are hot that share a frequent value of these.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if fits is None else fits:
         return _left_join(rows, F.broadcast(table), on, nulls_match)
 
     # Sized so that one share of the hottest key is no larger than the largest key left unsalted.
     salts = min(shuffle_partitions(rows.sparkSession), int(1 / _HOT_KEY_SHARE))
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    is_hot = _is_hot_key(rows, on)
+    is_hot = _is_hot_key(rows, hot_by or on)
     # The input partition spreads even exact copies, and unlike a random number it is the same on a retry.
     salted_rows = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return _left_join(salted_rows, salted_table, [*on, _SALT], nulls_match).drop(_SALT)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it is measured to be within the limit."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the size that `BROADCAST_LIMIT_SETTING` allows to be sent to every executor."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -39,8 +39,9 @@ def running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     minima: Mapping[str, Column] | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add running sums, maxima and minima, each up to and including the row, skipping nulls.
+    """Add running sums, maxima and minima, skipping nulls. Unless `inclusive`, they stop before the row.
 
     The result equals that of a window over `partition_by` and `order_by`. The order should tell all
     rows of a group apart, since rows that tie stay in one block.
@@ -68,7 +69,8 @@ def running(
         .where(F.col("_earlier") > 0)
     )
 
-    so_far = Window.partitionBy(_BLOCK, *partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(_BLOCK, *partition_by).orderBy(*order_by)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     results = [
         combine(F.col(f"_carried_{name}"), aggregate(value).over(so_far)).alias(name)
         for name, value, aggregate, combine in scans

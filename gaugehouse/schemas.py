@@ -5,6 +5,7 @@ RAW = "weather_raw"
 FACTS = "fact_weather"
 DATES = "dim_date"
 LOCATIONS = "dim_location"
+SITES = "location_sites"
 CONDITIONS = "dim_weather_condition"
 SUMMARY = "weather_summary_daily"
 RUNS = "etl_log"
@@ -15,7 +16,7 @@ STAR = (FACTS, LOCATIONS, CONDITIONS, DATES)
 MEASURES = ("min_temp", "max_temp", "humidity9am", "humidity3pm", "rainfall")
 REPORT_FIELDS = ("obs_date", "location", *MEASURES, "wind_gust_dir", "rain_tomorrow")
 
-SUMMARY_KEY = ("location_key", "date_key", "dominant_wind_dir")
+SUMMARY_KEY = ("date_key", "location_key", "dominant_wind_dir")
 SUMMARY_COLUMNS = (
     "location_key",
     "date_key",
@@ -50,6 +51,7 @@ SCHEMAS = {
     ),
     DATES: "date_key bigint, obs_date date",
     LOCATIONS: "location_key bigint, location string",
+    SITES: "location_key bigint, region string, latitude double, longitude double",
     CONDITIONS: "condition_key bigint, wind_gust_dir string, rain_tomorrow string",
     SUMMARY: (
         "location_key bigint, date_key bigint, avg_temp double, max_temp double, min_temp double, "

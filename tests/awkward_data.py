@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 from gaugehouse.functions.parsing import NULL_TOKENS
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
-from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, RAW, RUN_EVENTS, RUNS
+from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, LOCATIONS, RAW, RUN_EVENTS, RUNS, SITES
 
 _NAMES = ["Alder", "ALDER", " Alder", "Al  der", "Al der", 'Birch "N", Ridge', " "]
 _NAMES += ["Straße", "Strasse", "風見", "\U0001f327", "Ｚ"]
@@ -19,6 +19,9 @@ _NUMBERS += ["7,5", "7F", "inf", "1e999", "\t7", "１２", "."]
 _DAYS = ["2024-06-30", " 2024-07-01 ", "2024-02-29", "2023-02-29", "2024-7-1", "0000-01-01", "2024-06", "2025-03-01"]
 _FIRST_DAY = date(2023, 5, 20)
 _DAY_COUNT = 520
+# On and beside the 180th meridian, near a pole, with swapped coordinates and with only one.
+_SITES = [(-5, "East", -20.0, 180.0), (1, "East", -20.0, 180.0), (3, None, -20.3, -179.6), (2**40, "Pole", 89.4, 10.0)]
+_SITES += [(2, "Swapped", 170.0, -20.0), (2**40 + 1, "East", None, 179.0), (4, "North", 80.0, 0.0)]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -30,6 +33,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         RAW: _staged(dice),
         DATES: [(_key(day), day) for day in days for _ in range(dice.choices([0, 1, 2, 3], [1, 60, 3, 1])[0])],
         LOCATIONS: [(-5, "Alder"), (1, "Alder"), (2, None), (3, "Straße"), (4, "Unused"), (2**40, "風見"), (7, None)],
+        SITES: _SITES,
         CONDITIONS: [(key, *pair) for key, pair in enumerate(pairs, start=1)],
         FACTS: _facts(dice, days, len(pairs)),
         RUNS: _runs(dice),
@@ -114,6 +118,9 @@ def _runs(dice: random.Random) -> list[tuple]:
         status, start = dice.choice(["success", "success", "failed", "running", "FAILED"]), _moment(dice)
         end = dice.choice([None, *(start + timedelta(minutes=minutes) for minutes in (-10, 0, 0.01, 10, 20, 90))])
         runs.append((run_id, _process(dice), status, start, end, *_outcome(dice)))
+    for number, count in enumerate([*range(995, 1015), 2000, 500, -1, 1100]):
+        start = datetime(2023, 1, 1) + timedelta(hours=20 * number)
+        runs.append((500 + number, "extract", "success", start, start, count, "steady"))
     return [*runs, (400, "aggregate_presentation", "success", datetime(2020, 1, 1), None, 1, "before any extract")]
 
 
