@@ -116,34 +116,58 @@ def stale_aggregates(runs: DataFrame) -> DataFrame:
     )
 
 
-def refreshes(runs: DataFrame) -> DataFrame:
-    """One row per extract, taken together with the transform and aggregate runs that start before the next.
+def refreshes(runs: DataFrame, longest_pause: timedelta = timedelta(minutes=1)) -> DataFrame:
+    """One row per extract, with the transform that took over from it and the aggregate that took over from that.
 
-    The `outcome` is `failed` if any of them failed, `complete` if all three stages ran and all runs
-    succeeded, and otherwise `unfinished`. `seconds` spans them all, and is null while one has no end.
+    The `outcome` is `failed` if any of these `runs` failed, `complete` if all three succeeded, and otherwise
+    `unfinished`. `seconds` spans them all, and is null while the last has no end.
     """
-    stage, is_extract = F.col("process_name"), F.col("process_name") == EXTRACT
-    scanned = running(
-        runs.where(stage.isin(EXTRACT, TRANSFORM, AGGREGATE)).drop("records_loaded", "message"),
-        [],
-        ["start_time", ~is_extract, "id"],
-        maxima={"extract": F.when(is_extract, F.struct("start_time", "id"))},
-    )
-    is_complete = F.bool_and(_has_status(SUCCESS)) & F.bool_or(stage == TRANSFORM) & F.bool_or(stage == AGGREGATE)
-    outcome = F.when(F.bool_or(_has_status(FAILED)), "failed").when(is_complete, "complete").otherwise("unfinished")
-    seconds = F.when(F.count("end_time") == F.count("*"), seconds_between(F.min("start_time"), F.max("end_time")))
-    return (
-        scanned.where(F.col("extract").isNotNull())
-        .groupBy(F.col("extract.id").alias("extract_id"))
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.count("*").alias("runs"),
-            outcome.alias("outcome"),
-            seconds.alias("seconds"),
-        )
+    links = cut_lineage(_hand_overs(runs, longest_pause))
+    chains = runs.where(F.col("process_name") == EXTRACT).select("start_time", _as_link().alias("first"))
+    for earlier, later in (("first", "second"), ("second", "third")):
+        # Chains that have ended are given a key of their own, so that they do not all meet under null.
+        after = F.struct(F.coalesce(f"{earlier}.id", "first.id").alias("id"), F.col(earlier).isNotNull().alias("goes_on"))
+        chains = chains.withColumn("after", after).join(links.toDF("after", later), "after", "left")
+
+    chain = F.array_compact(F.array("first", "second", "third"))
+    is_complete = chain["status"] == F.lit([SUCCESS] * 3)
+    outcome = F.when(F.array_contains(chain["status"], FAILED), "failed").when(is_complete, "complete")
+    return chains.select(
+        F.col("first.id").alias("extract_id"),
+        F.col("second.id").alias("transform_id"),
+        F.col("third.id").alias("aggregate_id"),
+        "start_time",
+        F.array_size(chain).cast("bigint").alias("runs"),
+        outcome.otherwise("unfinished").alias("outcome"),
+        seconds_between(F.col("start_time"), F.element_at(chain, -1)["end_time"]).alias("seconds"),
     )
 
 
+def _as_link() -> Column:
+    return F.struct("id", "status", "end_time")
+
+
+def _hand_overs(runs: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """Pairs of a run and the run of the next stage that took over from it. No run is in two pairs on one side.
+
+    A run takes over from the one of the stage before that ended last and has no successor yet, unless that is
+    more than `longest_pause` ago. Runs that end together are succeeded in the order of their ids. Ends and starts
+    thus pair up like brackets: a start closes the last end at its own depth.
+    """
+    stage, is_end = F.col("process_name"), F.col("step") == 1
+    next_stage = F.when(stage == EXTRACT, TRANSFORM).when(stage == TRANSFORM, AGGREGATE)
+    ends = runs.select(next_stage, "end_time", F.lit(1), _as_link())
+    starts = runs.where(stage.isin(TRANSFORM, AGGREGATE)).select(stage, "start_time", F.lit(-1), _as_link())
+    events = ends.union(starts).toDF("stage", "moment", "step", "run").dropna()
+
+    in_order = ["moment", F.desc("step"), F.when(is_end, F.bitwise_not("run.id")).otherwise(F.col("run.id"))]
+    nested = running(events, ["stage"], in_order, sums={"depth": F.col("step")})
+    nested = nested.withColumn("depth", F.col("depth") - is_end.cast("int"))
+    paired = running(nested, ["stage", "depth"], in_order, maxima={"end": F.when(is_end, F.struct("moment", "run.id"))})
+    on_time = paired.where(~is_end & (F.col("moment") <= F.col("end.moment") + longest_pause))
+    return on_time.select(F.struct("end.id", F.lit(True).alias("goes_on")), "run")
+
+
 def overlaps(runs: DataFrame) -> DataFrame:
     """Runs that were active together with others of their stage, and with how many. Touching is no overlap.
 
@@ -182,28 +206,47 @@ def load_counts(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return loads.join(carried, "load_id", "full").fillna(0, ["fact_rows"]).withColumn("verdict", verdict)
 
 
-def unusual_volumes(runs: DataFrame, factor: float = 3.0, days: int = 28, min_runs: int = 5) -> DataFrame:
-    """Successes that loaded more than `factor` times fewer or more rows than their stage usually does.
+def unusual_volumes(
+    runs: DataFrame, margin: float = 1.5, tail_percent: int = 5, days: int = 28, min_runs: int = 10
+) -> DataFrame:
+    """Successes whose row count lies outside their stage's usual range by more than the factor `margin`.
 
-    A truncated delivery loads without an error and then replaces whole tables, so only its count gives
-    it away. `usual_records` is the mean of the stage's successes, at least `min_runs`, in the `days` before.
+    A truncated delivery loads without an error and then replaces whole tables, so only its count gives it away.
+    The range, `usual_low` to `usual_high`, is that of the stage's successes in the `days` before, at least
+    `min_runs`, without `tail_percent` of them or at least one at either end. So a steady stage may not halve or
+    double, while an erratic one may.
     """
     loads = runs.where(_has_status(SUCCESS) & F.col("records_loaded").isNotNull()).withColumn(
         "day", F.unix_date(F.col("start_time").cast("date"))
     )
-    loaded, usual = F.col("records_loaded").cast("double"), F.col("usual_records")
-    # One row per stage and day, so this window is bounded by the calendar.
-    earlier = Window.partitionBy("process_name").orderBy("day").rangeBetween(-days, -1)
-    baselines = cut_lineage(
-        loads.groupBy("process_name", "day")
-        .agg(F.count("*").alias("runs"), F.sum(loaded).alias("records"))
-        .withColumns({name: F.sum(name).over(earlier) for name in ("runs", "records")})
-        .where(F.col("runs") >= min_runs)
-        .select("process_name", "day", (F.col("records") / F.col("runs")).alias("usual_records"))
-    )
-    verdict = F.when(loaded * factor < usual, "too_few").when(loaded > usual * factor, "too_many")
+    loaded, low, high = F.col("records_loaded"), F.col("usual_low"), F.col("usual_high")
+    verdict = F.when(loaded * margin < low, "too_few").when(loaded > high * margin, "too_many")
     return (
-        lookup(loads, baselines, ["process_name", "day"])
-        .select("id", "process_name", "start_time", "records_loaded", usual, verdict.alias("verdict"))
+        lookup(loads, cut_lineage(_usual_ranges(loads, tail_percent, days, min_runs)), ["process_name", "day"])
+        .select("id", "process_name", "start_time", loaded, low, high, verdict.alias("verdict"))
         .where(F.col("verdict").isNotNull())
     )
+
+
+def _usual_ranges(loads: DataFrame, tail_percent: int, days: int, min_runs: int) -> DataFrame:
+    """Per stage and day. Counts that agree in their length and first two digits share a bin, and a range has whole bins.
+
+    There are fewer than 2,000 such bins, so no group here grows with the number of runs.
+    """
+    digits = F.greatest("records_loaded", F.lit(0)).cast("string")
+    count_bin = (F.length(digits) * 100 + F.substring(digits, 1, 2).cast("int")).alias("bin")
+    same_day = Window.partitionBy("process_name", "day")
+    total = F.sum("runs").over(same_day)
+    tail = F.greatest(total * tail_percent / 100, F.lit(1))
+    up_to, from_on = (F.sum("runs").over(same_day.orderBy(order("bin"))) for order in (F.asc, F.desc))
+    return (
+        loads.groupBy("process_name", "day", count_bin)
+        .agg(F.count("*").alias("runs"), F.min("records_loaded").alias("low"), F.max("records_loaded").alias("high"))
+        .withColumn("day", F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)))
+        .groupBy("process_name", "day", "bin")
+        .agg(F.sum("runs").alias("runs"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .withColumn("is_usual", (total >= min_runs) & (F.least(up_to, from_on) > tail))
+        .where("is_usual")
+        .groupBy("process_name", "day")
+        .agg(F.min("low").alias("usual_low"), F.max("high").alias("usual_high"))
+    )

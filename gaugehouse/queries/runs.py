@@ -39,7 +39,7 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the logged stages back together into refreshes.
 
-    Returns one row per extract, with how its refresh ended and how long it took in all.
+    Returns one row per extract, with the runs that took over from it, how they ended and how long all took.
     """
     return run_health.refreshes(Dataset(spark, data_dir).table(RUNS))
 
@@ -80,6 +80,6 @@ def load_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch truncated and doubled deliveries, which load without an error.
 
-    Returns one row per success with far fewer or far more rows than its stage usually has.
+    Returns one row per success whose count lies well outside the range that its stage has lately had.
     """
     return run_health.unusual_volumes(Dataset(spark, data_dir).table(RUNS))
