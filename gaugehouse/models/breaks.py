@@ -25,14 +25,18 @@ ship_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class BreakRules:
-    """A shift must be `min_shift` °C large, `min_score` standard errors clear, and `min_days` long on both sides."""
+    """A shift must be `min_shift` °C large, `min_score` standard errors clear, and `min_days` long on both sides.
+
+    It is judged against the location's best `peers`.
+    """
 
     min_shift: float = 1.0
     min_score: float = 5.0
     min_days: int = 60
+    peers: int = 5
 
 
-def adjust_for_breaks(observed: DataFrame, rules: BreakRules = BreakRules()) -> DataFrame:
+def adjust_for_breaks(observed: DataFrame, sites: DataFrame, rules: BreakRules = BreakRules()) -> DataFrame:
     """Each location's daily mean temperature, with earlier periods moved to the level of its latest.
 
     One row per location and day with a physically possible minimum and maximum. `segment` counts the
@@ -48,7 +52,7 @@ def adjust_for_breaks(observed: DataFrame, rules: BreakRules = BreakRules()) ->
     )
     stored_series = records.select("location_key", F.inline(F.arrays_zip("day", "mean_temp")))
     peer_records = (
-        weather_peers(stored_series.withColumn("obs_date", F.date_from_unix_date("day")))
+        weather_peers(stored_series.withColumn("obs_date", F.date_from_unix_date("day")), sites, rules.peers)
         .join(records.withColumnRenamed("location_key", "peer_key"), "peer_key")
         .groupBy("location_key")
         .agg(F.collect_list(F.struct("day", "mean_temp")).alias("peer_records"))

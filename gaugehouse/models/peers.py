@@ -1,68 +1,89 @@
-"""Finding locations that have the same weather, when nothing says where they are.
+"""Finding the locations whose weather is most like a location's own.
 
 Neighbouring places warm and cool on the same days, whatever their climate and whatever offset
 their sensors have. So a record is reduced to one bit per day: warmer or cooler than the day before.
 
-The bits of each 32-day stretch serve as a locality-sensitive hash. They split the network into
-buckets of equal size, and the members of a bucket are all compared with one another over their whole
-records, in one matrix product. A network that fits into a bucket is searched exhaustively. In a larger
-one a peer is missed only if no stretch brings the two together, and the work still grows linearly.
+Two locations are compared, over their whole records, unless they are known to lie in different regions.
+That depends on the two alone. A region is cut into blocks, and each two of them meet in one matrix
+product, of which only the best few peers leave the task.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.ranks import whole_quotient
 from gaugehouse.operators.daily import timeline
-from gaugehouse.operators.ordered import number_rows
+from gaugehouse.operators.lookup import lookup
 from gaugehouse.session import cut_lineage, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-BUCKET_SIZE = 512
+BLOCK_SIZE = 1024
 
 _STRETCH_DAYS = 32
+# Smaller changes are noise from the order in which a mean was added up.
+_LEAST_CHANGE = 1e-9
 _MIN_CORRELATION = 0.4
 # Standard errors by which two records must agree more often than chance.
 _MIN_EVIDENCE = 6.0
 _FOUND = "location_key bigint, peer_key bigint, correlation double, shared_days int, evidence double"
 
 
-def weather_peers(series: DataFrame, count: int = 5, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def weather_peers(series: DataFrame, sites: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each location's `count` best-attested peers: `position`, `peer_key`, `correlation` and `shared_days`.
 
-    `series` has one `mean_temp` per `location_key` and `obs_date`. A location has fewer peers, or
-    none, if no more records agree with its own clearly beyond chance.
+    `series` has one `mean_temp` per `location_key` and `obs_date`, and `sites` the `region` of most locations.
+    A location has fewer peers, or none, if no more records agree with its own clearly beyond chance.
+    `block_size` decides only how the work is spread.
     """
-    stretches = cut_lineage(_stretches(series))
-    records = (
-        stretches.groupBy("location_key")
-        .agg(F.collect_list(F.struct("stretch", "known", "warmer")).alias("record"))
-        .select("location_key", F.col("record.stretch").alias("stretches"), "record.known", "record.warmer")
-    )
-    members = number_rows(stretches, ["stretch", "warmer", "location_key"], "place", start=0)
-    firsts = members.groupBy("stretch").agg(F.min("place").alias("first_place"))
-    bucket = whole_quotient(F.col("place") - F.col("first_place"), bucket_size).alias("bucket")
-    position = F.row_number().over(Window.partitionBy("location_key").orderBy(F.desc("evidence"), "peer_key"))
 
-    def search(bucket_members: pd.DataFrame) -> pd.DataFrame:
-        return _best_peers(bucket_members, count)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seekers, candidates in zip(batch["seekers"], batch["candidates"]):
+                yield _best_peers(seekers.values, candidates.values, count)
 
+    position = F.row_number().over(Window.partitionBy("location_key").orderBy(F.desc("evidence"), "peer_key"))
     return (
-        members.join(firsts, "stretch")
-        .select("location_key", "stretch", bucket)
-        .join(records, "location_key")
-        .repartition(shuffle_partitions(series.sparkSession), "stretch", "bucket")
-        .groupBy("stretch", "bucket")
-        .applyInPandas(search, _FOUND)
-        .distinct()
+        _meetings(_blocks(series, sites, block_size))
+        .mapInArrow(search, _FOUND)
         .select("location_key", position.alias("position"), "peer_key", "correlation", "shared_days")
         .where(F.col("position") <= count)
     )
 
 
+def _blocks(series: DataFrame, sites: DataFrame, block_size: int) -> DataFrame:
+    """The records as the `members` of blocks, sorted by key. A `block` is a region, possibly null, and a number."""
+    record = F.collect_list(F.struct("stretch", "known", "warmer")).alias("record")
+    records = _stretches(series).groupBy("location_key").agg(record)
+    records = cut_lineage(lookup(records, sites.select("location_key", "region"), ["location_key"]))
+    number = F.pmod(F.xxhash64("location_key"), F.ceil(F.col("count") / block_size)).alias("number")
+    return cut_lineage(
+        lookup(records, records.groupBy("region").count(), ["region"], nulls_match=True)
+        .groupBy(F.struct("region", number).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("location_key", "record"))).alias("members"))
+    )
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """The members of each two blocks that are compared, as `seekers` and `candidates`, spread over all tasks."""
+    # These lists hold only the names of blocks.
+    names = blocks.groupBy("block.region").agg(F.collect_list("block").alias("names"))
+    unplaced = blocks.where(F.col("block.region").isNull()).agg(F.collect_list("block")).scalar()
+    company = F.array_union("names", unplaced)
+    pairs = (
+        names.select("region", company.alias("company"))
+        .withColumn("one", F.explode("company"))
+        .select("region", "one", F.explode("company").alias("other"))
+        .where(F.coalesce("one.region", "other.region").eqNullSafe(F.col("region")))
+    )
+    tasks = shuffle_partitions(blocks.sparkSession)
+    with_seekers = pairs.repartition(tasks, "one").join(blocks.toDF("one", "seekers"), "one")
+    return with_seekers.repartition(tasks, "other").join(blocks.toDF("other", "candidates"), "other")
+
+
 def _stretches(series: DataFrame) -> DataFrame:
     """Per location and stretch: bit masks of the days whose change is `known`, and of the `warmer` ones."""
     day, change = F.unix_date("obs_date"), F.col("change")
@@ -71,39 +92,33 @@ def _stretches(series: DataFrame) -> DataFrame:
     day_before = F.when(F.lag(day).over(timeline()) == day - 1, F.lag("mean_temp").over(timeline()))
     return (
         series.withColumn("change", F.col("mean_temp") - day_before)
-        .where(change != 0)
+        .where(F.abs(change) >= _LEAST_CHANGE)
         .groupBy("location_key", (day - place).alias("stretch"))
         .agg(F.bit_or(bit).alias("known"), F.bit_or(F.when(change > 0, bit).otherwise(0)).alias("warmer"))
     )
 
 
-def _best_peers(members: pd.DataFrame, count: int) -> pd.DataFrame:
-    keys, signs = members["location_key"].to_numpy(), _signs(members)
-    known = np.abs(signs)
-    surpluses, overlaps = signs @ signs.T, np.maximum(known @ known.T, 1)
-    np.fill_diagonal(surpluses, 0)
-    own, peer = np.nonzero(surpluses >= _MIN_EVIDENCE * np.sqrt(overlaps))
-    surplus, shared = surpluses[own, peer].astype(np.int32), overlaps[own, peer].astype(np.int32)
-    found = pd.DataFrame(
-        {
-            "location_key": keys[own],
-            "peer_key": keys[peer],
-            # For normally distributed changes, the surplus of equal signs over opposite ones fixes the correlation.
-            "correlation": np.sin(surplus / shared * np.pi / 2),
-            "shared_days": shared,
-            "evidence": surplus / np.sqrt(shared),
-        }
-    )
-    close = found[found["correlation"] >= _MIN_CORRELATION]
-    return close.sort_values(["evidence", "peer_key"], ascending=[False, True]).groupby("location_key").head(count)
-
-
-def _signs(members: pd.DataFrame) -> np.ndarray:
-    """One row per member and one column per day: 1 if it was warmer, -1 if cooler and 0 if unknown."""
-    row = np.repeat(np.arange(len(members)), members["stretches"].map(len))
-    stretches, column = np.unique(np.concatenate(members["stretches"].to_numpy()), return_inverse=True)
-    masks = (np.concatenate(members[name].to_numpy()) for name in ("known", "warmer"))
+def _best_peers(seekers: pa.StructArray, candidates: pa.StructArray, count: int) -> pa.RecordBatch:
+    keys, records = pa.concat_arrays([seekers, candidates]).flatten()
+    own, others = np.split(_signs(records), [len(seekers)])
+    own_keys, other_keys = np.split(keys.to_numpy(), [len(seekers)])
+    surplus = (own @ others.T).astype(np.int32) * (own_keys[:, None] != other_keys)
+    shared = np.maximum(np.abs(own) @ np.abs(others).T, 1).astype(np.int32)
+    # For normally distributed changes, the surplus of equal signs over opposite ones fixes the correlation.
+    correlation = np.sin(surplus / shared * np.pi / 2)
+    evidence = np.where(correlation >= _MIN_CORRELATION, surplus / np.sqrt(shared), 0)
+    best = np.argsort(-evidence, axis=1, kind="stable")[:, :count]
+    seeker, rank = np.nonzero(np.take_along_axis(evidence, best, axis=1) >= _MIN_EVIDENCE)
+    pairs = seeker, best[seeker, rank]
+    columns = [own_keys[seeker], other_keys[pairs[1]], correlation[pairs], shared[pairs], evidence[pairs]]
+    return pa.record_batch(columns, ["location_key", "peer_key", "correlation", "shared_days", "evidence"])
+
+
+def _signs(records: pa.ListArray) -> np.ndarray:
+    """One row per record and one column per day: 1 if it was warmer, -1 if cooler and 0 if unknown."""
+    stretch, *masks = (column.to_numpy() for column in records.flatten().flatten())
+    stretches, column = np.unique(stretch, return_inverse=True)
     known, warmer = (mask[:, None] >> np.arange(_STRETCH_DAYS) & 1 for mask in masks)
-    signs = np.zeros((len(members), len(stretches), _STRETCH_DAYS), dtype=np.float32)
-    signs[row, column] = 2 * warmer - known
-    return signs.reshape(len(members), -1)
+    signs = np.zeros((len(records), len(stretches), _STRETCH_DAYS), dtype=np.float32)
+    signs[np.repeat(np.arange(len(records)), records.value_lengths()), column] = 2 * warmer - known
+    return signs.reshape(len(records), -1)

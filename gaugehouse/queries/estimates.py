@@ -16,7 +16,7 @@ from gaugehouse.operators.star import dated_facts
 from gaugehouse.plans.exports import publish_location_sketches
 from gaugehouse.plans.modelling import cluster_climates, train_and_score
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.schemas import DATES, FACTS
+from gaugehouse.schemas import DATES, FACTS, SITES
 from gaugehouse.session import cut_lineage
 
 TEST_FROM = date(2024, 1, 1)
@@ -82,11 +82,12 @@ def seasonal_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_peer_locations(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Infer who is whose neighbour from the days on which they warm and cool together.
+    """Pick the locations of its region that warm and cool most nearly on the same days as each location.
 
-    Returns up to `count` peers per location, best attested first.
+    Returns up to `count` peers per location, best attested first. A location without a region is tried in each.
     """
-    return weather_peers(possible_means(Dataset(spark, data_dir).observations()), count)
+    data = Dataset(spark, data_dir)
+    return weather_peers(possible_means(data.observations()), data.table(SITES), count)
 
 
 def temperature_break_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def temperature_break_adjustment(spark: SparkSession, data_dir: str) -> DataFram
 
     Returns one row per location and day, with the reported and the adjusted mean and any `shift` that began on it.
     """
-    return adjust_for_breaks(Dataset(spark, data_dir).observations())
+    data = Dataset(spark, data_dir)
+    return adjust_for_breaks(data.observations(), data.table(SITES))
 
 
 def rain_tomorrow_classifier(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:

@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gaugehouse.models.breaks import adjust_for_breaks
@@ -10,8 +12,8 @@ from gaugehouse.models.peers import weather_peers
 from gaugehouse.operators.daily import possible_means
 from gaugehouse.queries import estimates
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.session import small_table
-from tests.support import assert_same_rows, records
+from gaugehouse.session import overridden, small_table
+from tests.support import AS_IF_LARGE, assert_same_rows, records
 
 FIRST_DAY, DAYS = date(2022, 1, 1), 730
 REGIONS, REGION_SIZE = 6, 6
@@ -50,7 +52,14 @@ def observed(spark, temps, tmp_path_factory):
     return spark.read.parquet(folder)
 
 
-def test_peers_in_a_small_network_equal_a_search_of_all_pairs(observed, temps):
+@pytest.fixture(scope="module")
+def sites(spark):
+    """Every fifth location has no region, and the last ones have no site at all."""
+    rows = [(location, str(location // REGION_SIZE) if location % 5 else None) for location in range(LONER - 2)]
+    return small_table(spark, rows, "location_key bigint, region string")
+
+
+def test_peers_in_a_small_network_equal_a_search_of_all_pairs(observed, sites, temps):
     signs, expected = np.nan_to_num(np.sign(np.diff(temps))), []
     for location, own in enumerate(signs):
         shared, surplus = np.abs(signs) @ np.abs(own), signs @ own
@@ -59,18 +68,42 @@ def test_peers_in_a_small_network_equal_a_search_of_all_pairs(observed, temps):
         best = sorted(np.flatnonzero(attested), key=(-evidence).item)[:3]
         expected += [(location, rank, peer, correlation[peer], shared[peer]) for rank, peer in enumerate(best, start=1)]
     assert len(expected) == 3 * LONER
-    assert_same_rows(weather_peers(possible_means(observed), count=3), expected)
+    assert_same_rows(weather_peers(possible_means(observed), sites, count=3), expected)
+
+
+def test_a_large_network_gives_its_planted_peers_and_shifts_however_it_is_split(spark, tmp_path):
+    dice, size = np.random.default_rng(1), 3000
+    # One region has a third of all locations.
+    region = np.maximum(np.arange(size) % 30, 9)
+    values = dice.normal(0, 2, (30, DAYS))[region] + dice.normal(0, 1, (size, DAYS))
+    values[::97, 400:] += 2.5
+    location, day = np.indices(values.shape).reshape(2, -1)
+    columns = {"location_key": location, "obs_date": np.datetime64(FIRST_DAY) + day}
+    pq.write_table(pa.table({**columns, "min_temp": values.ravel(), "max_temp": values.ravel()}), tmp_path / "network")
+    network = spark.read.parquet(str(tmp_path / "network"))
+    regions = [(key, str(region[key]) if key % 101 else None) for key in range(size)]
+    sites = small_table(spark, regions, "location_key bigint, region string")
+
+    peers = records(weather_peers(possible_means(network), sites))
+    assert len(peers) == 5 * size and all(region[own] == region[peer] for own, _, peer, _, _ in peers)
+    with overridden(spark, AS_IF_LARGE):
+        assert_same_rows(weather_peers(possible_means(network), sites, block_size=60), peers)
+
+    found = adjust_for_breaks(network, sites).where("shift IS NOT NULL").collect()
+    assert sorted(row.location_key for row in found) == list(range(0, size, 97))
+    assert all(abs((row.obs_date - FIRST_DAY).days - 400) <= 5 for row in found)
+
 
+def test_whether_two_locations_are_peers_does_not_depend_on_the_others(observed, sites):
+    def pairs(rows):
+        return weather_peers(possible_means(rows), sites, count=LONER).drop("position")
 
-@pytest.mark.usefixtures("as_if_large")
-def test_small_buckets_still_find_the_regions(observed):
-    pairs = records(weather_peers(possible_means(observed), bucket_size=8).select("location_key", "peer_key"))
-    assert all(location // REGION_SIZE == peer // REGION_SIZE for location, peer in pairs)
-    assert len(pairs) >= 0.95 * LONER * (REGION_SIZE - 1)
+    among_all = pairs(observed).where("location_key % 2 = 0 AND peer_key % 2 = 0")
+    assert_same_rows(pairs(observed.where("location_key % 2 = 0")), among_all)
 
 
-def test_shifts_are_found_blamed_on_the_right_location_and_removed(observed, temps):
-    adjusted = adjust_for_breaks(observed).toPandas().sort_values(["location_key", "obs_date"])
+def test_shifts_are_found_blamed_on_the_right_location_and_removed(observed, sites, temps):
+    adjusted = adjust_for_breaks(observed, sites).toPandas().sort_values(["location_key", "obs_date"])
     assert len(adjusted) == np.isfinite(temps).sum() + 1
 
     found = adjusted.dropna(subset="shift")
