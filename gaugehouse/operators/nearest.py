@@ -1,14 +1,12 @@
 """Exact nearest neighbours among many short vectors, without comparing all pairs.
 
-Space is cut into cells that hold about the same number of points. A point's neighbours within its
-own cell give a radius that its true neighbours cannot lie beyond. The point then visits just the
-cells which that radius reaches, and the best finds of all visits are merged.
+Space is cut into cells, and every cell that is still too full is cut again, on the executors. A point's
+neighbours within its own cell give a radius that its true neighbours cannot lie beyond. The point then
+visits just the cells which that radius reaches, and the best finds of all visits are merged.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,72 +18,111 @@ from gaugehouse.session import cut_lineage, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_LARGEST_CELL = 1024
-_SMALLEST_CELL = 32
-# At most 2**16 cells, which bounds both the sample that places the cuts and the cuts sent to tasks.
-_MAX_DEPTH = 16
-_SAMPLE_PER_CELL = 16
+LARGEST_CELL = 1024
+# One pass halves a cell at most so many times, which bounds the sample that places its cuts.
+_HALVINGS_PER_PASS = 8
+_SAMPLE_PER_CELL = 32
+_VISITORS_PER_GROUP = 8192
 _DISTANCES_AT_ONCE = 250_000
 _RADIUS_SLACK = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, largest_cell: int = LARGEST_CELL) -> DataFrame:
     """For each (`key`, `vector`): its `count` nearest others as `position`, `neighbour` and `distance`.
 
-    Distance is Euclidean and ties go to the smaller key. Keys are unique bigints.
+    Distance is Euclidean and ties go to the smaller key. Keys are unique bigints. `largest_cell` decides
+    only how the work is spread, never which neighbours are found.
     """
-    points = cut_lineage(points)
-    # A point is among its own nearest, so one more is searched for and the point itself removed at the end.
-    nearest = cut_lineage(_nearest_per_vector(points, count + 1))
-    others = F.filter(F.arrays_zip("neighbour", "distance"), lambda found: found.neighbour != F.col("key"))
-    return (
-        lookup(points, nearest, ["vector"])
-        .select("key", F.posexplode(F.slice(others, 1, count)).alias("index", "found"))
-        .select("key", (F.col("index") + 1).alias("position"), "found.*")
+
+    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        residents, keys = residents.sort_values("key"), visitors["key"].to_numpy()
+        # A point may be among its own nearest, so one more is searched for.
+        closest, distance = _closest(np.stack(visitors["vector"]), np.stack(residents["vector"]), count + 1)
+        neighbour = residents["key"].to_numpy()[closest]
+        found = np.nonzero((neighbour != keys[:, None]) & (distance <= visitors["radius"].to_numpy()[:, None]))
+        return pd.DataFrame({"key": keys[found[0]], "neighbour": neighbour[found], "distance": distance[found]})
+
+    placed, passes = cut_into_cells(_with_copy_numbers(cut_lineage(points), count + 1), largest_cell)
+    residents, finds = placed.where(F.col("copy") > 0), "key bigint, neighbour bigint, distance double"
+    at_home = cut_lineage(_by_cell(placed.withColumn("radius", F.lit(math.inf)), residents, search, finds))
+
+    farthest = F.get(F.sort_array(F.collect_list("distance")), count - 1) + _RADIUS_SLACK
+    visits = cut_lineage(
+        placed.join(at_home.groupBy("key").agg(farthest.alias("radius")), "key", "left")
+        .select("key", "vector", "radius", F.col("cell").alias("home"), F.lit(0).cast("bigint").alias("cell"))
+        .fillna(math.inf, "radius")
     )
+    for cuts in passes:
+        visits = _descend(visits, cuts)
+    away = _by_cell(visits.where(F.col("cell") != F.col("home")), residents, search, finds)
 
+    position = F.row_number().over(Window.partitionBy("key").orderBy("distance", "neighbour"))
+    ranked = at_home.union(away).select("key", position.alias("position"), "neighbour", "distance")
+    return ranked.where(F.col("position") <= count)
+
+
+def cut_into_cells(points: DataFrame, largest_cell: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Add each point's `cell`, so that none has more than `largest_cell` points whose `copy` is 1.
+
+    These must have different vectors. Also returns the cuts of each pass: per `cell`, the planes that divide it.
+    """
+
+    def place_cuts(sample: pd.DataFrame) -> pd.DataFrame:
+        planes = _planes(np.stack(sample["vector"]), sample["halvings"].iloc[0])
+        return pd.DataFrame({"cell": [sample["cell"].iloc[0]], "planes": [planes.ravel()]})
+
+    # Aiming at cells that are half full leaves room for the error of the sample.
+    halvings = F.least(F.ceil(F.log2(2 * F.col("count") / largest_cell)), F.lit(_HALVINGS_PER_PASS))
+    placed, passes = cut_lineage(points.withColumn("cell", F.lit(0).cast("bigint"))), []
+    while True:
+        distinct = placed.where(F.col("copy") == 1)
+        crowded = distinct.groupBy("cell").count().where(F.col("count") > largest_cell)
+        if (crowded := cut_lineage(crowded.withColumn("halvings", halvings))).isEmpty():
+            return placed, passes
+        lot = F.pmod(F.xxhash64("key", F.lit(len(passes))), F.col("count"))
+        sample = lookup(distinct, crowded, ["cell"]).where(lot < _SAMPLE_PER_CELL * 2 ** F.col("halvings"))
+        passes.append(cut_lineage(sample.groupBy("cell").applyInPandas(place_cuts, "cell bigint, planes array<double>")))
+        placed = _descend(placed, passes[-1])
+
+
+def _with_copy_numbers(points: DataFrame, most: int) -> DataFrame:
+    """Number equal points from 1 by key as `copy`. Only the first `most` can win a tie, and the others get 0."""
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
+    firsts = points.select("key", copy.alias("copy")).where(F.col("copy") <= most)
+    return points.join(firsts, "key", "left").fillna(0, "copy")
 
-def _nearest_per_vector(points: DataFrame, count: int) -> DataFrame:
-    # Of equal points only the `count` smallest keys can win a tie, so a crowd of copies shrinks to these.
-    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
-    eligible = cut_lineage(points.withColumn("copy", copy_number).where(F.col("copy") <= count))
-    cells = _Cells.covering(eligible)
-
-    @F.pandas_udf("bigint")
-    def home_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(cells.home(np.stack(vectors)))
-
-    def plan_visits(residents: pd.DataFrame) -> pd.DataFrame:
-        seekers = residents[residents["copy"] == 1]
-        vectors = np.stack(seekers["vector"])
-        radius = np.full(len(vectors), np.inf)
-        if len(residents) >= count:
-            radius = _closest(vectors, np.stack(residents["vector"]), count)[1][:, -1] + _RADIUS_SLACK
-        seeker, cell = cells.reached(vectors, radius)
-        return pd.DataFrame({"cell": cell, "vector": list(vectors[seeker]), "radius": radius[seeker]})
-
-    def search_cell(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or residents.empty:
-            return pd.DataFrame()
-        residents, vectors = residents.sort_values("key"), np.stack(visitors["vector"])
-        resident, distance = _closest(vectors, np.stack(residents["vector"]), count)
-        visitor, rank = np.nonzero(distance <= visitors["radius"].to_numpy()[:, None])
-        neighbour, distance = residents["key"].to_numpy()[resident[visitor, rank]], distance[visitor, rank]
-        return pd.DataFrame({"vector": list(vectors[visitor]), "neighbour": neighbour, "distance": distance})
-
-    tasks = shuffle_partitions(points.sparkSession)
-    placed = cut_lineage(eligible.withColumn("home", home_cell("vector"))).repartition(tasks, "home")
-    visits = placed.groupBy("home").applyInPandas(plan_visits, "cell bigint, vector array<double>, radius double")
-    finds = visits.repartition(tasks, "cell").groupBy("cell").cogroup(placed.groupBy("home"))
-    rank = F.row_number().over(Window.partitionBy("vector").orderBy("distance", "neighbour"))
-    return (
-        finds.applyInPandas(search_cell, "vector array<double>, neighbour bigint, distance double")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= count)
-        .groupBy("vector")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("best"))
-        .select("vector", "best.neighbour", "best.distance")
-    )
+
+def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move the rows of cells that were cut to the part they lie in or, if they have a `radius`, to all that it reaches."""
+
+    def to_parts(members: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(members["vector"])
+        radius = members["radius"].to_numpy() if "radius" in members else np.zeros(len(members))
+        member, part = _reached(cut["planes"].iloc[0].reshape(-1, vectors.shape[1] + 1), vectors, radius)
+        return members.iloc[member].drop(columns="share").assign(part=part)
+
+    marked = lookup(rows, cuts.select("cell", F.lit(True).alias("is_cut")), ["cell"])
+    staying, moving = (marked.where(F.col("is_cut").eqNullSafe(flag)).drop("is_cut") for flag in (None, True))
+    moved = _by_cell(moving, cuts, to_parts, f"{moving.schema.toDDL()}, part bigint")
+    return cut_lineage(staying.unionByName(moved.withColumn("cell", F.xxhash64("cell", "part")).drop("part")))
+
+
+def _by_cell(
+    rows: DataFrame, table: DataFrame, apply: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply a function to each bounded share of a cell's `rows`, together with that cell's few rows of `table`."""
+
+    def if_both(some: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if some.empty or held.empty else apply(some, held)
+
+    shares = cut_lineage(rows.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_GROUP).alias("shares")))
+    rows = lookup(rows, shares, ["cell"]).withColumn("share", F.pmod(F.xxhash64("key"), "shares"))
+    table = table.join(shares, "cell").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    # Renaming gives the two sides columns of their own, even if they come from one table.
+    sides = (side.toDF(*side.columns).drop("shares").repartition(tasks, "cell", "share") for side in (rows, table))
+    left, right = (side.groupBy("cell", "share") for side in sides)
+    return left.cogroup(right).applyInPandas(if_both, schema)
 
 
 def _closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,53 +140,32 @@ def _closest(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.n
     return np.concatenate(indexes), np.concatenate(distances)
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Space halved `depth` times. Region r is cut by a plane into 2r (at or below) and 2r + 1 (above)."""
-
-    depth: int
-    normals: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def covering(cls, points: DataFrame) -> Self:
-        """Cut at the medians of a sample, across the direction in which each region is widest.
-
-        The sample decides only how evenly the work is spread, never which neighbours are found.
-        """
-        total, workers = points.count(), points.sparkSession.sparkContext.defaultParallelism
-        wanted = max(total / _LARGEST_CELL, min(workers, total / _SMALLEST_CELL), 1)
-        depth = min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
-        if not depth:
-            return cls(0, np.zeros(0), np.zeros(0))
-        drawn = points.sample(min(1.0, _SAMPLE_PER_CELL * 2**depth / total), seed=0).select("vector").toArrow()
-        regions = {1: np.stack(drawn["vector"].to_numpy())}
-        normals, offsets = np.zeros((2**depth, regions[1].shape[1])), np.full(2**depth, np.inf)
-        for region in range(1, 2**depth):
-            sample = regions.pop(region)
-            if len(sample) > 1:
-                normals[region] = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[0]
-                offsets[region] = np.median(sample @ normals[region])
-            above = sample @ normals[region] > offsets[region]
-            regions[2 * region], regions[2 * region + 1] = sample[~above], sample[above]
-        return cls(depth, normals, offsets)
-
-    def _height(self, vectors: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        return (vectors * self.normals[regions]).sum(axis=1) - self.offsets[regions]
-
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell that each vector lies in."""
-        regions = np.ones(len(vectors), dtype=np.int64)
-        for _ in range(self.depth):
-            regions = 2 * regions + (self._height(vectors, regions) > 0)
-        return regions
-
-    def reached(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector index, cell) for every cell that may hold a point within the vector's radius."""
-        indexes, regions = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-        for _ in range(self.depth):
-            height = self._height(vectors[indexes], regions)
-            below, above = height <= radius[indexes], height >= -radius[indexes]
-            indexes = np.concatenate([indexes[below], indexes[above]])
-            regions = np.concatenate([2 * regions[below], 2 * regions[above] + 1])
-        return indexes, regions
+def _planes(sample: np.ndarray, halvings: int) -> np.ndarray:
+    """Row r is the normal and the offset of the plane that cuts region r into 2r (at or below) and 2r + 1.
+
+    Each region is cut across the direction in which it is widest, in the gap that is nearest to its median.
+    """
+    planes, regions = np.zeros((2**halvings, sample.shape[1] + 1)), {1: sample}
+    planes[:, -1] = np.finfo(float).max
+    for region in range(1, len(planes)):
+        inside = regions.pop(region)
+        if len(inside) > 1:
+            normal = np.linalg.svd(inside - inside.mean(axis=0), full_matrices=False).Vh[0]
+            heights = np.sort(inside @ normal)
+            if (gaps := np.flatnonzero(np.diff(heights))).size:
+                gap = gaps[np.abs(gaps + 1 - len(inside) / 2).argmin()]
+                planes[region] = *normal, heights[gap : gap + 2].mean()
+        above = inside @ planes[region, :-1] > planes[region, -1]
+        regions[2 * region], regions[2 * region + 1] = inside[~above], inside[above]
+    return planes
+
+
+def _reached(planes: np.ndarray, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(vector index, region) for every uncut region that may hold a point within the vector's radius."""
+    indexes, regions = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
+    while regions[0] < len(planes):
+        height = (vectors[indexes] * planes[regions, :-1]).sum(axis=1) - planes[regions, -1]
+        below, above = height <= radius[indexes], height > -radius[indexes]
+        indexes = np.concatenate([indexes[below], indexes[above]])
+        regions = np.concatenate([2 * regions[below], 2 * regions[above] + 1])
+    return indexes, regions
