@@ -1,4 +1,4 @@
-"""Yearly climate indices from the daily series (`daily.location_days`).
+"""Yearly climate indices from the observations (`star.observations`).
 
 The day counts and rainfall maxima follow the definitions of Zhang et al. (2011), "Indices for
 monitoring changes in extremes based on daily temperature and precipitation data".
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.measures import WET_DAY_MM
-from gaugehouse.operators.daily import timeline
+from gaugehouse.operators.cleaning import with_possible_readings
+from gaugehouse.operators.daily import location_days, timeline
 
 _FREEZING = 0.0
 _SUMMER_HIGH = 25.0
@@ -16,9 +17,10 @@ _TROPICAL_LOW = 20.0
 _RAIN_SPAN_DAYS = 5
 
 
-def yearly_indices(days: DataFrame, base_temp: float = 18.0) -> DataFrame:
+def yearly_indices(observed: DataFrame, base_temp: float = 18.0) -> DataFrame:
     """Per location and year: counts of cold, warm and wet days, rainfall maxima and degree days.
 
+    Impossible readings are error codes, not weather, and count as missing.
     A day's rainfall is its greatest reading, so a location with many gauges is not wetter for it.
     Five-day totals belong to the year of their last day. Degree days add up how far the daily means
     lie below or above `base_temp`. Nothing is scaled up for missing days; `days` gives the coverage.
@@ -26,7 +28,8 @@ def yearly_indices(days: DataFrame, base_temp: float = 18.0) -> DataFrame:
     rain_5d = F.sum("peak_rain").over(timeline().rangeBetween(1 - _RAIN_SPAN_DAYS, 0))
     warmth = F.col("mean_temp") - base_temp
     return (
-        days.withColumn("rain_5d", rain_5d)
+        location_days(with_possible_readings(observed))
+        .withColumn("rain_5d", rain_5d)
         .groupBy("location_key", F.year("obs_date").alias("obs_year"))
         .agg(
             F.count("*").alias("days"),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators import correlations, indices, normals, spells, summary, trends
+from gaugehouse.operators import correlations, grid, indices, normals, spells, summary, trends
 from gaugehouse.queries.dataset import Dataset
-from gaugehouse.schemas import FACTS, LOCATIONS
+from gaugehouse.schemas import FACTS, LOCATIONS, SITES
 
 
 def location_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +124,15 @@ def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each location's years by the standard indices of climate monitoring.
 
     Returns one row per location and year, with frost, summer and wet days, rainfall maxima and degree days.
+    Readings that no working instrument gives, such as 99.9 °C, count as missing.
     """
-    return indices.yearly_indices(Dataset(spark, data_dir).days())
+    return indices.yearly_indices(Dataset(spark, data_dir).observations())
+
+
+def temperature_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the locations' monthly temperatures and anomalies over a half-degree grid, for drawing maps.
+
+    Returns one row per month and grid point that has a location within 100 km, estimated from the five nearest.
+    """
+    data = Dataset(spark, data_dir)
+    return grid.monthly_grid(normals.temperature_anomalies(data.days()), data.table(SITES))

@@ -1,9 +1,10 @@
--- uses: observations
+-- uses: possible_readings
 WITH days AS (
-    SELECT location_key, obs_date, max(max_temp) AS high, min(min_temp) AS low, avg(mid_temp) AS mean_temp,
-        max(rainfall) AS rain,
+    SELECT location_key, obs_date, max(max_temp) AS high, min(min_temp) AS low,
+        avg((min_temp + max_temp) / 2) AS mean_temp, max(rainfall) AS rain,
         sum(max(rainfall)) OVER (PARTITION BY location_key ORDER BY obs_date RANGE INTERVAL 4 DAY PRECEDING) AS rain_5d
-    FROM observations
+    FROM possible_readings JOIN (SELECT DISTINCT * FROM dim_date) USING (date_key)
+    WHERE location_key IS NOT NULL
     GROUP BY location_key, obs_date
 )
 SELECT location_key, year(obs_date)::INT AS obs_year, count(*) AS days,
