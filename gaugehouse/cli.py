@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import reports
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
+from gaugehouse.operators.staging import conform
 from gaugehouse.operators.star import flat_facts
-from gaugehouse.plans import exports, facts, partial_refresh, repairs, staging, summary
-from gaugehouse.plans.migration import import_star
+from gaugehouse.plans import exports, facts, history, migration, partial_refresh, repairs, staging, summary
 from gaugehouse.plans.refresh import refresh
 from gaugehouse.plans.run_log import merge_run_log
 from gaugehouse.queries.catalog import all_queries
-from gaugehouse.schemas import LOCATIONS, SUMMARY
+from gaugehouse.schemas import LOCATIONS, RAW, SCHEMAS, SITES, SUMMARY
 from gaugehouse.session import build_session, local_session
 from gaugehouse.sources.jdbc import Database
 from gaugehouse.sources.layouts import BY_MONTH
@@ -31,7 +31,7 @@ Handler = Callable[..., None]
 
 _WAREHOUSE = ("warehouse", {"help": "root folder of the warehouse"})
 _SOURCE = ("source", {"help": "a CSV file, or a folder of them"})
-_OWN_HEADER = ("--own-header", {"action": "store_true", "help": "take column names from the first line"})
+_FIXED_LAYOUT = ("--fixed-layout", {"action": "store_true", "help": "read every line as the nine standard fields"})
 _COLUMN_MAP = ("--column-map", {"type": json.loads, "help": 'staged names to fields, as in {"Date": "obs_date"}'})
 _SHOW = ("--show", {"type": int, "default": 20, "help": "rows to print (default: 20)"})
 _OUTPUT = ("--output", {"help": "write the whole result to this new Parquet folder instead of printing"})
@@ -52,17 +52,17 @@ def _command(name: str, *arguments: Argument) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("refresh", _WAREHOUSE, _SOURCE, _OWN_HEADER, _COLUMN_MAP)
-def _refresh(warehouse: Warehouse, source: str, own_header: bool, column_map: dict[str, str] | None) -> None:
+@_command("refresh", _WAREHOUSE, _SOURCE, _FIXED_LAYOUT, _COLUMN_MAP)
+def _refresh(warehouse: Warehouse, source: str, fixed_layout: bool, column_map: dict[str, str] | None) -> None:
     """Run extract, transform and aggregate."""
-    counts = refresh(warehouse, source, None if own_header else STANDARD_HEADER, column_map)
+    counts = refresh(warehouse, source, STANDARD_HEADER if fixed_layout else None, column_map)
     print(f"{counts.staged} rows staged, {counts.facts} facts, {counts.summary} summary rows")
 
 
-@_command("extract", _WAREHOUSE, _SOURCE, _OWN_HEADER)
-def _extract(warehouse: Warehouse, source: str, own_header: bool) -> None:
+@_command("extract", _WAREHOUSE, _SOURCE, _FIXED_LAYOUT)
+def _extract(warehouse: Warehouse, source: str, fixed_layout: bool) -> None:
     """Replace the staging table with CSV files, as text."""
-    print(f"{staging.extract(warehouse, source, None if own_header else STANDARD_HEADER)} rows staged")
+    print(f"{staging.extract(warehouse, source, STANDARD_HEADER if fixed_layout else None)} rows staged")
 
 
 @_command("extract-typed", _WAREHOUSE, _SOURCE, _SHOW)
@@ -95,6 +95,18 @@ def _upsert(warehouse: Warehouse, column_map: dict[str, str] | None) -> None:
     print(f"{facts.upsert_facts(warehouse, column_map)} changes")
 
 
+@_command("history", _WAREHOUSE, _COLUMN_MAP)
+def _history(warehouse: Warehouse, column_map: dict[str, str] | None) -> None:
+    """Add the staging table to the history of report versions."""
+    history.record_versions(warehouse, conform(warehouse.staging.read(RAW), column_map))
+
+
+@_command("sites", _WAREHOUSE, ("source", {"help": "a Parquet file or folder with the columns of location_sites"}))
+def _sites(warehouse: Warehouse, source: str) -> None:
+    """Replace the regions and coordinates of the locations, which maps and peer searches need."""
+    print(f"{warehouse.star.replace(SITES, warehouse.spark.read.schema(SCHEMAS[SITES]).parquet(source))} sites")
+
+
 @_command("rollback", _WAREHOUSE)
 def _rollback(warehouse: Warehouse) -> None:
     """Delete the facts of loads that the run log shows as failed."""
@@ -104,7 +116,7 @@ def _rollback(warehouse: Warehouse) -> None:
 @_command("remove-copies", _WAREHOUSE)
 def _remove_copies(warehouse: Warehouse) -> None:
     """Delete the facts that repeat an earlier one."""
-    repairs.remove_copies(warehouse)
+    repairs.remove_copies(warehouse, merge_run_log(warehouse))
 
 
 @_command("adopt-keys", _WAREHOUSE)
@@ -189,22 +201,27 @@ def _export_flat(warehouse: Warehouse, destination: str) -> None:
     print(exports.export_by_year(flat_facts(summary.read_scored(star), star.read(LOCATIONS)), destination))
 
 
-@_command("export-db", _WAREHOUSE, _URL, _PROPERTIES, ("--table", {"default": SUMMARY}))
-def _export_db(warehouse: Warehouse, url: str, properties: Path | None, table: str) -> None:
-    """Replace a table of a relational database with the summary."""
-    _database(url, properties).replace(table, summary.read_summary(warehouse))
+def _tables(*choices: str) -> Argument:
+    options = {"nargs": "+", "choices": choices, "default": migration.TABLES}
+    return "--tables", {**options, "help": "default: staging, the star and the run log"}
+
+
+@_command("export-db", _WAREHOUSE, _URL, _PROPERTIES, _tables(*migration.TABLES, SUMMARY))
+def _export_db(warehouse: Warehouse, url: str, properties: Path | None, tables: Sequence[str]) -> None:
+    """Replace tables of a relational database with those of the warehouse."""
+    print(f"{migration.export_warehouse(warehouse, _database(url, properties), tables)} rows")
 
 
-@_command("import-db", _WAREHOUSE, _URL, _PROPERTIES)
-def _import_db(warehouse: Warehouse, url: str, properties: Path | None) -> None:
-    """Replace facts and dimensions with those of a relational database."""
-    print(f"{import_star(warehouse, _database(url, properties))} facts")
+@_command("import-db", _WAREHOUSE, _URL, _PROPERTIES, _tables(*migration.TABLES))
+def _import_db(warehouse: Warehouse, url: str, properties: Path | None, tables: Sequence[str]) -> None:
+    """Replace tables of the warehouse with those of a relational database."""
+    print(f"{migration.import_warehouse(warehouse, _database(url, properties), tables)} rows")
 
 
 @_command("compact", _WAREHOUSE)
 def _compact(warehouse: Warehouse) -> None:
-    """Gather the small files that appends have left in the star."""
-    repairs.compact_star(warehouse)
+    """Gather the small files that appends and merges have left."""
+    repairs.compact(warehouse)
 
 
 @_command("unused", _WAREHOUSE)

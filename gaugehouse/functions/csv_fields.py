@@ -8,8 +8,11 @@ lines are read as text and split with these expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_LINE = rf"\A{_RECORD}\z"
+_UNFINISHED = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 
 
 def split_fields(line: Column) -> Column:
@@ -19,13 +22,34 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_text(fields: Column, index: int) -> Column:
+def field_text(fields: Column, index: int | Column) -> Column:
     """The text of one field without its quotes, or null if the line is too short to have it."""
     field = F.get(fields, index)
     inside_quotes = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside_quotes).otherwise(field)
 
 
-def reject_reason(fields: Column, width: int) -> Column:
+def reject_reason(fields: Column, width: int | Column) -> Column:
     """Why a split line cannot be loaded into `width` columns, or null if it can."""
     return F.when(fields.isNull(), "bad_quotes").when(F.array_size(fields) > width, "too_many_fields")
+
+
+def may_open_field(line: Column) -> Column:
+    """Whether the line, as the start of a record, ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A{_UNFINISHED}\z")
+
+
+def may_continue_field(line: Column) -> Column:
+    """Whether the line, if it starts inside a quoted field, also ends inside one."""
+    return line.rlike(rf'\A{_INSIDE_QUOTES}(?:",{_UNFINISHED})?\z')
+
+
+def may_close_field(line: Column) -> Column:
+    """Whether the line, if it starts inside a quoted field, completes its record."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+
+
+def split_records(lines: Column) -> Column:
+    """An array of lines regrouped into records. A line that begins no well-formed record stays alone."""
+    text = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+    return F.regexp_extract_all(text, F.lit(rf"({_RECORD}\r?|[^\n]*+)\n"))

@@ -27,7 +27,7 @@ class Header:
     def parse(cls, line: str) -> Self:
         """Take the names from a header line. An empty, repeated or reserved name gets its position appended."""
         taken, columns = {"", *REJECTION_COLUMNS}, []
-        for position, name in enumerate(next(csv.reader([line])), start=1):
+        for position, name in enumerate(next(csv.reader([line.replace("\r", " ")])), start=1):
             while name.lower() in taken:
                 name = f"{name}_{position}"
             taken.add(name.lower())

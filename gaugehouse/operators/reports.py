@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.display import celsius_label, json_record, millimetre_label, percent_label
 from gaugehouse.operators.ordered import number_rows
 from gaugehouse.schemas import SUMMARY_COLUMNS
+from gaugehouse.session import cut_lineage
+
+_TREND_COLUMNS = ("location_key", "position", "date_key", "min_temp", "avg_temp", "max_temp")
 
 
 def recent_summaries(summary: DataFrame, count: int = 10) -> DataFrame:
@@ -61,7 +64,7 @@ def histories(summary: DataFrame) -> DataFrame:
 
 def temperature_trends(summary: DataFrame) -> DataFrame:
     """Each location's chart points, oldest first. A day with several wind directions has several."""
-    return histories(summary).select("location_key", "position", "date_key", "min_temp", "avg_temp", "max_temp")
+    return histories(summary).select(*_TREND_COLUMNS)
 
 
 def with_location_names(summary: DataFrame, locations: DataFrame) -> DataFrame:
@@ -93,18 +96,21 @@ class LocationReport:
     history: DataFrame
 
 
+def location_history(summary: DataFrame, location_key: int | None) -> DataFrame:
+    """The rows of `histories` for one location, oldest first."""
+    return histories(summary.where(F.col("location_key") == F.lit(location_key))).sortWithinPartitions("position")
+
+
 def location_report(summary: DataFrame, location_key: int | None = None) -> LocationReport:
-    """The report of one location, by default the first in the list. An unknown one has no rows."""
+    """The report of one location, by default the first in the list. An unknown one has no rows.
+
+    The picker reads only the key column of the summary, and the other parts share one read of the location.
+    """
     locations = location_list(summary)
     if location_key is None:
         location_key = locations.agg(F.min("location_key")).first()[0]
-    chosen = summary.where(F.col("location_key") == F.lit(location_key))
-    return LocationReport(
-        locations=locations,
-        headline=kpi_labels(latest_per_location(chosen)),
-        trend=temperature_trends(chosen).sortWithinPartitions("position"),
-        history=histories(chosen).sortWithinPartitions("position"),
-    )
+    history = cut_lineage(location_history(summary, location_key))
+    return LocationReport(locations, kpi_labels(history.where("is_latest")), history.select(*_TREND_COLUMNS), history)
 
 
 def _located(summary: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.dates import date_key, timestamp_literal
 from gaugehouse.functions.measures import mid_humidity, mid_temp, rain_label, rain_score
 from gaugehouse.operators.dimensions import CONDITION, LOCATION, location_aliases
-from gaugehouse.operators.lookup import lookup
+from gaugehouse.operators.lookup import broadcast_if_small, lookup
 from gaugehouse.schemas import MEASURES
 from gaugehouse.session import cut_lineage
 
@@ -100,14 +100,16 @@ def with_place_key(facts: DataFrame, aliases: DataFrame) -> DataFrame:
     return lookup(facts, aliases, ["location_key"]).withColumn("place_key", F.coalesce("place_key", "location_key"))
 
 
-def mark_superseded(facts: DataFrame, changes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add `superseded_by`: the location key of the change for the fact's place and day, or null.
+def superseded_days(changes: DataFrame, locations: DataFrame) -> DataFrame:
+    """The `location_key` and `date_key` of the facts that changes replace, and the change's key as `superseded_by`.
 
-    Changes carry the smallest key of their place's name, while stored facts may use any key of that
-    name. So facts are first translated to the smallest key.
+    Changes carry the smallest key of their place's name, while stored facts may use any key of that name.
     """
-    changed = changes.select(
-        F.col("location_key").alias("place_key"), "date_key", F.col("location_key").alias("superseded_by")
-    )
-    by_place = with_place_key(facts, location_aliases(locations))
-    return lookup(by_place, changed, ["place_key", "date_key"]).drop("place_key")
+    own = changes.select(*PLACE_AND_DAY, F.col("location_key").alias("superseded_by"))
+    aliases = location_aliases(locations).withColumnRenamed("place_key", "superseded_by")
+    return own.unionByName(own.drop("location_key").join(broadcast_if_small(aliases), "superseded_by"))
+
+
+def mark_superseded(facts: DataFrame, superseded: DataFrame, fits: bool | None = None) -> DataFrame:
+    """Add the `superseded_by` of `superseded_days`, or null. Every day of a flooding location counts as a hot key."""
+    return lookup(facts, superseded, PLACE_AND_DAY, hot_by=["location_key"], fits=fits)

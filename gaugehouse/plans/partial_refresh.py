@@ -6,7 +6,7 @@ clears it. A job without a usable list starts over. An emptied star never emptie
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from gaugehouse.operators.star import scored_facts
 from gaugehouse.operators.summary import daily_summary, merge_summary_totals, summary_totals
 from gaugehouse.plans.merge import merge_into
 from gaugehouse.plans.summary import SUMMARY_BASIS, read_scored
-from gaugehouse.schemas import AGGREGATE, CONDITIONS, DATES, FACTS, SUMMARY
+from gaugehouse.schemas import AGGREGATE, CONDITIONS, DATES, FACTS, SUMMARY, SUMMARY_KEY
 from gaugehouse.sources.layer import Release
 from gaugehouse.sources.layouts import BY_MONTH, Slice, months_between
 from gaugehouse.sources.warehouse import Warehouse
@@ -25,39 +25,42 @@ _SOURCES = (FACTS, CONDITIONS, DATES)
 
 
 def refresh_incrementally(warehouse: Warehouse, received_before: datetime | None = None) -> None:
-    """Merge the facts that are new since the last call into the summary, by default up to the newest.
+    """Merge the facts that are new since the last call into the summary, by default all of them.
 
-    Only new facts are read: the summary keeps the totals behind its means, and `last_batch`, the last
-    call that touched each row, counted from 0. Progress is published with the table, so a repeated
-    or restarted call applies nothing twice. A total cannot give a fact back, so after corrections or
-    deletions this starts over; `refresh_changed_months` suits those better.
+    The summary keeps the totals behind its means, and `last_batch`, the last call that touched each row,
+    counted from 0. So only new folders are read, and those in which a cut-off may have left facts behind.
+    Progress is published with the table, so a repeated or restarted call applies nothing twice. A total
+    cannot give a fact back, so after corrections or deletions this starts over; `refresh_changed_months`
+    suits those better.
     """
     star = warehouse.star.current()
     with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
-        received_before = received_before or _just_after_newest(star.read(FACTS))
         progress = draft.marks.get(SUMMARY_BASIS, {})
-        if "batch" in progress and (changes := _StarChanges(star, progress["folders"])).only_add_facts():
-            applied = datetime.fromisoformat(progress["received_before"])
-            batch, received_before = progress["batch"] + 1, max(received_before, applied)
-            pending = changes.facts_pending_since(applied)
+        if "unfinished" in progress and (changes := _StarChanges(star, progress["folders"])).only_add_facts():
+            batch, unfinished, new = progress["batch"] + 1, progress["unfinished"], sorted(changes.added(FACTS))
         else:
-            batch, pending = 0, star.read(FACTS)
+            batch, unfinished, new = 0, [], star.folders(FACTS)
             draft.drop(SUMMARY)
 
-        due = pending.where(F.col("received_at") < timestamp_literal(received_before))
+        due, received = star.read_folders(FACTS, new), F.col("received_at")
+        if unfinished:
+            applied = datetime.fromisoformat(progress["received_before"])
+            due = due.unionByName(star.read_folders(FACTS, unfinished).where(received >= timestamp_literal(applied)))
+            received_before = received_before and max(received_before, applied)
+        progress = {**_basis(star), "batch": batch, "unfinished": []}
+        if received_before:
+            due = due.where(received < timestamp_literal(received_before))
+            progress |= {"unfinished": unfinished + new, "received_before": received_before.isoformat()}
+
         arrived = scored_facts(due, star.read(CONDITIONS), star.read(DATES))
         totals = summary_totals(arrived).withColumn("last_batch", F.lit(batch))
-        run.records_loaded = merge_into(draft, SUMMARY, BY_MONTH.touched_by(arrived), totals, _merge_batches)
-        run.message = f"Merged the facts received before {received_before}."
-        draft.marks[SUMMARY_BASIS] = {**_basis(star), "batch": batch, "received_before": received_before.isoformat()}
+        run.records_loaded = merge_into(draft, SUMMARY, SUMMARY_KEY, totals, _merge_batches, BY_MONTH)
+        run.message = f"Merged the facts received before {received_before or 'now'}."
+        draft.marks[SUMMARY_BASIS] = progress
         if batch == 0 and not run.records_loaded and SUMMARY in warehouse.presentation.current():
             draft.discard()
 
 
-def _just_after_newest(facts: DataFrame) -> datetime:
-    return (facts.agg(F.max("received_at")).first()[0] or datetime.min) + timedelta(microseconds=1)
-
-
 def _merge_batches(parts: DataFrame) -> DataFrame:
     return merge_summary_totals(parts, F.max("last_batch").alias("last_batch"))
 
@@ -114,19 +117,14 @@ class _StarChanges:
         """Whether every earlier fact is still there, and still joins exactly what it did."""
         if any(map(self._removed, _SOURCES)):
             return False
-        if not self._added(DATES):
+        if not self.added(DATES):
             return True
         candidates = self.star.read_folders(FACTS, filter(self._months_of_new_days().covers, self.then[FACTS]))
         return candidates.join(self._added_rows(DATES), "date_key", "left_semi").isEmpty()
 
-    def facts_pending_since(self, applied: datetime) -> DataFrame:
-        """All appended facts, and the earlier ones that were received at or after `applied`."""
-        earlier = self.star.read_folders(FACTS, self.then[FACTS])
-        return earlier.where(F.col("received_at") >= timestamp_literal(applied)).unionByName(self._added_rows(FACTS))
-
     def months(self) -> Slice | None:
         """The months whose summary may differ, or None if a dimension was rewritten or facts are not kept by month."""
-        months = set(map(BY_MONTH.value_of, self._added(FACTS) | self._removed(FACTS)))
+        months = set(map(BY_MONTH.value_of, self.added(FACTS) | self._removed(FACTS)))
         if None in months or self._removed(CONDITIONS) or self._removed(DATES):
             return None
         return Slice(BY_MONTH, self._months_of_new_days().values | months)
@@ -135,11 +133,12 @@ class _StarChanges:
         # A new day lets old facts of that day join. A new condition cannot, since it gets an unused key.
         return BY_MONTH.touched_by(self._added_rows(DATES))
 
-    def _added(self, table: str) -> set[str]:
+    def added(self, table: str) -> set[str]:
+        """The folders that a table has gained."""
         return set(self.star.folders(table)) - set(self.then[table])
 
     def _removed(self, table: str) -> set[str]:
         return set(self.then[table]) - set(self.star.folders(table))
 
     def _added_rows(self, table: str) -> DataFrame:
-        return self.star.read_folders(table, self._added(table))
+        return self.star.read_folders(table, self.added(table))

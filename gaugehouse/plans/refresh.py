@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from gaugehouse.operators.csv_lines import STANDARD_HEADER, Header
+from gaugehouse.operators.csv_lines import Header
 from gaugehouse.plans.facts import transform
 from gaugehouse.plans.staging import extract
 from gaugehouse.plans.summary import aggregate
+from gaugehouse.schemas import REPORT_FIELDS
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -22,16 +23,17 @@ class RefreshCounts:
 def refresh(
     warehouse: Warehouse,
     source: str,
-    header: Header | None = STANDARD_HEADER,
+    header: Header | None = None,
     column_map: Mapping[str, str] | None = None,
 ) -> RefreshCounts:
     """Run extract, transform and aggregate, each on what the one before published.
 
+    Files are read by their own headers unless a `header` is declared for all of them.
     A stage that fails is logged and raises, so no later stage works on stale data. Every stage
     replaces its tables in one step, so a refresh that was killed is simply started again.
     """
     return RefreshCounts(
-        staged=extract(warehouse, source, header),
+        staged=extract(warehouse, source, header, expected=(*REPORT_FIELDS, *(column_map or ()))),
         facts=transform(warehouse, column_map),
         summary=aggregate(warehouse),
     )

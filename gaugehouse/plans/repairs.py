@@ -9,19 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.cleaning import placeholder_conditions, placeholder_locations, recovered_dates, without_copies
+from gaugehouse.operators import cleaning
 from gaugehouse.operators.lookup import fits_broadcast, lookup
-from gaugehouse.schemas import CONDITIONS, DATES, FACTS, FAILED, LOCATIONS
+from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS
 from gaugehouse.session import side_by_side
+from gaugehouse.sources.layer import Draft
 from gaugehouse.sources.layouts import ALL_MONTHS, BY_MONTH, Slice
 from gaugehouse.sources.warehouse import Warehouse
 
-_MISSING_ROWS = {LOCATIONS: placeholder_locations, CONDITIONS: placeholder_conditions, DATES: recovered_dates}
+_MISSING_ROWS = {
+    LOCATIONS: cleaning.placeholder_locations,
+    CONDITIONS: cleaning.placeholder_conditions,
+    DATES: cleaning.recovered_dates,
+}
 
 
 def roll_back_failed_loads(warehouse: Warehouse, runs: DataFrame) -> None:
     """Delete the facts whose load is `failed` in the run log `runs`. Months without any are not rewritten."""
-    failed = runs.where(F.col("status") == FAILED).select(F.col("id").alias("load_id"), F.lit(True).alias("failed"))
+    failed = cleaning.failed_loads(runs)
     with warehouse.runs.stage("rollback") as run, warehouse.star.draft() as draft:
         months = BY_MONTH.touched_by(lookup(draft.read(FACTS), failed, ["load_id"]).where("failed"))
         if months:
@@ -30,10 +35,13 @@ def roll_back_failed_loads(warehouse: Warehouse, runs: DataFrame) -> None:
         run.message = f"Rewrote the months {sorted(months.values)}."
 
 
-def remove_copies(warehouse: Warehouse, months: Slice = ALL_MONTHS) -> None:
-    """Delete the facts of these months that repeat an earlier one, and so count its rainfall twice."""
+def remove_copies(warehouse: Warehouse, runs: DataFrame, months: Slice = ALL_MONTHS) -> None:
+    """Delete the facts of these months that repeat another, and so count its rainfall twice.
+
+    A copy from a load that is `failed` in the run log `runs` goes first, so this and a rollback can run in any order.
+    """
     with warehouse.runs.stage("remove_copies") as run, warehouse.star.draft() as draft:
-        run.records_loaded = draft.rewrite(FACTS, months, without_copies(draft.read(FACTS, months)))
+        run.records_loaded = draft.rewrite(FACTS, months, cleaning.without_copies(draft.read(FACTS, months), runs))
 
 
 def adopt_orphan_keys(warehouse: Warehouse) -> None:
@@ -50,13 +58,17 @@ def adopt_orphan_keys(warehouse: Warehouse) -> None:
         run.records_loaded = sum(side_by_side(warehouse.spark, *writes))
 
 
-def compact_star(warehouse: Warehouse) -> None:
-    """Gather the many small folders that streamed batches leave: one per month of facts, one per dimension."""
-    with warehouse.runs.stage("compact") as run, warehouse.star.draft() as draft:
-        folders_per_month = Counter(map(BY_MONTH.value_of, draft.folders(FACTS)))
-        scattered = Slice(BY_MONTH, frozenset(month for month, count in folders_per_month.items() if count > 1))
-        if scattered:
-            run.records_loaded += draft.rewrite(FACTS, scattered, draft.read(FACTS, scattered))
-        for table in (LOCATIONS, CONDITIONS, DATES):
-            if len(draft.folders(table)) > 1:
-                run.records_loaded += draft.replace(table, draft.read(table).hint("rebalance"))
+def compact(warehouse: Warehouse) -> None:
+    """Gather the many small pieces that batches leave into one folder per table, or per month if it has months."""
+    with warehouse.runs.stage("compact") as run:
+        for layer in (warehouse.star, warehouse.presentation, warehouse.log):
+            with layer.draft() as draft:
+                run.records_loaded += sum(_compact_table(draft, table) for table in list(draft.tables))
+
+
+def _compact_table(draft: Draft, table: str) -> int:
+    pieces = Counter(map(BY_MONTH.value_of, draft.folders(table)))
+    if set(pieces) == {None}:
+        return draft.replace(table, draft.read(table).hint("rebalance")) if pieces[None] > 1 else 0
+    scattered = Slice(BY_MONTH, frozenset(month for month, count in pieces.items() if count > 1))
+    return draft.rewrite(table, scattered, draft.read(table, scattered)) if scattered else 0

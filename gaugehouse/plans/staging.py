@@ -1,15 +1,17 @@
 """Jobs that fill and check the staging layer."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugehouse.operators.csv_lines import REJECTION_COLUMNS, STANDARD_HEADER, Header, parse_lines, rejected_lines
+from gaugehouse.operators.csv_deliveries import parse_deliveries
+from gaugehouse.operators.csv_lines import REJECTION_COLUMNS, Header, parse_lines, rejected_lines
 from gaugehouse.operators.staging import with_broken_rules
 from gaugehouse.operators.type_inference import apply_types, infer_types
-from gaugehouse.schemas import EXTRACT, RAW
-from gaugehouse.sources.csv_files import first_line, read_lines
+from gaugehouse.schemas import EXTRACT, RAW, REPORT_FIELDS
+from gaugehouse.sources.csv_files import read_lines
 from gaugehouse.sources.layer import Draft
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -26,31 +28,34 @@ class LostRowsError(RuntimeError):
     """The tables that a job wrote do not add up to its input. Nothing was published."""
 
 
-def extract(warehouse: Warehouse, source: str, header: Header | None = STANDARD_HEADER) -> int:
+def extract(
+    warehouse: Warehouse, source: str, header: Header | None = None, expected: Collection[str] = REPORT_FIELDS
+) -> int:
     """Replace the staging table with the CSV file or folder `source`, and return the number of rows.
 
+    Each file's first line names its columns, and quoted fields may span lines. A file that names none of the
+    `expected` columns fails the load. With a `header`, every line is instead one record in that layout.
+
     All columns are staged as text, with null tokens turned into nulls. Malformed lines go to
-    `quarantined_lines`. A delivery without rows empties the table; one that cannot be read leaves it
-    as it was. With `header=None` the column names are taken from the delivery's first line.
+    `quarantined_lines`. A delivery without rows empties the table; one that cannot be read leaves it as it was.
     """
     with warehouse.runs.stage(EXTRACT) as run, warehouse.staging.draft() as draft:
-        lines = read_lines(warehouse.spark, source)
+        lines = read_lines(warehouse.spark, source, keep_returns=not header)
         draft.drop(RAW, QUARANTINED_LINES, COLUMN_TYPES)
-        run.records_loaded, rejected = stage_lines(draft, lines, header or _own_header(lines))
+        run.records_loaded, rejected = stage_lines(draft, lines, header, expected)
         run.message = f"Staged {source}; {rejected} lines are in quarantine."
     return run.records_loaded
 
 
-def extract_with_inferred_types(warehouse: Warehouse, source: str, header_line: str | None = None) -> DataFrame:
-    """Like `extract`, but with names from the header line and types from the values. Returns `column_types`.
+def extract_with_inferred_types(warehouse: Warehouse, source: str, header: Header | None = None) -> DataFrame:
+    """Like `extract`, but for any columns and with types from the values. Returns `column_types`.
 
-    The header line is by default the delivery's first. The text is parsed once; inference and
-    conversion then read its columnar copy.
+    The text is parsed once; inference and conversion then read its columnar copy.
     """
     with warehouse.runs.stage(EXTRACT) as run, warehouse.staging.draft() as draft:
-        lines = read_lines(warehouse.spark, source)
+        lines = read_lines(warehouse.spark, source, keep_returns=not header)
         draft.drop(RAW, QUARANTINED_LINES)
-        _, rejected = stage_lines(draft, lines, Header.parse(header_line) if header_line else _own_header(lines))
+        _, rejected = stage_lines(draft, lines, header)
         text = draft.read(RAW)
         draft.replace(COLUMN_TYPES, infer_types(text))
         types = dict(draft.read(COLUMN_TYPES).select("column_name", "inferred_type").collect())
@@ -59,21 +64,25 @@ def extract_with_inferred_types(warehouse: Warehouse, source: str, header_line:
     return draft.read(COLUMN_TYPES)
 
 
-def _own_header(lines: DataFrame) -> Header:
-    return Header.parse(first_line(lines) or STANDARD_HEADER.line)
-
-
-def stage_lines(draft: Draft, lines: DataFrame, header: Header, keep: Sequence[str] = ()) -> tuple[int, int]:
-    """Append accepted lines to the staging table and the others to quarantine; return both counts.
+def stage_lines(
+    draft: Draft, lines: DataFrame, header: Header | None, expected: Collection[str] = (), keep: Sequence[str] = ()
+) -> tuple[int, int]:
+    """Append accepted records to the staging table and the others to quarantine; return both counts.
 
-    `keep` names columns of `lines`, such as `file_name`, that are staged beside the fields.
+    `header` and `expected` are as for `extract`. `keep` may name `file_name`, to stage it beside the fields.
+    A column that only the staged rows or only the new ones have is null in the others.
     """
+    parsed, columns = (parse_lines(lines, header), header.columns) if header else parse_deliveries(lines, expected)
+    staged = draft.schema(RAW) if RAW in draft else StructType()
+    for name in (*columns, *keep):
+        if name not in staged.names:
+            staged.add(name, "string")
+    draft.declare(RAW, staged)
+
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in staged if field.name not in parsed.columns}
     target = F.when(F.col("reject_reason").isNull(), RAW).otherwise(QUARANTINED_LINES)
-    counts = draft.append_routed(
-        parse_lines(lines, header).withColumn(_ROUTE, target),
-        _ROUTE,
-        {RAW: [*header.columns, *keep], QUARANTINED_LINES: REJECTION_COLUMNS},
-    )
+    routed = parsed.withColumns({**absent, _ROUTE: target})
+    counts = draft.append_routed(routed, _ROUTE, {RAW: staged.names, QUARANTINED_LINES: REJECTION_COLUMNS})
     return counts[RAW], counts[QUARANTINED_LINES]
 
 

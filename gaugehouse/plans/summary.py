@@ -39,8 +39,8 @@ def aggregate(warehouse: Warehouse, layout: Layout | None = None) -> int:
 def publish_summary(warehouse: Warehouse, summary: DataFrame, layout: Layout | None = None) -> int:
     """Replace the published summary and return its rows. An empty or failing one leaves the old in place.
 
-    Without a layout the rows are written straight from the aggregation. `BY_MONTH` costs one more
-    shuffle and pays off if ranges will be backfilled.
+    Each file is sorted by location and date. Without a layout that takes no shuffle after the
+    aggregation. `BY_MONTH` costs one more and pays off if ranges will be backfilled.
     """
     with warehouse.presentation.draft() as draft:
         draft.marks.pop(SUMMARY_BASIS, None)

@@ -10,7 +10,7 @@ from gaugehouse.operators.daily import location_days
 from gaugehouse.operators.staging import conform
 from gaugehouse.operators.summary import daily_summary
 from gaugehouse.plans.summary import aggregate
-from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUN_EVENTS, RUNS, SCHEMAS, STAR, SUMMARY
+from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUN_EVENTS, SCHEMAS, SUMMARY
 from gaugehouse.session import scratch_path
 from gaugehouse.sources.csv_files import pack_deliveries
 from gaugehouse.sources.files import Folder
@@ -90,9 +90,8 @@ class Dataset:
     def warehouse(self, *tables: str, names: LayerNames | None = None) -> Warehouse:
         """A new warehouse that starts with these tables. They are attached where they lie, and never changed."""
         warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"), names)
-        homes = {warehouse.staging: [RAW], warehouse.star: STAR, warehouse.log: [RUNS]}
-        for layer, residents in homes.items():
-            if wanted := [table for table in residents if table in tables]:
+        for layer in warehouse.layers.values():
+            if wanted := [table for table in tables if warehouse.home_of(table) is layer]:
                 with layer.draft() as draft:
                     for table in wanted:
                         draft.attach(table, *self._files(table))

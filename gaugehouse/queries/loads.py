@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.csv_deliveries import usual_header
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.operators.reports import totals_by_place, with_location_names
 from gaugehouse.operators.run_state import run_state
@@ -16,7 +17,7 @@ from gaugehouse.plans.summary import read_summary
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.schemas import CSV_LINES, FACTS, LOCATIONS, RAW, RUNNING
 from gaugehouse.session import scratch_path
-from gaugehouse.sources.csv_files import usual_header
+from gaugehouse.sources.csv_files import read_lines, restore_deliveries
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -27,7 +28,7 @@ def extract_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    extract(warehouse, data.csv_folder())
+    extract(warehouse, data.csv_folder(), STANDARD_HEADER)
     return warehouse.staging.read(RAW)
 
 
@@ -36,9 +37,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per column, with the chosen type and the counts of values that led to it.
     """
-    data = Dataset(spark, data_dir)
-    header_line = usual_header(data.table(CSV_LINES)) or STANDARD_HEADER.line
-    return extract_with_inferred_types(data.warehouse(), data.csv_folder(), header_line)
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "csv")
+    restore_deliveries(data.table(CSV_LINES), folder)
+    header = usual_header(read_lines(spark, folder)) or STANDARD_HEADER
+    return extract_with_inferred_types(data.warehouse(), folder, header)
 
 
 def staging_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    refresh(warehouse, data.csv_folder())
+    refresh(warehouse, data.csv_folder(), STANDARD_HEADER)
     return with_location_names(read_summary(warehouse), warehouse.star.read(LOCATIONS))
 
 
@@ -93,10 +95,10 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, root = Dataset(spark, data_dir).csv_folder(), scratch_path(spark, "warehouse")
     with suppress(_Stopped):
-        refresh(Warehouse(spark, root, before_write=_stop_at_facts), source)
+        refresh(Warehouse(spark, root, before_write=_stop_at_facts), source, STANDARD_HEADER)
 
     reopened = Warehouse(spark, root)
-    refresh(reopened, source)
+    refresh(reopened, source, STANDARD_HEADER)
     open_runs = run_state(reopened.runs.events()).agg(F.count_if(F.col("status") == RUNNING)).scalar()
     totals = totals_by_place(read_summary(reopened), reopened.star.read(LOCATIONS))
     return totals.withColumn("open_runs", open_runs)

@@ -1,30 +1,24 @@
+-- uses: possible_readings
 WITH places AS (
     SELECT location_key,
         min(location_key) OVER (PARTITION BY lower(regexp_replace(trim(location, ' '), ' +', ' ', 'g'))) AS place_key
     FROM dim_location
     WHERE location IS NOT NULL
-), reports AS (
-    SELECT DISTINCT coalesce(place_key, f.location_key) AS location_key, date_key, condition_key,
-        min_temp, max_temp, humidity9am, humidity3pm, rainfall
-    FROM fact_weather f LEFT JOIN places USING (location_key)
-    WHERE f.location_key IS NOT NULL AND date_key IN (SELECT date_key FROM dim_date)
-), in_range AS (
-    SELECT location_key, date_key, upper(trim(wind_gust_dir, ' ')) AS direction,
+), compass AS (
+    SELECT unnest(string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW', ' ')) AS direction
+), tidy AS (
+    SELECT coalesce(place_key, f.location_key) AS location_key, date_key, direction,
         CASE lower(trim(rain_tomorrow, ' ')) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 ELSE 0.5 END::DOUBLE AS rain_score,
-        CASE WHEN min_temp BETWEEN -90 AND 60 THEN min_temp END AS low,
-        CASE WHEN max_temp BETWEEN -90 AND 60 THEN max_temp END AS high,
-        CASE WHEN humidity9am BETWEEN 0 AND 100 AND humidity3pm BETWEEN 0 AND 100
-            THEN (humidity9am + humidity3pm) / 2 END AS humidity,
-        CASE WHEN rainfall BETWEEN 0 AND 2000 THEN rainfall END AS rain
-    FROM reports LEFT JOIN dim_weather_condition USING (condition_key)
+        min_temp, max_temp, humidity9am, humidity3pm, rainfall
+    FROM possible_readings f
+    LEFT JOIN places USING (location_key)
+    LEFT JOIN dim_weather_condition USING (condition_key)
+    LEFT JOIN compass ON direction = upper(trim(wind_gust_dir, ' '))
+    WHERE date_key IN (SELECT date_key FROM dim_date)
 )
-SELECT location_key, date_key,
-    avg((low + high) / 2) FILTER (low <= high) AS avg_temp,
-    max(high) FILTER (low IS NULL OR low <= high) AS max_temp,
-    min(low) FILTER (high IS NULL OR low <= high) AS min_temp,
-    avg(humidity) AS avg_humidity, sum(rain) AS total_rainfall,
-    CASE WHEN list_contains(string_split('N NNE NE ENE E ESE SE SSE S SSW SW WSW W WNW NW NNW', ' '), direction)
-        THEN direction END AS dominant_wind_dir,
-    round(sum(rain_score) * 1e5 / count(*)) / 1e5 AS rain_probability
-FROM in_range
-GROUP BY location_key, date_key, dominant_wind_dir
+SELECT location_key, date_key, avg((min_temp + max_temp) / 2) AS avg_temp,
+    max(max_temp) AS max_temp, min(min_temp) AS min_temp,
+    avg((humidity9am + humidity3pm) / 2) AS avg_humidity, sum(rainfall) AS total_rainfall,
+    direction AS dominant_wind_dir, round(sum(rain_score) * 1e5 / count(*)) / 1e5 AS rain_probability
+FROM (SELECT DISTINCT * FROM tidy WHERE location_key IS NOT NULL UNION ALL SELECT * FROM tidy WHERE location_key IS NULL)
+GROUP BY location_key, date_key, direction

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.plans.facts import read_spelled_out
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.schemas import CONDITIONS, CSV_LINES, DATES, FACTS, RAW, RUN_EVENTS
@@ -18,7 +19,7 @@ def stream_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
-    replay_deliveries(data.table(CSV_LINES), partial(ingest.staging_load, warehouse))
+    replay_deliveries(data.table(CSV_LINES), partial(ingest.staging_load, warehouse, header=STANDARD_HEADER))
     return ingest.delivery_totals(warehouse.staging.current())
 
 

@@ -1,11 +1,10 @@
 """Delivered CSV files, read line by line.
 
 A delivery is either a plain file or, when it is too large for one writer, a folder of parts named
-`parts_of=0x<name in hex>`. Every record is one line, so Spark can split a file of any size.
+`parts_of=0x<name in hex>`. Files are read as lines, so Spark can split one of any size.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,35 +12,40 @@ from pyspark.sql import functions as F
 LINE_SCHEMA = "line string"
 _PARTS_OF = "parts_of"
 _HEX_MARK = "0x"
-_NUMERIC_FIELD = r"(\A|,)[0-9.-]+(,|\z)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and `line` for every line of a file, or of all files under a folder."""
-    return with_file_name(spark.read.schema(LINE_SCHEMA).text(str(path), recursiveFileLookup=True))
+def read_lines(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
+    """The lines of a file, or of all files under a folder, with the columns of `with_origin`.
 
+    With `keep_returns`, only a line feed ends a line, and carriage returns are part of the text.
+    """
+    reader = spark.read.schema(LINE_SCHEMA).options(**line_options(keep_returns))
+    return with_origin(reader.text(str(path), recursiveFileLookup=True))
+
+
+def line_options(keep_returns: bool) -> dict[str, str]:
+    """The options of a text reader that say where lines end."""
+    return {"lineSep": "\n"} if keep_returns else {}
 
-def with_file_name(lines: DataFrame) -> DataFrame:
-    """Put the name of its delivery beside each line of a batch or streaming text scan."""
-    return lines.select(_delivery_name().alias("file_name"), "line")
 
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Say where each `line` of a batch or streaming text scan comes from.
 
-def _delivery_name() -> Column:
+    `file_name` is the name of its delivery and `delivery` the path. `piece` is the part that one task reads, and
+    pieces sort as they follow each other.
+    """
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    own_name, has_parts = F.substring_index(path, "/", -1), parent.startswith(f"{_PARTS_OF}={_HEX_MARK}")
     of_parts = F.unhex(F.substring_index(parent, _HEX_MARK, -1)).cast("string")
     # The path is a URI, in which a plus sign is not a space.
-    of_file = F.try_url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(parent.startswith(f"{_PARTS_OF}={_HEX_MARK}"), of_parts).otherwise(of_file)
-
-
-def first_line(lines: DataFrame) -> str | None:
-    """The first line that is not blank, taking the files behind `lines` in the order of their paths."""
-    for uri in sorted(lines.inputFiles()):
-        found = read_lines(lines.sparkSession, unquote(uri)).where(F.trim("line") != "").first()
-        if found:
-            return found.line
-    return None
+    of_file = F.try_url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        F.when(has_parts, of_parts).otherwise(of_file).alias("file_name"),
+        F.when(has_parts, F.left(path, F.length(path) - F.length(own_name))).otherwise(path).alias("delivery"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("piece"),
+        "line",
+    )
 
 
 def restore_deliveries(archive: DataFrame, path: str, under: Sequence[str] = ()) -> None:
@@ -72,12 +76,3 @@ def _line_as_written() -> Column:
     # Readers drop a byte-order mark that opens a file. Any line may come first in a part, so a blank one shields it.
     line = F.col("line")
     return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias("line")
-
-
-def usual_header(archive: DataFrame) -> str | None:
-    """The line of names that most archived files start with, so that a file without one does no harm."""
-    first_ids = archive.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    without_numbers = archive.where(~F.col("line").rlike(_NUMERIC_FIELD))
-    starts = without_numbers.join(first_ids, "line_id", "left_semi").groupBy("line").count()
-    found = starts.orderBy(F.desc("count"), F.desc("line")).first()
-    return found.line if found else None

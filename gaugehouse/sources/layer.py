@@ -13,6 +13,7 @@ import copy
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ from gaugehouse.sources.pointer import ConcurrentPublishError, Pointer
 
 _logger = logging.getLogger(__name__)
 
+_VISIBLE = "[!_.]*"
+
 Progress = Callable[[str], None]
 
 
@@ -40,12 +43,20 @@ class MissingTableError(LookupError):
 class Layer:
     """The tables under one folder, which the first write creates.
 
-    `before_write` is told the name of each table that is about to be written.
+    `before_write` is told the name of each table that is about to be written. `file_order` names, for
+    some tables, the columns by which each file is sorted, so that readers can skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, before_write: Progress = log_progress) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        before_write: Progress = log_progress,
+        file_order: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
         self.spark = spark
         self.before_write = before_write
+        self.file_order = file_order or {}
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.pointer = Pointer(spark, self.path)
@@ -68,15 +79,14 @@ class Layer:
             return draft.replace(table, rows, layout)
 
     def unused_folders(self) -> list[str]:
-        """Folders that no current table uses: superseded data, failed writes and writes in progress."""
-        release = self.current()
-        used = {folder for table in release.tables for folder in release.folders(table)}
-        unused = []
-        for write in self.folder.matching("data/*"):
-            if f"{self.path}/{write}" not in used:
-                parts = {f"{self.path}/{part}" for part in self.folder.matching(f"{write}/*=*")}
-                unused += sorted(parts - used) if parts & used else [f"{self.path}/{write}"]
-        return unused
+        """Folders and files that no current table uses: superseded data, failed writes and writes in progress."""
+        used = {folder for entry in self.current().tables.values() for folder in entry["folders"]}
+        partly_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+        unused, unexplored = [], ["data"]
+        while unexplored:
+            for child in set(self.folder.matching(f"{unexplored.pop()}/{_VISIBLE}")) - used:
+                (unexplored if child in partly_used else unused).append(child)
+        return [f"{self.path}/{child}" for child in sorted(unused)]
 
 
 class Release:
@@ -104,7 +114,7 @@ class Release:
         return StructType.fromJson(self._entry(table)["schema"])
 
     def folders(self, table: str, part: Slice | None = None) -> list[str]:
-        """The full paths of the table's folders, or of those that `part` covers."""
+        """The full paths of the table's folders, or of those that `part` covers. Some may be single files."""
         chosen = [folder for folder in self._entry(table)["folders"] if part is None or part.covers(folder)]
         return [f"{self.layer.path}/{folder}" if folder.startswith("data/") else folder for folder in chosen]
 
@@ -166,45 +176,67 @@ class Draft(Release):
 
     def rewrite(self, table: str, part: Slice, rows: DataFrame, gathered: bool = False) -> int:
         """Put `rows` in the place of what `read(table, part)` returns, and return their number."""
+        self.drop_part(table, part)
+        return self.append(table, rows, part.layout, gathered)
+
+    def drop_part(self, table: str, part: Slice) -> None:
+        """Leave out of the table what `read(table, part)` returns."""
         entry = self._entry(table)
         entry["folders"] = [folder for folder in entry["folders"] if not part.covers(folder)]
-        return self.append(table, rows, part.layout, gathered)
+
+    def drop_files(self, table: str, files: set[str]) -> None:
+        """Leave single files out of the table. They are named relative to the layer."""
+        parents = {file.rpartition("/")[0] for file in files}
+        entry, kept = self._entry(table), []
+        for folder in entry["folders"]:
+            kept += self.layer.folder.matching(f"{folder}/{_VISIBLE}") if folder in parents else [folder]
+        entry["folders"] = [path for path in kept if path not in files]
 
     def append(self, table: str, rows: DataFrame, layout: Layout | None = None, gathered: bool = False) -> int:
         """Add `rows` to the table, creating it if need be, and return their number.
 
         Pass `gathered` if each task already holds rows of only a few folders, to save the shuffle.
         """
-        placed = rows
-        if layout:
-            placed = (rows if gathered else layout.gather(rows)).withColumn(layout.name, layout.column)
+        placed, split_by = _placed(rows, layout, gathered)
+        if order := self.layer.file_order.get(table):
+            placed = placed.sortWithinPartitions(*split_by, *order)
         counted = Observation()
-        folder = self._write(table, placed.observe(counted, F.count("*").alias("rows")), layout and layout.name)
+        folder = self._write(table, placed.observe(counted, F.count("*").alias("rows")), split_by)
         count = counted.get["rows"]
-        folders = self.layer.folder.matching(f"{folder}/*=*") if layout else [folder]
-        self._add(table, rows.schema, folders if count else [])
+        self._add(table, rows.schema, self._written(folder, layout) if count else [])
         return count
 
-    def append_routed(self, rows: DataFrame, route: str, columns: Mapping[str, Sequence[str]]) -> dict[str, int]:
+    def append_routed(
+        self,
+        rows: DataFrame,
+        route: str,
+        columns: Mapping[str, Sequence[str]],
+        layout: Layout | None = None,
+        gathered: bool = False,
+    ) -> dict[str, int]:
         """Add each row to the table that its `route` column names, in a single pass over `rows`.
 
         `columns` lists the columns of each table. Returns the number of rows that each table received.
         """
+        placed, split_by = _placed(rows, layout, gathered)
         counted = Observation()
         counts = [F.count_if(F.col(route) == table).alias(table) for table in columns]
-        folder = self._write("-".join(columns), rows.observe(counted, *counts), route)
+        folder = self._write("-".join(columns), placed.observe(counted, *counts), [route, *split_by])
         received = counted.get
         for table, names in columns.items():
             schema = StructType([rows.schema[name] for name in names])
-            self._add(table, schema, [f"{folder}/{route}={table}"] if received[table] else [])
+            self._add(table, schema, self._written(f"{folder}/{route}={table}", layout) if received[table] else [])
         return received
 
-    def _write(self, label: str, rows: DataFrame, partition_by: str | None) -> str:
+    def _write(self, label: str, rows: DataFrame, split_by: list[str]) -> str:
         self.layer.before_write(label)
         folder = f"data/{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.layer.path}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.layer.path}/{folder}", partitionBy=split_by or None)
         return folder
 
+    def _written(self, folder: str, layout: Layout | None) -> list[str]:
+        return self.layer.folder.matching(f"{folder}/*=*") if layout else [folder]
+
     def _add(self, table: str, schema: StructType, folders: list[str]) -> None:
         if table not in self:
             self.declare(table, schema)
@@ -213,6 +245,13 @@ class Draft(Release):
         self.tables[table]["folders"] += folders
 
 
+def _placed(rows: DataFrame, layout: Layout | None, gathered: bool) -> tuple[DataFrame, list[str]]:
+    """The rows as they are written, and the columns that name their folders."""
+    if not layout:
+        return rows, []
+    return (rows if gathered else layout.gather(rows)).withColumn(layout.name, layout.column), [layout.name]
+
+
 def _with_changes(latest: dict[str, Any], before: dict[str, Any], after: dict[str, Any]) -> dict[str, Any]:
     changed = {name for name in before | after if before.get(name) != after.get(name)}
     if contested := sorted(name for name in changed if latest.get(name) != before.get(name)):

@@ -1,5 +1,6 @@
 """How large tables are split into folders, so that a change rewrites only the folders it touches."""
 
+import re
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,14 +10,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows go to the folder `<name>=<value of expression>`. The expression has few possible values.
-
-    `order` names columns, if there are any, by which sorted rows stay together with those of their folder.
-    """
+    """Rows go to the folder `<name>=<value of expression>`. The expression has few possible values."""
 
     name: str
     expression: str
-    order: tuple[str, ...] = ()
 
     @property
     def column(self) -> Column:
@@ -34,9 +31,9 @@ class Layout:
         return Slice(self, frozenset(value for (value,) in rows.select(self.column).distinct().collect()))
 
     def value_of(self, folder: str) -> int | None:
-        """The value that all rows of a folder have, or None if it was not written in this layout."""
-        name, _, value = folder.rpartition("/")[2].partition("=")
-        return int(value) if name == self.name else None
+        """The value that all rows of a folder or file have, or None if it was not written in this layout."""
+        found = re.search(rf"/{self.name}=(-?\d+)(/part-[^/]*)?$", folder)
+        return int(found[1]) if found else None
 
 
 @dataclass(frozen=True)
@@ -68,7 +65,6 @@ BY_MONTH = Layout(
     "month",
     f"CASE WHEN date_key DIV 100 BETWEEN {_MONTHS[0]} AND {_MONTHS[-1]} AND date_key DIV 100 % 100 BETWEEN 1 AND 12 "
     f"THEN date_key DIV 100 ELSE {_NO_MONTH} END",
-    order=("date_key", "location_key"),
 )
 ALL_MONTHS = Slice(BY_MONTH, frozenset({_NO_MONTH, *_MONTHS}))
 
@@ -92,8 +88,3 @@ def with_preceding_months(months: Slice) -> Slice:
 def _with_next(months: Slice, sequence: list[int]) -> Slice:
     following = (after for month, after in pairwise([_NO_MONTH, *sequence, _NO_MONTH]) if month in months.values)
     return Slice(BY_MONTH, months.values.union(following))
-
-
-def by_hash(column: str, buckets: int) -> Layout:
-    """A fixed number of folders, chosen by the hash of a key."""
-    return Layout(f"{column}_bucket_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")

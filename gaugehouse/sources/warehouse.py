@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.parsing import quoted_name
+from gaugehouse.schemas import RAW, RUNS, STAR, SUMMARY
 from gaugehouse.sources.layer import Layer, Progress, Release, log_progress
 from gaugehouse.sources.run_log import RunLog
 
+# Reports ask for one location, oldest day first.
+_PRESENTATION_ORDER = {SUMMARY: ("location_key", "date_key")}
+
 
 @dataclass(frozen=True)
 class LayerNames:
@@ -33,7 +37,7 @@ class Warehouse:
         self.names = names or LayerNames()
         self.staging = Layer(spark, f"{root}/{self.names.staging}", before_write)
         self.star = Layer(spark, f"{root}/{self.names.star}", before_write)
-        self.presentation = Layer(spark, f"{root}/{self.names.presentation}", before_write)
+        self.presentation = Layer(spark, f"{root}/{self.names.presentation}", before_write, _PRESENTATION_ORDER)
         self.log = Layer(spark, f"{root}/{self.names.log}", before_write)
         self.runs = RunLog(spark, f"{self.log.path}/journal")
 
@@ -47,6 +51,10 @@ class Warehouse:
             self.names.log: self.log,
         }
 
+    def home_of(self, table: str) -> Layer:
+        """The layer that holds staging, a table of the star, the summary or the run log."""
+        return {RAW: self.staging, **dict.fromkeys(STAR, self.star), SUMMARY: self.presentation, RUNS: self.log}[table]
+
     def register(self) -> None:
         """Offer every published table as the view `layer.table`. Call it again to see newer releases."""
         for name, layer in self.layers.items():

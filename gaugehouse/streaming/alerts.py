@@ -1,18 +1,20 @@
 """Heavy-rain alerts that late facts can raise, revise or withdraw."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.dates import date_key
-from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain
+from gaugehouse.operators.lookup import broadcast_if_small
+from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain, with_windows
 from gaugehouse.operators.star import observations
-from gaugehouse.plans.merge import merge_into
+from gaugehouse.plans.merge import merge_into, revise_keys
+from gaugehouse.session import cut_lineage
 from gaugehouse.sources.layouts import BY_MONTH, with_following_months, with_preceding_months
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 DAILY_RAIN = "rain_daily"
 ALERTS = "heavy_rain_alerts"
+_WINDOW_KEY = ["window_start", "location_key"]
 
 
 def alert_load(
@@ -20,27 +22,21 @@ def alert_load(
 ) -> StreamingLoad:
     """Keep `heavy_rain_alerts` current: one row per location and three-day window that reaches the threshold.
 
-    Each batch is added to `rain_daily`, and the alerts of the months it can affect are derived anew.
-    Both tables are published together.
+    Each batch is added to `rain_daily`, and only the windows that contain one of its places and days are
+    judged anew. Both tables are published together.
     """
 
     def apply(batch: Batch) -> int:
-        draft, arrived = batch.draft, observations(batch.rows, dates)
-        months = BY_MONTH.touched_by(arrived)
-        merge_into(draft, DAILY_RAIN, months, daily_rain(arrived), add_daily_rain)
-
-        # A window belongs to the month of its first day, and may reach into the next month.
-        affected = with_preceding_months(months)
-        derived = heavy_rain(draft.read(DAILY_RAIN, with_following_months(affected)), threshold_mm)
-        draft.declare(ALERTS, derived.schema)
-        if not affected:
-            return 0
-        untouched = _where_start(draft.read(ALERTS), ~affected.holds_row)
-        return draft.replace(ALERTS, untouched.unionByName(_where_start(derived, affected.holds_row)).hint("rebalance"))
+        draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates)))
+        merge_into(draft, DAILY_RAIN, ["date_key", "location_key"], arrived, add_daily_rain, BY_MONTH)
+
+        windows = cut_lineage(with_windows(arrived).select(*_WINDOW_KEY, "window_end").distinct())
+        days = windows.select("location_key", F.explode(F.sequence("window_start", "window_end")).alias("obs_date"))
+        months = with_following_months(with_preceding_months(BY_MONTH.touched_by(arrived)))
+        nearby = draft.read(DAILY_RAIN, months).join(broadcast_if_small(days), days.columns, "left_semi")
+        heavy = heavy_rain(cut_lineage(nearby), threshold_mm)
+        alerts = heavy.join(windows, _WINDOW_KEY, "left_semi").select(*heavy.columns)
+        draft.declare(ALERTS, alerts.schema)
+        return revise_keys(draft, ALERTS, _WINDOW_KEY, windows, lambda _: alerts)
 
     return StreamingLoad("rain_alerts", facts, warehouse.presentation, warehouse.runs, apply)
-
-
-def _where_start(windows: DataFrame, condition: Column) -> DataFrame:
-    """The windows whose first day, taken as `date_key`, meets the condition."""
-    return windows.withColumn("date_key", date_key(F.col("window_start"))).where(condition).drop("date_key")

@@ -15,7 +15,7 @@ def _rows(warehouse: Warehouse, folder: str, table: str) -> DataFrame:
 
 
 def _staging(warehouse: Warehouse, folder: str) -> StreamingLoad:
-    return ingest.staging_load(warehouse, watch_lines(warehouse.spark, folder))
+    return ingest.staging_load(warehouse, watch_lines(warehouse.spark, folder, keep_returns=True))
 
 
 def _star(warehouse: Warehouse, folder: str) -> StreamingLoad:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import date_key
 from gaugehouse.functions.parsing import quoted_name
-from gaugehouse.operators.csv_lines import STANDARD_HEADER, Header
+from gaugehouse.operators.csv_lines import Header
 from gaugehouse.operators.staging import conform
 from gaugehouse.plans.facts import keyed_facts
 from gaugehouse.plans.staging import QUARANTINED_LINES, stage_lines
-from gaugehouse.schemas import EXTRACT, FACTS, RAW, TRANSFORM
+from gaugehouse.schemas import EXTRACT, FACTS, RAW, REPORT_FIELDS, TRANSFORM
 from gaugehouse.session import cut_lineage
 from gaugehouse.sources.layer import Release
 from gaugehouse.sources.layouts import BY_MONTH
@@ -17,14 +17,14 @@ from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 
-def staging_load(warehouse: Warehouse, lines: DataFrame, header: Header = STANDARD_HEADER) -> StreamingLoad:
-    """Append arriving CSV lines to the staging table with their `file_name`, and malformed ones to quarantine."""
+def staging_load(warehouse: Warehouse, lines: DataFrame, header: Header | None = None) -> StreamingLoad:
+    """Append arriving CSV records to the staging table with their `file_name`, and malformed ones to quarantine.
+
+    Files are read by their own headers unless a `header` is declared for all of them.
+    """
 
     def apply(batch: Batch) -> int:
-        if RAW in batch.draft and "file_name" not in (schema := batch.draft.schema(RAW)).names:
-            # Rows from an earlier batch extract stay, with a null file name.
-            batch.draft.declare(RAW, schema.add("file_name", "string"))
-        staged, _ = stage_lines(batch.draft, batch.rows, header, keep=["file_name"])
+        staged, _ = stage_lines(batch.draft, batch.rows, header, REPORT_FIELDS, keep=["file_name"])
         return staged
 
     return StreamingLoad(EXTRACT, lines, warehouse.staging, warehouse.runs, apply)

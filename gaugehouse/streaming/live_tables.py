@@ -11,8 +11,8 @@ from gaugehouse.operators.staging import conform, current_weather
 from gaugehouse.operators.star import scored_facts
 from gaugehouse.operators.summary import merge_summary_totals, summary_totals
 from gaugehouse.plans.merge import merge_into
-from gaugehouse.schemas import SUMMARY_COLUMNS
-from gaugehouse.sources.layouts import BY_MONTH, by_hash
+from gaugehouse.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
+from gaugehouse.sources.layouts import BY_MONTH
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import Batch, StreamingLoad
 
@@ -20,16 +20,13 @@ LIVE_SUMMARY = "weather_summary_live"
 CURRENT_WEATHER = "current_weather"
 LIVE_RUNS = "etl_log_live"
 
-BUCKETS = 16
-
 
 def summary_load(warehouse: Warehouse, facts: DataFrame, conditions: DataFrame, dates: DataFrame) -> StreamingLoad:
-    """Keep the daily summary of all facts streamed so far. Only months with new facts are rewritten."""
+    """Keep the daily summary of all facts streamed so far."""
 
     def apply(batch: Batch) -> int:
-        arrived = scored_facts(batch.rows, conditions, dates)
-        months = BY_MONTH.touched_by(arrived)
-        return merge_into(batch.draft, LIVE_SUMMARY, months, summary_totals(arrived), merge_summary_totals)
+        totals = summary_totals(scored_facts(batch.rows, conditions, dates))
+        return merge_into(batch.draft, LIVE_SUMMARY, SUMMARY_KEY, totals, merge_summary_totals, BY_MONTH)
 
     return StreamingLoad("live_summary", facts, warehouse.presentation, warehouse.runs, apply)
 
@@ -39,23 +36,21 @@ def read_live_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.presentation.read(LIVE_SUMMARY).select(*SUMMARY_COLUMNS)
 
 
-def current_weather_load(warehouse: Warehouse, staged: DataFrame, buckets: int = BUCKETS) -> StreamingLoad:
+def current_weather_load(warehouse: Warehouse, staged: DataFrame) -> StreamingLoad:
     """Keep each place's latest report in `current_weather`."""
 
     def apply(batch: Batch) -> int:
-        arrived = conform(batch.rows)
-        touched = by_hash("location", buckets).touched_by(arrived)
-        return merge_into(batch.draft, CURRENT_WEATHER, touched, current_weather(arrived), current_weather)
+        latest = current_weather(conform(batch.rows))
+        return merge_into(batch.draft, CURRENT_WEATHER, ["location"], latest, current_weather)
 
     return StreamingLoad("current_weather", staged, warehouse.presentation, warehouse.runs, apply)
 
 
-def run_state_load(warehouse: Warehouse, events: DataFrame, buckets: int = BUCKETS) -> StreamingLoad:
+def run_state_load(warehouse: Warehouse, events: DataFrame) -> StreamingLoad:
     """Keep the state of every run. An outcome that arrives before its start waits in the table for it."""
 
     def apply(batch: Batch) -> int:
-        touched = by_hash("id", buckets).touched_by(batch.rows)
-        return merge_into(batch.draft, LIVE_RUNS, touched, fold_events(batch.rows), combine_folds)
+        return merge_into(batch.draft, LIVE_RUNS, ["id"], fold_events(batch.rows), combine_folds)
 
     return StreamingLoad("live_runs", events, warehouse.log, warehouse.runs, apply)
 

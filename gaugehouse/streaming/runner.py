@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugehouse.session import small_table
-from gaugehouse.sources.csv_files import LINE_SCHEMA, with_file_name
+from gaugehouse.sources.csv_files import LINE_SCHEMA, line_options, with_origin
 from gaugehouse.sources.layer import Draft, Layer
 from gaugehouse.sources.run_log import Run, RunLog
 
@@ -24,9 +24,12 @@ def _watch(spark: SparkSession, schema: StructType | str, max_batch_bytes: int |
     return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
-def watch_lines(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """`file_name` and `line` for the CSV files that land under `folder`. Files must appear whole."""
-    return with_file_name(_watch(spark, LINE_SCHEMA, max_batch_bytes).text(str(folder)))
+def watch_lines(
+    spark: SparkSession, folder: str, max_batch_bytes: int | None = None, keep_returns: bool = False
+) -> DataFrame:
+    """The lines, as from `csv_files.read_lines`, of the files that land under `folder`. Files must appear whole."""
+    reader = _watch(spark, LINE_SCHEMA, max_batch_bytes).options(**line_options(keep_returns))
+    return with_origin(reader.text(str(folder)))
 
 
 def watch_parquet(

@@ -55,8 +55,10 @@ def test_refresh_then_report_query_and_export(spark, run, delivery, tmp_path):
     assert spark.read.json(run("export-json", root, tmp_path / "json").strip()).count() == 2
     assert spark.read.parquet(run("export-flat", root, tmp_path / "flat").strip()).count() == 2
     database = embedded_database(spark)
-    run("export-db", root, database.url)
+    run("export-db", root, database.url, "--tables", SUMMARY)
     assert database.read(spark, SUMMARY).count() == 2
+    assert run("export-db", root, database.url) == run("import-db", tmp_path / "moved", database.url)
+    assert run("aggregate", tmp_path / "moved") == "2 summary rows\n"
 
 
 def test_stages_alone_then_corrections_and_upkeep(run, delivery, tmp_path):
@@ -66,6 +68,8 @@ def test_stages_alone_then_corrections_and_upkeep(run, delivery, tmp_path):
     assert "bigint" in run("extract-typed", tmp_path, delivery(BIRCH.replace(",0,5,", ",0,61,")))
     assert "temp_range" in run("validate", tmp_path)
     assert run("upsert", tmp_path) == "1 changes\n"
+    run("history", tmp_path)
+    assert "61.0" in run("sql", tmp_path, "SELECT * FROM warehouse_layer.report_history")
     for command in ("rollback", "remove-copies", "adopt-keys", "compact", "aggregate-new", "aggregate-changed"):
         run(command, tmp_path)
     run("backfill", tmp_path, 20240101, 20240131)

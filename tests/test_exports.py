@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.plans.exports import export_by_year, export_json
-from gaugehouse.plans.migration import import_star
+from gaugehouse.plans.migration import IMPORT, export_warehouse, import_warehouse
+from gaugehouse.plans.repairs import roll_back_failed_loads
+from gaugehouse.plans.run_log import merge_run_log
 from gaugehouse.plans.summary import aggregate, read_summary
-from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS, SCHEMAS, SUMMARY
+from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS, RAW, RUNS, SCHEMAS, STAR, SUMMARY
 from gaugehouse.sources.jdbc import Database, embedded_database
 from gaugehouse.sources.json_lines import read_json_lines
 from gaugehouse.sources.pointer import OutputFolder
-from tests.small_star import SUMMARY_ROWS, TABLES
+from tests.small_star import ON_TIME, SUMMARY_ROWS, TABLES
 from tests.support import assert_same_rows, failing, records, table
 
 FRAGILE_ROWS = [
@@ -72,7 +74,24 @@ def test_a_star_moves_in_from_a_database(spark, warehouse, small_star):
     facts = small_star.table(FACTS).drop("load_id", "received_at")
     database.replace(FACTS, facts.withColumns({"date_key": F.col("date_key").cast("int"), "sunshine": F.lit(7.5)}))
 
-    assert import_star(warehouse, database) == len(TABLES[FACTS])
+    assert import_warehouse(warehouse, database, STAR) == sum(map(len, TABLES.values()))
     assert warehouse.star.read(FACTS).where("load_id IS NULL OR received_at IS NULL").isEmpty()
     aggregate(warehouse)
     assert_same_rows(read_summary(warehouse), SUMMARY_ROWS)
+
+
+def test_a_rollback_finds_the_loads_that_failed_before_a_move(spark, warehouse, loaded_warehouse):
+    failure = (2, "transform", "failed", ON_TIME, None, 0, "two\nlines")
+    loaded_warehouse.log.replace(RUNS, table(spark, RUNS, [failure]))
+    database = embedded_database(spark)
+    export_warehouse(loaded_warehouse, database, [FACTS, RUNS])
+    import_warehouse(warehouse, database, [FACTS, RUNS])
+    assert records(warehouse.log.read(RUNS)) == [failure]
+    roll_back_failed_loads(warehouse, merge_run_log(warehouse))
+    assert records(warehouse.star.read(FACTS).groupBy("load_id").count()) == [(1, 12)]
+
+    with pytest.raises(Exception, match=f"(?i){RAW}"):
+        import_warehouse(warehouse, database, [FACTS, RAW])
+    assert warehouse.star.read(FACTS).count() == 12
+    noted = database.read(spark, RUNS).where(F.col("process_name") == IMPORT)
+    assert records(noted.select("status", "records_loaded")) == [("failed", 0), ("success", 14)]

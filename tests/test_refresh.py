@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from gaugehouse.operators.csv_deliveries import usual_header
 from gaugehouse.operators.csv_lines import STANDARD_HEADER, Header
 from gaugehouse.plans.facts import transform
 from gaugehouse.plans.refresh import RefreshCounts, refresh
@@ -12,7 +13,7 @@ from gaugehouse.plans.run_log import merge_run_log
 from gaugehouse.plans.staging import CLEAN_REPORTS, QUARANTINED_LINES, extract, extract_with_inferred_types, validate
 from gaugehouse.plans.summary import publish_summary, read_summary
 from gaugehouse.schemas import CSV_LINES, RAW, RUNS, SUMMARY
-from gaugehouse.sources.csv_files import pack_deliveries, restore_deliveries, usual_header
+from gaugehouse.sources.csv_files import pack_deliveries, read_lines, restore_deliveries
 from gaugehouse.sources.run_log import RunLog
 from tests.small_star import SUMMARY_ROWS, staged_report
 from tests.support import assert_same_rows, failing, logged_runs, records, table
@@ -34,8 +35,9 @@ def deliver(folder: Path, text: str, name: str = "delivery.csv") -> str:
     return str(folder / name)
 
 
-def test_extract_stages_text_and_quarantines_malformed_lines(warehouse, tmp_path):
-    assert extract(warehouse, deliver(tmp_path, DELIVERY, "día 1+2.csv")) == 4
+@pytest.mark.parametrize("header", [None, STANDARD_HEADER], ids=["own", "declared"])
+def test_extract_stages_text_and_quarantines_malformed_lines(warehouse, tmp_path, header):
+    assert extract(warehouse, deliver(tmp_path, DELIVERY, "día 1+2.csv"), header) == 4
     assert records(warehouse.staging.read(RAW)) == [
         ("2024-01-01", "Alder", "10.5", "20", "80", "60", "1.5", "N", "Yes"),
         ("2024-01-02", "Alder", *[None] * 7),
@@ -54,7 +56,7 @@ def test_a_second_refresh_gives_the_same_rows_whatever_the_order_of_lines(wareho
         (2, 20240229, -0.5, 3, -4, 95.5, 0, None, 0),
     ]
     for text in (DELIVERY, "\n".join(reversed(DELIVERY.splitlines()))):
-        assert refresh(warehouse, deliver(tmp_path, text)) == RefreshCounts(staged=4, facts=4, summary=3)
+        assert refresh(warehouse, deliver(tmp_path, text), STANDARD_HEADER) == RefreshCounts(4, 4, summary=3)
         assert_same_rows(read_summary(warehouse), expected)
     stages = [("extract", "success", 4), ("transform", "success", 4), ("aggregate_presentation", "success", 3)]
     assert logged_runs(warehouse) == stages * 2
@@ -66,7 +68,7 @@ def test_a_file_with_other_columns_loads_through_a_column_map(warehouse, tmp_pat
         "2008-12-01,Alder,NA,13,23,71,22,0.6,W,No\r\n"
     )
     column_map = {"Date": "obs_date", "Min.Temp": "min_temp", "Wet": "rain_tomorrow"}
-    refresh(warehouse, deliver(tmp_path, text), header=None, column_map=column_map)
+    refresh(warehouse, deliver(tmp_path, text), column_map=column_map)
     assert "Sunshine" in warehouse.staging.read(RAW).columns
     assert_same_rows(read_summary(warehouse), [(1, 20081201, 18, 23, 13, 46.5, 0.6, "W", 0)])
 
@@ -141,16 +143,20 @@ def test_unusable_column_names_get_their_position():
     assert Header.parse('a,A,,file_name,"b,c"').columns == ("a", "A_2", "_3", "file_name_4", "b,c")
 
 
-def test_archived_files_without_a_header_do_not_decide_the_names(spark):
+def test_archived_files_without_a_header_do_not_decide_the_names(spark, tmp_path):
+    def header_of(lines):
+        restore_deliveries(table(spark, CSV_LINES, lines), folder := str(tmp_path / str(len(lines))))
+        return usual_header(read_lines(spark, folder))
+
     lines = [(1, "a.csv", "1,2"), (2, "b.csv", "1,2"), (5, "c.csv", "z,z"), (4, "c.csv", "x,y")]
-    assert usual_header(table(spark, CSV_LINES, lines)) == "x,y"
-    assert usual_header(table(spark, CSV_LINES, lines[:2])) is None
+    assert header_of(lines).line == "x,y"
+    assert header_of(lines[:2]) is None
 
 
 @pytest.mark.parametrize("write", [pack_deliveries, restore_deliveries])
 def test_an_archived_line_keeps_its_byte_order_mark(spark, warehouse, tmp_path, write):
     write(table(spark, CSV_LINES, [(1, "a.csv", "\ufeffx")]), str(tmp_path / "files"))
-    extract(warehouse, str(tmp_path / "files"))
+    extract(warehouse, str(tmp_path / "files"), STANDARD_HEADER)
     assert records(warehouse.staging.read(RAW).select("obs_date")) == [("\ufeffx",)]
 
 

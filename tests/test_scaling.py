@@ -8,15 +8,21 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gaugehouse.operators import nearest
 from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
-from gaugehouse.operators.nearest import nearest_neighbours
+from gaugehouse.operators.nearest import cut_into_cells, nearest_neighbours
 from gaugehouse.operators.ordered import number_rows, running
-from gaugehouse.operators.reports import location_report, recent_summaries
+from gaugehouse.operators.reports import location_history, location_report, recent_summaries
+from gaugehouse.operators.star import mark_superseded
 from gaugehouse.operators.trends import hottest_locations
+from gaugehouse.plans.facts import upsert_facts
 from gaugehouse.plans.summary import read_summary
-from gaugehouse.schemas import LOCATIONS
+from gaugehouse.queries.dataset import Dataset
+from gaugehouse.schemas import FACTS, LOCATIONS, RAW
 from gaugehouse.session import overridden, shared_folder, small_table
-from tests.support import assert_same_rows, physical_plan, records
+from gaugehouse.sources.layer import Draft
+from tests.small_star import staged_report
+from tests.support import assert_same_rows, physical_plan, records, table
 
 ROWS = 6000
 
@@ -73,8 +79,10 @@ def test_running_aggregates_equal_a_window(skewed, partition_by):
     )
 
 
-@pytest.mark.parametrize("size", [1, 4, 600])
-def test_nearest_neighbours_equal_a_search_of_all_pairs(spark, size):
+@pytest.mark.parametrize(("size", "largest_cell"), [(1, 1000), (4, 1), (600, 1000), (600, 20)])
+def test_nearest_neighbours_equal_a_search_of_all_pairs(spark, size, largest_cell, monkeypatch):
+    monkeypatch.setattr(nearest, "_HALVINGS_PER_PASS", 3)
+    monkeypatch.setattr(nearest, "_VISITORS_PER_GROUP", 100)
     # Whole coordinates make distances tie, and a third of the points are copies of one.
     vectors = np.random.default_rng(0).integers(0, 9, (size, 4)).astype(float)
     vectors[::3] = vectors[0]
@@ -83,7 +91,42 @@ def test_nearest_neighbours_equal_a_search_of_all_pairs(spark, size):
     for key, vector in enumerate(vectors):
         others = sorted((np.linalg.norm(vector - vectors[other]), other) for other in range(size) if other != key)
         expected += [(key, position, other, distance) for position, (distance, other) in enumerate(others[:5], 1)]
-    assert_same_rows(nearest_neighbours(points, 5), expected)
+    assert_same_rows(nearest_neighbours(points, 5, largest_cell), expected)
+
+
+def test_crowded_cells_are_cut_again_until_all_are_small(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_HALVINGS_PER_PASS", 4)
+    # Most of the points crowd into one corner.
+    vector = F.array(*((F.hash("id", F.lit(axis)) / 2**31) ** 9 for axis in range(3))).alias("vector")
+    placed, passes = cut_into_cells(spark.range(ROWS).select(F.col("id").alias("key"), vector, F.lit(1).alias("copy")), 50)
+    sizes = [size for _, size in placed.groupBy("cell").count().collect()]
+    assert len(passes) > 1 and sum(sizes) == ROWS and max(sizes) <= 50
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_day_of_a_flooding_location_is_joined_by_several_tasks(spark):
+    # The location has a third of the facts, yet none of its 2,000 days is a frequent key.
+    location = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") + 1).alias("location_key")
+    stored = spark.range(60_000, numPartitions=10).select(location, (F.col("id") % 2000).alias("date_key"))
+    changes = small_table(spark, [(1, 7, 1)], "location_key bigint, date_key bigint, superseded_by bigint")
+    by_task = mark_superseded(stored, changes).groupBy(F.spark_partition_id()).agg(F.count("superseded_by")).collect()
+    assert sum(count for _, count in by_task) == 10 and sum(count > 0 for _, count in by_task) > 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_joins_the_stored_facts_once(spark, loaded_warehouse, monkeypatch):
+    plans, write = [], Draft._write
+
+    def noting_the_plan(draft, label, rows, split_by):
+        plans.append(physical_plan(rows))
+        return write(draft, label, rows, split_by)
+
+    loaded_warehouse.staging.replace(RAW, table(spark, RAW, [staged_report(1, "2024-01-02", "Alder")]))
+    january = loaded_warehouse.star.current().folders(FACTS)[0]
+    monkeypatch.setattr(Draft, "_write", noting_the_plan)
+    upsert_facts(loaded_warehouse)
+    (reading,) = (plan for plan in plans if january in plan)
+    assert (reading.count(january), reading.count("Join")) == (1, 1)
 
 
 def test_the_summary_shuffles_once_and_reads_only_what_it_needs(small_star):
@@ -95,12 +138,21 @@ def test_the_summary_shuffles_once_and_reads_only_what_it_needs(small_star):
 
 def test_reports_push_their_filters_and_limits_down(small_star):
     published = read_summary(small_star.summarised_warehouse())
-    assert "EqualTo(location_key,2)" in physical_plan(location_report(published, 2).history)
+    assert "EqualTo(location_key,2)" in physical_plan(location_history(published, 2))
     assert "TakeOrderedAndProject" in physical_plan(recent_summaries(published))
     ranking = physical_plan(hottest_locations(small_star.days(), small_star.table(LOCATIONS)))
     assert re.search("WindowGroupLimit .* Partial", ranking)
 
 
+def test_summary_files_are_sorted_and_a_report_reads_its_location_once(spark, data_root):
+    published = read_summary(Dataset(spark, str(data_root / "sf0.001")).summarised_warehouse())
+    for file in published.inputFiles():
+        keys = spark.read.parquet(file).select("location_key", "date_key").collect()
+        assert keys == records(keys)
+    report = location_report(published)
+    assert not any("FileScan" in physical_plan(part) for part in (report.headline, report.trend, report.history))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
