@@ -101,9 +101,9 @@ def _checked_headers(deliveries: DataFrame, expected: Collection[str]) -> list[H
 
 
 def _all_columns(headers: Iterable[Header]) -> list[str]:
-    """The report fields that any header names, in their usual order and spelling, and then the others sorted."""
-    names = {name.lower(): name for name in sorted(name for header in headers for name in header.columns)}
-    others = [names[name] for name in sorted(names) if name not in REPORT_FIELDS]
+    """The report fields that any header names, in their usual order and spelling, and then the other names."""
+    names = {name.lower(): name for header in headers for name in header.columns}
+    others = [name for folded, name in names.items() if folded not in REPORT_FIELDS]
     return [field for field in REPORT_FIELDS if field in names or not names] + others
 
 
