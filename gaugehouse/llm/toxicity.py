@@ -10,6 +10,7 @@ keeps a few insults visible in a text of any length.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -186,14 +187,17 @@ def _candidate_terms(sample: DataFrame, categories: int, max_terms: int) -> np.n
     return np.unique(np.array(terms, np.int64))
 
 
+def _terms(text: str) -> set[str]:
+    """The words and runs of symbols, their beginnings, and once more the beginnings that several of them share."""
+    tokens = set(_TOKEN.findall(text.lower()))
+    stems = Counter([token[:length] + " " for length in _STEM_LENGTHS for token in tokens if len(token) >= length])
+    return tokens.union(stems, [stem + "again" for stem, count in stems.items() if count > 1])
+
+
 def _term_hashes(texts: pa.Array) -> pa.ListArray:
-    """For each text, the hashes of its distinct words, word beginnings and runs of symbols."""
-    hashes = []
-    for text in texts:
-        tokens = set(_TOKEN.findall(text.as_py().lower()))
-        stems = {token[:length] + " " for length in _STEM_LENGTHS for token in tokens if len(token) >= length}
-        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, tokens | stems)), np.uint64))
-    return pa.array([np.sort(some.view(np.int64)) for some in hashes], pa.list_(pa.int64()))
+    terms = (map(str.encode, _terms(text.as_py())) for text in texts)
+    hashes = (np.fromiter(map(xxhash.xxh3_64_intdigest, some), np.uint64).view(np.int64) for some in terms)
+    return pa.array(list(map(np.sort, hashes)), pa.list_(pa.int64()))
 
 
 def _indicators(hashes: pa.ListArray, terms: np.ndarray) -> SparseRows:
