@@ -6,6 +6,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.ranks import whole_quotient
 from gaugehouse.llm.corpus import ROW_KEY, text_hash, whole_text
 from gaugehouse.session import cut_lineage
 
@@ -57,16 +58,20 @@ def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
     Words are far from independent, so their summed evidence is divided by the root of their number. That keeps
     mixed and short texts between the domains. A null or empty text has no tokens and gets the priors.
     """
-    rows = documents.select("doc_id", text_hash(), F.monotonically_increasing_id().alias("row"), "text")
-    words = _words(rows, "row", *ROW_KEY).join(F.broadcast(model.evidence), "bucket", "left")
-    tokens = F.count("bucket")
+    rows = documents.select("doc_id", text_hash(), F.spark_partition_id().alias("origin"), "text")
+    words = _words(rows, "origin", *ROW_KEY).join(F.broadcast(model.evidence), "bucket", "left")
+    # Identical rows of one partition are added up together and taken apart again. Unlike a row number, that key
+    # is the same when a lost task runs again.
+    repeats = F.count_if("is_first")
+    tokens = whole_quotient(F.count("bucket"), repeats)
     scores = [
-        prior + F.zeroifnull(F.sum(f"evidence_{number}")) / F.sqrt(F.greatest(tokens, F.lit(1)))
+        prior + F.zeroifnull(F.sum(f"evidence_{number}")) / repeats / F.sqrt(F.greatest(tokens, F.lit(1)))
         for number, prior in enumerate(model.log_priors)
     ]
     return (
-        words.groupBy("row", *ROW_KEY)
-        .agg(tokens.alias("n_tokens"), F.array(*scores).cast("array<double>").alias("scores"))
+        words.groupBy("origin", *ROW_KEY)
+        .agg(repeats.alias("repeats"), tokens.alias("n_tokens"), F.array(*scores).cast("array<double>").alias("scores"))
+        .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
         .withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
         .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
         .select(*ROW_KEY, "n_tokens", F.transform("odds", lambda odds: odds / F.col("total")).alias("posterior"))
