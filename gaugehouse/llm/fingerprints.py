@@ -105,7 +105,9 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return cut_lineage(known.groupBy("fingerprint").agg(F.count("*").alias("rows")))
 
 
-def _search(distinct: DataFrame, radius: int, key_blocks: int, tile_rows: int, digest: Digest, schema: str) -> DataFrame:
+def _search(
+    distinct: DataFrame, radius: int, key_blocks: int, tile_rows: int, digest: Digest, schema: str
+) -> DataFrame:
     """Digest every ordered pair within the radius once, in the first table that holds it."""
     masks = table_masks(radius, key_blocks)
 

@@ -129,7 +129,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         known = LanguageModel(languages, tuple(SuffixAutomaton(**table) for table in tables.value), phrase_bits)
-        found = [one for some in text_slices(texts, _TEXT_BYTES_AT_ONCE) for one in known.identify(texts[some].to_pylist())]
+        runs = (texts[some].to_pylist() for some in text_slices(texts, _TEXT_BYTES_AT_ONCE))
+        found = [one for run in runs for one in known.identify(run)]
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     rows = documents.drop("lang_pred", "score")

@@ -47,7 +47,8 @@ _SENTENCES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:"
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -81,5 +82,7 @@ def standard_templates() -> list[tuple[str, str]]:
             templates.append((licence, _GNU_HEADER.format(name, version)))
     for short, name in _COMMONS.items():
         names[f"CC-{short}-4.0"] = [f"CC {short} 4.0", f"Creative Commons {name} 4.0 International License"]
-    templates += [(licence, f"SPDX-License-Identifier: {licence}") for licence in names]
-    return templates + [(licence, notice.format(name)) for licence in names for name in names[licence] for notice in _NOTICES]
+    for licence, own_names in names.items():
+        templates.append((licence, f"SPDX-License-Identifier: {licence}"))
+        templates += [(licence, notice.format(name)) for name in own_names for notice in _NOTICES]
+    return templates

@@ -77,7 +77,7 @@ class TemplateIndex:
             for number, other in self._postings.get(term, ()):
                 products[number] += weight * other
         length = hypot(*weights.values())
-        return {number: round(product / length / self._templates[number][1], 12) for number, product in products.items()}
+        return {number: round(products[number] / length / self._templates[number][1], 12) for number in products}
 
 
 def stated_licence(

@@ -99,4 +99,5 @@ def resample(documents: DataFrame, drawn: DataFrame) -> DataFrame:
 def _totals(rows: DataFrame, domains: int, rate: Column, *others: Column) -> list[float]:
     """Over all tokens, the sum of the rate times each posterior, and then that of each of `others`."""
     values = [*(rate * F.col("posterior")[number] for number in range(domains)), *others]
-    return list(rows.agg(*(F.zeroifnull(F.sum(value * F.col("n_tokens"))) for value in values)).first()) if values else []
+    sums = [F.zeroifnull(F.sum(value * F.col("n_tokens"))) for value in values]
+    return list(rows.agg(*sums).first()) if sums else []

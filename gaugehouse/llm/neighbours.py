@@ -5,6 +5,7 @@ with the best estimates, and then only those whose upper bound still reaches the
 of candidates is cut short, so a neighbour is missed only if its estimate is off by more than its bound.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
@@ -12,7 +13,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.batches import bounded_slices
@@ -53,15 +54,11 @@ def build_index(vectors: DataFrame, code_bits: int = CODE_BITS, seed: int = 0) -
         {len(centre): vars(Quantiser.around(centre, code_bits, seed)) for centre in _centres(usable)}
     )
 
-    def encode(batches):
-        for batch in batches:
-            for dimensions in np.unique(batch["dimensions"]):
-                rows = batch.filter(batch["dimensions"].to_numpy() == dimensions)
-                codes = Quantiser(**quantisers.value[dimensions]).encode(_units(_matrix(rows)))
-                rows = rows.append_column("bits", pa.array(map(bytes, codes.bits), pa.binary()))
-                for name in _SCALARS:
-                    rows = rows.append_column(name, pa.array(getattr(codes, name)))
-                yield rows
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimensions, rows in _of_equal_length(batches):
+            codes = Quantiser(**quantisers.value[dimensions]).encode(_units(_matrix(rows)))
+            added = [pa.array(map(bytes, codes.bits), pa.binary()), *(getattr(codes, name) for name in _SCALARS)]
+            yield pa.record_batch(rows.columns + added, [*rows.column_names, "bits", *_SCALARS])
 
     schema = f"{usable.schema.toDDL()}, bits binary, offset double, scale double, error double"
     return VectorIndex(cut_lineage(usable.mapInArrow(encode, schema)), sizes, quantisers)
@@ -119,15 +116,25 @@ def _sizes(usable: DataFrame) -> dict[int, int]:
     return dict(usable.groupBy("dimensions").count().collect())
 
 
+def _of_equal_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = batch["dimensions"].to_numpy()
+        yield from ((dimensions, batch.filter(lengths == dimensions)) for dimensions in np.unique(lengths).tolist())
+
+
 def _centres(usable: DataFrame) -> list[np.ndarray]:
     """The mean unit vector for each number of dimensions, rounded so that the order of adding does not show."""
 
-    def add_up(batches):
-        for batch in batches:
-            for dimensions in np.unique(batch["dimensions"]).tolist():
-                units = _units(_matrix(batch.filter(batch["dimensions"].to_numpy() == dimensions)))
-                columns = [np.full(dimensions, dimensions), np.arange(dimensions), units.sum(axis=0)]
-                yield pa.record_batch([*columns, np.full(dimensions, len(units))], ["dimensions", "axis", "total", "rows"])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dimensions, rows in _of_equal_length(batches):
+            yield pa.record_batch(
+                {
+                    "dimensions": np.full(dimensions, dimensions),
+                    "axis": np.arange(dimensions),
+                    "total": _units(_matrix(rows)).sum(axis=0),
+                    "rows": np.full(dimensions, len(rows)),
+                }
+            )
 
     sums = usable.mapInArrow(add_up, "dimensions bigint, axis bigint, total double, rows bigint")
     means = sums.groupBy("dimensions", "axis").agg(F.round(F.sum("total") / F.sum("rows"), 6).alias("mean"))
@@ -140,7 +147,7 @@ def _block_count(sizes: dict[int, int], block_rows: int) -> Column:
     return F.coalesce(*counts, F.lit(None).cast("int"))
 
 
-def _in_tiles(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]):
+def _in_tiles(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> GroupedData:
     """Group rows by their own block, once for each block of the other side. Both are a name and a number."""
     tile = ("dimensions", "query_block", "index_block")
     return (

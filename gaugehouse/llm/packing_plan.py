@@ -88,8 +88,8 @@ def best_knapsack(sizes: np.ndarray, prices: np.ndarray, limits: np.ndarray, cap
 def _length_classes(histogram: np.ndarray, max_classes: int) -> list[np.ndarray]:
     """The lengths that occur, in the narrowest bands of equal width that give at most `max_classes` groups."""
     lengths = np.flatnonzero(histogram)
-    width = next(width for width in range(1, len(histogram) + 1) if len(np.unique((lengths - 1) // width)) <= max_classes)
-    return np.split(lengths, np.flatnonzero(np.diff((lengths - 1) // width)) + 1)
+    borders = (np.flatnonzero(np.diff((lengths - 1) // width)) + 1 for width in range(1, len(histogram)))
+    return np.split(lengths, next(some for some in borders if len(some) < max_classes))
 
 
 def _rounded(

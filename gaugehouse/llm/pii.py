@@ -38,7 +38,8 @@ def pseudonymised(text: Column, secret: str, kinds: Sequence[str] = KINDS, inver
         pieces = F.zip_with(gaps, matches["text"], lambda gap, value: F.concat_ws("", gap, value))
         return _result(F.array_join(pieces, ""), F.array_compact(matches["kind"]))
 
-    replacements = F.transform(F.regexp_extract_all(text, pattern, 0), lambda one: _replace(one, formats, secret, inverse))
+    values = F.regexp_extract_all(text, pattern, 0)
+    replacements = F.transform(values, lambda value: _replace(value, formats, secret, inverse))
     untouched = _result(text, F.array().cast("array<string>"))
     return F.when(text.rlike(_HINT), evaluated_once(replacements, rewritten)).otherwise(untouched)
 
@@ -72,5 +73,8 @@ def _replace(value: Column, formats: Sequence[Format], secret: str, inverse: boo
         spelled = evaluated_once(permuted, lambda new: by_format(number, [one.spell(value, new) for one in formats]))
         return F.struct(kind.alias("kind"), F.coalesce(spelled, value).alias("text"))
 
-    fits = [F.when(value.rlike(f"^(?:{one.pattern})$"), F.when(one.is_valid(value), number)) for number, one in enumerate(formats)]
+    fits = [
+        F.when(value.rlike(f"^(?:{one.pattern})$"), F.when(one.is_valid(value), number))
+        for number, one in enumerate(formats)
+    ]
     return evaluated_once(F.coalesce(*fits), in_format)

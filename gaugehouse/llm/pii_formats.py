@@ -97,7 +97,8 @@ def _digits_only(text: Column) -> Column:
 
 def _luhn_remainder(text: Column) -> Column:
     def term(character: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, character).otherwise(F.translate(character, "0123456789", "0246813579")).cast("int")
+        doubled = F.translate(character, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, character).otherwise(doubled).cast("int")
 
     terms = F.transform(_characters(F.reverse(_digits_only(text))), term)
     return F.aggregate(terms, F.lit(0), lambda total, one: total + one) % 10
@@ -161,7 +162,8 @@ def _date(pattern: str, fields: str, layout: str) -> Format:
         """A day that does not exist runs over into another month, and is then written differently."""
         return F.regexp_replace(evaluated_once(day(text), written), r"\b0", "") == F.regexp_replace(text, r"\b0", "")
 
-    return Format("date", _NUMBER_START + pattern + _NUMBER_END, digits, lambda _: F.lit(list(_DAY_RADICES)), spell, is_valid)
+    bounded = _NUMBER_START + pattern + _NUMBER_END
+    return Format("date", bounded, digits, lambda _: F.lit(list(_DAY_RADICES)), spell, is_valid)
 
 
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)

@@ -189,7 +189,8 @@ def decode_blocks(codes: Sequence[bytes], lengths: Sequence[int], vocabulary_siz
     value, span = words[word - 2].astype(np.int64) << _WORD_BITS | words[word - 1], np.full(len(codes), _FULL_RANGE)
     ids = np.empty((len(codes), max(lengths)), model.followers.dtype)
     for first, stop in _stretches(max(lengths)):
-        occupants, first_slots = model.recount(ids[:, :first]).occupants(), np.arange(len(codes), dtype=np.int32) * first
+        occupants = model.recount(ids[:, :first]).occupants()
+        first_slots = np.arange(len(codes), dtype=np.int32) * first
         columns = np.empty((stop - first, len(codes)), ids.dtype)
         for column in columns:
             model.predict()

@@ -68,7 +68,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: Vocabulary) -
         F.col("doc_id").cast("bigint"), text_hash(), F.spark_partition_id().alias("origin"), whole_text().alias("text")
     )
     shards = rows.repartitionByRange(*ROW_KEY, "origin").sortWithinPartitions(*ROW_KEY)
-    shards.mapInArrow(encode, _FRAME).withColumn("shard", F.spark_partition_id()).write.options(**_ENVELOPE).parquet(path)
+    frames = shards.mapInArrow(encode, _FRAME).withColumn("shard", F.spark_partition_id())
+    frames.write.options(**_ENVELOPE).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +100,8 @@ def _frames(doc_ids: pa.Array, ids: pa.ListArray, start: int, vocabulary_size: i
     contents = [values[offsets[frame.start] : offsets[frame.stop]] for frame in frames]
     cut = [np.split(content, range(BLOCK_TOKENS, len(content), BLOCK_TOKENS)) for content in contents]
     blocks = [block for some in cut for block in some]
-    codes = (code for some in _even_groups(np.ones(len(blocks))) for code in encode_blocks(blocks[some], vocabulary_size))
+    groups = _even_groups(np.ones(len(blocks)))
+    codes = (code for some in groups for code in encode_blocks(blocks[some], vocabulary_size))
     return [
         {
             "start": start + int(offsets[frame.start]),
@@ -116,7 +118,8 @@ def _documents(frames: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     lengths, checksums, codes = (column.to_pylist() for column in frames["blocks"].flatten().flatten())
     (vocabulary_size,) = pc.unique(frames["vocabulary_size"]).to_pylist()
     groups = _even_groups(np.ones(len(codes)))
-    blocks = zip((ids for some in groups for ids in decode_blocks(codes[some], lengths[some], vocabulary_size)), checksums)
+    decoded = (ids for some in groups for ids in decode_blocks(codes[some], lengths[some], vocabulary_size))
+    blocks = zip(decoded, checksums)
     for frame, count in zip(frames.drop_columns("blocks").to_pylist(), frames["blocks"].value_lengths().to_pylist()):
         own_blocks = list(islice(blocks, count))
         for number, (ids, checksum) in enumerate(own_blocks):

@@ -58,7 +58,8 @@ def test_neighbours_are_counted_with_their_copies(spark):
     fingerprints = clustered_fingerprints(3)
     fingerprints += [fingerprints[7]] * 200
     rows = [(one, "mine", "mine") for one in [*fingerprints, None]]
-    counted = with_neighbour_counts(small_table(spark, rows, "fingerprint bigint, neighbours string, row string"), tile_rows=3)
+    given = small_table(spark, rows, "fingerprint bigint, neighbours string, row string")
+    counted = with_neighbour_counts(given, tile_rows=3)
     expected = [(one, "mine", sum(distance(one, other) <= 3 for other in fingerprints) - 1) for one in fingerprints]
     assert records(counted) == records([*expected, (None, "mine", 0)])
 

@@ -19,8 +19,8 @@ CYRILLIC = ("жи", "до", "ля", "ст", "ю")
 def plain_phrases(known: bytes, text: bytes) -> int:
     phrases = start = 0
     while start < len(text):
-        length = max((size for size in range(1, len(text) - start + 1) if text[start : start + size] in known), default=1)
-        phrases, start = phrases + 1, start + length
+        ends = (end for end in range(start + 1, len(text) + 1) if text[start:end] in known)
+        phrases, start = phrases + 1, max(ends, default=start + 1)
     return phrases
 
 
@@ -39,7 +39,8 @@ def test_the_automaton_parses_into_longest_matches(known, texts):
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
-    predicted = language_predictions(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id").toPandas()
+    corpus = read_table(spark, sample_dir, "documents")
+    predicted = language_predictions(spark, sample_dir).join(corpus, "doc_id").toPandas()
     held_out = predicted[predicted["held_out"]]
     assert len(predicted) == 1000 and 200 < len(held_out) < 300
     assert (held_out["lang"] == held_out["lang_pred"]).mean() > 0.98
@@ -47,8 +48,8 @@ def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
 
 
 def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
-    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    relabelled = read_table(spark, sample_dir, "documents").withColumn("lang", F.when(is_held_out, "xx").otherwise("yy"))
+    language = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "xx").otherwise("yy")
+    relabelled = read_table(spark, sample_dir, "documents").withColumn("lang", language)
     relabelled.write.parquet(str(tmp_path / "documents.parquet"))
     assert records(language_predictions(spark, str(tmp_path)).select("lang_pred").distinct()) == [("yy",)]
 

@@ -74,8 +74,9 @@ def test_every_wording_is_recognised_as_the_least_licence_that_has_it(index):
 def test_the_similarity_is_the_cosine_of_the_two_vectors():
     index = TemplateIndex([("Own", "use it under our own licence"), ("Other", "another licence")])
     template, text = index.vector("use it under our own licence"), index.vector("do use it under our licence")
-    cosine = sum(weight * text.get(term, 0) for term, weight in template.items()) / hypot(*template.values())
-    assert index.best_match("do use it under our licence", 0.1) == ("Own", pytest.approx(cosine / hypot(*text.values())))
+    product = sum(weight * text.get(term, 0) for term, weight in template.items())
+    cosine = product / hypot(*template.values()) / hypot(*text.values())
+    assert index.best_match("do use it under our licence", 0.1) == ("Own", pytest.approx(cosine))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -101,5 +102,6 @@ def test_the_nearest_licence_file_is_inherited(spark):
 
 def test_odd_documents_under_a_licence_at_the_root_and_an_empty_table(spark):
     rows = [(0, "LICENSE", MIT), (0, "LICENSE", MIT), *((doc_id, "a/b", text) for doc_id, text in odd_documents())]
-    assert records(scan_licences(files(spark, rows)).select("doc_id", "licence")) == records((row[0], "MIT") for row in rows)
+    found = scan_licences(files(spark, rows)).select("doc_id", "licence")
+    assert records(found) == records((row[0], "MIT") for row in rows)
     assert scan_licences(files(spark, [])).isEmpty()

@@ -27,7 +27,8 @@ def soft(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(seed), "plain") for seed in range(30)] + [(prose(seed, 80, OTHER_SYLLABLES), "other") for seed in range(9)]
+    rows = [(prose(seed), "plain") for seed in range(30)]
+    rows += [(prose(seed, 80, OTHER_SYLLABLES), "other") for seed in range(9)]
     return train_domains(small_table(spark, [*rows, (None, "other"), (prose(0), None)], "text string, domain string"))
 
 
@@ -94,4 +95,5 @@ def test_the_sample_corpus_is_halved_with_less_junk_and_more_of_the_small_langua
     totals = shares.groupBy("domain").agg(F.sum(tokens), F.sum(tokens * F.col("rate"))).collect()
     weights = [before**0.5 * (0.1 if domain == "junk" else 1) for domain, before, _ in totals]
     budget = sum(before for _, before, _ in totals) / 2
-    assert [after for _, _, after in totals] == pytest.approx([budget * one / sum(weights) for one in weights], rel=0.01)
+    targets = [budget * weight / sum(weights) for weight in weights]
+    assert [after for _, _, after in totals] == pytest.approx(targets, rel=0.01)

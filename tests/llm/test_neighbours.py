@@ -47,7 +47,8 @@ def test_estimates_are_unbiased_and_within_their_errors(dimensions):
 def test_the_sample_embeddings(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect()
-    assert recall(records(embedding_neighbours(spark, folder)), plain_neighbours(rows, range(0, len(rows), 50), 5)) > 0.98
+    exact = plain_neighbours(rows, range(0, len(rows), 50), 5)
+    assert recall(records(embedding_neighbours(spark, folder)), exact) > 0.98
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -72,7 +72,7 @@ def test_the_sample_corpus(spark, sample_dir, plain_ids):
     for doc_id, text in read_table(spark, sample_dir, "documents").select("doc_id", "text").collect():
         ids = np.array(plain_ids(text), "<u4")
         pieces = np.split(ids, range(CAPACITY, len(ids), CAPACITY))
-        expected += [(doc_id, number, number * CAPACITY, len(own), zlib.crc32(own)) for number, own in enumerate(pieces)]
+        expected += [(doc_id, nth, nth * CAPACITY, len(own), zlib.crc32(own)) for nth, own in enumerate(pieces)]
     packed = packed_pieces(spark, sample_dir).collect()
     assert records(piece[:5] for piece in packed) == records(expected)
     assert gapless_sequences(packed) <= ceil(sum(piece.length for piece in packed) / CAPACITY) + 1
@@ -83,10 +83,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, vocabulary, pl
     packed = pack(cut_pieces(documents(spark, odd_documents()), vocabulary, capacity=100), capacity=100)
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert gapless_sequences(pieces, capacity=100) == len(sequences)
-    found = [
-        (piece.doc_id, piece.start, np.frombuffer(sequences[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist())
-        for piece in pieces
-    ]
+    ids = {number: np.frombuffer(sequence.ids, "<u4").tolist() for number, sequence in sequences.items()}
+    found = [(piece.doc_id, piece.start, ids[piece.sequence_id][piece.offset :][: piece.length]) for piece in pieces]
     whole = [(doc_id, plain_ids(text)) for doc_id, text in odd_documents()]
     expected = [(doc_id, start, ids[start : start + 100]) for doc_id, ids in whole for start in range(0, len(ids), 100)]
     assert records(found) == records(expected)
@@ -94,7 +92,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, vocabulary, pl
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_flood_of_equal_pieces_is_spread_over_tasks(spark):
-    columns = {"doc_id": F.lit(1), "piece": F.lit(0), "length": F.lit(10), "number": F.lit("mine"), "offset": F.lit("mine")}
+    values = {"doc_id": 1, "piece": 0, "length": 10, "number": "mine", "offset": "mine"}
+    columns = {name: F.lit(value) for name, value in values.items()}
     packed = pack(spark.range(5000, numPartitions=10).withColumns(columns), capacity=100)
     assert gapless_sequences(packed.where("number = 'mine'").collect(), capacity=100) == 500
     assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2000

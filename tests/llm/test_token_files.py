@@ -101,7 +101,7 @@ def test_odd_documents_read_back_from_several_shards(spark, vocabulary, plain_id
 def test_a_damaged_block_is_noticed(spark, vocabulary, tmp_path):
     write_token_files(documents(spark, [(1, prose(1, 500))]), str(tmp_path / "whole"), vocabulary)
     # The damage is made up for the test.
-    damaged = F.transform("blocks", lambda block: block.withField("code", F.overlay(block.code, F.lit(b"\xff\xff"), 90)))
+    damaged = F.transform("blocks", lambda one: one.withField("code", F.overlay(one.code, F.lit(b"\xff\xff"), 90)))
     spark.read.parquet(str(tmp_path / "whole")).withColumn("blocks", damaged).write.parquet(str(tmp_path / "damaged"))
     with pytest.raises(PythonException, match="The block at token 0 is damaged"):
         read_token_files(spark, str(tmp_path / "damaged")).collect()
