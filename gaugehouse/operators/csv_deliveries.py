@@ -42,16 +42,17 @@ def parse_deliveries(lines: DataFrame, expected: Collection[str] = ()) -> tuple[
     records = lines.select("delivery", "file_name", "line")
     if not (spanning := deliveries.where("may_span").select("delivery", "may_span")).isEmpty():
         marked = lookup(_with_place(lines), spanning, ["delivery"])
-        records = marked.where(F.col("may_span").isNull()).select(*records.columns).union(_joined(marked.where("may_span")))
+        single_lines = marked.where(F.col("may_span").isNull()).select(*records.columns)
+        records = single_lines.union(_joined(marked.where("may_span")))
 
-    line, fields = F.col("line"), F.col("fields")
+    line, fields, positions = F.col("line"), F.col("fields"), F.col("positions")
     reason = csv_fields.reject_reason(fields, F.col("width"))
     parsed = (
         lookup(records.withColumn("line", _without_return(line)), deliveries, ["delivery"])
         .where((F.trim(line) != "") & (line != F.col("header")))
         .withColumn("fields", csv_fields.split_fields(line))
         .select(
-            *(csv_fields.field_text(fields, F.col("positions")[index]).alias(name) for index, name in enumerate(columns)),
+            *(csv_fields.field_text(fields, positions[index]).alias(name) for index, name in enumerate(columns)),
             "file_name",
             reason.alias("reject_reason"),
             F.array_size(fields).alias("field_count"),

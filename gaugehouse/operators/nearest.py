@@ -81,8 +81,8 @@ def cut_into_cells(points: DataFrame, largest_cell: int) -> tuple[DataFrame, lis
             return placed, passes
         lot = F.pmod(F.xxhash64("key", F.lit(len(passes))), F.col("count"))
         sample = lookup(distinct, crowded, ["cell"]).where(lot < _SAMPLE_PER_CELL * 2 ** F.col("halvings"))
-        passes.append(cut_lineage(sample.groupBy("cell").applyInPandas(place_cuts, "cell bigint, planes array<double>")))
-        placed = _descend(placed, passes[-1])
+        cuts = cut_lineage(sample.groupBy("cell").applyInPandas(place_cuts, "cell bigint, planes array<double>"))
+        placed, passes = _descend(placed, cuts), [*passes, cuts]
 
 
 def _with_copy_numbers(points: DataFrame, most: int) -> DataFrame:
@@ -93,7 +93,7 @@ def _with_copy_numbers(points: DataFrame, most: int) -> DataFrame:
 
 
 def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Move the rows of cells that were cut to the part they lie in or, if they have a `radius`, to all that it reaches."""
+    """Move the rows of each cut cell to the part they lie in or, if they have a `radius`, to all that it reaches."""
 
     def to_parts(members: pd.DataFrame, cut: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(members["vector"])

@@ -126,7 +126,8 @@ def refreshes(runs: DataFrame, longest_pause: timedelta = timedelta(minutes=1))
     chains = runs.where(F.col("process_name") == EXTRACT).select("start_time", _as_link().alias("first"))
     for earlier, later in (("first", "second"), ("second", "third")):
         # Chains that have ended are given a key of their own, so that they do not all meet under null.
-        after = F.struct(F.coalesce(f"{earlier}.id", "first.id").alias("id"), F.col(earlier).isNotNull().alias("goes_on"))
+        goes_on = F.col(earlier).isNotNull().alias("goes_on")
+        after = F.struct(F.coalesce(f"{earlier}.id", "first.id").alias("id"), goes_on)
         chains = chains.withColumn("after", after).join(links.toDF("after", later), "after", "left")
 
     chain = F.array_compact(F.array("first", "second", "third"))
@@ -229,7 +230,7 @@ def unusual_volumes(
 
 
 def _usual_ranges(loads: DataFrame, tail_percent: int, days: int, min_runs: int) -> DataFrame:
-    """Per stage and day. Counts that agree in their length and first two digits share a bin, and a range has whole bins.
+    """The range per stage and day, in whole bins of the counts that agree in their length and first two digits.
 
     There are fewer than 2,000 such bins, so no group here grows with the number of runs.
     """

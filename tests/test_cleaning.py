@@ -20,7 +20,8 @@ def fact(location=1, day=1, condition=1, low=5.0, high=15.0, rain=10.0):
 def cleaned_summary(spark, facts):
     locations = table(spark, LOCATIONS, [(1, "Alder"), (2, " ALDER")])
     conditions = table(spark, CONDITIONS, [(1, "N", "Yes"), (2, "N", "Yes"), (3, " n", "YES ")])
-    return daily_summary(cleaned_facts(table(spark, FACTS, facts), locations, conditions, table(spark, DATES, CALENDAR * 2)))
+    dates = table(spark, DATES, CALENDAR * 2)
+    return daily_summary(cleaned_facts(table(spark, FACTS, facts), locations, conditions, dates))
 
 
 def test_one_report_under_several_keys_and_spellings_counts_once(spark):

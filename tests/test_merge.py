@@ -103,7 +103,8 @@ def test_the_run_states(spark, warehouse):
     load = live_tables.run_state_load(warehouse, events("running", []))
     load.publish_batch(events("running", range(4000)), 0)
     assert rows_written(load.layer, live_tables.LIVE_RUNS, load.publish_batch, events("success", [5, 3999]), 1) <= 200
-    assert records(live_tables.read_live_runs(warehouse).groupBy("status").count()) == [("running", 3998), ("success", 2)]
+    by_status = live_tables.read_live_runs(warehouse).groupBy("status").count()
+    assert records(by_status) == [("running", 3998), ("success", 2)]
 
 
 @pytest.mark.usefixtures("small_files")
@@ -115,7 +116,8 @@ def test_the_current_weather(spark, warehouse):
     load.publish_batch(reports("2024-01-01", range(4000)), 0)
     newer = reports("2024-01-02", [1, 2, 4000])
     assert rows_written(load.layer, live_tables.CURRENT_WEATHER, load.publish_batch, newer, 1) <= 201
-    assert records(load.layer.read(live_tables.CURRENT_WEATHER).groupBy(F.day("obs_date")).count()) == [(1, 3998), (2, 3)]
+    by_day = load.layer.read(live_tables.CURRENT_WEATHER).groupBy(F.day("obs_date")).count()
+    assert records(by_day) == [(1, 3998), (2, 3)]
 
 
 @pytest.mark.usefixtures("small_files")

@@ -98,7 +98,8 @@ def test_crowded_cells_are_cut_again_until_all_are_small(spark, monkeypatch):
     monkeypatch.setattr(nearest, "_HALVINGS_PER_PASS", 4)
     # Most of the points crowd into one corner.
     vector = F.array(*((F.hash("id", F.lit(axis)) / 2**31) ** 9 for axis in range(3))).alias("vector")
-    placed, passes = cut_into_cells(spark.range(ROWS).select(F.col("id").alias("key"), vector, F.lit(1).alias("copy")), 50)
+    points = spark.range(ROWS).select(F.col("id").alias("key"), vector, F.lit(1).alias("copy"))
+    placed, passes = cut_into_cells(points, largest_cell=50)
     sizes = [size for _, size in placed.groupBy("cell").count().collect()]
     assert len(passes) > 1 and sum(sizes) == ROWS and max(sizes) <= 50
 
