@@ -6,7 +6,6 @@ from math import log
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from gaugehouse.llm.fingerprints import close_fingerprints, fingerprint, likeness, with_neighbour_counts
 from gaugehouse.llm.simhash import as_hex
