@@ -1,10 +1,34 @@
 """NumPy and Arrow helpers that keep the memory of a task bounded."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_TEXT_BYTES_AT_ONCE = 4 << 20
+
+
+def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply a function to a text column without nulls, a few megabytes at a time."""
+
+    @F.arrow_udf(result_type)
+    def in_runs(texts: pa.Array) -> pa.Array:
+        release_memory()
+        return pa.concat_arrays([function(texts[some]) for some in text_slices(texts, _TEXT_BYTES_AT_ONCE)])
+
+    return in_runs(text)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves many tasks. Arrow's allocator and the C library's would each keep their own peak for good.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import text_slices
+from gaugehouse.llm.batches import map_texts
 from gaugehouse.llm.corpus import whole_text
 from gaugehouse.llm.suffix_automaton import SuffixAutomaton
 from gaugehouse.session import small_table
@@ -28,7 +28,6 @@ MAX_LANGUAGES = 256
 MAX_MODEL_BYTES = 512 << 20
 # A long text is parsed in stretches, side by side. Each cut costs at most one more phrase in any language.
 STRETCH_BYTES = 1024
-_TEXT_BYTES_AT_ONCE = 6 << 20
 _LENGTH_BITS = 8
 _BLANK_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -126,12 +125,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     tables = documents.sparkSession.sparkContext.broadcast([vars(automaton) for automaton in model.automata])
     languages, phrase_bits = model.languages, model.phrase_bits
 
-    @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         known = LanguageModel(languages, tuple(SuffixAutomaton(**table) for table in tables.value), phrase_bits)
-        runs = (texts[some].to_pylist() for some in text_slices(texts, _TEXT_BYTES_AT_ONCE))
-        found = [one for run in runs for one in known.identify(run)]
-        return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+        return pa.array(known.identify(texts.to_pylist()), pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    rows = documents.drop("lang_pred", "score")
-    return rows.select(F.struct("*").alias("row"), identify(whole_text()).alias("found")).select("row.*", "found.*")
+    found = map_texts(whole_text(), identify, "lang_pred string, score double").alias("found")
+    return documents.drop("lang_pred", "score").select(F.struct("*").alias("row"), found).select("row.*", "found.*")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.batches import map_texts
 from gaugehouse.llm.corpus import whole_text
 from gaugehouse.llm.licence_templates import standard_templates
 from gaugehouse.operators.lookup import lookup
@@ -88,12 +89,11 @@ def stated_licence(
     """A struct of the `licence` that a whole text states and its `similarity`; both are null if it states none."""
     index = TemplateIndex(templates or standard_templates())
 
-    @F.arrow_udf("licence string, similarity double")
     def match(texts: pa.Array) -> pa.Array:
         matches = [index.best_match(one.as_py(), min_similarity) or (None, None) for one in texts]
         return pa.array(matches, pa.struct({"licence": pa.string(), "similarity": pa.float64()}))
 
-    return match(whole_text(text))
+    return map_texts(whole_text(text), match, "licence string, similarity double")
 
 
 def scan_licences(

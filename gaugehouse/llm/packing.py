@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import bounded_slices, offsets_of, ranges
+from gaugehouse.llm.batches import bounded_slices, offsets_of, ranges, release_memory
 from gaugehouse.llm.corpus import whole_text
 from gaugehouse.llm.packing_plan import MAX_CLASSES, Layout, plan_layouts
 from gaugehouse.llm.tokenization import Vocabulary, as_binary
@@ -29,6 +29,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids in vocabulary.encode_batches(batches):
+            release_memory()
             offsets, values = ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
             pieces = -(-np.diff(offsets) // capacity)
             owner, piece = np.repeat(np.arange(len(pieces)), pieces), ranges(np.zeros_like(pieces), pieces)

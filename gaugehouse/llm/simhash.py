@@ -9,6 +9,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.batches import map_texts
+
 BITS = 64
 _SEED = 42
 _VOTERS_AT_ONCE = 16_384
@@ -33,12 +35,7 @@ def vote(hashes: np.ndarray, weights: np.ndarray) -> int:
 
 def fingerprint_column(text: Column, fingerprint_of: Callable[[str], int]) -> Column:
     """Apply a function to each text, none of which is null, in Arrow batches."""
-
-    @F.arrow_udf("bigint")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(one.as_py()) for one in texts], pa.int64())
-
-    return fingerprints(text)
+    return map_texts(text, lambda texts: pa.array(map(fingerprint_of, texts.to_pylist()), pa.int64()), "bigint")
 
 
 def as_hex(fingerprint: Column | str) -> Column:

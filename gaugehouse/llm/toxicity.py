@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.batches import text_slices
+from gaugehouse.llm.batches import map_texts
 from gaugehouse.llm.corpus import labelled_sample, whole_text
 from gaugehouse.llm.logistic import LogisticModel, SparseRows, fit_logistic
 from gaugehouse.session import cut_lineage
@@ -32,7 +32,6 @@ MAX_TERMS = 4096
 THRESHOLD = 0.5
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _STEM_LENGTHS = (4, 6)
-_TEXT_BYTES_AT_ONCE = 4 << 20
 # A term is used if it is so many times as frequent within a category as outside, with a G statistic of
 # at least so much. Candidates need half of each, so that the choice within a fold hardly rests on its own rows.
 _MIN_LIFT = 4.0
@@ -82,18 +81,13 @@ def train_chain(
     A null label leaves the row out for that category only. An id counts once however often it is repeated,
     and copies of a text share a fold. Without labelled rows, a category's probability is 0 for any text.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def term_hashes(texts: pa.Array) -> pa.Array:
-        return _term_hashes(texts)
-
     flags = F.array([F.col(category).cast("boolean").cast("double") for category in categories]).alias("flags")
     sample = cut_lineage(
         labelled_sample(documents.select("doc_id", "text"), labels.select("doc_id", flags), max_rows).select(
             "doc_id",
             "flags",
             F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
-            term_hashes(whole_text()).alias("terms"),
+            map_texts(whole_text(), _term_hashes, "array<bigint>").alias("terms"),
         )
     )
     terms = _candidate_terms(sample, len(categories), max_terms)
@@ -112,12 +106,10 @@ def train_chain(
 def category_probabilities(chain: ClassifierChain, text: str = "text") -> Column:
     """A map from each category to its probability for a whole text. A null text counts as empty."""
 
-    @F.arrow_udf("array<double>")
     def predict(texts: pa.Array) -> pa.Array:
-        rows = [row for some in text_slices(texts, _TEXT_BYTES_AT_ONCE) for row in chain.predict(texts[some])]
-        return pa.array(rows, pa.list_(pa.float64()))
+        return pa.array(list(chain.predict(texts)), pa.list_(pa.float64()))
 
-    return F.map_from_arrays(F.lit(list(chain.categories)), predict(whole_text(text)))
+    return F.map_from_arrays(F.lit(list(chain.categories)), map_texts(whole_text(text), predict, "array<double>"))
 
 
 def drop_toxic(
