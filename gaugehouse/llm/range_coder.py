@@ -26,7 +26,8 @@ MAX_VOCABULARY = 2 ** (31 - _COUNT_BITS) - BLOCK_TOKENS
 # The sizes of the hash tables of orders 1 and 2, and how many ids they remember beyond a recount.
 _CONTEXT_BITS = (9, 11)
 _REMEMBERED = 256
-_GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
+# The fractional parts of the golden ratio and of the root of 2, which spread evenly spaced slots evenly.
+_HASH_FACTORS = np.uint32(0x9E3779B1), np.uint32(0x6A09E667)
 _LEARNING_RATE = np.float32(1 / 32)
 _LEAST_WEIGHT = np.float32(1 / 1024)
 _KEPT, _LEARNED, _GRANTED = 1 - _LEARNING_RATE, _LEARNING_RATE * (1 - 4 * _LEAST_WEIGHT), _LEARNING_RATE * _LEAST_WEIGHT
@@ -37,43 +38,50 @@ _SMALLEST_RANGE = 1 << 30
 _FULL_RANGE = _SMALLEST_RANGE << _WORD_BITS
 
 
-class _Counts:
-    """The distinct ids in each row of a history, in ascending order, with their counts and places.
+class _Line:
+    """Where each id lies on the probability line of each block, given the blocks' histories as rows.
 
-    The probability line has a slot for each id of the history, in sorted order, followed by one for each id of
-    the vocabulary. An id's *place* packs its first slot and its count into one number.
+    The line has a slot for each id of the history, in sorted order, followed by one for each id of the
+    vocabulary. An id's *place* packs its first slot and its count into one number.
     """
 
-    def __init__(self, history: np.ndarray) -> None:
-        blocks, self.counted = history.shape
-        history, is_first = np.sort(history, axis=1), np.ones(history.shape, bool)
-        np.not_equal(history[:, 1:], history[:, :-1], out=is_first[:, 1:])
-        firsts = np.flatnonzero(is_first)
-        self.ids, self.counts = history.take(firsts).astype(np.int64), np.diff(firsts, append=history.size)
-        self.borders = np.searchsorted(firsts, np.arange(blocks + 1) * self.counted)
-        slots = firsts - np.repeat(np.arange(blocks) * self.counted, np.diff(self.borders))
-        self.places = (slots << _COUNT_BITS | self.counts).astype(np.int32)
-
-    def places_of(self, ids: np.ndarray, vocabulary_size: int) -> np.ndarray:
+    def __init__(self, history: np.ndarray, vocabulary_size: int) -> None:
+        (blocks, self._counted), self._vocabulary_size = history.shape, vocabulary_size
+        self._sorted, is_first = np.sort(history, axis=1), np.ones(history.shape, bool)
+        np.not_equal(self._sorted[:, 1:], self._sorted[:, :-1], out=is_first[:, 1:])
+        firsts, rows = np.flatnonzero(is_first).astype(np.int32), np.arange(blocks + 1, dtype=np.int32) * self._counted
+        self._seen, self._counts = self._sorted.take(firsts).astype(np.intp), np.diff(firsts, append=rows[-1])
+        self._borders = np.searchsorted(firsts, rows)
+        self._places = (firsts - np.repeat(rows[:-1], np.diff(self._borders))) << _COUNT_BITS | self._counts
+
+    def places_of(self, ids: np.ndarray) -> np.ndarray:
         """The place of each id on the line of its row."""
-        place_of = np.arange(self.counted, self.counted + vocabulary_size, dtype=np.int32) << _COUNT_BITS
-        places, if_unseen = np.empty(ids.shape, np.int32), place_of.take(self.ids)
-        for own_ids, own_places, (first, stop) in zip(ids, places, pairwise(self.borders.tolist())):
-            seen = self.ids[first:stop]
-            place_of[seen] = self.places[first:stop]
+        place_of = np.arange(self._counted, self._counted + self._vocabulary_size, dtype=np.int32) << _COUNT_BITS
+        places, if_unseen = np.empty(ids.shape, np.int32), place_of.take(self._seen)
+        for own_ids, own_places, (first, stop) in zip(ids, places, pairwise(self._borders.tolist())):
+            seen = self._seen[first:stop]
+            place_of[seen] = self._places[first:stop]
             place_of.take(own_ids, out=own_places, mode="clip")
             place_of[seen] = if_unseen[first:stop]
         return places
 
-    def occupants(self) -> np.ndarray:
-        """For the slots of all histories in turn, and one spare: the id in the high half and its place in the low."""
-        return np.repeat(np.append(self.ids << 32 | self.places, 0), np.append(self.counts, 1))
+    def counted_places(self) -> np.ndarray:
+        """The place of the id in each slot of the histories, row after row."""
+        return np.repeat(self._places, self._counts) if self._counted else np.zeros(1, np.int32)
+
+    def name_ids(self, slots: np.ndarray) -> None:
+        """Overwrite each slot with its id on the line of its row."""
+        id_in = np.arange(-self._counted, self._vocabulary_size).astype(slots.dtype)
+        for own_slots, history in zip(slots, self._sorted):
+            id_in[: self._counted] = history
+            own_slots[:] = id_in.take(own_slots, mode="clip")
 
 
 class _Mixture:
     """The models of several blocks that are all at the same position.
 
-    On the line, the ids that orders 1 and 2 guess are widened by the weights of these orders.
+    An id is known here by its first slot. On the line, the ids that orders 1 and 2 guess are widened by the
+    weights of these orders.
     """
 
     def __init__(self, blocks: int, vocabulary_size: int) -> None:
@@ -88,22 +96,23 @@ class _Mixture:
         self.weights = np.full((4, blocks), 0.25, np.float32)
         self.shares = np.empty((4, blocks), np.int32)
 
-    def recount(self, history: np.ndarray) -> _Counts:
+    def recount(self, history: np.ndarray) -> _Line:
         """Base order 0 on these ids. That moves all slots, so orders 1 and 2 learn again from the last few."""
         blocks, counted = history.shape
-        self.followers.fill(0)
         self.counted = np.full(blocks, counted, np.int32)
         room = 0.999 * (2**_PROBABILITY_BITS - self.vocabulary_size)
         slots = np.array([self.vocabulary_size, max(counted, 1), 1, 1])
         self.full_widths = np.repeat(room / slots, blocks).astype(np.float32).reshape(self.weights.shape)
 
-        counts, recent = _Counts(history), history[:, -_REMEMBERED:].astype(np.uint32)
-        followers = (counts.places_of(recent[:, 2:], self.vocabulary_size) >> _COUNT_BITS).astype(self.followers.dtype)
-        last = recent[:, :-1] * _GOLDEN_RATIO_HASH
-        for order, contexts in enumerate((last[:, 1:], (last[:, :-1] ^ recent[:, 1:-1]) * _GOLDEN_RATIO_HASH)):
-            cells = self.first_cells[order, :, None] + (contexts >> (32 - _CONTEXT_BITS[order]))
-            self.followers.put(cells, followers)
-        return counts
+        line = _Line(history, self.vocabulary_size)
+        recent = line.places_of(history[:, -_REMEMBERED:]).view(np.uint32) >> _COUNT_BITS
+        last = recent * _HASH_FACTORS[0]
+        self.followers.fill(0)
+        for order, contexts in enumerate((last[:, 1:], last[:, :-1] + recent[:, 1:] * _HASH_FACTORS[1])):
+            cells = self.first_cells[order, :, None] + (contexts[:, :-1] >> (32 - _CONTEXT_BITS[order]))
+            self.followers.put(cells, recent[:, 2:])
+            self.contexts[order] = contexts[:, -1] if counted else 0
+        return line
 
     def predict(self) -> None:
         """Lay out the line for the next id: the width of a slot or guess of each order, and the two guessed slots."""
@@ -112,8 +121,8 @@ class _Mixture:
         self.cells = (self.first_cells + (self.contexts >> self.unused_bits)).astype(np.intp)
         self.guesses = self.followers.take(self.cells, mode="clip").astype(np.int32)
 
-    def learn(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Take in the next id of each block, and return the start and the size of its stretch of the line."""
+    def learn(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the place of each block's next id, and return the start and the size of its stretch of the line."""
         slots, shares = places >> _COUNT_BITS, self.shares
         guessed_before = self.widths[2:] * (self.guesses < slots)
         start = self._unguessed_start(slots) + guessed_before[0] + guessed_before[1]
@@ -127,9 +136,8 @@ class _Mixture:
         self.weights += shares.astype(np.float32) * (_LEARNED / size.astype(np.float32))
         self.weights += _GRANTED
         self.followers[self.cells[0]] = self.followers[self.cells[1]] = slots.astype(self.followers.dtype)
-        np.bitwise_xor(self.contexts[0], ids, out=self.contexts[1])
-        self.contexts[0] = ids
-        self.contexts *= _GOLDEN_RATIO_HASH
+        np.add(self.contexts[0], slots.view(np.uint32) * _HASH_FACTORS[1], out=self.contexts[1])
+        np.multiply(slots.view(np.uint32), _HASH_FACTORS[0], out=self.contexts[0])
         return start, size
 
     def slots_at(self, points: np.ndarray) -> np.ndarray:
@@ -162,10 +170,10 @@ def encode_blocks(blocks: Sequence[np.ndarray], vocabulary_size: int) -> list[by
     low, span = np.zeros(len(blocks), np.int64), np.full(len(blocks), _FULL_RANGE)
     last_digit, last_low, endings = digit.copy(), low.copy(), set(lengths.tolist())
     for first, stop in _stretches(lengths.max()):
-        places = model.recount(ids[:, :first]).places_of(ids[:, first:stop], vocabulary_size)
-        for coded, column in enumerate(zip(_columns(ids[:, first:stop]), _columns(places)), start=first + 1):
+        places = model.recount(ids[:, :first]).places_of(ids[:, first:stop])
+        for coded, column in enumerate(_columns(places), start=first + 1):
             model.predict()
-            start, size = model.learn(*column)
+            start, size = model.learn(column)
             span >>= _PROBABILITY_BITS
             low += span * start
             span *= size
@@ -189,17 +197,17 @@ def decode_blocks(codes: Sequence[bytes], lengths: Sequence[int], vocabulary_siz
     value, span = words[word - 2].astype(np.int64) << _WORD_BITS | words[word - 1], np.full(len(codes), _FULL_RANGE)
     ids = np.empty((len(codes), max(lengths)), model.followers.dtype)
     for first, stop in _stretches(max(lengths)):
-        occupants = model.recount(ids[:, :first]).occupants()
-        first_slots = np.arange(len(codes), dtype=np.int32) * first
+        line = model.recount(ids[:, :first])
+        counted_places, first_slots = line.counted_places(), np.arange(len(codes), dtype=np.int32) * first
         columns = np.empty((stop - first, len(codes)), ids.dtype)
         for column in columns:
             model.predict()
             span >>= _PROBABILITY_BITS
             slots = model.slots_at((value // span).astype(np.int32) & (2**_PROBABILITY_BITS - 1))
-            is_seen = (slots < first).astype(np.int32)
-            seen = occupants.take((first_slots + slots) * is_seen, mode="clip")
-            column[:] = _choose(is_seen, seen >> 32, slots - first)
-            start, size = model.learn(column, _choose(is_seen, seen, slots << _COUNT_BITS))
+            is_seen, places = (slots < model.counted).astype(np.int32), slots << _COUNT_BITS
+            places += (counted_places.take((first_slots + slots) * is_seen, mode="clip") - places) * is_seen
+            column[:] = places >> _COUNT_BITS
+            start, size = model.learn(places)
             value -= span * start
             span *= size
             (narrow,) = (span < _SMALLEST_RANGE).nonzero()
@@ -207,6 +215,7 @@ def decode_blocks(codes: Sequence[bytes], lengths: Sequence[int], vocabulary_siz
             value[narrow], word[narrow] = value[narrow] << _WORD_BITS | words.take(due, mode="clip"), due + 1
             span[narrow] <<= _WORD_BITS
         ids[:, first:stop] = columns.T
+        line.name_ids(ids[:, first:stop])
     return [row[:length] for row, length in zip(ids, lengths)]
 
 
@@ -226,11 +235,6 @@ def _quotient(dividends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
     return (dividends.astype(np.float32) / divisors.astype(np.float32)).astype(np.int32)
 
 
-def _choose(condition: np.ndarray, if_true: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """`np.where` on the low 32 bits, without the branch that the processor would so often mispredict."""
-    return otherwise + (if_true.astype(np.int32) - otherwise) * condition
-
-
 def _carried(digits: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     """The first so many digits of each column as bytes, after carrying each overflow into the digit before."""
     words, carry = np.empty((lengths.max(), len(lengths)), ">u4"), 0

@@ -22,8 +22,8 @@ from gaugehouse.llm.batches import offsets_of, text_slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 1
-_IDS = pa.list_(pa.uint32())
 _BATCH_BYTES = 20 << 20
+_KNOWN_BYTES = 16 << 20
 _LIBRARY_CALL_BYTES = 16 << 10
 
 # The settings of a vocabulary that lower-cases, drops white space and never merges letters with punctuation.
@@ -51,37 +51,37 @@ Encode = Callable[[pa.Array], pa.ListArray]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file as it travels to the executors, and the id that ends each document.
+    """A tokenizer file as it travels to the executors, and the id that ends each document."""
 
-    If its texts can be encoded word by word, `ends_word` says of each id whether it is the last of a word.
-    """
-
-    definition: Broadcast
+    shared: Broadcast
     size: int
     end_id: int
-    ends_word: np.ndarray | None
+    is_wordwise: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, end_id: int = END_ID) -> Self:
         """Read a local file, by default `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        ids = Tokenizer.from_str(definition).get_vocab()
-        size, ends_word = max(end_id, *ids.values()) + 1, None
-        if _is_wordwise(json.loads(definition)):
-            ends_word = np.isin(np.arange(size), [ids[token] for token in ids if token.endswith(_WORD_END)])
-        return cls(spark.sparkContext.broadcast(definition), size, end_id, ends_word)
+        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+        shared = spark.sparkContext.broadcast({"definition": definition})
+        return cls(shared, size, end_id, _is_wordwise(json.loads(definition)))
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         """Within a task, turn rows of `doc_id` and `text` into runs of ids and their token ids, end id included."""
+        # A worker keeps a broadcast value from task to task, and so the encoder that is left in it.
+        if "encode" not in (shared := self.shared.value):
+            shared["encode"] = self._encoder(shared["definition"])
+        for batch in batches:
+            for some in text_slices(batch["text"], _BATCH_BYTES):
+                yield batch["doc_id"][some], self._ended(shared["encode"](batch["text"][some]))
+
+    def _encoder(self, definition: str) -> Encode:
         # Spark already gives each core its own task.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition.value)
+        tokenizer, id_type = Tokenizer.from_str(definition), pa.from_numpy_dtype(np.min_scalar_type(self.size - 1))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = partial(_encode_each, tokenizer) if self.ends_word is None else _wordwise(tokenizer, self.ends_word)
-        for batch in batches:
-            for some in text_slices(batch["text"], _BATCH_BYTES):
-                yield batch["doc_id"][some], self._ended(encode(batch["text"][some]))
+        return _WordwiseEncoder(tokenizer, id_type) if self.is_wordwise else partial(_encode_each, tokenizer, id_type)
 
     def _ended(self, ids: pa.ListArray) -> pa.ListArray:
         offsets = ids.offsets.to_numpy()
@@ -107,31 +107,46 @@ def _is_wordwise(definition: dict[str, Any]) -> bool:
     )
 
 
-def _wordwise(tokenizer: Tokenizer, ends_word: np.ndarray) -> Encode:
-    """Gives the ids of `tokenizer` several times as fast, by asking it only once about each distinct word."""
-    merger = Tokenizer(tokenizer.model)
-    merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(_PLAIN_LETTERS)
-    byte_symbols = "".join(map(chr, range(256))).translate(dict(zip(_PLAIN_LETTERS.encode(), spelled)))
+class _WordwiseEncoder:
+    """Gives the ids of a tokenizer several times as fast, by asking it only once about each distinct word."""
 
-    def encode_pieces(pieces: pa.Array) -> pa.ListArray:
-        """Plain pieces go straight to the library's merges, many at a time, and are told apart by their last ids."""
-        runs = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(pieces), 64), len(pieces)], pieces), " ")
-        symbols = [codecs.charmap_decode(run, "strict", byte_symbols)[0] for run in runs.cast(pa.binary()).to_pylist()]
-        ids = _encode_each(merger, pa.array(symbols, pa.string())).values.to_numpy()
-        ends = np.r_[0, np.flatnonzero(ends_word[ids]) + 1]
-        return _id_lists(ends[offsets_of(pc.binary_length(pieces).to_numpy() > 0)], ids)
+    def __init__(self, tokenizer: Tokenizer, id_type: pa.DataType) -> None:
+        merger = Tokenizer(tokenizer.model)
+        merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._tokenize, self._merge = (partial(_encode_each, one, id_type) for one in (tokenizer, merger))
+        self._last_ids = np.array([number for token, number in merger.get_vocab().items() if token.endswith(_WORD_END)])
+        ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(_PLAIN_LETTERS)
+        self._byte_symbols = "".join(map(chr, range(256))).translate(dict(zip(_PLAIN_LETTERS.encode(), spelled)))
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(id_type))
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return _by_distinct_words(self._of_words, texts)
+
+    def _of_words(self, words: pa.Array) -> pa.ListArray:
         marks = pc.utf8_ltrim(words, _PLAIN_LETTERS)
         is_plain = pc.binary_length(pc.ascii_ltrim(marks, _PLAIN_MARKS)).to_numpy() == 0
         letters = pc.utf8_lower(pc.ascii_rtrim(words.filter(is_plain), _PLAIN_MARKS))
-        plain = _by_distinct_words(encode_pieces, pc.binary_join_element_wise(letters, marks.filter(is_plain), " "))
-        others = _encode_each(tokenizer, words.filter(~is_plain))
+        plain = _by_distinct_words(self._of_pieces, pc.binary_join_element_wise(letters, marks.filter(is_plain), " "))
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([plain, others]).take(places)
-
-    return partial(_by_distinct_words, encode_words)
+        return pa.concat_arrays([plain, self._tokenize(words.filter(~is_plain))]).take(places)
+
+    def _of_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        again, places = pc.index_in(self._known, pieces), np.full(len(pieces), -1)
+        places[again.drop_null()] = pc.indices_nonzero(again.is_valid())
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._of_new_pieces(new)])
+        if self._known.nbytes + new.nbytes <= _KNOWN_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _of_new_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Plain pieces go straight to the library's merges, many at a time, and are told apart by their last ids."""
+        runs = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(pieces), 64), len(pieces)], pieces), " ")
+        symbols = [codecs.charmap_decode(run.as_buffer(), "strict", self._byte_symbols)[0] for run in runs]
+        ids = self._merge(pa.array(symbols, pa.string())).values.to_numpy()
+        ends = np.r_[0, np.flatnonzero(np.isin(ids, self._last_ids)) + 1]
+        return _id_lists(ends[offsets_of(pc.binary_length(pieces).to_numpy() > 0)], ids)
 
 
 def _by_distinct_words(encode_words: Encode, texts: pa.Array) -> pa.ListArray:
@@ -141,11 +156,11 @@ def _by_distinct_words(encode_words: Encode, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    runs = [pa.array([], _IDS)]
+def _encode_each(tokenizer: Tokenizer, id_type: pa.DataType, texts: pa.Array) -> pa.ListArray:
+    runs = [pa.array([], pa.list_(id_type))]
     for some in text_slices(texts, _LIBRARY_CALL_BYTES):
         encodings = tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False)
-        runs.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        runs.append(pa.array([encoding.ids for encoding in encodings], pa.list_(id_type)))
     return pa.concat_arrays(runs)
 
 

@@ -39,7 +39,7 @@ def round_trip(blocks: list[np.ndarray], size: int) -> list[bytes]:
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(FRAGMENTS).map("".join) | st.text(), min_size=40, max_size=80))
 def test_encoding_word_by_word_gives_the_ids_of_the_library(vocabulary, plain_ids, texts):
-    assert vocabulary.ends_word is not None
+    assert vocabulary.is_wordwise
     assert encoded(vocabulary, texts) == list(map(plain_ids, texts))
 
 
