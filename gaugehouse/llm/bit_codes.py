@@ -6,6 +6,7 @@ stored with them, and says both how to scale an estimate and how far off it can
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -20,6 +21,11 @@ class Codes:
     scale: np.ndarray
     error: np.ndarray
 
+    @cached_property
+    def signs(self) -> np.ndarray:
+        """The bits as 1 and -1, so that one matrix product serves many queries."""
+        return np.unpackbits(self.bits, axis=1).astype(np.float32) * 2 - 1
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -53,8 +59,7 @@ class Quantiser:
     def estimate(self, units: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
         """The inner product of each unit vector (row) with each coded vector (column), and its standard error."""
         residuals = units - self.centre
-        signs = np.unpackbits(codes.bits, axis=1).astype(np.float32) * 2 - 1
-        products = ((residuals @ self.rotation).astype(np.float32) @ signs.T) * codes.scale
+        products = ((residuals @ self.rotation).astype(np.float32) @ codes.signs.T) * codes.scale
         products += codes.offset
         products += (units @ self.centre)[:, None]
         return products, np.outer(np.linalg.norm(residuals, axis=1), codes.error)

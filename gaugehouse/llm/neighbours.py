@@ -23,9 +23,11 @@ from gaugehouse.session import cut_lineage, shuffle_partitions
 CODE_BITS = 256
 # In standard errors. An estimate is that much too low about once in 700 times.
 BOUND_WIDTH = 3.0
-BLOCK_ROWS = 4096
+# A block has at most so many components, and more rows than the least only once every task has a block.
+BLOCK_COMPONENTS = 1 << 21
+_LEAST_BLOCK_ROWS = 2048
 MAX_ROTATION_BYTES = 512 << 20
-_QUERIES_AT_ONCE = 256
+_ESTIMATES_AT_ONCE = 1 << 20
 _COMPONENTS_AT_ONCE = 1 << 21
 _ROUNDING = 1e-12
 _SCALARS = ("offset", "scale", "error")
@@ -69,7 +71,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     bound_width: float = BOUND_WIDTH,
-    block_rows: int = BLOCK_ROWS,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """For each usable row of `queries`, its `k` nearest: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -82,14 +84,14 @@ def nearest_neighbours(
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(asking) and len(held):
-            quantiser = Quantiser(**quantisers.value[held["dimensions"][0].as_py()])
-            (block,) = held.combine_chunks().to_batches()
-            batches = asking.combine_chunks().to_batches(_QUERIES_AT_ONCE)
-            found += [_search_block(some, block, quantiser, k, bound_width) for some in batches]
+            block = _Block(held, Quantiser(**quantisers.value[held["dimensions"][0].as_py()]))
+            batches = asking.to_batches(ceil(_ESTIMATES_AT_ONCE / len(held)))
+            found += [block.nearest(some, k, bound_width) for some in batches]
         return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
 
     queries = cut_lineage(_usable(queries).where(F.col("dimensions").isin(list(index.sizes))))
-    query_blocks, index_blocks = _block_count(_sizes(queries), block_rows), _block_count(index.sizes, block_rows)
+    query_blocks = _block_count(_sizes(queries), block_components, tasks=1)
+    index_blocks = _block_count(index.sizes, block_components, shuffle_partitions(queries.sparkSession))
     asking = _in_tiles(queries, ("query_block", query_blocks), ("index_block", index_blocks))
     held = _in_tiles(index.rows, ("index_block", index_blocks), ("query_block", query_blocks))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -142,8 +144,12 @@ def _centres(usable: DataFrame) -> list[np.ndarray]:
     return [np.array([row.mean for row in rows]) for _, rows in by_length]
 
 
-def _block_count(sizes: dict[int, int], block_rows: int) -> Column:
-    counts = [F.when(F.col("dimensions") == dimensions, ceil(size / block_rows)) for dimensions, size in sizes.items()]
+def _block_count(sizes: dict[int, int], block_components: int, tasks: int) -> Column:
+    """The number of blocks for a row's `dimensions`. Short vectors count as 64 components, for their codes."""
+    counts = []
+    for dimensions, size in sizes.items():
+        blocks = max(ceil(size * max(dimensions, 64) / block_components), min(tasks, size // _LEAST_BLOCK_ROWS))
+        counts.append(F.when(F.col("dimensions") == dimensions, blocks))
     return F.coalesce(*counts, F.lit(None).cast("int"))
 
 
@@ -158,26 +164,32 @@ def _in_tiles(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column
     )
 
 
-def _search_block(
-    queries: pa.RecordBatch, block: pa.RecordBatch, quantiser: Quantiser, k: int, bound_width: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query id, vector id and cosine of each query's `k` nearest within one block."""
-    query_ids, ids = queries["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    asked, vectors = _matrix(queries), _matrix(block)
-    bits = np.frombuffer(b"".join(block["bits"].to_pylist()), np.uint8).reshape(len(block), -1)
-    estimates, errors = quantiser.estimate(_units(asked), Codes(bits, *(block[name].to_numpy() for name in _SCALARS)))
-    is_wanted = query_ids[:, None] != ids
-
-    if len(block) > k:
-        likeliest = np.argpartition(np.where(is_wanted, -estimates, np.inf), k - 1, axis=1)[:, :k]
-        scores = _cosines(asked, vectors, np.repeat(np.arange(len(queries)), k), likeliest.ravel())
-        is_wanted &= estimates + bound_width * errors + _ROUNDING >= scores.reshape(-1, k).min(axis=1, keepdims=True)
-        np.put_along_axis(is_wanted, likeliest, True, axis=1)
-    query, candidate = np.nonzero(is_wanted)
-    scores = _cosines(asked, vectors, query, candidate)
-    order = np.lexsort((ids[candidate], -scores, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return query_ids[query[best]], ids[candidate[best]], scores[best]
+class _Block:
+    """Some rows of the index, ready to be searched."""
+
+    def __init__(self, rows: pa.Table, quantiser: Quantiser) -> None:
+        (rows,) = rows.combine_chunks().to_batches()
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -1)
+        self._codes = Codes(bits, *(rows[name].to_numpy() for name in _SCALARS))
+        self._ids, self._vectors, self._quantiser = rows["vec_id"].to_numpy(), _matrix(rows), quantiser
+
+    def nearest(self, queries: pa.RecordBatch, k: int, bound_width: float) -> tuple[np.ndarray, ...]:
+        """The query id, vector id and cosine of each query's `k` nearest."""
+        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries)
+        estimates, errors = self._quantiser.estimate(_units(asked), self._codes)
+        is_wanted = query_ids[:, None] != self._ids
+        if len(self._ids) > k:
+            likeliest = np.argpartition(np.where(is_wanted, -estimates, np.inf), k - 1, axis=1)[:, :k]
+            scores = _cosines(asked, self._vectors, np.repeat(np.arange(len(queries)), k), likeliest.ravel())
+            to_beat = scores.reshape(-1, k).min(axis=1, keepdims=True)
+            is_wanted &= estimates + bound_width * errors >= to_beat - _ROUNDING
+            np.put_along_axis(is_wanted, likeliest, True, axis=1)
+
+        query, candidate = np.nonzero(is_wanted)
+        scores = _cosines(asked, self._vectors, query, candidate)
+        order = np.lexsort((self._ids[candidate], -scores, query))
+        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return query_ids[query[best]], self._ids[candidate[best]], scores[best]
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
@@ -191,7 +203,8 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _cosines(asked: np.ndarray, vectors: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-    products = np.empty(len(query))
+    cosines = np.empty(len(query))
     for some in bounded_slices(np.full(len(query), asked.shape[1]), _COMPONENTS_AT_ONCE):
-        products[some] = (asked[query[some]] * vectors[candidate[some]]).sum(axis=1)
-    return products / (np.linalg.norm(asked, axis=1)[query] * np.linalg.norm(vectors, axis=1)[candidate])
+        ones, others = asked[query[some]], vectors[candidate[some]]
+        cosines[some] = (ones * others).sum(axis=1) / (np.linalg.norm(ones, axis=1) * np.linalg.norm(others, axis=1))
+    return cosines

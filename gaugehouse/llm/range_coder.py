@@ -30,6 +30,7 @@ _REMEMBERED = 256
 _HASH_FACTORS = np.uint32(0x9E3779B1), np.uint32(0x6A09E667)
 _LEARNING_RATE = np.float32(1 / 32)
 _LEAST_WEIGHT = np.float32(1 / 1024)
+# A new weight is so much of the old one, so much of its share in the last id's probability, and a little for free.
 _KEPT, _LEARNED, _GRANTED = 1 - _LEARNING_RATE, _LEARNING_RATE * (1 - 4 * _LEAST_WEIGHT), _LEARNING_RATE * _LEAST_WEIGHT
 
 _PROBABILITY_BITS = 24

@@ -57,7 +57,7 @@ def test_many_blocks_and_a_flood_of_copies(spark):
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     given = vectors_of(spark, rows)
-    found = nearest_neighbours(build_index(given), given.where("vec_id < 100"), k=4, block_rows=40)
+    found = nearest_neighbours(build_index(given), given.where("vec_id < 100"), k=4, block_components=40 * 64)
     assert_same_rows(found, plain_neighbours(rows, range(100), 4))
 
 
