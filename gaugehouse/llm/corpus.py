@@ -28,7 +28,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
 
     Null ids match nothing. Of rows that share an id, in either table, the least one is taken.
     """
-    chosen = _one_per_id(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    lot, ids = F.xxhash64("doc_id"), labels.agg(F.approx_count_distinct("doc_id")).first()[0]
+    # Only ids that stand a chance reach the one task that makes the final choice.
+    hopeful = labels.where((lot / 2.0**64 + 0.5) * ids < 2 * max_rows + 100)
+    chosen = _one_per_id(hopeful).orderBy(lot, "doc_id").limit(max_rows)
     return _one_per_id(documents.join(F.broadcast(chosen), "doc_id"))
 
 
