@@ -27,11 +27,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words, its posterior by domain, its sampling rate and the copies drawn at that rate."""
+    """Each document's words, its posterior over the `domains`, its sampling rate and the copies drawn at that rate."""
     model = recipe.domain_model(spark, data_dir)
-    posterior = F.map_from_arrays(F.lit(list(model.domains)).cast("array<string>"), "posterior").alias("posterior")
+    domains = F.lit(list(model.domains)).cast("array<string>").alias("domains")
     mixture = recipe.balanced_mixture(read_table(spark, data_dir, "documents"), model)
-    return mixture.select("doc_id", "n_tokens", posterior, "rate", "copies")
+    return mixture.select("doc_id", "n_tokens", domains, "posterior", "rate", "copies")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def test_without_documents_or_labels(spark, model):
 
 
 def test_the_sample_corpus_is_halved_with_less_junk_and_more_of_the_small_languages(spark, sample_dir):
-    shares = mixture_rates(spark, sample_dir).select("*", F.explode("posterior").alias("domain", "share"))
+    shares = mixture_rates(spark, sample_dir)
+    shares = shares.select("*", F.inline(F.arrays_zip("domains", "posterior")).alias("domain", "share"))
     tokens = F.col("share") * F.col("n_tokens")
     totals = shares.groupBy("domain").agg(F.sum(tokens), F.sum(tokens * F.col("rate"))).collect()
     weights = [before**0.5 * (0.1 if domain == "junk" else 1) for domain, before, _ in totals]
