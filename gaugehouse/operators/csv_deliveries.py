@@ -32,7 +32,7 @@ def parse_deliveries(lines: DataFrame, expected: Collection[str] = ()) -> tuple[
     Columns that a file lacks are null, and names that differ only in case are one column. If any names are
     `expected`, a file whose header has none of them raises `HeaderError`.
     """
-    deliveries = cut_lineage(_survey(lines))
+    deliveries = cut_lineage(_describe(lines))
     headers = _checked_headers(deliveries, expected)
     columns = _all_columns(headers)
     layouts = [(header.line, len(header.columns), _positions(header, columns)) for header in headers]
@@ -64,12 +64,12 @@ def parse_deliveries(lines: DataFrame, expected: Collection[str] = ()) -> tuple[
 
 def usual_header(lines: DataFrame) -> Header | None:
     """The line of names that most files start with, for deliveries in which some files have lost theirs."""
-    named = _survey(lines).where(~F.col("header").rlike(_NUMERIC_FIELD))
+    named = _describe(lines).where(~F.col("header").rlike(_NUMERIC_FIELD))
     found = named.groupBy("header").count().orderBy(F.desc("count"), F.desc("header")).first()
     return Header.parse(found.header) if found else None
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _describe(lines: DataFrame) -> DataFrame:
     """Per `delivery` that is not blank: its first line as `header`, and whether a field of it `may_span` lines."""
     line = F.col("line")
     role = csv_fields.may_open_field(line).cast("int") + 2 * csv_fields.may_close_field(line).cast("int")
@@ -129,8 +129,11 @@ def _joined(lines: DataFrame) -> DataFrame:
     start = F.zeroifnull("start")
     is_open = (F.col("opened") >= start) & (number < F.col("opened") + MAX_RECORD_LINES)
     run = F.when(must_start, number).when(opens | is_open, start).otherwise(-number).alias("run")
+    # A run has a gap where a quote stayed open for too long, and no record may bridge that.
+    adjacent = F.filter("lines", lambda one, index: one.number - index == F.col("shift"))
     return (
         scanned.groupBy("delivery", "file_name", run)
         .agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"))
-        .select("delivery", "file_name", F.explode(csv_fields.split_records(F.col("lines.line"))).alias("line"))
+        .withColumn("shift", F.explode(F.array_distinct(F.transform("lines", lambda one, index: one.number - index))))
+        .select("delivery", "file_name", F.explode(csv_fields.split_records(adjacent["line"])).alias("line"))
     )

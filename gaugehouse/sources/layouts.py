@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,18 +72,3 @@ def months_between(first_date_key: int, last_date_key: int) -> Slice:
     """The monthly folders that may hold a date key of this range, both ends included."""
     months = (month for month in _MONTHS if first_date_key // 100 <= month <= last_date_key // 100)
     return Slice(BY_MONTH, frozenset({_NO_MONTH, *months}))
-
-
-def with_following_months(months: Slice) -> Slice:
-    """The given monthly folders and those that hold the days just after them."""
-    return _with_next(months, _MONTHS)
-
-
-def with_preceding_months(months: Slice) -> Slice:
-    """The given monthly folders and those that hold the days just before them."""
-    return _with_next(months, _MONTHS[::-1])
-
-
-def _with_next(months: Slice, sequence: list[int]) -> Slice:
-    following = (after for month, after in pairwise([_NO_MONTH, *sequence, _NO_MONTH]) if month in months.values)
-    return Slice(BY_MONTH, months.values.union(following))

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.lookup import broadcast_if_small
+from gaugehouse.functions.dates import date_key
 from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain, with_windows
 from gaugehouse.operators.star import observations
-from gaugehouse.plans.merge import merge_into, revise_keys
+from gaugehouse.plans.merge import merge_into, read_keys, revise_keys
 from gaugehouse.session import cut_lineage
-from gaugehouse.sources.layouts import BY_MONTH, with_following_months, with_preceding_months
+from gaugehouse.sources.layouts import BY_MONTH
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import Batch, StreamingLoad
 
 DAILY_RAIN = "rain_daily"
 ALERTS = "heavy_rain_alerts"
+_DAY_KEY = ["date_key", "location_key"]
 _WINDOW_KEY = ["window_start", "location_key"]
 
 
@@ -28,15 +29,18 @@ def alert_load(
 
     def apply(batch: Batch) -> int:
         draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates)))
-        merge_into(draft, DAILY_RAIN, ["date_key", "location_key"], arrived, add_daily_rain, BY_MONTH)
+        merge_into(draft, DAILY_RAIN, _DAY_KEY, arrived, add_daily_rain, BY_MONTH)
 
         windows = cut_lineage(with_windows(arrived).select(*_WINDOW_KEY, "window_end").distinct())
-        days = windows.select("location_key", F.explode(F.sequence("window_start", "window_end")).alias("obs_date"))
-        months = with_following_months(with_preceding_months(BY_MONTH.touched_by(arrived)))
-        nearby = draft.read(DAILY_RAIN, months).join(broadcast_if_small(days), days.columns, "left_semi")
+        nearby = read_keys(draft, DAILY_RAIN, _DAY_KEY, cut_lineage(_days_of(windows)), BY_MONTH).drop("_file")
         heavy = heavy_rain(cut_lineage(nearby), threshold_mm)
         alerts = heavy.join(windows, _WINDOW_KEY, "left_semi").select(*heavy.columns)
         draft.declare(ALERTS, alerts.schema)
         return revise_keys(draft, ALERTS, _WINDOW_KEY, windows, lambda _: alerts)
 
     return StreamingLoad("rain_alerts", facts, warehouse.presentation, warehouse.runs, apply)
+
+
+def _days_of(windows: DataFrame) -> DataFrame:
+    days = windows.withColumn("day", F.explode(F.sequence("window_start", "window_end")))
+    return days.select(date_key(F.col("day")).alias("date_key"), "location_key").distinct()

@@ -75,11 +75,15 @@ def test_quoted_fields_span_lines_and_splits(spark, warehouse, deliver):
 
 def test_a_stray_quote_costs_only_its_own_line(warehouse, deliver, monkeypatch):
     monkeypatch.setattr(csv_deliveries, "MAX_RECORD_LINES", 3)
-    lines = ["location,remark", 'a,"never closed', "b,plain", 'c,"two', 'lines"', 'd,"open', "e,", "f,", 'too late"']
+    never_closed = ['a,"never closed', "b,plain", 'c,"two', 'lines"']
+    closed_too_late = ['d,"open', "e,", "f,", 'too late"']
+    closed_or_opened = ['g,"open', "h,", "i,", "j,", '",k']
+    lines = ["location,remark", *never_closed, *closed_too_late, *closed_or_opened]
     extract(warehouse, deliver(strays="\n".join(lines)))
-    assert records(warehouse.staging.read(RAW)) == [("b", "plain"), ("c", "two\nlines"), ("e", None), ("f", None)]
-    rejected = warehouse.staging.read(QUARANTINED_LINES).select("rejected_line")
-    assert records(rejected) == [(lines[1],), (lines[5],), (lines[-1],)]
+    staged = [("b", "plain"), ("c", "two\nlines"), *((place, None) for place in "efhij")]
+    assert records(warehouse.staging.read(RAW)) == staged
+    strays = [never_closed[0], *closed_too_late[::3], *closed_or_opened[::4]]
+    assert records(warehouse.staging.read(QUARANTINED_LINES).select("rejected_line")) == records(zip(strays))
 
 
 def test_streamed_files_load_by_name_too(warehouse, deliver):

@@ -5,7 +5,7 @@ from pyspark.errors import ParseException
 
 from gaugehouse.schemas import SUMMARY
 from gaugehouse.sources.layer import Layer, MissingTableError
-from gaugehouse.sources.layouts import BY_MONTH, months_between, with_following_months, with_preceding_months
+from gaugehouse.sources.layouts import BY_MONTH, months_between
 from gaugehouse.sources.pointer import ConcurrentPublishError
 from gaugehouse.sources.warehouse import LayerNames, Warehouse
 from tests.small_star import SUMMARY_ROWS
@@ -75,11 +75,6 @@ def test_junk_date_keys_share_one_folder(spark, layer):
     assert layer.current().read("a", months_between(20240201, 20240202)).count() == 5
 
 
-def test_neighbouring_months_cross_the_year():
-    assert 202501 in with_following_months(months_between(20241201, 20241231)).values
-    assert 202412 in with_preceding_months(months_between(20250101, 20250131)).values
-
-
 def test_sql_sees_the_newest_release_under_the_given_layer_names(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), LayerNames(presentation="gold"))
     statement = "SELECT count(*), max(date_key) FROM gold.weather_summary_daily;"
