@@ -8,7 +8,7 @@ from gaugehouse.llm.domains import domain_posteriors, train_domains
 from gaugehouse.llm.mixing import domain_tokens, fit_rates, resample, with_copies
 from gaugehouse.llm.queries import mixture_rates
 from gaugehouse.llm.recipe import balanced_mixture
-from gaugehouse.session import small_table
+from gaugehouse.session import cut_lineage, small_table
 from tests.llm.support import documents, odd_documents, prose, runs_no_python
 from tests.support import records
 
@@ -22,7 +22,7 @@ def soft(spark):
     """Documents that mostly belong to several domains, and most of all to the first."""
     dice = np.random.default_rng(0)
     posteriors, tokens = dice.dirichlet([1.2, 0.5, 0.3], 2000).tolist(), dice.integers(0, 500, 2000).tolist()
-    return small_table(spark, list(zip(range(2000), range(2000), tokens, posteriors)), MEMBERSHIPS)
+    return cut_lineage(small_table(spark, list(zip(range(2000), range(2000), tokens, posteriors)), MEMBERSHIPS))
 
 
 @pytest.fixture(scope="module")
