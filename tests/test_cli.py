@@ -8,7 +8,7 @@ import pytest
 from gaugehouse.cli import main
 from gaugehouse.operators.csv_lines import STANDARD_HEADER
 from gaugehouse.queries.catalog import all_queries
-from gaugehouse.schemas import FACTS, RAW, RUN_EVENTS, SUMMARY
+from gaugehouse.schemas import FACTS, RAW, RUN_EVENTS, SITES, SUMMARY
 from gaugehouse.sources.jdbc import embedded_database
 from gaugehouse.sources.layer import MissingTableError
 from tests.small_star import LATE, TABLES, staged_report
@@ -52,6 +52,9 @@ def test_refresh_then_report_query_and_export(spark, run, delivery, tmp_path):
 
     run("query", "daily_hottest_locations", root, "--output", tmp_path / "hottest")
     assert records(spark.read.parquet(str(tmp_path / "hottest")).select("location")) == [("Alder",), ("Birch",)]
+    table(spark, SITES, [(1, "North", 0.0, 0.0)]).write.parquet(str(tmp_path / "sites"))
+    assert run("sites", root, tmp_path / "sites") == "1 sites\n"
+    assert "2024-01-01" in run("query", "temperature_map_grid", root)
     assert spark.read.json(run("export-json", root, tmp_path / "json").strip()).count() == 2
     assert spark.read.parquet(run("export-flat", root, tmp_path / "flat").strip()).count() == 2
     database = embedded_database(spark)
