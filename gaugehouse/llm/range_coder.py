@@ -48,7 +48,7 @@ class _Line:
 
     def __init__(self, history: np.ndarray, vocabulary_size: int) -> None:
         (blocks, self._counted), self._vocabulary_size = history.shape, vocabulary_size
-        self._sorted, is_first = np.sort(history, axis=1), np.ones(history.shape, bool)
+        self._sorted, is_first = _sorted_rows(history), np.ones(history.shape, bool)
         np.not_equal(self._sorted[:, 1:], self._sorted[:, :-1], out=is_first[:, 1:])
         firsts, rows = np.flatnonzero(is_first).astype(np.int32), np.arange(blocks + 1, dtype=np.int32) * self._counted
         self._seen, self._counts = self._sorted.take(firsts).astype(np.intp), np.diff(firsts, append=rows[-1])
@@ -204,7 +204,8 @@ def decode_blocks(codes: Sequence[bytes], lengths: Sequence[int], vocabulary_siz
         for column in columns:
             model.predict()
             span >>= _PROBABILITY_BITS
-            slots = model.slots_at((value // span).astype(np.int32) & (2**_PROBABILITY_BITS - 1))
+            points = value.view(np.uint64) // span.view(np.uint64)
+            slots = model.slots_at(points.astype(np.int32) & (2**_PROBABILITY_BITS - 1))
             is_seen, places = (slots < model.counted).astype(np.int32), slots << _COUNT_BITS
             places += (counted_places.take((first_slots + slots) * is_seen, mode="clip") - places) * is_seen
             column[:] = places >> _COUNT_BITS
@@ -225,6 +226,14 @@ def _stretches(length: int) -> Iterator[tuple[int, int]]:
     return pairwise([*(position for position in _RECOUNTS if position < length), length])
 
 
+def _sorted_rows(matrix: np.ndarray) -> np.ndarray:
+    """Each row in ascending order. Most processors have vector instructions to sort 32-bit numbers, but no shorter."""
+    result = np.empty_like(matrix)
+    for first in range(0, len(matrix), 32):
+        result[first : first + 32] = np.sort(matrix[first : first + 32].astype(np.int32), axis=1)
+    return result
+
+
 def _columns(matrix: np.ndarray) -> Iterator[np.ndarray]:
     """The columns as contiguous arrays, copied a few at a time so that they stay in the cache."""
     for first in range(0, matrix.shape[1], 32):
