@@ -35,7 +35,7 @@ _FRAME = (
     "blocks array<struct<length: int, crc32: bigint, code: binary>>"
 )
 _FRAME_TOKENS = 64 * BLOCK_TOKENS
-_BLOCKS_AT_ONCE = 2048
+_BLOCKS_AT_ONCE = 4096
 _ENVELOPE = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
