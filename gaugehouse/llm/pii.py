@@ -3,6 +3,7 @@
 A value is validated, read as a numeral, sent through a keyed Feistel permutation and written back in its
 own layout. So a card number still passes the Luhn check and a date is still a day of the calendar. Equal
 values get equal pseudonyms in all documents, whatever their separators, and different values never do.
+Only a date like 25/12/1980 is not linked to its other layouts, since its pseudonym must not read month first.
 No table of values is kept, and nothing is shuffled.
 
 Whoever knows the secret can reverse the pseudonyms. A digest of it, which is as good as the secret, is part of
@@ -19,6 +20,8 @@ from gaugehouse.llm.pii_formats import FORMATS, KINDS, Format, by_format, evalua
 
 # Every format has a digit or an at sign, or else is a secret with a name or a fixed beginning.
 _HINT = r"[\d@=:]|AKIA"
+# A value ends with its word, except for the date of an ISO timestamp.
+_VALUE_END = r"(?:(?![\p{L}\d])|(?=T\d\d:\d\d)(?<=\d{4}-\d\d-\d\d))"
 
 
 def pseudonymised(text: Column, secret: str, kinds: Sequence[str] = KINDS, inverse: bool = False) -> Column:
@@ -31,7 +34,7 @@ def pseudonymised(text: Column, secret: str, kinds: Sequence[str] = KINDS, inver
     if not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"Choose some of these kinds: {', '.join(KINDS)}.")
     formats = [one for one in FORMATS if one.kind in kinds]
-    pattern = F.lit(rf"(?<![\p{{L}}\d])(?:{'|'.join(one.pattern for one in formats)})(?![\p{{L}}\d])")
+    pattern = F.lit(rf"(?<![\p{{L}}\d])(?:{'|'.join(one.pattern for one in formats)}){_VALUE_END}")
 
     def rewritten(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split(text, pattern)).otherwise(F.array(text))

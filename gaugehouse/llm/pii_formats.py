@@ -7,7 +7,7 @@ makes a permutation of the numerals a permutation of the values.
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,13 +20,17 @@ _MONTHS = "January February March April May June July August September October N
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
+_YEARS = range(1900, 2100)
+_LEAP_YEARS = range(1904, 2100, 4)
+# The days of a common year, written day first, that cannot be read month first.
+_LATE_DAYS = [f"{day:%d/%m}" for number in range(365) if (day := _FIRST_DAY + timedelta(number)).day > 12]
 # A number is not part of a longer one that has dots, dashes or slashes.
 _NUMBER_START, _NUMBER_END = r"(?<!\d[./-])", r"(?![./-]\d)"
 
 
 @dataclass(frozen=True)
 class Format:
-    """One way of writing one `kind` of value. Formats of a kind share their pseudonyms.
+    """One way of writing one `kind` of value. Formats of a kind with equal radices share their pseudonyms.
 
     `pattern` is a Java regular expression without capturing groups. The functions take a text that matches it.
     """
@@ -166,6 +170,22 @@ def _date(pattern: str, fields: str, layout: str) -> Format:
     return Format("date", bounded, digits, lambda _: F.lit(list(_DAY_RADICES)), spell, is_valid)
 
 
+def _late_day_digits(text: Column) -> Column:
+    day, month, year = (F.split(text, "/")[place].cast("int") for place in range(3))
+    place = F.find_in_set(F.format_string("%02d/%02d", day, month), F.lit(",".join(_LATE_DAYS)))
+    return F.array(place - 1, year - _YEARS.start)
+
+
+def _late_day(_: Column, digits: Column) -> Column:
+    day_and_month = F.split_part(F.lit(",".join(_LATE_DAYS)), F.lit(","), digits[0] + 1)
+    return F.format_string("%s/%d", day_and_month, _YEARS.start + digits[1])
+
+
+def _leap_day_digits(text: Column) -> Column:
+    number = F.array_position(F.lit(list(_LEAP_YEARS)), F.right(text, F.lit(4)).cast("int")) - 1
+    return F.array(F.floor(number / 7), number % 7).cast("array<int>")
+
+
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -223,6 +243,23 @@ FORMATS = (
     _date(rf"{_YEAR}/\d\d?/\d\d?", "ymd", "%1$d/%2$02d/%3$02d"),
     _date(rf"\d\d?\.\d\d?\.{_YEAR}", "dmy", "%3$02d.%2$02d.%1$d"),
     _date(rf"\d\d?/\d\d?/{_YEAR}", "mdy", "%2$02d/%3$02d/%1$d"),
+    # Dates that can only be read day first are permuted among themselves, so that their pseudonyms read that way too.
+    Format(
+        "date",
+        rf"{_NUMBER_START}\d\d/\d\d?/{_YEAR}{_NUMBER_END}",
+        digits=_late_day_digits,
+        radices=lambda _: F.lit([len(_LATE_DAYS), len(_YEARS)]),
+        spell=_late_day,
+        is_valid=lambda text: _late_day_digits(text)[0] >= 0,
+    ),
+    Format(
+        "date",
+        rf"{_NUMBER_START}29/0?2/{_YEAR}{_NUMBER_END}",
+        digits=_leap_day_digits,
+        radices=lambda _: F.lit([7, 7]),
+        spell=lambda _, digits: F.format_string("29/02/%d", _LEAP_YEARS.start + 4 * (7 * digits[0] + digits[1])),
+        is_valid=lambda text: _leap_day_digits(text)[0] >= 0,
+    ),
     _date(rf"{_MONTH} \d\d?, {_YEAR}", "mdy", "%4$s %3$d, %1$d"),
     _date(rf"\d\d? {_MONTH} {_YEAR}", "dmy", "%3$d %4$s %1$d"),
     _symbols("secret", r"AKIA[A-Z\d]{16}", _ALPHANUMERIC, kept=("AKIA", "")),
