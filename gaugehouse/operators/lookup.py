@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -52,12 +52,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the size that `BROADCAST_LIMIT_SETTING` allows to be sent to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return _measured_bytes(table) <= limit
+    return table.agg(total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most `total_bytes` that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def total_bytes(table: DataFrame, columns: Sequence[str] = ("*",)) -> Column:
+    """An aggregate for the size of these columns, so that a pass that is made anyway can measure them too."""
+    return F.zeroifnull(F.sum(_value_bytes(F.struct(*columns), table.select(*columns).schema)))
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
