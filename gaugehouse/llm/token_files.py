@@ -36,6 +36,7 @@ _FRAME = (
 )
 _FRAME_TOKENS = 64 * BLOCK_TOKENS
 _BLOCKS_AT_ONCE = 4096
+_TEXT_BYTES_AT_ONCE = 20 << 20
 _ENVELOPE = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -59,7 +60,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: Vocabulary) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for doc_ids, ids in vocabulary.encode_batches(batches):
+        for doc_ids, ids in vocabulary.encode_batches(batches, _TEXT_BYTES_AT_ONCE):
             yield pa.RecordBatch.from_pylist(_frames(doc_ids, ids, start, vocabulary.size), frame_schema)
             start += len(ids.values)
 

@@ -22,7 +22,7 @@ from gaugehouse.llm.batches import offsets_of, text_slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_ID = 1
-_BATCH_BYTES = 20 << 20
+_RUN_BYTES = 8 << 20
 _KNOWN_BYTES = 16 << 20
 _LIBRARY_CALL_BYTES = 16 << 10
 
@@ -66,13 +66,18 @@ class Vocabulary:
         shared = spark.sparkContext.broadcast({"definition": definition})
         return cls(shared, size, end_id, _is_wordwise(json.loads(definition)))
 
-    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-        """Within a task, turn rows of `doc_id` and `text` into runs of ids and their token ids, end id included."""
+    def encode_batches(
+        self, batches: Iterator[pa.RecordBatch], run_bytes: int = _RUN_BYTES
+    ) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """Within a task, turn rows of `doc_id` and `text` into runs of ids and their token ids, end id included.
+
+        A run has at most `run_bytes` of text, or a single longer text, and takes about ten times that in memory.
+        """
         # A worker keeps a broadcast value from task to task, and so the encoder that is left in it.
         if "encode" not in (shared := self.shared.value):
             shared["encode"] = self._encoder(shared["definition"])
         for batch in batches:
-            for some in text_slices(batch["text"], _BATCH_BYTES):
+            for some in text_slices(batch["text"], run_bytes):
                 yield batch["doc_id"][some], self._ended(shared["encode"](batch["text"][some]))
 
     def _encoder(self, definition: str) -> Encode:

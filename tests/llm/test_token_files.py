@@ -25,9 +25,9 @@ from tests.support import records
 FRAGMENTS = st.sampled_from([*"aZÉßÿ×ª.,!'\"#1 \n\x1c\x85\xa0\u0301İΣ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"])
 
 
-def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
+def encoded(vocabulary: Vocabulary, texts: list[str], **options: int) -> list[list[int]]:
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
-    return [ids for _, some in vocabulary.encode_batches([batch]) for ids in some.to_pylist()]
+    return [ids for _, some in vocabulary.encode_batches([batch], **options) for ids in some.to_pylist()]
 
 
 def round_trip(blocks: list[np.ndarray], size: int) -> list[bytes]:
@@ -48,6 +48,11 @@ def test_every_pair_of_latin_characters_gives_the_ids_of_the_library(vocabulary,
     assert encoded(vocabulary, texts) == list(map(plain_ids, texts))
 
 
+def test_the_size_of_a_run_changes_no_id(vocabulary, plain_ids):
+    texts = ["", *(prose(seed, 10 * seed) for seed in range(1, 30)), ""]
+    assert encoded(vocabulary, texts, run_bytes=500) == list(map(plain_ids, texts))
+
+
 def test_a_vocabulary_that_keeps_spaces_is_given_whole_texts(spark):
     path = str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = Tokenizer.from_file(path).encode("Two  Words\n", add_special_tokens=False).ids
