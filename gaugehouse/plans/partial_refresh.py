@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import timestamp_literal
+from gaugehouse.operators.sizing import bounded_tasks, spread_in_order
 from gaugehouse.operators.star import scored_facts
 from gaugehouse.operators.summary import daily_summary, merge_summary_totals, summary_totals
 from gaugehouse.plans.merge import merge_into
@@ -67,17 +68,18 @@ def _merge_batches(parts: DataFrame) -> DataFrame:
 
 def refresh_changed_months(warehouse: Warehouse) -> None:
     """Recompute the months whose facts were added, replaced or deleted since the last call."""
-    star = warehouse.star.current()
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
+    star, spark = warehouse.star.current(), warehouse.spark
+    with bounded_tasks(spark), warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
         progress = draft.marks.get(SUMMARY_BASIS, {})
         # A summary that was built in batches may still lack the newest facts of unchanged folders.
         months = _StarChanges(star, progress["folders"]).months() if progress and "batch" not in progress else None
-        summary = daily_summary(read_scored(star, months))
+        summary = daily_summary(read_scored(star, months), spread_in_order)
         draft.marks[SUMMARY_BASIS] = _basis(star)
         if months is None:
-            run.records_loaded, run.message = draft.replace(SUMMARY, summary, BY_MONTH), "Recomputed all months."
+            run.records_loaded = draft.replace(SUMMARY, summary, BY_MONTH, gathered=True)
+            run.message = "Recomputed all months."
         elif months:
-            run.records_loaded = draft.rewrite(SUMMARY, months, summary)
+            run.records_loaded = draft.rewrite(SUMMARY, months, summary, gathered=True)
             run.message = f"Recomputed the months {sorted(months.values)}."
         if not draft.folders(SUMMARY):
             draft.discard()
