@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.daily import timeline
+from gaugehouse.operators.sizing import Spread, spread
+
 WINDOW_DAYS = 3
 HEAVY_RAIN_MM = 50.0
 
@@ -11,9 +14,9 @@ _DECIMALS = 6
 _DAY = ("location_key", "date_key", "obs_date")
 
 
-def daily_rain(observed: DataFrame) -> DataFrame:
+def daily_rain(observed: DataFrame, deal: Spread = spread) -> DataFrame:
     """`total_rainfall` and the number of `readings` per location and day that has any."""
-    measured = observed.where(F.col("rainfall").isNotNull())
+    measured = deal(observed.where(F.col("rainfall").isNotNull()), "date_key", "location_key")
     return measured.groupBy(*_DAY).agg(F.sum("rainfall").alias("total_rainfall"), F.count("*").alias("readings"))
 
 
@@ -33,13 +36,12 @@ def heavy_rain(daily: DataFrame, threshold_mm: float = HEAVY_RAIN_MM) -> DataFra
     """The windows in which a location's rainfall reaches a positive threshold. One starts on every day.
 
     Such a window has a day with at least its even share of the threshold. Those days are rare, so
-    only the windows around them are added up.
+    only the days around them are added up. What is left of any other window falls short of the threshold too.
     """
-    window = ("location_key", "window_start", "window_end")
-    wet_enough = daily.where(F.col("total_rainfall") >= threshold_mm / WINDOW_DAYS - 10**-_DECIMALS)
-    candidates = with_windows(wet_enough).select(*window).distinct()
-    their_days = candidates.withColumn("obs_date", F.explode(F.sequence("window_start", "window_end")))
-    windows = _added_up(their_days.join(daily, ["location_key", "obs_date"]), *window)
+    wettest = F.max("total_rainfall").over(timeline().rangeBetween(1 - WINDOW_DAYS, WINDOW_DAYS - 1))
+    days = spread(daily, "location_key").withColumn("wettest", wettest)
+    near_wet = days.where(F.col("wettest") >= threshold_mm / WINDOW_DAYS - 10**-_DECIMALS)
+    windows = _added_up(with_windows(near_wet), "location_key", "window_start", "window_end")
     return windows.where(F.round("total_rainfall", _DECIMALS) >= threshold_mm)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import date_key
-from gaugehouse.operators.rain import HEAVY_RAIN_MM, add_daily_rain, daily_rain, heavy_rain, with_windows
+from gaugehouse.operators.lookup import broadcast_if_small
+from gaugehouse.operators.rain import HEAVY_RAIN_MM, WINDOW_DAYS, add_daily_rain, daily_rain, heavy_rain, with_windows
 from gaugehouse.operators.star import observations
-from gaugehouse.plans.merge import merge_into, read_keys, revise_keys
+from gaugehouse.plans.merge import merge_into, revise_keys
 from gaugehouse.session import cut_lineage
 from gaugehouse.sources.layouts import BY_MONTH
 from gaugehouse.sources.warehouse import Warehouse
@@ -23,24 +24,38 @@ def alert_load(
 ) -> StreamingLoad:
     """Keep `heavy_rain_alerts` current: one row per location and three-day window that reaches the threshold.
 
-    Each batch is added to `rain_daily`, and only the windows that contain one of its places and days are
-    judged anew. Both tables are published together.
+    Each batch is added to `rain_daily`. A window is judged anew only if it contains one of the batch's days and
+    meets the span of days that the batch has for its location. Both tables are published together.
     """
 
     def apply(batch: Batch) -> int:
-        draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates)))
+        draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates), batch.spread_in_order))
         merge_into(draft, DAILY_RAIN, _DAY_KEY, arrived, add_daily_rain, BY_MONTH)
 
-        windows = cut_lineage(with_windows(arrived).select(*_WINDOW_KEY, "window_end").distinct())
-        nearby = read_keys(draft, DAILY_RAIN, _DAY_KEY, cut_lineage(_days_of(windows)), BY_MONTH).drop("_file")
-        heavy = heavy_rain(cut_lineage(nearby), threshold_mm)
-        alerts = heavy.join(windows, _WINDOW_KEY, "left_semi").select(*heavy.columns)
+        # One row per location and one per day, however many facts there are.
+        extent = F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day")
+        spans = broadcast_if_small(cut_lineage(arrived.groupBy("location_key").agg(*extent)))
+        windows = cut_lineage(with_windows(arrived.select("obs_date").distinct()))
+        days = _days_of(windows)
+
+        def judged(alerts: DataFrame) -> DataFrame:
+            touched = alerts.join(F.broadcast(windows), "window_start", "left_semi")
+            return _near(spans, touched, "window_start", days_after=0).select(*alerts.columns)
+
+        stored = draft.read(DAILY_RAIN, BY_MONTH.touched_by(days)).join(F.broadcast(days), "date_key", "left_semi")
+        alerts = judged(heavy_rain(_near(spans, stored, "obs_date", days_after=WINDOW_DAYS - 1), threshold_mm))
         draft.declare(ALERTS, alerts.schema)
-        return revise_keys(draft, ALERTS, _WINDOW_KEY, windows, lambda _: alerts)
+        return revise_keys(draft, ALERTS, _WINDOW_KEY, judged(draft.read(ALERTS)), lambda _: alerts)
 
     return StreamingLoad("rain_alerts", facts, warehouse.presentation, warehouse.runs, apply)
 
 
 def _days_of(windows: DataFrame) -> DataFrame:
     days = windows.withColumn("day", F.explode(F.sequence("window_start", "window_end")))
-    return days.select(date_key(F.col("day")).alias("date_key"), "location_key").distinct()
+    return days.select(date_key(F.col("day")).alias("date_key")).distinct()
+
+
+def _near(spans: DataFrame, rows: DataFrame, day: str, days_after: int) -> DataFrame:
+    """The rows from the start of the first window that meets their location's span until `days_after` that span."""
+    within = (F.datediff("first_day", day) < WINDOW_DAYS) & (F.datediff(day, "last_day") <= days_after)
+    return rows.join(spans, "location_key").where(within).select(*rows.columns)

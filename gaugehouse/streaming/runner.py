@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugehouse.operators.sizing import bounded_tasks, spread_in_order, tasks_for_count
 from gaugehouse.session import small_table
 from gaugehouse.sources.csv_files import LINE_SCHEMA, line_options, with_origin
 from gaugehouse.sources.layer import Draft, Layer
@@ -47,6 +48,10 @@ class Batch:
     draft: Draft
     run: Run
 
+    def spread_in_order(self, derived: DataFrame, *keys: str) -> DataFrame:
+        """Deal out rows made from this batch by ranges of `keys`, to as many tasks as its size calls for."""
+        return spread_in_order(derived, *keys, tasks=tasks_for_count(self.rows.sparkSession, self.rows.count()))
+
 
 @dataclass(frozen=True)
 class StreamingLoad:
@@ -94,7 +99,9 @@ class StreamingLoad:
 
     def _publish(self, draft: Draft, rows: DataFrame, progress: dict[str, Any]) -> None:
         with self.runs.stage(self.process_name) as run, draft:
-            run.records_loaded = self.apply(Batch(rows, draft, run))
+            # A stream reads its batches in a session of its own.
+            with bounded_tasks(self.layer.spark), bounded_tasks(rows.sparkSession):
+                run.records_loaded = self.apply(Batch(rows, draft, run))
             run.message = f"Streamed batch {progress['batch']}." if progress else "Nothing has arrived yet."
             draft.marks[self._mark] = progress
 

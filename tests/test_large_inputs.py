@@ -3,8 +3,10 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING
+from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, sift
+from gaugehouse.operators.rain import daily_rain, heavy_rain
 from gaugehouse.operators.sizing import TASK_INPUT_SETTING, bounded_tasks
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.queries.catalog import all_queries
@@ -15,7 +17,7 @@ from gaugehouse.session import overridden
 from gaugehouse.sources import layouts
 from gaugehouse.sources.layer import Draft
 from tests.small_star import TABLES, staged_report
-from tests.support import assert_same_table, physical_plan, run_sql, table, write_dataset
+from tests.support import assert_same_rows, assert_same_table, physical_plan, run_sql, table, write_dataset
 
 DAYS = [date(2024, 5, 15) + timedelta(offset) for offset in range(150)]
 LOCATION_COUNT = 24
@@ -112,3 +114,17 @@ def test_task_sizes_are_only_lowered_and_come_back(spark):
         with bounded_tasks(spark):
             assert [spark.conf.get(key) for key in sizes] == ["12000", "7"]
         assert {key: spark.conf.get(key) for key in sizes} == sizes
+
+
+def test_heavy_rain_takes_one_shuffle_of_the_days_and_no_join(data, checked):
+    plan = physical_plan(heavy_rain(daily_rain(data.observations()).localCheckpoint()))
+    assert (plan.count("partitioning("), plan.count("Join")) == (1, 0)
+    with overridden(data.spark, {BROADCAST_LIMIT_SETTING: 5000, TASK_INPUT_SETTING: 20_000}):
+        assert not checked("stream_heavy_rain_alerts").isEmpty()
+
+
+def test_sifting_loses_no_match_and_clears_most_other_rows(spark):
+    rows = spark.range(20_000).select("id", F.nullif(F.col("id") % 2, F.lit(0)).alias("odd"))
+    clear, candidates = sift(rows, rows.where("id % 5 = 0"), ["id", "odd"])
+    assert clear.where("id % 5 = 0").isEmpty() and candidates.count() < 4100
+    assert_same_rows(clear.union(candidates), rows)
