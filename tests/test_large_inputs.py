@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, sift
 from gaugehouse.operators.rain import daily_rain, heavy_rain
 from gaugehouse.operators.sizing import TASK_INPUT_SETTING, bounded_tasks
+from gaugehouse.operators.staging import latest_reports
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.queries.catalog import all_queries
 from gaugehouse.queries.dataset import Dataset
@@ -128,3 +129,11 @@ def test_sifting_loses_no_match_and_clears_most_other_rows(spark):
     clear, candidates = sift(rows, rows.where("id % 5 = 0"), ["id", "odd"])
     assert clear.where("id % 5 = 0").isEmpty() and candidates.count() < 4100
     assert_same_rows(clear.union(candidates), rows)
+
+
+def test_only_the_facts_of_the_last_upsert_are_joined_to_its_actions(data, checked):
+    plan = physical_plan(checked("fact_upsert_from_staging"))
+    assert "EqualTo(load_id," in plan and "Union" in plan
+    # The staged reports are far fewer than the facts, and count as large only for still smaller tasks.
+    with overridden(data.spark, {TASK_INPUT_SETTING: 500}):
+        assert physical_plan(latest_reports(data.reports())).count("partitioning(") == 1
