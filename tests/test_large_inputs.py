@@ -137,3 +137,14 @@ def test_only_the_facts_of_the_last_upsert_are_joined_to_its_actions(data, check
     # The staged reports are far fewer than the facts, and count as large only for still smaller tasks.
     with overridden(data.spark, {TASK_INPUT_SETTING: 500}):
         assert physical_plan(latest_reports(data.reports())).count("partitioning(") == 1
+
+
+def largest_share(rows) -> float:
+    """The part of the rows that the fullest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_daily_series_and_their_runs_are_built_by_many_small_tasks(data, checked):
+    assert largest_share(data.days()) < 0.1
+    assert largest_share(checked("stuck_sensor_runs")) < 0.2
