@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from gaugehouse.operators import versions
 from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, sift
 from gaugehouse.operators.rain import daily_rain, heavy_rain
 from gaugehouse.operators.sizing import TASK_INPUT_SETTING, bounded_tasks
-from gaugehouse.operators.staging import latest_reports
+from gaugehouse.operators.staging import conform, latest_reports
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
+from gaugehouse.plans.merge import revise_keys
 from gaugehouse.queries.catalog import all_queries
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.queries.plain_sql import plain_sql
@@ -148,3 +150,20 @@ def largest_share(rows) -> float:
 def test_daily_series_and_their_runs_are_built_by_many_small_tasks(data, checked):
     assert largest_share(data.days()) < 0.1
     assert largest_share(checked("stuck_sensor_runs")) < 0.2
+
+
+def test_the_stored_versions_of_a_key_are_not_multiplied_by_each_other(spark, warehouse):
+    stored = spark.range(300).select((F.col("id") % 3).alias("key"), F.col("id").alias("version"))
+    warehouse.star.replace("history", stored)
+    with warehouse.star.draft() as draft:
+        revise_keys(draft, "history", ["key"], spark.range(1).toDF("key"), lambda affected: affected)
+    assert_same_rows(warehouse.star.read("history"), stored)
+
+
+def test_a_flooded_day_gets_the_same_versions_in_blocks_as_in_a_window(spark, monkeypatch):
+    staged = [report(number, min(number % 9, 2), 0) for number in range(90)]
+    reports = conform(table(spark, RAW, staged)).withColumn("rainfall", F.when(F.col("report_id") % 7 < 3, 1.0))
+    by_window = versions.report_versions(reports)
+    assert physical_plan(by_window).count("partitioning(") == 1
+    monkeypatch.setattr(versions, "_LARGEST_WINDOW", 20)
+    assert_same_rows(versions.report_versions(reports), by_window)
