@@ -188,10 +188,10 @@ def _sql(warehouse: Warehouse, statement: str | None, show: int, output: str | N
     _deliver(warehouse.sql(statement or warehouse.inventory_statement()), show, output)
 
 
-@_command("export-json", _WAREHOUSE, _DESTINATION)
-def _export_json(warehouse: Warehouse, destination: str) -> None:
+@_command("export-json", _WAREHOUSE, _DESTINATION, ("--compression", {"choices": ["gzip", "none"], "default": "gzip"}))
+def _export_json(warehouse: Warehouse, destination: str, compression: str) -> None:
     """Export the summary as JSON Lines, and print the folder."""
-    print(exports.export_json(summary.read_summary(warehouse), destination))
+    print(exports.export_json(summary.read_summary(warehouse), destination, compression))
 
 
 @_command("export-flat", _WAREHOUSE, _DESTINATION)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.reports import LocationReport, location_report
+from gaugehouse.operators.sizing import bounded_tasks
 from gaugehouse.operators.sketches import daily_location_sketches
 from gaugehouse.plans.summary import read_summary
 from gaugehouse.session import side_by_side
@@ -17,9 +18,10 @@ from gaugehouse.sources.warehouse import Warehouse
 LOCATION_SKETCHES = "location_sketches_daily"
 
 
-def export_json(rows: DataFrame, path: str) -> str:
+def export_json(rows: DataFrame, path: str, compression: str = "gzip") -> str:
     """Export the rows as JSON Lines under `path`, and return the folder that holds them."""
-    return OutputFolder(rows.sparkSession, path).replace(partial(write_json_lines, rows))
+    with bounded_tasks(rows.sparkSession):
+        return OutputFolder(rows.sparkSession, path).replace(partial(write_json_lines, rows, compression=compression))
 
 
 def export_by_year(flat: DataFrame, path: str) -> str:

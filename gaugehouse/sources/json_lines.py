@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.display import json_record
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new folder. Missing values are written as null, never left out."""
-    rows.select(json_record(rows.schema)).write.text(path)
+def write_json_lines(rows: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write the rows to a new folder. Missing values are written as null, never left out.
+
+    Every line repeats all member names, so the files are compressed unless `compression` is `none`.
+    """
+    writer = rows.select(json_record(rows.schema)).write.option("zlib.compress.level", "BEST_SPEED")
+    writer.text(path, compression=compression)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:

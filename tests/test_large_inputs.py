@@ -1,6 +1,9 @@
 """Large inputs get more tasks instead of larger ones, and rows are shuffled no more often than they must be."""
 
+import gzip
+import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, sift
 from gaugehouse.operators.rain import daily_rain, heavy_rain
 from gaugehouse.operators.sizing import TASK_INPUT_SETTING, bounded_tasks
 from gaugehouse.operators.staging import conform, latest_reports
+from gaugehouse.plans.exports import export_json
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.plans.merge import revise_keys
 from gaugehouse.queries.catalog import all_queries
@@ -167,3 +171,14 @@ def test_a_flooded_day_gets_the_same_versions_in_blocks_as_in_a_window(spark, mo
     assert physical_plan(by_window).count("partitioning(") == 1
     monkeypatch.setattr(versions, "_LARGEST_WINDOW", 20)
     assert_same_rows(versions.report_versions(reports), by_window)
+
+
+def test_a_json_export_is_a_fraction_of_its_text_and_needs_only_gzip_to_read(data, tmp_path):
+    def files(*compression):
+        exported = export_json(data.summary().coalesce(1), str(tmp_path), *compression)
+        return [file.read_bytes() for file in Path(exported.removeprefix("file:")).glob("part-*")]
+
+    (packed,), (plain,) = files(), files("none")
+    assert len(packed) < len(plain) / 4
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert_same_rows([tuple(json.loads(line).values()) for line in plain.splitlines()], data.summary())
