@@ -16,6 +16,7 @@ from gaugehouse.operators.staging import conform, latest_reports
 from gaugehouse.plans.exports import export_json
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.plans.merge import revise_keys
+from gaugehouse.plans.summary import publish_summary, read_summary
 from gaugehouse.queries.catalog import all_queries
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.queries.plain_sql import plain_sql
@@ -182,3 +183,13 @@ def test_a_json_export_is_a_fraction_of_its_text_and_needs_only_gzip_to_read(dat
     assert len(packed) < len(plain) / 4
     assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
     assert_same_rows([tuple(json.loads(line).values()) for line in plain.splitlines()], data.summary())
+
+
+def writing_tasks(rows) -> int:
+    """The number of tasks that wrote the files behind these rows."""
+    return len({file.rpartition("/part-")[2][:5] for file in rows.inputFiles()})
+
+
+def test_a_published_summary_is_aggregated_and_sorted_by_many_small_tasks(data, warehouse):
+    assert publish_summary(warehouse, data.summary()) == data.summary().count()
+    assert writing_tasks(read_summary(warehouse)) > FACT_FILES
