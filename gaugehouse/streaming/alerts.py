@@ -30,7 +30,7 @@ def alert_load(
 
     def apply(batch: Batch) -> int:
         draft, arrived = batch.draft, cut_lineage(daily_rain(observations(batch.rows, dates), batch.spread_in_order))
-        merge_into(draft, DAILY_RAIN, _DAY_KEY, arrived, add_daily_rain, BY_MONTH)
+        merge_into(draft, DAILY_RAIN, _DAY_KEY, arrived, add_daily_rain, BY_MONTH, gathered=True)
 
         # One row per location and one per day, however many facts there are.
         extent = F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day")

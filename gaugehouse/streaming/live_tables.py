@@ -25,8 +25,8 @@ def summary_load(warehouse: Warehouse, facts: DataFrame, conditions: DataFrame,
     """Keep the daily summary of all facts streamed so far."""
 
     def apply(batch: Batch) -> int:
-        totals = summary_totals(scored_facts(batch.rows, conditions, dates))
-        return merge_into(batch.draft, LIVE_SUMMARY, SUMMARY_KEY, totals, merge_summary_totals, BY_MONTH)
+        totals = summary_totals(scored_facts(batch.rows, conditions, dates), batch.spread_in_order)
+        return merge_into(batch.draft, LIVE_SUMMARY, SUMMARY_KEY, totals, merge_summary_totals, BY_MONTH, gathered=True)
 
     return StreamingLoad("live_summary", facts, warehouse.presentation, warehouse.runs, apply)
 

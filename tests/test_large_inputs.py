@@ -13,6 +13,7 @@ from gaugehouse.operators.lookup import BROADCAST_LIMIT_SETTING, sift
 from gaugehouse.operators.rain import daily_rain, heavy_rain
 from gaugehouse.operators.sizing import TASK_INPUT_SETTING, bounded_tasks
 from gaugehouse.operators.staging import conform, latest_reports
+from gaugehouse.operators.summary import merge_summary_totals
 from gaugehouse.plans.exports import export_json
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.plans.merge import revise_keys
@@ -193,3 +194,23 @@ def writing_tasks(rows) -> int:
 def test_a_published_summary_is_aggregated_and_sorted_by_many_small_tasks(data, warehouse):
     assert publish_summary(warehouse, data.summary()) == data.summary().count()
     assert writing_tasks(read_summary(warehouse)) > FACT_FILES
+
+
+@pytest.fixture
+def merged_rows(spark, monkeypatch):
+    """The number of rows that each merge of summaries aggregates anew, when no keys can be broadcast."""
+    counts = []
+
+    def counting(parts, *others):
+        counts.append(parts.count())
+        return merge_summary_totals(parts, *others)
+
+    for module in ("streaming.live_tables", "plans.partial_refresh"):
+        monkeypatch.setattr(f"gaugehouse.{module}.merge_summary_totals", counting)
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: -1, TASK_INPUT_SETTING: 10_000}):
+        yield counts
+
+
+def test_a_streamed_batch_aggregates_again_only_the_groups_that_were_stored(checked, merged_rows):
+    groups = checked("stream_daily_summary").count()
+    assert len(merged_rows) == 2 and 0 < sum(merged_rows) < groups / 10
