@@ -214,3 +214,7 @@ def merged_rows(spark, monkeypatch):
 def test_a_streamed_batch_aggregates_again_only_the_groups_that_were_stored(checked, merged_rows):
     groups = checked("stream_daily_summary").count()
     assert len(merged_rows) == 2 and 0 < sum(merged_rows) < groups / 10
+
+
+def test_restatements_are_found_by_many_small_tasks(checked):
+    assert largest_share(checked("summary_restatement_diff")) < 0.2
