@@ -51,6 +51,7 @@ def hottest_locations(days: DataFrame, locations: DataFrame, count: int = 10) ->
     """The `count` locations with the greatest high on each day, with their names (ties: the smaller key).
 
     Spark applies the limit within each task before the shuffle, so no task sees all locations of a day.
+    It sorts within the tasks of `daily.location_days`, whose size is bounded.
     """
     position = F.row_number().over(Window.partitionBy("obs_date").orderBy(F.desc("high"), "location_key"))
     return (

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -218,3 +219,9 @@ def test_a_streamed_batch_aggregates_again_only_the_groups_that_were_stored(chec
 
 def test_restatements_are_found_by_many_small_tasks(checked):
     assert largest_share(checked("summary_restatement_diff")) < 0.2
+
+
+def test_the_hottest_locations_are_picked_by_many_small_tasks(checked):
+    plan = physical_plan(checked("daily_hottest_locations"))
+    first_pick = plan[plan.rindex(", Partial") :]
+    assert int(re.search(r"Exchange hashpartitioning\(location_key.*?, (\d+)\)", first_pick)[1]) > FACT_FILES
