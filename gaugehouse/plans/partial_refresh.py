@@ -34,8 +34,8 @@ def refresh_incrementally(warehouse: Warehouse, received_before: datetime | None
     cannot give a fact back, so after corrections or deletions this starts over; `refresh_changed_months`
     suits those better.
     """
-    star = warehouse.star.current()
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
+    star, spark = warehouse.star.current(), warehouse.spark
+    with bounded_tasks(spark), warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
         progress = draft.marks.get(SUMMARY_BASIS, {})
         if "unfinished" in progress and (changes := _StarChanges(star, progress["folders"])).only_add_facts():
             batch, unfinished, new = progress["batch"] + 1, progress["unfinished"], sorted(changes.added(FACTS))
@@ -54,8 +54,8 @@ def refresh_incrementally(warehouse: Warehouse, received_before: datetime | None
             progress |= {"unfinished": unfinished + new, "received_before": received_before.isoformat()}
 
         arrived = scored_facts(due, star.read(CONDITIONS), star.read(DATES))
-        totals = summary_totals(arrived).withColumn("last_batch", F.lit(batch))
-        run.records_loaded = merge_into(draft, SUMMARY, SUMMARY_KEY, totals, _merge_batches, BY_MONTH)
+        totals = summary_totals(arrived, spread_in_order).withColumn("last_batch", F.lit(batch))
+        run.records_loaded = merge_into(draft, SUMMARY, SUMMARY_KEY, totals, _merge_batches, BY_MONTH, gathered=True)
         run.message = f"Merged the facts received before {received_before or 'now'}."
         draft.marks[SUMMARY_BASIS] = progress
         if batch == 0 and not run.records_loaded and SUMMARY in warehouse.presentation.current():

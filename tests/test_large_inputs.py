@@ -225,3 +225,9 @@ def test_the_hottest_locations_are_picked_by_many_small_tasks(checked):
     plan = physical_plan(checked("daily_hottest_locations"))
     first_pick = plan[plan.rindex(", Partial") :]
     assert int(re.search(r"Exchange hashpartitioning\(location_key.*?, (\d+)\)", first_pick)[1]) > FACT_FILES
+
+
+def test_an_incremental_refresh_shuffles_new_groups_once(checked, merged_rows, plans):
+    groups = checked("summary_incremental_refresh").count()
+    assert plans[SUMMARY][0].count("partitioning(") == 1
+    assert len(merged_rows) == 2 and 0 < sum(merged_rows) < groups / 10
