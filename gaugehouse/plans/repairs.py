@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.operators import cleaning
 from gaugehouse.operators.lookup import fits_broadcast, lookup
+from gaugehouse.operators.sizing import bounded_tasks
 from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS
 from gaugehouse.session import side_by_side
 from gaugehouse.sources.layer import Draft
@@ -27,7 +28,7 @@ _MISSING_ROWS = {
 def roll_back_failed_loads(warehouse: Warehouse, runs: DataFrame) -> None:
     """Delete the facts whose load is `failed` in the run log `runs`. Months without any are not rewritten."""
     failed = cleaning.failed_loads(runs)
-    with warehouse.runs.stage("rollback") as run, warehouse.star.draft() as draft:
+    with bounded_tasks(warehouse.spark), warehouse.runs.stage("rollback") as run, warehouse.star.draft() as draft:
         months = BY_MONTH.touched_by(lookup(draft.read(FACTS), failed, ["load_id"]).where("failed"))
         if months:
             kept = lookup(draft.read(FACTS, months), failed, ["load_id"]).where(F.col("failed").isNull())

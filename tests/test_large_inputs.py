@@ -18,12 +18,13 @@ from gaugehouse.operators.summary import merge_summary_totals
 from gaugehouse.plans.exports import export_json
 from gaugehouse.plans.facts import import_facts, read_with_actions, upsert_facts
 from gaugehouse.plans.merge import revise_keys
+from gaugehouse.plans.repairs import roll_back_failed_loads
 from gaugehouse.plans.summary import publish_summary, read_summary
 from gaugehouse.queries.catalog import all_queries
 from gaugehouse.queries.dataset import Dataset
 from gaugehouse.queries.plain_sql import plain_sql
 from gaugehouse.schemas import CONDITIONS, DATES, FACTS, LOCATIONS, RAW, SUMMARY
-from gaugehouse.session import overridden
+from gaugehouse.session import overridden, small_table
 from gaugehouse.sources import layouts
 from gaugehouse.sources.layer import Draft
 from tests.small_star import TABLES, staged_report
@@ -231,3 +232,10 @@ def test_an_incremental_refresh_shuffles_new_groups_once(checked, merged_rows, p
     groups = checked("summary_incremental_refresh").count()
     assert plans[SUMMARY][0].count("partitioning(") == 1
     assert len(merged_rows) == 2 and 0 < sum(merged_rows) < groups / 10
+
+
+def test_a_rollback_rewrites_the_facts_in_small_tasks(spark, data):
+    warehouse = data.warehouse(FACTS)
+    roll_back_failed_loads(warehouse, small_table(spark, [(1, "failed")], "id bigint, status string"))
+    assert_same_rows(warehouse.star.read(FACTS), data.table(FACTS).where("load_id != 1"))
+    assert writing_tasks(warehouse.star.read(FACTS)) > spark.sparkContext.defaultParallelism
