@@ -93,9 +93,9 @@ def backfill(warehouse: Warehouse, first_date_key: int, last_date_key: int) -> N
     if first_date_key > last_date_key:
         raise ValueError(f"The range {first_date_key} to {last_date_key} is empty.")
     months = months_between(first_date_key, last_date_key)
-    in_range = F.col("date_key").between(first_date_key, last_date_key)
+    in_range, spark = F.col("date_key").between(first_date_key, last_date_key), warehouse.spark
 
-    with warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
+    with bounded_tasks(spark), warehouse.runs.stage(AGGREGATE) as run, warehouse.presentation.draft() as draft:
         recomputed = daily_summary(read_scored(warehouse.star.current(), months).where(in_range))
         draft.marks.pop(SUMMARY_BASIS, None)
         draft.declare(SUMMARY, recomputed.schema)

@@ -239,3 +239,8 @@ def test_a_rollback_rewrites_the_facts_in_small_tasks(spark, data):
     roll_back_failed_loads(warehouse, small_table(spark, [(1, "failed")], "id bigint, status string"))
     assert_same_rows(warehouse.star.read(FACTS), data.table(FACTS).where("load_id != 1"))
     assert writing_tasks(warehouse.star.read(FACTS)) > spark.sparkContext.defaultParallelism
+
+
+def test_a_summary_that_is_to_be_backfilled_is_written_by_its_own_small_tasks(checked, plans):
+    assert writing_tasks(checked("summary_backfill_range")) > 6
+    assert plans[SUMMARY][0].count("partitioning(") == 1
