@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.display import celsius_label, json_record, millimetre_label, percent_label
+from gaugehouse.operators.lookup import broadcast_if_small
 from gaugehouse.operators.ordered import number_rows
 from gaugehouse.schemas import SUMMARY_COLUMNS
 from gaugehouse.session import cut_lineage
@@ -69,7 +70,7 @@ def temperature_trends(summary: DataFrame) -> DataFrame:
 
 def with_location_names(summary: DataFrame, locations: DataFrame) -> DataFrame:
     """Every summary row with the name of its location, which is null if the key is null or unknown."""
-    return summary.join(locations, "location_key", "left").select("location", *SUMMARY_COLUMNS)
+    return summary.join(broadcast_if_small(locations), "location_key", "left").select("location", *SUMMARY_COLUMNS)
 
 
 def totals_by_place(summary: DataFrame, locations: DataFrame) -> DataFrame:

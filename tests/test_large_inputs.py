@@ -244,3 +244,8 @@ def test_a_rollback_rewrites_the_facts_in_small_tasks(spark, data):
 def test_a_summary_that_is_to_be_backfilled_is_written_by_its_own_small_tasks(checked, plans):
     assert writing_tasks(checked("summary_backfill_range")) > 6
     assert plans[SUMMARY][0].count("partitioning(") == 1
+
+
+def test_names_are_added_within_the_small_tasks_of_the_summary(spark, checked):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert largest_share(checked("named_summary")) < 0.1
