@@ -30,7 +30,9 @@ def export_by_year(flat: DataFrame, path: str) -> str:
     The files keep their `obs_year` column, so a single year can be copied away and read on its own.
     """
     writer = flat.withColumn("year", F.col("obs_year")).write.partitionBy("year")
-    return OutputFolder(flat.sparkSession, path).replace(writer.parquet)
+    # Each task sorts all its rows by year before it writes them.
+    with bounded_tasks(flat.sparkSession):
+        return OutputFolder(flat.sparkSession, path).replace(writer.parquet)
 
 
 def publish_location_report(warehouse: Warehouse, location_key: int | None = None) -> LocationReport:

@@ -249,3 +249,7 @@ def test_a_summary_that_is_to_be_backfilled_is_written_by_its_own_small_tasks(ch
 def test_names_are_added_within_the_small_tasks_of_the_summary(spark, checked):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert largest_share(checked("named_summary")) < 0.1
+
+
+def test_the_flat_export_is_sorted_into_years_by_small_tasks(spark, checked):
+    assert writing_tasks(checked("scored_fact_export")) > spark.sparkContext.defaultParallelism
